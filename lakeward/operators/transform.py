@@ -78,8 +78,9 @@ def map_columns(records: DataFrame, mapping: TableMapping, keep: Sequence[str] =
     """Give each column's input, still untyped, its lake name and place, after those to ``keep``."""
     inputs = {column.name: named(column.field) for column in mapping.columns}
     inputs.update(formula_columns(records, mapping))
-    renamed = (value.alias(name) for name, value in inputs.items())
-    return records.select(*keep, *renamed, *partition_columns(mapping.raw))
+    # Names are given afterwards, so that a column named like a field cannot shadow it in a formula.
+    unnamed = records.select(*keep, *inputs.values(), *partition_columns(mapping.raw))
+    return unnamed.toDF(*keep, *inputs, *mapping.partitions)
 
 
 def typed_values(mapped: DataFrame, mapping: TableMapping) -> dict[str, Column]:

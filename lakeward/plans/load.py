@@ -14,7 +14,7 @@ from lakeward.errors import FlowStopped, SliceError, SlicesFailed
 from lakeward.mapping import Flow, LoadOptions, Slice, SliceArguments, TableMapping
 from lakeward.mapping.slices import as_stored, complete_slice, leading_slice, slice_label
 from lakeward.operators import catalog
-from lakeward.plans.typed import typed_file_rows, typed_rows
+from lakeward.plans.typed import typed_file_rows, typed_rows, validate_mapping
 from lakeward.session import run_together
 from lakeward.sinks import lake as lake_sink
 from lakeward.sources.lake import require_registered
@@ -86,6 +86,7 @@ def load_table(
     require_registered(spark, mapping.lake)
     from_files = lines is None
     if from_files:
+        validate_mapping(spark, mapping)
         rows = typed_file_rows(_raw_lines(spark, mapping, values, add_partition, dry_run), mapping)
     else:
         rows = typed_rows(lines, mapping, values)

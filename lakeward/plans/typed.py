@@ -66,10 +66,12 @@ def typed_file_rows(scanned_lines: DataFrame, mapping: TableMapping) -> DataFram
 
 def validate_mapping(spark: SparkSession, mapping: TableMapping) -> None:
     """Have Spark resolve a mapping's formulas and condition, without reading any data."""
-    text_columns = ("file_path", "line", *mapping.raw.partition_columns)
-    no_lines = spark.range(0).selectExpr(
-        f"id AS {ROW_NUMBER}", *(f"string(id) AS {identifier(name)}" for name in text_columns)
-    )
+    has_formulas = any(column.formula for column in mapping.columns)
+    if not has_formulas and (mapping.only_skips_header or not mapping.options.where_condition):
+        return
+    text_columns = map(identifier, ("file_path", "line", *mapping.raw.partition_columns))
+    blanks = ", ".join(f"'' AS {name}" for name in text_columns)
+    no_lines = spark.sql(f"SELECT 0L AS {ROW_NUMBER}, {blanks} WHERE false")
     records = kept_records(split_fields(no_lines, mapping.raw), mapping)
-    if any(column.formula for column in mapping.columns):
+    if has_formulas:
         type_records(records, mapping)

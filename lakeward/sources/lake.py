@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
@@ -37,12 +38,17 @@ def distinct_slices(rows: DataFrame, partitions: Sequence[str]) -> list[Slice]:
 
 
 def require_registered(spark: SparkSession, table: LakeTable) -> None:
-    """Refuse a table that the catalog lacks, or holds with other columns than those declared."""
+    """Refuse a table that the catalog lacks, or holds otherwise than it is declared."""
     if not spark.catalog.tableExists(table.identifier):
         raise MappingError(f"lake table {table.name} is not registered; provision its flow first")
-    registered = [(field.name, field.dataType) for field in spark.table(table.identifier).schema]
-    if registered != [(field.name, field.dataType) for field in table.struct]:
-        raise MappingError(f"the columns of {table.name} have changed; provision it again")
+    (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {table.identifier} AS JSON").first()
+    registered = json.loads(description)
+    if (
+        spark.table(table.identifier).schema.simpleString() != table.struct.simpleString()
+        or registered.get("partition_columns", []) != list(table.partitions)
+        or not storage.same_location(spark, registered.get("location", "."), table.location)
+    ):
+        raise MappingError(f"the declaration of {table.name} has changed; provision it again")
 
 
 def scan_lake(

@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +51,11 @@ def qualified_uri(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toUri().toASCIIString()
 
 
+def same_location(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two spellings, with or without a scheme, name the same place."""
+    return urlsplit(qualified_uri(spark, first)) == urlsplit(qualified_uri(spark, second))
+
+
 def escape_glob(location: str) -> str:
     """Make every character of a location stand for itself in a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
