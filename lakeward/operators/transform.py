@@ -100,14 +100,6 @@ def type_records(records: DataFrame, mapping: TableMapping, keep: Sequence[str]
         raise MappingError(f"table {mapping.name}: {_summary(error)}") from error
 
 
-def computed_once(rows: DataFrame) -> DataFrame:
-    """The same rows, behind a generator that filters on their columns cannot be pushed below.
-
-    Catalyst would otherwise repeat a column's whole typing inside every filter that mentions it.
-    """
-    return rows.selectExpr("inline(array(struct(*)))")
-
-
 def _as_array(name: str, token: str | None = None) -> Column:
     return clean_array(F.expr(json_array_sql(identifier(name))), token)
 

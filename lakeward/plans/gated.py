@@ -13,9 +13,10 @@ from lakeward.mapping import LakeTable, TableMapping
 from lakeward.mapping.slices import slice_label
 from lakeward.mapping.tables import BAD_LINE, SOURCE_POSITION
 from lakeward.operators import catalog
+from lakeward.operators.barrier import computed_once
 from lakeward.operators.checks import check_report, null_columns_sql
 from lakeward.operators.totals import stack, total
-from lakeward.operators.transform import computed_once, partition_columns, type_records
+from lakeward.operators.transform import partition_columns, type_records
 from lakeward.plans.load import load_slices
 from lakeward.plans.typed import delivered_records, delivered_slices, typed_rows
 from lakeward.session import report_table

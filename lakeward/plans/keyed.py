@@ -10,8 +10,8 @@ from lakeward.mapping import LakeTable, Slice, TableMapping
 from lakeward.mapping.slices import CALENDAR_WIDTHS, slice_id
 from lakeward.mapping.tables import DELIVERY_ORDER
 from lakeward.operators import catalog
+from lakeward.operators.barrier import computed_once
 from lakeward.operators.merge import latest_per_key, upsert
-from lakeward.operators.transform import computed_once
 from lakeward.plans.typed import delivered_slices, typed_rows
 from lakeward.sinks.lake import full_refresh, replace_slices
 

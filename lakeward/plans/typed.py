@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.mapping import Slice, SliceArguments, TableMapping
 from lakeward.mapping.tables import ROW_NUMBER
+from lakeward.operators.barrier import computed_once
 from lakeward.operators.row_numbers import drop_first_lines, file_row_number, number_scanned_lines
 from lakeward.operators.transform import kept_records, partition_columns, type_records
 from lakeward.sources.fields import split_fields
@@ -52,7 +53,7 @@ def typed_rows(
 
 def delivered_slices(lines: DataFrame, mapping: TableMapping) -> list[Slice]:
     """The lake slices that a line table has any line for, even one that its mapping drops."""
-    files = table_lines(lines.select("file_path").distinct(), mapping.raw)
+    files = table_lines(computed_once(lines.select("file_path").distinct()), mapping.raw)
     return distinct_slices(files.select(*partition_columns(mapping.raw)), mapping.partitions)
 
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from lakeward.mapping import TableMapping
 from lakeward.mapping.slices import slice_id
+from lakeward.operators.barrier import computed_once
 from lakeward.operators.totals import exact_sum, stack, total
-from lakeward.operators.transform import computed_once, partition_columns
+from lakeward.operators.transform import partition_columns
 from lakeward.plans.typed import typed_rows
 from lakeward.sources.line_tables import delivered_files, table_lines
 from lakeward.sqltext import identifier, literal

@@ -35,8 +35,6 @@ QUOTE = '"'
 _NOTICEABLE = 0.02
 # The share of lines that must have a value in a column for it to be drafted as required.
 _NEARLY_ALWAYS = 0.98
-# Resent files repeat even a true key, so it need not tell all rows apart.
-_KEY_PERCENT = 85
 _KEY_KINDS = (*INTEGER_KINDS, *TEXT_KINDS, *TIME_KINDS)
 
 
@@ -200,13 +198,18 @@ def _define(
 
 
 def _draft_key(lines: DataFrame, draft: Draft, zones: Zones) -> tuple[str, ...]:
-    """The fewest required columns that nearly identify a slice's rows, leftmost first."""
+    """The fewest required columns that nearly identify a slice's rows, leftmost first.
+
+    Copies of a row count once: a resent file repeats even a true key.
+    """
     mapping = define_table(draft.flow, draft.definition, zones)
     names = [c.name for c in mapping.columns if not c.nullable and c.type.kind in _KEY_KINDS]
     if not names:
         return ()
-    with storage.staged(typed_rows(lines, mapping).select(*names, *mapping.partitions)) as rows:
-        keys = discover_keys(rows, names, mapping.partitions, _KEY_PERCENT, max_size=2)
+    content = F.xxhash64(*mapping.column_names).alias("_content")
+    different = typed_rows(lines, mapping).select(*names, *mapping.partitions, content).distinct()
+    with storage.staged(different) as rows:
+        keys = discover_keys(rows, names, mapping.partitions, max_size=2)
     choices = (key.columns for key in keys)
     return min(choices, key=lambda key: (len(key), sorted(map(names.index, key))), default=())
 

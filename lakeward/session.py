@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Typing costs far more per byte than scanning, so tasks are balanced by bytes, not by files.
+    "spark.sql.files.openCostInBytes": str(256 * 2**10),
     # The JVM's own lower-casing spares every executor seconds of loading the ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

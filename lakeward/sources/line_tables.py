@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeward.mapping import RawTable, Slice, SliceArguments
 from lakeward.mapping.slices import any_slice
+from lakeward.operators.barrier import computed_once
 from lakeward.sources import layout
 
 POSITION_SCHEMA = "file_path string, byte_offset bigint, arrived_at timestamp_ntz"
@@ -52,8 +53,9 @@ def delivered_files(lines: DataFrame) -> DataFrame:
 
     Pass the result to :func:`table_lines` to read each path once instead of once per line.
     """
-    return lines.groupBy("file_path").agg(
+    files = lines.groupBy("file_path").agg(
         F.count("*").alias("line_count"),
         F.min("arrived_at").alias("first_arrival"),
         F.max("arrived_at").alias("last_arrival"),
     )
+    return computed_once(files)

@@ -14,8 +14,9 @@ from lakeward.errors import MappingError
 from lakeward.mapping import LakeTable, TableMapping
 from lakeward.mapping.tables import DELIVERY_ORDER
 from lakeward.operators import catalog
+from lakeward.operators.barrier import computed_once
 from lakeward.operators.merge import latest_per_key, merged_rows
-from lakeward.operators.transform import computed_once, partition_columns
+from lakeward.operators.transform import partition_columns
 from lakeward.plans.typed import typed_rows
 from lakeward.sinks.lake import replace_slices, swap_in_partitions
 from lakeward.sources.lake import filter_slices, scan_lake

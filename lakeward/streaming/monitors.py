@@ -13,8 +13,8 @@ from lakeward import storage
 from lakeward.functions.times import seconds_between, start_of_hour
 from lakeward.mapping import LakeTable, TableMapping
 from lakeward.operators import catalog
+from lakeward.operators.barrier import computed_once
 from lakeward.operators.totals import stack, total
-from lakeward.operators.transform import computed_once
 from lakeward.sinks.lake import replace_slices, write_lake
 from lakeward.sources.lake import distinct_slices, filter_slices, scan_lake
 from lakeward.streaming.loads import typed_stream
