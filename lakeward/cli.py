@@ -20,6 +20,7 @@ from lakeward.mapping.slices import CALENDAR_WIDTHS, slice_label
 from lakeward.session import build_session
 
 _OPTIONS = [option.name for option in fields(LoadOptions)]
+_ALL_ROWS = 2**31 - 1
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -69,12 +70,16 @@ def _check(ingestion: Ingestion, args: argparse.Namespace) -> None:
         raise
 
 
+def _document(ingestion: Ingestion, args: argparse.Namespace) -> None:
+    _show_all(ingestion.document(args.flow, args.table))
+
+
 def _purge(ingestion: Ingestion, args: argparse.Namespace) -> None:
     ingestion.purge(args.flow, args.table, _slice(ingestion, args))
 
 
 def _show_all(report: DataFrame) -> None:
-    report.show(report.count(), truncate=False)
+    report.show(_ALL_ROWS, truncate=False)
 
 
 def _slice(ingestion: Ingestion, args: argparse.Namespace) -> SliceArguments:
@@ -122,5 +127,6 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--dry-run", action="store_true", help="only show the first typed rows")
 
     command(_check, "run the declared not-null and key checks on a lake slice")
+    command(_document, "print the data dictionary of the lake tables")
     command(_purge, "remove the lake rows of a slice", one_table=True)
     return parser

@@ -8,9 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.mapping import Project, SliceArguments, TableMapping
+from lakeward.operators.totals import stack
 from lakeward.plans.load import LoadResult, load_flow, load_table
 from lakeward.plans.provision import provision_tables
 from lakeward.plans.verify import require_passed, run_checks
+from lakeward.profiling.dictionary import data_dictionary
 from lakeward.sinks.lake import purge_partition
 from lakeward.sinks.upload import upload_files, upload_lines
 from lakeward.sources.lake import scan_lake
@@ -18,7 +20,7 @@ from lakeward.sources.lake import scan_lake
 
 @dataclass(frozen=True)
 class Ingestion:
-    """Provision, upload, load, check, read and purge the tables of a project."""
+    """Provision, upload, load, check, read, document and purge the tables of a project."""
 
     spark: SparkSession
     project: Project
@@ -85,6 +87,11 @@ class Ingestion:
         """The rows of a lake table, or of one slice of it."""
         return scan_lake(self.spark, self.mapping(flow, table).lake, self.project.pad(slice_args))
 
+    def document(self, flow: str, tables: Iterable[str] | None = None) -> DataFrame:
+        """The data dictionary of a flow's lake tables, with one row per column."""
+        mappings = self.project.flow(flow).select(tables)
+        return stack(data_dictionary(self.spark, mapping.lake) for mapping in mappings)
+
     def purge(self, flow: str, table: str, slice_args: SliceArguments) -> None:
         """Remove the lake rows under a complete or leading partial slice. Raw files stay."""
         purge_partition(self.spark, self.mapping(flow, table).lake, self.project.pad(slice_args))

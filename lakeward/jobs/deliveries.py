@@ -36,6 +36,12 @@ def inventory_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def find_merged_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The meter sites whose long names become one and the same partition in the lake."""
+    feeds = Feeds(spark, data_dir)
+    return raw_zone.merged_partitions(feeds.lines(READINGS), feeds.mapping(READINGS).raw)
+
+
 def audit_file_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the header and the field counts of each order file fit the positional mapping."""
     feeds = Feeds(spark, data_dir)

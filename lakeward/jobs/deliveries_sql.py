@@ -27,6 +27,14 @@ INVENTORY_RAW_ZONE = sql.union_all(
     _inventory("plant_readings", "raw_readings", sql.READING_LINES, f"{sql.MONTH_ID} || '/' || site"),
 )
 
+FIND_MERGED_PARTITIONS = f"""
+SELECT year, month, site, count(DISTINCT folder) AS raw_folders, count(*) AS line_count,
+       min(folder) AS first_folder, max(folder) AS last_folder
+FROM (SELECT year, month, left(site, 20) AS site, {sql.MONTH_ID} || '/' || site AS folder
+      FROM {sql.READING_LINES})
+GROUP BY ALL HAVING raw_folders > 1
+"""
+
 _HEADER = "['ID', 'CUSTOMER', 'STATUS', 'TOTAL', 'DATE', 'PRIORITY']"
 
 AUDIT_FILE_SHAPES = f"""

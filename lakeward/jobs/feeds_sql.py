@@ -156,6 +156,7 @@ ORDER_COLUMNS = f"{ORDER_DATA}, year, month"
 POSTING_COLUMNS = f"{POSTING_DATA}, year, month"
 CUSTOMER_COLUMNS = "customer_id, customer_name, country, credit_limit, active, since, changed_at, note"
 EVENT_COLUMNS = f"{EVENT_DATA}, year, month, day"
+READING_COLUMNS = "meter_id, read_at, energy, temperature, pulses, healthy, year, month, site"
 
 TYPED_ORDERS = f"""(
     SELECT *, {integer("col1")} AS order_id, {integer("col2")} AS customer_id,

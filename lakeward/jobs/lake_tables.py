@@ -78,6 +78,13 @@ def reprovision_with_new_column(spark: SparkSession, data_dir: str) -> DataFrame
         return box.read_back(ORDERS)
 
 
+def document_flow_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data dictionary of the sales flow: each column's documentation beside what it holds."""
+    with Sandbox(spark, data_dir) as box:
+        box.prepare(*SALES_TABLES, lake_rows=SALES_TABLES)
+        return storage.checkpoint(box.ingestion.document("sales"))
+
+
 def scan_lake_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the ledger items of 2024 from their folders, by a slice whose month is left empty."""
     with Sandbox(spark, data_dir) as box:

@@ -45,3 +45,18 @@ SELECT year, month, count(*) AS row_count, count(DISTINCT ({sql.POSTING_DATA}))
        {sql.exact_sum("amount")} AS amount_sum
 FROM {sql.OLD_POSTINGS} GROUP BY ALL
 """
+
+# The figures of the data dictionary. Its documentation comes from the mappings, not from the rows.
+SALES_COLUMN_NULLS = sql.union_all(
+    *(
+        f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+                   count(*) - count({column}) AS null_rows
+            FROM {rows}"""
+        for table, rows, columns in (
+            ("sales_orders", sql.OLD_ORDERS, sql.ORDER_COLUMNS),
+            ("sales_postings", sql.OLD_POSTINGS, sql.POSTING_COLUMNS),
+            ("sales_customers", "lake_customers", sql.CUSTOMER_COLUMNS),
+        )
+        for column in columns.split(", ")
+    )
+)

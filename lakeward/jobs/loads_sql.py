@@ -10,10 +10,7 @@ REBUILD_PARTITIONED_TABLE = sql.orders_after_load("true")
 
 LOAD_EVENTS_JSON = f"SELECT {sql.EVENT_COLUMNS} FROM {sql.TYPED_EVENTS}"
 
-LOAD_READINGS_BARE_FOLDERS = f"""
-SELECT meter_id, read_at, energy, temperature, pulses, healthy, year, month, site
-FROM {sql.TYPED_READINGS}
-"""
+LOAD_READINGS_BARE_FOLDERS = f"SELECT {sql.READING_COLUMNS} FROM {sql.TYPED_READINGS}"
 
 LOAD_CUSTOMERS_FULL_REFRESH = f"SELECT {sql.CUSTOMER_COLUMNS} FROM {sql.TYPED_CUSTOMERS}"
 

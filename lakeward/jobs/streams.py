@@ -6,9 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeward.jobs.feeds import CUSTOMERS, EVENTS, ORDERS, POSTINGS, Sandbox
+from lakeward.jobs.feeds import CUSTOMERS, EVENTS, MARCH_2024, ORDERS, POSTINGS, READINGS, Sandbox
+from lakeward.sinks.upload import as_deliveries, upload_lines
 from lakeward.streaming import loads, monitors
 from lakeward.streaming.replay import replay
+from lakeward.streaming.runner import catch_up
 
 
 def stream_load_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +20,19 @@ def stream_load_events(spark: SparkSession, data_dir: str) -> DataFrame:
         return box.read_back(EVENTS)
 
 
+def stream_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the meters' raw folder and load each plain or gzip file once, as it appears.
+
+    March 2024 is delivered first, then everything, so its files are offered a second time.
+    """
+    with Sandbox(spark, data_dir) as box:
+        readings = box.mapping(READINGS)
+        for delivery in (MARCH_2024, {}):
+            upload_lines(as_deliveries(box.lines(READINGS), readings.raw, delivery), readings.raw)
+            catch_up(spark, loads.append_typed_files(spark, readings), f"{box.folder}/checkpoint")
+        return box.read_back(READINGS)
+
+
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each event once, even if its sender repeats it in a later file or day."""
     with Sandbox(spark, data_dir) as box:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeward import storage
 from lakeward.mapping.tables import ROW_NUMBER
 from lakeward.operators.joins import broadcast_if_small
 
@@ -17,6 +18,9 @@ DEFAULT_BLOCK_BYTES = 8 * 2**20
 
 _SCAN_PARALLELISM = "spark.sql.files.minPartitionNum"
 
+_POSITION = ["file_path", "byte_offset"]
+_BLOCK = ["file_path", "_block"]
+
 
 def file_block(lines: DataFrame) -> Column:
     """Which stretch of ``spark.lakeward.blockBytes`` of its file a line starts in."""
@@ -29,15 +33,21 @@ def file_row_number(lines: DataFrame) -> DataFrame:
 
     The lines are shuffled once, by file and block; the join and the window share that shuffle.
     """
-    piece = ["file_path", "_block"]
     lines = lines.withColumn("_block", file_block(lines))
-    blocks = lines.groupBy(*piece).agg(F.count("*").alias("_lines"))
-    starts = blocks.select(*piece, _lines_before("_block").alias("_before"))
-    place = F.row_number().over(Window.partitionBy(*piece).orderBy("byte_offset"))
-    numbered = lines.withColumn("_place", place).join(starts, piece)
-    return numbered.withColumn(ROW_NUMBER, F.expr("_before + _place")).drop(
-        "_block", "_place", "_before"
-    )
+    return _number_blocks(lines, among=lines)
+
+
+def number_selected_lines(selected: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add to a few rows of a line table the ``row_num`` that they have among all its lines.
+
+    All blocks are counted, but only the offsets of those that hold a selected row are shuffled.
+    """
+    selected = storage.checkpoint(selected)
+    block = file_block(lines).alias("_block")
+    positions = lines.select(*_POSITION, block)
+    wanted = broadcast_if_small(selected.select("file_path", block).distinct())
+    numbered = _number_blocks(positions.join(wanted, _BLOCK, "left_semi"), among=positions)
+    return selected.join(numbered, _POSITION)
 
 
 def first_line_positions(lines: DataFrame) -> DataFrame:
@@ -48,7 +58,7 @@ def first_line_positions(lines: DataFrame) -> DataFrame:
 def drop_first_lines(lines: DataFrame) -> DataFrame:
     """Keep the rows of a line table with ``row_num > 1``, without numbering or sorting any."""
     first = broadcast_if_small(first_line_positions(lines))
-    return lines.join(first, ["file_path", "byte_offset"], "left_anti")
+    return lines.join(first, _POSITION, "left_anti")
 
 
 def number_scanned_lines(lines: DataFrame) -> DataFrame:
@@ -71,9 +81,20 @@ def number_scanned_lines(lines: DataFrame) -> DataFrame:
     return numbered.drop("_read", "_first", "_lines", "_before")
 
 
+def _number_blocks(whole_blocks: DataFrame, among: DataFrame) -> DataFrame:
+    sizes = among.groupBy(*_BLOCK).agg(F.count("*").alias("_lines"))
+    starts = sizes.select(*_BLOCK, _lines_before("_block").alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("byte_offset"))
+    return (
+        whole_blocks.withColumn("_place", place)
+        .join(starts, _BLOCK)
+        .withColumn(ROW_NUMBER, F.expr("_before + _place"))
+        .drop("_block", "_place", "_before")
+    )
+
+
 def _lines_before(order: str) -> Column:
-    so_far = Window.partitionBy("file_path").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("_lines").over(so_far) - F.col("_lines")
+    return F.sum("_lines").over(Window.partitionBy("file_path").orderBy(order)) - F.col("_lines")
 
 
 def _keep_splits_stable(lines: DataFrame) -> None:

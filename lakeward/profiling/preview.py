@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.mapping import TableMapping
 from lakeward.mapping.tables import ROW_NUMBER
+from lakeward.operators.row_numbers import number_selected_lines
 from lakeward.operators.transform import type_records
 from lakeward.plans.typed import delivered_records
 
@@ -18,20 +21,23 @@ def sample_preview(
 ) -> DataFrame:
     """Draw ``per_slice`` kept lines from every raw slice, each as likely as any other.
 
-    A line's lot is a hash of its position, so the sample does not depend on how the input is
-    ordered or split. Lots are first compared within heats, which spreads a large slice over many
-    tasks, and only the winners are typed.
+    A line's lot is a hash of its position and the lowest lots win, so the sample does not depend
+    on how the input is ordered or split. Each task sends only its own best lines to one of a few
+    heats, and only the final winners are numbered and typed.
     """
-    records = delivered_records(lines.withColumn("_line", F.col("line")), mapping, numbered=True)
-    records = records.withColumn("_lot", F.xxhash64(F.lit(seed), "file_path", "byte_offset"))
-    raw_slice = [F.col(name) for name in mapping.raw.partition_columns] or [F.lit(0)]
-    finalists = _lowest_lots(records, [*raw_slice, F.pmod("_lot", F.lit(_HEATS))], per_slice)
+    records = delivered_records(lines.withColumn("_line", F.col("line")), mapping)
+    lot = F.xxhash64(F.lit(seed), "file_path", "byte_offset")
+    records = records.withColumns({"_lot": lot, "_heat": F.spark_partition_id() % _HEATS})
+    raw_slice = mapping.raw.partition_columns
+    finalists = _lowest_lots(records, [*raw_slice, "_heat"], per_slice)
     drawn = _lowest_lots(finalists, raw_slice, per_slice)
+    if ROW_NUMBER not in drawn.columns:
+        drawn = number_selected_lines(drawn, lines)
     typed = type_records(drawn, mapping, keep=["file_path", ROW_NUMBER, "_line"])
     return typed.withColumnRenamed("_line", "line")
 
 
-def _lowest_lots(records: DataFrame, group: list[Column], count: int) -> DataFrame:
+def _lowest_lots(records: DataFrame, group: Sequence[str], count: int) -> DataFrame:
     by_lot = Window.partitionBy(*group).orderBy("_lot", "file_path", "byte_offset")
     placed = records.withColumn("_place", F.row_number().over(by_lot))
     return placed.where(f"_place <= {count}").drop("_place")

@@ -15,6 +15,7 @@ from lakeward.functions.times import parse_date
 from lakeward.mapping import RawTable, TableMapping
 from lakeward.mapping.slices import slice_id
 from lakeward.operators.joins import Lookup
+from lakeward.operators.transform import partition_columns
 from lakeward.sources import layout
 from lakeward.sources.fields import split_line
 from lakeward.sources.line_tables import delivered_files, table_lines
@@ -36,6 +37,26 @@ def inventory(lines: DataFrame, mapping: TableMapping) -> DataFrame:
     )
 
 
+def merged_partitions(lines: DataFrame, raw: RawTable) -> DataFrame:
+    """The lake partitions that several raw folders fall into once their names are cut to width.
+
+    No row is lost there, but the lake can no longer tell the folders apart.
+    """
+    folders = table_lines(delivered_files(lines), raw).groupBy(*raw.partition_columns)
+    folder = slice_id(raw.partition_columns)
+    return (
+        folders.agg(F.sum("line_count").alias("line_count"))
+        .groupBy(*partition_columns(raw))
+        .agg(
+            F.count("*").alias("raw_folders"),
+            F.sum("line_count").alias("line_count"),
+            F.min(folder).alias("first_folder"),
+            F.max(folder).alias("last_folder"),
+        )
+        .where("raw_folders > 1")
+    )
+
+
 def slice_gaps(
     lines: DataFrame, raw: RawTable, thin_below: float = 0.5, heavy_above: float = 2.0
 ) -> DataFrame:

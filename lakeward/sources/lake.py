@@ -37,12 +37,17 @@ def distinct_slices(rows: DataFrame, partitions: Sequence[str]) -> list[Slice]:
     return [dict(zip(partitions, values)) for values in sorted(found)]
 
 
-def require_registered(spark: SparkSession, table: LakeTable) -> None:
-    """Refuse a table that the catalog lacks, or holds otherwise than it is declared."""
+def catalog_entry(spark: SparkSession, table: LakeTable) -> dict:
+    """What the catalog holds about a table: its location, comment, properties and so on."""
     if not spark.catalog.tableExists(table.identifier):
         raise MappingError(f"lake table {table.name} is not registered; provision its flow first")
-    (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {table.identifier} AS JSON").first()
-    registered = json.loads(description)
+    (entry,) = spark.sql(f"DESCRIBE TABLE EXTENDED {table.identifier} AS JSON").first()
+    return json.loads(entry)
+
+
+def require_registered(spark: SparkSession, table: LakeTable) -> None:
+    """Refuse a table that the catalog lacks, or holds otherwise than it is declared."""
+    registered = catalog_entry(spark, table)
     if (
         spark.table(table.identifier).schema.simpleString() != table.struct.simpleString()
         or registered.get("partition_columns", []) != list(table.partitions)

@@ -20,7 +20,10 @@ from lakeward.sources import layout
 from lakeward.sources.fields import split_fields
 
 # File extensions that Spark decompresses as it reads.
-_COMPRESSED = r"\.(?:(?i:gz|gzip|zst|zstd)|bz2|deflate|snappy|lz4)\z"
+_COMPRESSED = r"(?i)\.(?:gz|gzip|zst|zstd|bz2|deflate|snappy|lz4)\z"
+
+# By default a stream would skip a file that is dated a week before the newest it has seen.
+_NO_FILE_TOO_OLD = {"maxFileAge": "36500d"}
 
 _LINE_COLUMNS = (
     "_metadata.file_path AS file_path",
@@ -61,10 +64,16 @@ def scan_lines(
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         lines = spark.sql("SELECT '' AS file_path, 0L AS split_start, '' AS line WHERE false")
-    path = layout.decoded_path(F.substring_index("file_path", "/", -len(raw.partitions) - 2))
-    own_folder = re.escape(raw.location.rsplit("/", 1)[-1])
-    lines = lines.where(F.rlike(path, F.lit(rf"\A{own_folder}/{layout.layout_regex(raw)}\z")))
-    return lines.withColumns(layout.partition_values(raw, path))
+    return _in_layout(lines, raw)
+
+
+def stream_lines(spark: SparkSession, raw: RawTable, **options: object) -> DataFrame:
+    """Like :func:`scan_lines`, as a stream that takes each file once, when it first appears.
+
+    ``options`` go to the file source; ``maxBytesPerTrigger`` bounds the size of a batch.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, **{**_NO_FILE_TOO_OLD, **options})
+    return _in_layout(reader.text(layout.slice_glob(raw, {})).selectExpr(*_LINE_COLUMNS), raw)
 
 
 def scan_raw(
@@ -94,3 +103,11 @@ def scan_compressed(
     """The lines of plain and compressed files as one table, with the flag ``compressed``."""
     lines = scan_lines(spark, raw, slice_args)
     return lines.withColumn("compressed", F.rlike("file_path", F.lit(_COMPRESSED)))
+
+
+def _in_layout(lines: DataFrame, raw: RawTable) -> DataFrame:
+    """Drop strays and add the partitions. Spark applies tests of the path to its file listing."""
+    path = layout.decoded_path(F.substring_index("file_path", "/", -len(raw.partitions) - 2))
+    own_folder = re.escape(raw.location.rsplit("/", 1)[-1])
+    lines = lines.where(F.rlike(path, F.lit(rf"\A{own_folder}/{layout.layout_regex(raw)}\z")))
+    return lines.withColumns(layout.partition_values(raw, path))

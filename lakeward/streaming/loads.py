@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,16 +17,16 @@ from lakeward.operators import catalog
 from lakeward.operators.barrier import computed_once
 from lakeward.operators.merge import latest_per_key, merged_rows
 from lakeward.operators.transform import partition_columns
-from lakeward.plans.typed import typed_rows
+from lakeward.plans.typed import typed_file_rows, typed_rows
 from lakeward.sinks.lake import replace_slices, swap_in_partitions
 from lakeward.sources.lake import filter_slices, scan_lake
 from lakeward.sources.line_tables import table_lines
+from lakeward.sources.raw_files import stream_lines
 
 
 def typed_stream(lines: DataFrame, mapping: TableMapping, keep: Sequence[str] = ()) -> DataFrame:
-    """Type each line on its own. A line's ``row_num`` is unknown while its file is arriving."""
-    if mapping.uses_row_number:
-        raise MappingError(f"table {mapping.name} uses row_num; stream it by reloading slices")
+    """Type each line of a streaming line table on its own."""
+    _refuse_row_numbers(mapping)
     return typed_rows(lines, mapping, keep=keep)
 
 
@@ -39,6 +39,12 @@ def append_typed_rows(lines: DataFrame, mapping: TableMapping) -> DataStreamWrit
     return _append_to(typed_stream(lines, mapping), mapping.lake)
 
 
+def append_typed_files(spark: SparkSession, mapping: TableMapping) -> DataStreamWriter:
+    """Like :func:`append_typed_rows`, but following the text files of the mapping's raw folder."""
+    _refuse_row_numbers(mapping)
+    return _append_to(typed_file_rows(stream_lines(spark, mapping.raw), mapping), mapping.lake)
+
+
 def distinct_rows_table(mapping: TableMapping) -> LakeTable:
     """Where :func:`append_distinct_rows` writes. Copies span slices, so it has no partitions."""
     return replace(mapping.lake.companion("distinct"), partitions=())
@@ -113,6 +119,12 @@ def merge_newest_rows(lines: DataFrame, mapping: TableMapping, changed_at: str)
     return winners.writeStream.outputMode("update").foreachBatch(merge)
 
 
+def _refuse_row_numbers(mapping: TableMapping) -> None:
+    """A line's number depends on other lines, which an append of single lines cannot look at."""
+    if mapping.uses_row_number:
+        raise MappingError(f"table {mapping.name} uses row_num; stream it by reloading slices")
+
+
 def _append_to(rows: DataFrame, table: LakeTable) -> DataStreamWriter:
     writer = rows.writeStream.format("parquet").option("path", table.location)
     return writer.partitionBy(*table.partitions) if table.partitions else writer

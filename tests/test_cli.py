@@ -47,6 +47,9 @@ def test_a_delivery_goes_from_upload_to_check_and_purge(spark, zones, tmp_path,
     assert run("check", *SLICE) == 0
     assert_rows(spark.table(table), [(1, "2021", "03", "04"), (2, "2021", "03", "04")])
 
+    assert run("document") == 0
+    assert "is_partition" in capsys.readouterr().out
+
     assert run("purge", "--table", "items", "--slice", "year=2021") == 0
     assert_rows(spark.table(table), [])
 

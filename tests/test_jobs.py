@@ -49,6 +49,18 @@ def test_compaction_leaves_one_file_per_month_and_the_same_rows(spark, export):
     assert set(rows_of(result.select(["files_before", "files_after"]))) == {(8, 1)}
 
 
+def test_the_data_dictionary_joins_documentation_and_figures(spark, export):
+    result = lake_tables.document_flow_tables(spark, str(export))
+    expected = query_export(export, lake_tables_sql.SALES_COLUMN_NULLS)
+    assert_rows(result.select(*expected.column_names), rows_of(expected))
+
+    order_id = result.where("column_name = 'order_id'").drop(*expected.column_names)
+    (id_range,) = rows_of(query_export(export, "SELECT min(order_id), max(order_id) FROM lake_orders"))
+    about_table = ("Sales orders, extracted monthly with a header line", "sales monthly")
+    about_column = ("bigint", "Order number", True, True, False)
+    assert_rows(order_id, [(*about_table, *about_column, *map(str, id_range))])
+
+
 def test_distinct_keys_are_within_five_percent(spark, export):
     estimated = sorted(rows_of(deliveries.approx_distinct_keys(spark, str(export))))
     exact = sorted(rows_of(query_export(export, deliveries_sql.EXACT_DISTINCT_KEYS)))
