@@ -24,7 +24,7 @@ _UP_TO_MEMBER_NUMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+-?\d))*+:\s*+)({_NUMBE
 
 
 def _let(value: str, name: str, body: str) -> str:
-    """Evaluate ``value`` once and use it as ``name`` in ``body``, whatever the optimizer inlines."""
+    """Evaluate ``value`` once as ``name`` in ``body``, whatever the optimizer inlines."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 

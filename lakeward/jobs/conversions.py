@@ -12,7 +12,9 @@ from lakeward.operators import row_numbers
 
 _POSITION = ("file_path", "byte_offset")
 
-_OPEN_ORDERS_OF_2024 = "row_num > 1 and col3 in ('O', 'P') and col5 >= '20240101' and col4 not like '%-'"
+_OPEN_ORDERS_OF_2024 = (
+    "row_num > 1 and col3 in ('O', 'P') and col5 >= '20240101' and col4 not like '%-'"
+)
 
 
 def file_row_number(spark: SparkSession, data_dir: str) -> DataFrame:

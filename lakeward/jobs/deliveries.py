@@ -105,13 +105,15 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_field_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the look of each order column from 2023, store it, and name the fields of other files."""
+    """Learn and store the look of each order column in 2023; name the fields of other files."""
     feeds = Feeds(spark, data_dir)
     orders = feeds.mapping(ORDERS)
     lines = table_lines(feeds.lines(ORDERS), orders.raw)
     is_past = F.col("year") == _TRAINING_YEAR
     location = f"{storage.application_folder(spark, 'models')}/order_fields"
-    field_names.train_field_model(lines.where(is_past), orders, ORDER_HEADER).write.parquet(location)
+    field_names.train_field_model(lines.where(is_past), orders, ORDER_HEADER).write.parquet(
+        location
+    )
     model = spark.read.schema(field_names.MODEL_SCHEMA).parquet(location)
     return field_names.name_fields(lines.where(~is_past), orders, ORDER_HEADER, model)
 

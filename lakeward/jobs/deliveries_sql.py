@@ -24,7 +24,9 @@ INVENTORY_RAW_ZONE = sql.union_all(
     _inventory("sales_postings", "raw_postings", sql.POSTING_LINES, sql.MONTH_ID),
     _inventory("sales_customers", "raw_customers", sql.CUSTOMER_LINES, "'all'"),
     _inventory("web_events", "raw_events", sql.EVENT_LINES, sql.DAY_ID),
-    _inventory("plant_readings", "raw_readings", sql.READING_LINES, f"{sql.MONTH_ID} || '/' || site"),
+    _inventory(
+        "plant_readings", "raw_readings", sql.READING_LINES, f"{sql.MONTH_ID} || '/' || site"
+    ),
 )
 
 FIND_MERGED_PARTITIONS = f"""

@@ -52,7 +52,7 @@ def feeds_project() -> Project:
 
 
 class Feeds:
-    """Read access to an export of the feeds. Tables go by their lake names, like ``sales_orders``."""
+    """An export of the feeds, whose tables go by their lake names, like ``sales_orders``."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         apply_recommended_settings(spark)

@@ -51,7 +51,9 @@ def char(text: str, width: int) -> str:
 
 def timestamp(text: str, shape: str, strptime_format: str) -> str:
     parsed = f"try_strptime({text}, '{strptime_format}')"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') AND year({parsed}) > 0 THEN {parsed} END"
+    return (
+        f"CASE WHEN regexp_full_match({text}, '{shape}') AND year({parsed}) > 0 THEN {parsed} END"
+    )
 
 
 def date(text: str, shape: str = r"\d{8}", strptime_format: str = "%Y%m%d") -> str:
@@ -76,7 +78,8 @@ def zoned_timestamp(text: str, fraction: str = "") -> str:
 
 
 def _from_millis(millis: str) -> str:
-    return f"epoch_ms(CASE WHEN {millis} BETWEEN -62135596800000 AND 253402300799999 THEN {millis} END)"
+    in_years_1_to_9999 = f"{millis} BETWEEN -62135596800000 AND 253402300799999"
+    return f"epoch_ms(CASE WHEN {in_years_1_to_9999} THEN {millis} END)"
 
 
 def unixtime(text: str) -> str:
@@ -99,7 +102,9 @@ def exact_sum(amount: str) -> str:
 
 
 def _lines(table: str, layout: str, *partitions: str) -> str:
-    values = (f"regexp_extract(file_path, '{layout}', {n}) AS {p}," for n, p in enumerate(partitions, 1))
+    values = (
+        f"regexp_extract(file_path, '{layout}', {n}) AS {p}," for n, p in enumerate(partitions, 1)
+    )
     return f"""(
         SELECT *, {" ".join(values)}
                row_number() OVER (PARTITION BY file_path ORDER BY byte_offset) AS row_num
@@ -154,7 +159,9 @@ EVENT_DATA = "event_id, ts, user_id, kind, amount, tags"
 
 ORDER_COLUMNS = f"{ORDER_DATA}, year, month"
 POSTING_COLUMNS = f"{POSTING_DATA}, year, month"
-CUSTOMER_COLUMNS = "customer_id, customer_name, country, credit_limit, active, since, changed_at, note"
+CUSTOMER_COLUMNS = (
+    "customer_id, customer_name, country, credit_limit, active, since, changed_at, note"
+)
 EVENT_COLUMNS = f"{EVENT_DATA}, year, month, day"
 READING_COLUMNS = "meter_id, read_at, energy, temperature, pulses, healthy, year, month, site"
 
@@ -198,7 +205,9 @@ TYPED_READINGS = f"""(
     FROM {READING_FIELDS} WHERE NOT starts_with(col1, '#'))"""
 
 OLD_ORDERS = f"(SELECT {ORDER_DATA}, slice_year AS year, slice_month AS month FROM lake_orders)"
-OLD_POSTINGS = f"(SELECT {POSTING_DATA}, slice_year AS year, slice_month AS month FROM lake_postings)"
+OLD_POSTINGS = (
+    f"(SELECT {POSTING_DATA}, slice_year AS year, slice_month AS month FROM lake_postings)"
+)
 
 MONTH_ID = "year || '/' || month"
 DAY_ID = "year || '/' || month || '/' || day"

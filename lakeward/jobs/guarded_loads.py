@@ -26,7 +26,9 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     with Sandbox(spark, data_dir) as box:
         gated.load_with_quarantine(box.lines(POSTINGS), box.mapping(POSTINGS))
         tables = zip(("lake", "quarantine"), gated.quarantine_tables(box.mapping(POSTINGS)))
-        both = stack(box.read_back(table).withColumn("destination", F.lit(to)) for to, table in tables)
+        both = stack(
+            box.read_back(table).withColumn("destination", F.lit(to)) for to, table in tables
+        )
     return both.select(
         "file_path",
         "byte_offset",

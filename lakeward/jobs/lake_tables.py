@@ -29,7 +29,7 @@ _CHANNEL_COLUMN = {"new_name": "channel", "data_type": "varchar", "length": 10,
 
 
 def provision_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register orders and customers over existing files, twice, and count rows through the catalog."""
+    """Register orders and customers over existing files, twice; count rows through the catalog."""
     tables = (ORDERS, CUSTOMERS)
     with Sandbox(spark, data_dir) as box:
         stores = (box.store_raw_files, box.store_lake_files)
@@ -49,7 +49,7 @@ def provision_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provision_selected_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop, create and repair two of the three sales tables; show what readers see at each stage."""
+    """Drop, create and repair two of three sales tables; show what readers see at each stage."""
     chosen = (ORDERS, CUSTOMERS)
     with Sandbox(spark, data_dir) as box:
         box.prepare(*SALES_TABLES, lake_rows=SALES_TABLES)

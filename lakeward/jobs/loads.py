@@ -21,7 +21,9 @@ from lakeward.mapping.slices import slice_id
 from lakeward.operators.totals import exact_sum, stack
 from lakeward.plans import calls
 
-_CALLS_SCHEMA = "call_id bigint, arg_year int, arg_month int, add_partition boolean, dry_run boolean"
+_CALLS_SCHEMA = (
+    "call_id bigint, arg_year int, arg_month int, add_partition boolean, dry_run boolean"
+)
 
 # The id and the amount by which each sales table is signed off.
 _CONTROL_COLUMNS = {
@@ -53,7 +55,12 @@ _POSTING_FORMULAS = [
         ),
         ("currency", "char", 3, "if(col5 <> '', col5, 'EUR')"),
         ("posted_on", "date", "YYYYMMdd", "left(col7, 8)"),
-        ("unit_price", "double", None, f"{_sap_number('col4', '18,2')} / {_sap_number('col6', '10,3')}"),
+        (
+            "unit_price",
+            "double",
+            None,
+            f"{_sap_number('col4', '18,2')} / {_sap_number('col6', '10,3')}",
+        ),
     )
 ]
 

@@ -65,7 +65,8 @@ sizes AS (
     GROUP BY ALL),
 replacements AS (
     SELECT call_id, new AS written,
-           if(call_id = min(call_id) OVER (PARTITION BY sizes.year, sizes.month), old, new) AS removed
+           if(call_id = min(call_id) OVER (PARTITION BY sizes.year, sizes.month), old, new)
+             AS removed
     FROM calls JOIN sizes
       ON calls.year = sizes.year AND coalesce(calls.month, sizes.month) = sizes.month
     WHERE outcome = 'loaded'),

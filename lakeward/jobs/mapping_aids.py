@@ -85,7 +85,10 @@ def discover_candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = discover_keys(postings, KEY_CANDIDATES, within=["year", "month"], min_percent=95)
     return report_table(
         spark,
-        ((",".join(columns), len(columns), distinct, surplus) for columns, distinct, surplus in keys),
+        (
+            (",".join(columns), len(columns), distinct, surplus)
+            for columns, distinct, surplus in keys
+        ),
         "column_names string, column_count int, distinct_keys bigint, surplus_rows bigint",
     )
 

@@ -97,8 +97,8 @@ chosen AS (
     SELECT *, list_position([n > 0 AND n * 5 >= filled_rows * 4 FOR n IN readable], true) AS choice
     FROM counts)
 SELECT field_name, coalesce({list(_READINGS)}[choice], 'varchar') AS suggested_type, filled_rows,
-       all_rows - filled_rows AS blank_rows, coalesce(readable[choice], filled_rows) AS readable_rows,
-       max_length
+       all_rows - filled_rows AS blank_rows,
+       coalesce(readable[choice], filled_rows) AS readable_rows, max_length
 FROM chosen
 """
 

@@ -76,7 +76,9 @@ def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of document and item that repeat within a stored month of the ledger."""
     feeds = Feeds(spark, data_dir)
     mapping = feeds.mapping(POSTINGS)
-    return checks.check_unique_combination(feeds.snapshot(POSTINGS), mapping.key, mapping.partitions)
+    return checks.check_unique_combination(
+        feeds.snapshot(POSTINGS), mapping.key, mapping.partitions
+    )
 
 
 def check_all_slices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,10 +84,14 @@ def reload_late_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the months of orders that received a file since the run of 15 April 2024."""
     with Sandbox(spark, data_dir) as box:
         box.prepare(ORDERS, lake_rows=[ORDERS])
-        due = reload.reload_late_slices(box.lines(ORDERS), box.mapping(ORDERS), datetime(2024, 4, 15))
+        due = reload.reload_late_slices(
+            box.lines(ORDERS), box.mapping(ORDERS), datetime(2024, 4, 15)
+        )
         stored = box.read_back(ORDERS).select("year", "month", "total", F.lit(1).alias("rows"))
     reloaded = report_table(
-        spark, ((*values.values(), True) for values in due), "year string, month string, due boolean"
+        spark, (
+            (*values.values(), True) for values in due
+        ), "year string, month string, due boolean"
     )
     return (
         stack([stored, reloaded])

@@ -23,7 +23,8 @@ WITH due AS (
     SELECT DISTINCT year, month, true AS reloaded FROM {sql.ORDER_LINES}
     WHERE arrived_at >= TIMESTAMP '2024-04-15'),
 stored AS (
-    SELECT *, 1 AS one FROM ({sql.orders_after_load("(year, month) IN (SELECT year, month FROM due)")}))
+    SELECT *, 1 AS one
+    FROM ({sql.orders_after_load("(year, month) IN (SELECT year, month FROM due)")}))
 SELECT year, month, coalesce(reloaded, false) AS reloaded, count(one) AS row_count,
        {sql.exact_sum("total")} AS total_sum
 FROM stored FULL JOIN due USING (year, month) GROUP BY ALL

@@ -7,7 +7,9 @@ STREAM_LOAD_EVENTS = f"SELECT {sql.EVENT_COLUMNS} FROM {sql.TYPED_EVENTS}"
 STREAM_RAW_FILES = f"SELECT {sql.READING_COLUMNS} FROM {sql.TYPED_READINGS}"
 
 STREAM_DROP_REDELIVERIES = f"""
-SELECT DISTINCT {sql.EVENT_DATA} FROM {sql.TYPED_EVENTS} WHERE event_id IS NOT NULL AND ts IS NOT NULL
+SELECT DISTINCT {sql.EVENT_DATA} FROM {
+    sql.TYPED_EVENTS
+} WHERE event_id IS NOT NULL AND ts IS NOT NULL
 """
 
 STREAM_RELOAD_SLICES = sql.orders_after_load(

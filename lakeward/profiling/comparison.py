@@ -63,7 +63,7 @@ def reconcile(lines: DataFrame, lake: DataFrame, mapping: TableMapping, amount:
 
 
 def diff_by_key(old: DataFrame, new: DataFrame, mapping: TableMapping) -> DataFrame:
-    """The keys that replacing ``old`` by ``new`` would add, remove or change. Null keys are skipped.
+    """The non-null keys that replacing ``old`` by ``new`` would add, remove or change.
 
     Where a key has one row on each side, ``changed_columns`` names the columns that differ.
     """

@@ -111,14 +111,16 @@ def _is_table_folder(level: Row) -> bool:
 
 
 def _draft_format(lines: DataFrame, raw: RawTable) -> tuple[RawTable, str | None, int]:
-    """JSON if most lines look like objects; otherwise the delimiter that a typical line has most of."""
+    """JSON if most lines look like objects, else the delimiter that a typical line has most of."""
     occurrences = [F.length("line") - F.length(F.replace("line", F.lit(one))) for one in DELIMITERS]
     boundary = f"[{re.escape(''.join(DELIMITERS))}]"
     counts = lines.agg(
         F.count("*").alias("lines"),
         F.count_if(F.col("line").rlike(r"^\s*\{")).alias("objects"),
         F.count_if(F.col("line").rlike(f"(^|{boundary}){QUOTE}")).alias("quoted"),
-        F.array(*(F.percentile_approx(n, [0.5, 1 - _NOTICEABLE]) for n in occurrences)).alias("uses"),
+        F.array(*(F.percentile_approx(n, [0.5, 1 - _NOTICEABLE]) for n in occurrences)).alias(
+            "uses"
+        ),
     ).first()
     if not counts.lines:
         raise LakewardError("the files do not lie in the named or the bare folders of one table")

@@ -41,14 +41,16 @@ class CandidateKey(NamedTuple):
 def key_summary_table(mapping: TableMapping, columns: Sequence[str]) -> LakeTable:
     """Per slice and column, the number of ``filled_<column>`` rows and a ``sketch_<column>``."""
     kinds = (("filled", LongType()), ("sketch", BinaryType()))
-    fields = tuple(StructField(f"{kind}_{name}", type_) for name in columns for kind, type_ in kinds)
+    fields = tuple(
+        StructField(f"{kind}_{name}", type_) for name in columns for kind, type_ in kinds
+    )
     return replace(mapping.lake.companion("key_summaries"), data_fields=fields)
 
 
 def store_key_summaries(
     lines: DataFrame, mapping: TableMapping, columns: Sequence[str]
 ) -> LakeTable:
-    """Summarise integer or text columns of the delivered slices, keeping other slices' summaries."""
+    """Summarise some columns of the delivered slices, keeping the summaries of other slices."""
     table = key_summary_table(mapping, columns)
     catalog.create_lake_table(lines.sparkSession, table)
     counts = (F.count(name).alias(f"filled_{name}") for name in columns)

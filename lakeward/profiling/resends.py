@@ -141,7 +141,9 @@ def _measure_overlaps(pairs: DataFrame, kinds: DataFrame, hashed: DataFrame) ->
         pairs = pairs.join(sketches.toDF(side, f"sketch_{side}"), side)
     in_both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     in_either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _SKETCH_BITS))
-    return pairs.select("a", "b", F.least(in_both / in_either, F.lit(1.0)).alias("estimated_overlap"))
+    return pairs.select(
+        "a", "b", F.least(in_both / in_either, F.lit(1.0)).alias("estimated_overlap")
+    )
 
 
 def _tile_count() -> Column:

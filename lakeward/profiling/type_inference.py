@@ -60,8 +60,10 @@ class FieldProfile:
 
 
 def profile_fields(values: DataFrame, min_rows: float) -> dict[str, FieldProfile]:
-    """Profile each field with at least ``min_rows`` rows of ``field``, ``text``, ``is_first`` and
-    ``arrived_at``. Equal texts are counted first, so each is tried against the candidates once.
+    """Profile each field that has at least ``min_rows`` values.
+
+    ``values`` has ``field``, ``text``, ``is_first`` and ``arrived_at``. Equal texts are counted
+    first, so each is tried against the candidates only once.
     """
     texts = values.groupBy("field", "text").agg(
         F.count("*").alias("rows"),
@@ -74,13 +76,14 @@ def profile_fields(values: DataFrame, min_rows: float) -> dict[str, FieldProfile
         return ", ".join(f"sum(if(reads_{at}, {count}, 0))" for at in range(len(_CANDIDATES)))
 
     filled = "FILTER (WHERE text <> '')"
+    decimals = "length(regexp_extract(text, '[.,]([0-9]+)-?$'))"
     measures = (
         "sum(rows) AS rows",
         f"coalesce(sum(rows) {filled}, 0) AS filled",
         "sum(first_rows) AS first_rows",
         "max_by(text, (first_rows, text)) AS usual_first_text",
         f"percentile(length(text), array(0.05, 0.95, 0.999), rows) {filled} AS lengths",
-        f"percentile(length(regexp_extract(text, '[.,]([0-9]+)-?$')), 0.99, rows) {filled} AS scale",
+        f"percentile({decimals}, 0.99, rows) {filled} AS scale",
         "sum(if(text RLIKE '[0-9][eE][+-]?[0-9]', rows, 0)) AS scientific",
         f"array({per_candidate('rows')}) AS readable",
         f"array({per_candidate('first_rows')}) AS readable_first",
@@ -109,7 +112,9 @@ def _profile(counts: Row) -> FieldProfile:
     else:
         declared, read = _with_digits(chosen, counts), readable[chosen]
         unreadable_first = counts.first_rows - counts.readable_first[_CANDIDATES.index(chosen)]
-    return FieldProfile(declared, read, counts.first_rows, unreadable_first, counts.usual_first_text)
+    return FieldProfile(
+        declared, read, counts.first_rows, unreadable_first, counts.usual_first_text
+    )
 
 
 def _best_candidate(readable: dict[ColumnType, int], voters: int) -> ColumnType | None:

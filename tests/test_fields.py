@@ -82,7 +82,11 @@ def test_bad_lines_are_those_that_a_strict_parser_refuses(spark):
 
     def damaged(line: str) -> str:
         place = draw.randrange(len(line) + 1)
-        return line[:place] + draw.choice(['{', '}', '[', ']', '"', ",", ":", "1", " ", ""]) + line[place + draw.randint(0, 1) :]
+        return (
+            line[:place]
+            + draw.choice(['{', '}', '[', ']', '"', ",", ":", "1", " ", ""])
+            + line[place + draw.randint(0, 1) :]
+        )
 
     draw = random.Random(3)
     good = '{"id":1,"t":[1,{"u":[]}],"s":"x","o":{"p":null}}'

@@ -12,7 +12,14 @@ from statistics import mean
 import pytest
 
 import lakeward.jobs
-from lakeward.jobs import deliveries, deliveries_sql, lake_tables, lake_tables_sql, mapping_aids, mapping_aids_sql
+from lakeward.jobs import (
+    deliveries,
+    deliveries_sql,
+    lake_tables,
+    lake_tables_sql,
+    mapping_aids,
+    mapping_aids_sql,
+)
 from lakeward.jobs.feeds import ORDER_HEADER, feeds_project
 from tests.helpers import assert_rows, query_export, rows_of
 
@@ -55,7 +62,9 @@ def test_the_data_dictionary_joins_documentation_and_figures(spark, export):
     assert_rows(result.select(*expected.column_names), rows_of(expected))
 
     order_id = result.where("column_name = 'order_id'").drop(*expected.column_names)
-    (id_range,) = rows_of(query_export(export, "SELECT min(order_id), max(order_id) FROM lake_orders"))
+    (id_range,) = rows_of(
+        query_export(export, "SELECT min(order_id), max(order_id) FROM lake_orders")
+    )
     about_table = ("Sales orders, extracted monthly with a header line", "sales monthly")
     about_column = ("bigint", "Order number", True, True, False)
     assert_rows(order_id, [(*about_table, *about_column, *map(str, id_range))])
@@ -99,7 +108,11 @@ def test_new_deliveries_of_every_feed_are_ranked_by_score(spark, export):
     ranked = deliveries.flag_unusual_deliveries(spark, str(export)).collect()
     assert len({row.table_name for row in ranked}) == 4
     for row in ranked:
-        above = [other for other in ranked if other.table_name == row.table_name and other.score > row.score]
+        above = [
+            other
+            for other in ranked
+            if other.table_name == row.table_name and other.score > row.score
+        ]
         assert row.rank == len(above) + 1
     assert all(row.unusual for row in ranked if row.line_count == 1)
     assert mean(row.unusual for row in ranked) < 0.35
@@ -135,9 +148,14 @@ def test_drafts_come_close_to_the_mappings_written_by_hand(spark, export):
         for column in known.columns:
             row, declared = rows[column.field], known.type_of(column)
             assert (row.folder, row.bare_folders) == (known.raw.folder, known.raw.bare_folders)
-            assert (row.has_header, row.remove_quotes) == (known.only_skips_header, known.remove_quotes)
+            assert (row.has_header, row.remove_quotes) == (
+                known.only_skips_header,
+                known.remove_quotes,
+            )
             assert row.field_delimiter == (None if known.raw.is_json else known.raw.delimiter)
-            assert families.get(row.data_type, row.data_type) == families.get(declared.kind, declared.kind)
+            assert families.get(row.data_type, row.data_type) == families.get(
+                declared.kind, declared.kind
+            )
             assert row.is_key == column.key
             if declared.kind in ("date", "timestamp"):
                 assert row.length == declared.format

@@ -36,7 +36,12 @@ from tests.helpers import (
 )
 
 MARCH = {"year": 2021, "month": 3}
-OLD_MARCH, OLD_APRIL, OLD_2020 = (8, "old", "2021", "03"), (9, "old", "2021", "04"), (7, "old", "2020", "03")
+OLD_MARCH, OLD_APRIL, OLD_2020 = (8, "old", "2021", "03"), (9, "old", "2021", "04"), (
+    7,
+    "old",
+    "2020",
+    "03",
+)
 OLD_ROWS = [OLD_MARCH, OLD_APRIL, OLD_2020]
 
 
@@ -66,7 +71,13 @@ def test_a_dirty_extract_is_typed_and_its_faults_surface_in_the_checks(spark, zo
         {"new_name": "sold_on", "data_type": "date"},
     ]
     settings = {"remove_quotes": '"', "where_condition": "row_num > 1", "decimal_format": "sap"}
-    lines = ["ID|NAME", '1|"Orange"|1.234,56-|19950304', "2||n/a|00000000", "2", "\\N|x|0|19950305|more"]
+    lines = [
+        "ID|NAME",
+        '1|"Orange"|1.234,56-|19950304',
+        "2||n/a|00000000",
+        "2",
+        "\\N|x|0|19950305|more",
+    ]
     write_files(zones.raw_root, {items_path(3): lines, items_path(3, "b.csv.gz"): ["ID|NAME"]})
     shop = provisioned(spark, zones, items_definition(columns=columns, **settings))
 
@@ -81,13 +92,22 @@ def test_a_dirty_extract_is_typed_and_its_faults_surface_in_the_checks(spark, zo
     assert_lake(shop, [(*row, "2021", "03") for row in expected])
     with pytest.raises(ChecksFailed) as failure:
         shop.check("shop", MARCH)
-    failures = [("not_null", "id", 1), ("not_null", "total", 2), ("not_null", "sold_on", 2), ("unique", "id", 1)]
+    failures = [
+        ("not_null", "id", 1),
+        ("not_null", "total", 2),
+        ("not_null", "sold_on", 2),
+        ("unique", "id", 1),
+    ]
     assert_rows(failure.value.report.select("check_name", "column_names", "failures"), failures)
-    assert_rows(shop.check("shop", {"year": 1999}).select("passed", "rows_checked"), [(True, 0)] * 4)
+    assert_rows(
+        shop.check("shop", {"year": 1999}).select("passed", "rows_checked"), [(True, 0)] * 4
+    )
 
 
 @pytest.mark.parametrize("session_mode", ["static", "dynamic"])
-def test_loading_twice_equals_loading_once_and_leaves_other_files_alone(spark, zones, setting, session_mode):
+def test_loading_twice_equals_loading_once_and_leaves_other_files_alone(
+    spark, zones, setting, session_mode
+):
     setting("spark.sql.sources.partitionOverwriteMode", session_mode)
     write_files(zones.raw_root, {items_path(3): ["1|a", "1|a"], items_path(4): ["2|b"]})
     shop = with_old_rows(spark, zones)
@@ -153,7 +173,9 @@ def test_a_failed_job_keeps_the_old_rows(spark, zones):
         shop.load("shop", "items", MARCH)
     table = shop.mapping("shop", "items").lake
     with pytest.raises(PySparkException, match="outside the slice"):
-        overwrite_partition(spark.createDataFrame([(1, "a", "2021", "04")], table.struct), table, MARCH)
+        overwrite_partition(
+            spark.createDataFrame([(1, "a", "2021", "04")], table.struct), table, MARCH
+        )
     assert_lake(shop, OLD_ROWS)
 
 
@@ -181,13 +203,17 @@ def test_an_unpartitioned_table_is_replaced_whole_but_not_by_a_failing_load(spar
 def test_sites_that_share_a_lake_partition_do_not_erase_each_other(spark, zones):
     stem = "harbour_works_of_the"
     files = {f"shop/items/2021/{stem}_{side}/a.csv": [f"1|{side}"] for side in ("east", "west")}
-    shop = provisioned(spark, zones, items_definition(partitions="year,site", partitions_style="non-hive"))
+    shop = provisioned(
+        spark, zones, items_definition(partitions="year,site", partitions_style="non-hive")
+    )
     write_files(zones.raw_root, files)
     expected = [(1, "east", "2021", stem), (1, "west", "2021", stem)]
     for side in ("east", "west"):
         shop.load("shop", "items", {"year": 2021, "site": f"{stem}_{side}"})
     assert_lake(shop, expected)
-    shop.load("shop", "items", {"year": 2021, "site": f"{stem}_east"}, lines=line_table(spark, files))
+    shop.load(
+        "shop", "items", {"year": 2021, "site": f"{stem}_east"}, lines=line_table(spark, files)
+    )
     assert_lake(shop, expected)
 
 
@@ -196,7 +222,9 @@ def test_a_slice_value_is_data_and_never_sql(spark, zones):
     shop = provisioned(spark, zones, items_definition(partitions="site"))
     table = shop.mapping("shop", "items").lake
     for site in sites:
-        overwrite_partition(spark.createDataFrame([(1, "a", site)], table.struct), table, {"site": site})
+        overwrite_partition(
+            spark.createDataFrame([(1, "a", site)], table.struct), table, {"site": site}
+        )
     for site in sites[:-1]:
         assert_rows(shop.read("shop", "items", {"site": site}), [(1, "a", site)])
         shop.purge("shop", "items", {"site": site})
@@ -215,10 +243,16 @@ def test_formulas_see_cleaned_fields_and_a_failing_one_gives_null(spark, zones):
     columns = [{"new_name": n, "data_type": t, "source_name": f} for n, (t, f) in formulas.items()]
     settings = {"use_source_name": True, "remove_quotes": "'", "decimal_format": "sap"}
     write_files(zones.raw_root, {"shop/items/a.csv": ["skip|", "'3'|2", "3|0", "x|1"]})
-    table = items_definition(columns=columns, partitions="", where_condition="col2 <> ''", **settings)
+    table = items_definition(
+        columns=columns, partitions="", where_condition="col2 <> ''", **settings
+    )
     shop = provisioned(spark, zones, table)
     shop.load("shop", "items")
-    expected = [(2, Decimal("1.5"), 9, "23", ("3", "2")), (3, None, 9, "03", ("3", "0")), (4, None, None, "1x", ("x", "1"))]
+    expected = [
+        (2, Decimal("1.5"), 9, "23", ("3", "2")),
+        (3, None, 9, "03", ("3", "0")),
+        (4, None, None, "1x", ("x", "1")),
+    ]
     assert_lake(shop, [(*row, None) for row in expected])
 
 
@@ -242,7 +276,11 @@ def test_a_flow_stops_at_its_first_failing_table(spark, zones):
     with pytest.raises(FlowStopped) as stop:
         broken.load_flow("shop", MARCH)
 
-    assert (stop.value.loaded, stop.value.table, stop.value.not_run) == (("shop_first",), "shop_second", ("shop_third",))
+    assert (stop.value.loaded, stop.value.table, stop.value.not_run) == (
+        ("shop_first",),
+        "shop_second",
+        ("shop_third",),
+    )
     assert [shop.read("shop", name).count() for name in names] == [1, 0, 0]
     assert [result.rows_written for result in shop.load_flow("shop", MARCH)] == [1, 1, 1]
 
@@ -270,7 +308,9 @@ def test_several_slices_load_in_one_pass(spark, zones):
 
 
 def test_provisioning_keeps_files_and_shows_partitions_only_after_repair(spark, zones):
-    write_files(zones.raw_root, {"shop/items/2021/03/a.csv": ["1|a"], "shop/items/tmp/x/a.csv": ["2"]})
+    write_files(
+        zones.raw_root, {"shop/items/2021/03/a.csv": ["1|a"], "shop/items/tmp/x/a.csv": ["2"]}
+    )
     shop = with_old_rows(spark, zones, partitions_style="non-hive")
     mapping = shop.mapping("shop", "items")
 
@@ -281,13 +321,20 @@ def test_provisioning_keeps_files_and_shows_partitions_only_after_repair(spark,
     catalog.repair_partitions(spark, [mapping])
     assert_lake(shop, OLD_ROWS)
     assert_rows(spark.table(mapping.raw.identifier), [("1", "a", "2021", "03")])
-    assert spark.table(mapping.raw.identifier).columns == ["col1", "col2", "partition_0", "partition_1"]
+    assert spark.table(mapping.raw.identifier).columns == [
+        "col1",
+        "col2",
+        "partition_0",
+        "partition_1",
+    ]
 
 
 def test_descriptions_tags_and_formats_are_catalog_metadata(spark, zones):
     columns = [{**ITEM_COLUMNS[0], "description": "The item's number"}]
     settings = {"description": "It's stock", "tags": " daily  stock", "compression_type": "gzip"}
-    mapping = provisioned(spark, zones, items_definition(columns=columns, **settings)).mapping("shop", "items")
+    mapping = provisioned(spark, zones, items_definition(columns=columns, **settings)).mapping(
+        "shop", "items"
+    )
     for name in (mapping.lake.identifier, mapping.raw.identifier):
         properties = dict(rows_of(spark.sql(f"SHOW TBLPROPERTIES {name}")))
         assert properties["tags"] == "daily stock"
@@ -298,7 +345,9 @@ def test_descriptions_tags_and_formats_are_catalog_metadata(spark, zones):
 
 def test_a_dry_provisioning_registers_nothing_and_a_load_asks_for_a_real_one(spark, zones):
     shop = Ingestion(spark, Project(zones, {"shop": [items_definition()]}))
-    assert any(statement.startswith("CREATE TABLE") for statement in shop.provision("shop", dry_run=True))
+    assert any(
+        statement.startswith("CREATE TABLE") for statement in shop.provision("shop", dry_run=True)
+    )
     assert not spark.catalog.databaseExists(zones.lake_schema)
     with pytest.raises(MappingError, match="provision"):
         shop.load("shop", "items", MARCH)
@@ -306,7 +355,10 @@ def test_a_dry_provisioning_registers_nothing_and_a_load_asks_for_a_real_one(spa
 
 def test_a_changed_mapping_does_not_load_into_the_old_table(spark, zones):
     project = with_old_rows(spark, zones).project
-    for change in ({"columns": ITEM_COLUMNS[::-1]}, {"target_location": f"{zones.lake_root}/moved"}):
+    for change in (
+        {"columns": ITEM_COLUMNS[::-1]},
+        {"target_location": f"{zones.lake_root}/moved"},
+    ):
         with pytest.raises(MappingError, match="provision"):
             Ingestion(spark, project.amend("shop", "items", **change)).load("shop", "items", MARCH)
 

@@ -8,7 +8,13 @@ import pytest
 
 from lakeward import LoadOptions, MappingError, Project, SliceError, Zones
 from lakeward.mapping import ColumnType
-from lakeward.mapping.slices import any_slice, as_stored, calendar_range, complete_slice, leading_slice
+from lakeward.mapping.slices import (
+    any_slice,
+    as_stored,
+    calendar_range,
+    complete_slice,
+    leading_slice,
+)
 from tests.helpers import ITEM_COLUMNS, items_definition, items_mapping
 
 DAILY = ("year", "month", "day")
@@ -40,7 +46,14 @@ def test_declared_types_are_normalised(data_type, length, expected):
 
 @pytest.mark.parametrize(
     "data_type, length",
-    [("int", None), ("dec", None), ("char", -1), ("decimal", "39,2"), ("decimal", "2,3"), ("date", "unixtime")],
+    [
+        ("int", None),
+        ("dec", None),
+        ("char", -1),
+        ("decimal", "39,2"),
+        ("decimal", "2,3"),
+        ("date", "unixtime"),
+    ],
 )
 def test_other_types_and_lengths_are_refused(data_type, length):
     with pytest.raises(MappingError):
@@ -48,7 +61,9 @@ def test_other_types_and_lengths_are_refused(data_type, length):
 
 
 def test_names_and_locations_follow_from_flow_and_file_name():
-    mapping = items_mapping(target_table="Shop_Items", source_filename="Open-Items_{{ day }}*.csv.gz")
+    mapping = items_mapping(
+        target_table="Shop_Items", source_filename="Open-Items_{{ day }}*.csv.gz"
+    )
     assert (mapping.name, mapping.lake_location) == ("shop_items", "lake/shop/items")
     assert (mapping.raw.name, mapping.raw.location) == ("shop_open_items", "raw/shop/open_items")
 
@@ -66,7 +81,11 @@ def test_the_raw_table_has_every_field_that_formulas_mention():
 
 
 def test_column_beats_table_beats_call_beats_default():
-    rows = [column("own", "date", length="d/M/YYYY"), column("day", "date"), column("at", "timestamp")]
+    rows = [
+        column("own", "date", length="d/M/YYYY"),
+        column("day", "date"),
+        column("at", "timestamp"),
+    ]
     mapping = items_mapping(columns=rows, date_format="YYYY-MM-dd", where_condition="col1 <> ''")
     call = LoadOptions(date_format="YYYY", datetime_format="YYYY HH", where_condition="false")
 
@@ -117,7 +136,10 @@ def test_a_flow_keeps_its_order_and_leaves_out_excluded_tables():
     names = {"zebras": "", "old": "yes", "ants": None}
     tables = (items_definition(target_table=name, exclude_table=out) for name, out in names.items())
     flow = shop(*tables).flow("SHOP")
-    assert [table.name for table in flow.select(["ants", "shop_zebras"])] == ["shop_zebras", "shop_ants"]
+    assert [table.name for table in flow.select(["ants", "shop_zebras"])] == [
+        "shop_zebras",
+        "shop_ants",
+    ]
     with pytest.raises(MappingError):
         flow.table("old")
     with pytest.raises(MappingError):
@@ -146,9 +168,16 @@ def test_a_project_file_sets_zones_defaults_and_digits(tmp_path):
 
 
 def test_slice_arguments_are_padded_ordered_and_checked():
-    assert list(any_slice({"day": 0, "month": "", "year": 21}, DAILY).items()) == [("year", "0021"), ("day", "00")]
+    assert list(any_slice({"day": 0, "month": "", "year": 21}, DAILY).items()) == [
+        ("year", "0021"),
+        ("day", "00"),
+    ]
     assert leading_slice({"year": 2021, "month": None}, DAILY) == {"year": "2021"}
-    for check, arguments in ((any_slice, {"week": 1}), (leading_slice, {"month": 3}), (complete_slice, {"year": 1})):
+    for check, arguments in (
+        (any_slice, {"week": 1}),
+        (leading_slice, {"month": 3}),
+        (complete_slice, {"year": 1}),
+    ):
         with pytest.raises(SliceError):
             check(arguments, DAILY)
 
@@ -159,7 +188,10 @@ def test_long_names_are_cut_but_long_numbers_are_not():
 
 def test_a_range_follows_the_calendar():
     def labels(first, last):
-        return ["/".join(one.values()) for one in calendar_range(dict(zip(DAILY, first)), dict(zip(DAILY, last)))]
+        return [
+            "/".join(one.values())
+            for one in calendar_range(dict(zip(DAILY, first)), dict(zip(DAILY, last)))
+        ]
 
     assert labels((2023, 12), (2024, 3)) == ["2023/12", "2024/01", "2024/02", "2024/03"]
     assert labels((2024, 2, 28), (2024, 3, 1)) == ["2024/02/28", "2024/02/29", "2024/03/01"]

@@ -81,24 +81,39 @@ def test_a_late_header_alone_makes_its_slice_due(spark, zones):
     early = {items_path(1): ["ID", "1|new"], items_path(3): ["ID", "3|new"]}
     last_run = datetime(2021, 7, 1)
     lines = line_table(spark, early | late, dict.fromkeys(late, last_run))
-    assert [values["month"] for values in reload.reload_late_slices(lines, mapping, last_run)] == ["01", "02"]
+    assert [values["month"] for values in reload.reload_late_slices(lines, mapping, last_run)] == [
+        "01",
+        "02",
+    ]
     assert_rows(scan_lake(spark, mapping.lake), [(1, "new", "2021", "01"), old(3)])
 
 
 def test_queued_calls_are_accounted_for_and_month_123_is_not_december(spark, zones):
     write_files(zones.raw_root, {items_path(1): ["1|a", "2|b"]})
     mapping = lake_with(spark, zones, [old(1), old(12)])
-    calls = [(4, 2021, None, False, None), (1, 2021, 123, None, None), (2, 2021, None, None, None), (3, 2021, 1, None, True)]
+    calls = [
+        (4, 2021, None, False, None),
+        (1, 2021, 123, None, None),
+        (2, 2021, None, None, None),
+        (3, 2021, 1, None, True),
+    ]
     schema = "call_id bigint, arg_year int, arg_month int, add_partition boolean, dry_run boolean"
     assert_rows(
         run_load_calls(report_table(spark, calls, schema), mapping),
-        [(1, "loaded", 0, 0, 2), (2, "rejected", 0, 0, 2), (3, "dry_run", 0, 0, 2), (4, "loaded", 2, 2, 2)],
+        [
+            (1, "loaded", 0, 0, 2),
+            (2, "rejected", 0, 0, 2),
+            (3, "dry_run", 0, 0, 2),
+            (4, "loaded", 2, 2, 2),
+        ],
     )
 
 
 @pytest.mark.parametrize("arrived", ["false", "byte_offset = 7", "true"])
 def test_new_files_load_once_however_much_of_a_crashed_run_arrived(spark, zones, arrived):
-    mapping, ledger = items_mapping(zones), incremental.FileLedger(spark, f"{zones.lake_root}/_ledger")
+    mapping, ledger = items_mapping(zones), incremental.FileLedger(
+        spark, f"{zones.lake_root}/_ledger"
+    )
     table = incremental.incremental_table(mapping)
     first = {items_path(1): ["1|a"], "shop/items/stray.csv": ["9|x"]}
     crashed = {items_path(1, "b.csv"): ["1|a", "1|a"], items_path(2): ["2|b"]}
@@ -110,19 +125,34 @@ def test_new_files_load_once_however_much_of_a_crashed_run_arrived(spark, zones,
 
     everything = line_table(spark, first | crashed | {items_path(3): ["3|c"]})
     assert [incremental.load_new_files(everything, mapping, ledger) for _ in range(2)] == [3, 0]
-    assert_rows(scan_lake(spark, table).select("id", "month"), [(1, "01")] * 3 + [(2, "02"), (3, "03")])
+    assert_rows(
+        scan_lake(spark, table).select("id", "month"), [(1, "01")] * 3 + [(2, "02"), (3, "03")]
+    )
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
-def test_a_merge_moves_keys_between_slices_and_rewrites_no_other(spark, zones, setting, broadcast_bytes):
+def test_a_merge_moves_keys_between_slices_and_rewrites_no_other(
+    spark, zones, setting, broadcast_bytes
+):
     setting(BROADCAST_SETTING, broadcast_bytes)
-    mapping = lake_with(spark, zones, [old(1, 1), old(1, 1), old(2, 2), old(2, None), old(3, 3), old(3, 3)])
-    files = {items_path(4, "z.csv"): ["1|early", "2|first", "2", "|none"], items_path(5): ["1|late"]}
+    mapping = lake_with(
+        spark, zones, [old(1, 1), old(1, 1), old(2, 2), old(2, None), old(3, 3), old(3, 3)]
+    )
+    files = {
+        items_path(4, "z.csv"): ["1|early", "2|first", "2", "|none"],
+        items_path(5): ["1|late"],
+    }
     lines = line_table(spark, files, {items_path(5): datetime(2021, 9, 1)})
     march = files_of_month(zones, 3)
     for _ in range(2):
         keyed.merge_by_key(lines, mapping)
-        expected = [(1, "late", "2021", "05"), (2, None, "2021", "04"), old(2, None), old(3, 3), old(3, 3)]
+        expected = [
+            (1, "late", "2021", "05"),
+            (2, None, "2021", "04"),
+            old(2, None),
+            old(3, 3),
+            old(3, 3),
+        ]
         assert_rows(scan_lake_files(spark, mapping.lake), expected)
     assert files_of_month(zones, 3) == march
 
@@ -136,7 +166,9 @@ def test_an_unpartitioned_table_can_be_merged_into(spark, zones):
 def test_the_latest_row_per_key_agrees_with_replaying_the_deliveries(spark, zones):
     draw = random.Random(4)
     paths = [items_path(month, f"{name}.csv") for month in (1, 2) for name in "abc"]
-    files = {path: [f"{draw.choice('123x')}|{draw.randrange(999)}" for _ in range(9)] for path in paths}
+    files = {
+        path: [f"{draw.choice('123x')}|{draw.randrange(999)}" for _ in range(9)] for path in paths
+    }
     arrivals = {path: datetime(2021, 6, draw.randint(1, 2)) for path in paths}
     latest, versions = {}, Counter()
     for path in sorted(paths, key=lambda path: (arrivals[path], path)):
@@ -159,7 +191,9 @@ def test_rows_are_filed_under_their_own_time_or_stay_in_their_folder(spark, zone
 
 
 def test_a_corrected_delivery_leaves_the_quarantine(spark, zones):
-    mapping = items_mapping(zones, columns=[{**column, "nullable": False} for column in ITEM_COLUMNS])
+    mapping = items_mapping(
+        zones, columns=[{**column, "nullable": False} for column in ITEM_COLUMNS]
+    )
     lake, quarantine = gated.quarantine_tables(mapping)
 
     gated.load_with_quarantine(line_table(spark, {items_path(3): ["1|", "two"]}), mapping)
@@ -172,10 +206,19 @@ def test_a_corrected_delivery_leaves_the_quarantine(spark, zones):
 
 
 def test_only_passing_slices_are_published_even_empty_ones(spark, zones):
-    mapping = lake_with(spark, zones, [old(month) for month in (1, 2, 3, 4)], where_condition="row_num > 1")
-    files = {items_path(1): ["ID", "1|new"], items_path(2): ["ID", "1", "1", "x", "y"], items_path(3): ["ID"]}
+    mapping = lake_with(
+        spark, zones, [old(month) for month in (1, 2, 3, 4)], where_condition="row_num > 1"
+    )
+    files = {
+        items_path(1): ["ID", "1|new"],
+        items_path(2): ["ID", "1", "1", "x", "y"],
+        items_path(3): ["ID"],
+    }
     verdicts = gated.publish_checked_slices(line_table(spark, files), mapping)
-    assert_rows(verdicts.drop("year"), [("01", "published", 1, 0), ("02", "held", 4, 3), ("03", "published", 0, 0)])
+    assert_rows(
+        verdicts.drop("year"),
+        [("01", "published", 1, 0), ("02", "held", 4, 3), ("03", "published", 0, 0)],
+    )
     assert_rows(scan_lake(spark, mapping.lake), [(1, "new", "2021", "01"), old(2), old(4)])
     assert scan_lake(spark, gated.staging_table(mapping), {"month": 2}).count() == 4
 
@@ -199,7 +242,9 @@ def test_compaction_keeps_rows_splits_a_large_slice_and_skips_a_tidy_one(spark,
     before = compact(spark, table, target_file_bytes=100_000)
 
     assert_rows(before.select("month", "files"), [("01", 8), ("02", 8), ("03", 1)])
-    assert_rows(file_counts(spark, table).select("month", "files"), [("01", 1), ("02", 3), ("03", 1)])
+    assert_rows(
+        file_counts(spark, table).select("month", "files"), [("01", 1), ("02", 3), ("03", 1)]
+    )
     assert_rows(scan_lake(spark, table), rows)
     assert files_of_month(zones, 3) == tidy
     assert not list(Path(table.location).glob(".spark-staging*"))

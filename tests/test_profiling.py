@@ -18,7 +18,16 @@ from lakeward import define_table
 from lakeward.mapping import ColumnType
 from lakeward.operators.joins import BROADCAST_SETTING
 from lakeward.plans.typed import delivered_records, typed_rows
-from lakeward.profiling import comparison, deliveries, field_names, fields, keys, losses, raw_zone, resends
+from lakeward.profiling import (
+    comparison,
+    deliveries,
+    field_names,
+    fields,
+    keys,
+    losses,
+    raw_zone,
+    resends,
+)
 from lakeward.profiling.drafting import draft_mapping
 from lakeward.profiling.preview import sample_preview
 from lakeward.session import report_table
@@ -49,7 +58,13 @@ def test_gaps_span_the_calendar_and_ignore_impossible_days(spark):
     volumes = {"02/day=27": 1, "02/day=28": 4, "02/day=30": 50, "03/day=02": 6, "03/day=03": 11}
     files = {f"shop/items/year=2021/month={day}/a": ["x"] * lines for day, lines in volumes.items()}
     raw = items_mapping(partitions="year,month,day").raw
-    verdicts = [(1, 0.2, "thin"), (4, 0.8, "usual"), (0, 0.0, "missing"), (6, 1.2, "usual"), (11, 2.2, "heavy")]
+    verdicts = [
+        (1, 0.2, "thin"),
+        (4, 0.8, "usual"),
+        (0, 0.0, "missing"),
+        (6, 1.2, "usual"),
+        (11, 2.2, "heavy"),
+    ]
     expected = [(date(2021, 2, 27) + timedelta(days), *row) for days, row in enumerate(verdicts)]
     assert_rows(raw_zone.slice_gaps(line_table(spark, files), raw), expected)
     assert_rows(raw_zone.slice_gaps(line_table(spark, {}), raw), [])
@@ -59,7 +74,9 @@ def test_gaps_span_the_calendar_and_ignore_impossible_days(spark):
 def test_resent_files_must_have_the_same_lines_in_the_same_order(spark, setting, broadcast_bytes):
     setting(BROADCAST_SETTING, broadcast_bytes)
     original = items_path(1, "z.csv")
-    files = dict.fromkeys([original, items_path(1), items_path(2), "shop/items/stray"], ["h", "1", "2"])
+    files = dict.fromkeys(
+        [original, items_path(1), items_path(2), "shop/items/stray"], ["h", "1", "2"]
+    )
     files |= {items_path(3): ["h", "2", "1"], items_path(4): ["h", "1", "2", "2"]}
     files |= {items_path(5): ["h"], items_path(6): ["h"]}
     lines = line_table(spark, files, {original: datetime(2021, 1, 1)})
@@ -70,7 +87,9 @@ def test_resent_files_must_have_the_same_lines_in_the_same_order(spark, setting,
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
-def test_overlaps_agree_with_comparing_every_pair_of_sets(spark, setting, monkeypatch, broadcast_bytes):
+def test_overlaps_agree_with_comparing_every_pair_of_sets(
+    spark, setting, monkeypatch, broadcast_bytes
+):
     setting(BROADCAST_SETTING, broadcast_bytes)
     monkeypatch.setattr(resends, "_TILE_FILES", 2)
     draw = random.Random(5)
@@ -78,9 +97,14 @@ def test_overlaps_agree_with_comparing_every_pair_of_sets(spark, setting, monkey
     for family, size in enumerate((4, 60, 9000)):
         base = [f"{family}|{n}" for n in range(size)]
         bodies += [draw.sample(base, int(size * share)) for share in (1, 1, 1, 0.9, 0.75, 0.3)]
-    files = {items_path(n % 2 + 1, f"{n}.csv"): [f"header {n}", *body] for n, body in enumerate(bodies)}
+    files = {
+        items_path(n % 2 + 1, f"{n}.csv"): [f"header {n}", *body] for n, body in enumerate(bodies)
+    }
     sets = {path: set(lines[1:]) - {""} for path, lines in sorted(files.items())}
-    true = {(a, b): len(sets[a] & sets[b]) / max(len(sets[a] | sets[b]), 1) for a, b in combinations(sets, 2)}
+    true = {
+        (a, b): len(sets[a] & sets[b]) / max(len(sets[a] | sets[b]), 1)
+        for a, b in combinations(sets, 2)
+    }
 
     found = rows_of(resends.overlapping_files(line_table(spark, files), ITEMS.raw))
 
@@ -95,7 +119,10 @@ def test_overlaps_agree_with_comparing_every_pair_of_sets(spark, setting, monkey
 def test_candidate_keys_agree_with_trying_every_set(spark):
     draw = random.Random(6)
     spreads = {"a": 3, "b": 12, "c": 40, "d": 700, "e": 2500}
-    rows = [(draw.randrange(2), *(draw.randrange(n) or None for n in spreads.values())) for _ in range(400)]
+    rows = [
+        (draw.randrange(2), *(draw.randrange(n) or None for n in spreads.values()))
+        for _ in range(400)
+    ]
     table = report_table(spark, rows, "part int, " + ", ".join(f"{name} int" for name in spreads))
     expected = []
     for size in range(1, len(spreads) + 1):
@@ -117,13 +144,18 @@ def test_key_summaries_are_kept_per_slice_and_merge_without_double_counting(spar
         table = keys.store_key_summaries(lines, mapping, ["id"])
     estimates = keys.estimate_distinct(scan_lake(spark, table), ["id"], table.partitions)
     true = {"2021/01": 30_000, "2021/02": 30_000, "2021/03": 0, "2021": 50_000, "all": 50_000}
-    assert dict(rows_of(estimates.select("scope_id", "distinct_id"))) == pytest.approx(true, rel=0.04)
+    assert dict(rows_of(estimates.select("scope_id", "distinct_id"))) == pytest.approx(
+        true, rel=0.04
+    )
 
 
 def test_drift_is_close_to_the_exact_distance_with_ties_and_tiny_groups(spark):
     draw = random.Random(7)
     groups = {
-        "shifted": ([draw.gauss(0, 1) for _ in range(30_000)], [draw.gauss(0.5, 1) for _ in range(20_000)]),
+        "shifted": (
+            [draw.gauss(0, 1) for _ in range(30_000)],
+            [draw.gauss(0.5, 1) for _ in range(20_000)],
+        ),
         "tied": ([0.0] * 900 + [1.0] * 100, [0.0] * 500 + [1.0] * 500),
         "tiny": ([1.0, 2.0, 3.0], [2.0]),
         "same": ([5.0], [5.0, 5.0]),
@@ -131,7 +163,10 @@ def test_drift_is_close_to_the_exact_distance_with_ties_and_tiny_groups(spark):
 
     def distance(old, new):
         old, new = sorted(old), sorted(new)
-        return max(abs(bisect_right(old, x) / len(old) - bisect_right(new, x) / len(new)) for x in old + new)
+        return max(
+            abs(bisect_right(old, x) / len(old) - bisect_right(new, x) / len(new))
+            for x in old + new
+        )
 
     def side(at):
         rows = [(name, value) for name, sides in groups.items() for value in [*sides[at], None]]
@@ -170,9 +205,17 @@ def test_reconciled_sums_are_exact_for_the_largest_amounts(spark):
 
 
 def test_a_key_counts_once_per_line_and_is_null_by_its_last_spelling(spark):
-    files = {items_path(1): ['{"ID": 1, "id": null, "x": {"y": 1}}', "[]"], items_path(2): ['{"Id": null, "id": 2}']}
-    census = fields.json_key_census(line_table(spark, files), items_mapping(source_format="json").raw)
-    assert_rows(census, [("id", 2, 1, 3, True, "2021/01", "2021/02"), ("x", 1, 0, 1, False, "2021/01", "2021/01")])
+    files = {
+        items_path(1): ['{"ID": 1, "id": null, "x": {"y": 1}}', "[]"],
+        items_path(2): ['{"Id": null, "id": 2}'],
+    }
+    census = fields.json_key_census(
+        line_table(spark, files), items_mapping(source_format="json").raw
+    )
+    assert_rows(
+        census,
+        [("id", 2, 1, 3, True, "2021/01", "2021/02"), ("x", 1, 0, 1, False, "2021/01", "2021/01")],
+    )
 
 
 def test_every_field_is_profiled_even_without_values(spark):
@@ -180,7 +223,9 @@ def test_every_field_is_profiled_even_without_values(spark):
     candidates = [ColumnType("tinyint"), ColumnType("smallint")]
     suggested = fields.suggest_types(records, ["a", "b"], candidates)
     assert_rows(suggested, [("a", "smallint", 2, 1, 2, 3), ("b", "varchar", 0, 3, 0, 0)])
-    assert_rows(fields.field_widths(records, ["a", "b"]), [("a", 3, 3, 1, 3, 3), ("b", 0, *[None] * 4)])
+    assert_rows(
+        fields.field_widths(records, ["a", "b"]), [("a", 3, 3, 1, 3, 3), ("b", 0, *[None] * 4)]
+    )
     assert_rows(fields.field_widths(records.where("false"), ["a"]), [("a", 0, *[None] * 4)])
     nothing_kept = delivered_records(line_table(spark, {items_path(1): ["ID|NAME"]}), ITEMS)
     assert_rows(losses.truncations(nothing_kept, ITEMS), [("shop_items", "name", 5, 0, 0, 0, None)])
@@ -211,14 +256,21 @@ def test_fields_of_unseen_files_are_named_without_header_or_position(spark):
         return ["|".join(makers[name]() for name in order) for _ in range(30)]
 
     mapping = items_mapping(columns=[{"new_name": name, "data_type": "varchar"} for name in names])
-    past = {items_path(1): ["id|name|price", *body(names)], items_path(2): ["PRICE|NAME|ID", *body(names[::-1])]}
+    past = {
+        items_path(1): ["id|name|price", *body(names)],
+        items_path(2): ["PRICE|NAME|ID", *body(names[::-1])],
+    }
     orders = {items_path(3, f"{n}.csv"): draw.sample(names, 3) for n in range(10)}
-    unseen = line_table(spark, {path: ["ID|NAME|PRICE", *body(order)] for path, order in orders.items()})
+    unseen = line_table(
+        spark, {path: ["ID|NAME|PRICE", *body(order)] for path, order in orders.items()}
+    )
 
     model = field_names.train_field_model(line_table(spark, past), mapping, names)
     named = field_names.name_fields(unseen, mapping, names, model)
 
-    expected = [(path, n, name) for path, order in orders.items() for n, name in enumerate(order, 1)]
+    expected = [
+        (path, n, name) for path, order in orders.items() for n, name in enumerate(order, 1)
+    ]
     assert_rows(named.select("file_path", "field_no", "predicted_name"), expected)
     untrained = field_names.name_fields(unseen, mapping, names, model.where("false"))
     assert_rows(untrained.select("predicted_name", "confidence"), [("ID", 1 / 3)] * 30)
@@ -232,32 +284,55 @@ def test_planted_accidents_outrank_ordinary_deliveries(spark):
 
     past = {items_path(5, f"past{n}"): body() for n in range(20)}
     new = {items_path(5, f"usual{n}"): body() for n in range(5)}
-    accidents = {"size": ["ID"], "delay": body(), "nulls": body(150) + ["|a"] * 50, "failures": body(150) + ["x|a"] * 50}
+    accidents = {
+        "size": ["ID"],
+        "delay": body(),
+        "nulls": body(150) + ["|a"] * 50,
+        "failures": body(150) + ["x|a"] * 50,
+    }
     new |= {items_path(5, reason): lines for reason, lines in accidents.items()}
     late = {items_path(5, "delay"): datetime(2021, 7, 1)}
 
-    usual = deliveries.learn_usual_profiles(deliveries.delivery_profiles(line_table(spark, past), ITEMS))
-    ranked = deliveries.rank_deliveries(deliveries.delivery_profiles(line_table(spark, new, late), ITEMS), usual)
+    usual = deliveries.learn_usual_profiles(
+        deliveries.delivery_profiles(line_table(spark, past), ITEMS)
+    )
+    ranked = deliveries.rank_deliveries(
+        deliveries.delivery_profiles(line_table(spark, new, late), ITEMS), usual
+    )
 
-    flagged = ranked.where("unusual OR rank <= 4").selectExpr("file_path", "reason", "unusual AND rank <= 4")
+    flagged = ranked.where("unusual OR rank <= 4").selectExpr(
+        "file_path", "reason", "unusual AND rank <= 4"
+    )
     assert_rows(flagged, [(items_path(5, reason), reason, True) for reason in accidents])
 
 
 def test_a_draft_of_an_unknown_feed_loads_that_feed(spark):
     def line(n: int) -> str:
         sold_on = date(2021, 1, 1) + timedelta(n % 50)
-        return f'{n // 3};{n % 3 + 1};"{"ab" * (n % 4)}";{n % 7}.000,{n % 2}5-;{sold_on:%d.%m.%Y};{"tf"[n % 2]}'
+        note, amount = "ab" * (n % 4), f"{n % 7}.000,{n % 2}5-"
+        return f'{n // 3};{n % 3 + 1};"{note}";{amount};{sold_on:%d.%m.%Y};{"tf"[n % 2]}'
 
     header = "Bill No;Item;Note;Amount;Sold on;Paid"
-    files = {f"till/bills/2021/{site}/a.txt": [header, *map(line, range(300)), "cut"] for site in ("north", "south")}
-    lines = line_table(spark, files | {"till/bills/_tmp/x/a.txt": ["junk"], "till/bills/readme": ["junk"]})
+    files = {
+        f"till/bills/2021/{site}/a.txt": [header, *map(line, range(300)), "cut"]
+        for site in ("north", "south")
+    }
+    lines = line_table(
+        spark, files | {"till/bills/_tmp/x/a.txt": ["junk"], "till/bills/readme": ["junk"]}
+    )
 
     draft = draft_mapping(lines)
     mapping = define_table(draft.flow, draft.definition)
 
-    assert (mapping.name, mapping.partitions, mapping.raw.bare_folders) == ("till_bills", ("year", "folder_1"), True)
+    assert (mapping.name, mapping.partitions, mapping.raw.bare_folders) == (
+        "till_bills",
+        ("year", "folder_1"),
+        True,
+    )
     assert mapping.key == ["bill_no", "item"]
     assert mapping.required == ["bill_no", "item", "amount", "sold_on", "paid"]
     loaded = typed_rows(lines, mapping).where("bill_no = 2 AND item = 2 AND folder_1 = 'north'")
-    assert_rows(loaded, [(2, 2, "ababab", Decimal("-0.15"), date(2021, 1, 8), False, "2021", "north")])
+    assert_rows(
+        loaded, [(2, 2, "ababab", Decimal("-0.15"), date(2021, 1, 8), False, "2021", "north")]
+    )
     assert draft_mapping(lines.where("false")) is None

@@ -69,11 +69,16 @@ def test_bare_folders_are_named_by_position_and_selected_by_lake_name(spark, zon
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
-def test_scanned_lines_are_numbered_across_splits_and_packed_files(spark, zones, setting, broadcast_bytes):
+def test_scanned_lines_are_numbered_across_splits_and_packed_files(
+    spark, zones, setting, broadcast_bytes
+):
     setting("spark.sql.files.maxPartitionBytes", 3000)
     setting("spark.sql.files.openCostInBytes", 10)
     setting(BROADCAST_SETTING, broadcast_bytes)
-    files = {items_path(3, f"{size}.csv"): ["x" * (n % 7) for n in range(size)] for size in (1, 2, 40, 5000)}
+    files = {
+        items_path(3, f"{size}.csv"): ["x" * (n % 7) for n in range(size)]
+        for size in (1, 2, 40, 5000)
+    }
     files[items_path(4, "40.csv.gz")] = [str(n) for n in range(3000)]
     write_files(zones.raw_root, files)
     raw = items_mapping(zones).raw
@@ -125,7 +130,9 @@ def test_uploaded_lines_come_back_in_order_in_every_compression(spark, zones, se
 
 
 def test_an_upload_replaces_its_namesake_only(spark, zones):
-    write_files(zones.raw_root, {items_path(3): ["old", "older"], items_path(3, "b.csv"): ["stays"]})
+    write_files(
+        zones.raw_root, {items_path(3): ["old", "older"], items_path(3, "b.csv"): ["stays"]}
+    )
     raw = items_mapping(zones).raw
     delivery = report_table(spark, [("a.csv", 0, "new", 3)], f"{DELIVERY_SCHEMA}, month int")
     upload_lines(delivery, raw, {"year": 2021})
@@ -178,10 +185,28 @@ def test_files_are_copied_byte_for_byte(spark, zones, tmp_path):
     ],
 )
 def test_landed_rows_load_back_and_earlier_files_stay(spark, zones, settings):
-    kinds = ["bigint", "varchar", "decimal", "date", "timestamp", "boolean", "double", "array<varchar>"]
+    kinds = [
+        "bigint",
+        "varchar",
+        "decimal",
+        "date",
+        "timestamp",
+        "boolean",
+        "double",
+        "array<varchar>",
+    ]
     columns = [{"new_name": f"c{n}", "data_type": kind} for n, kind in enumerate(kinds)]
     mapping = items_mapping(zones, columns=columns, **settings)
-    values = (-1, 'é "\\', Decimal("-0.50"), date(1, 1, 1), datetime(2021, 3, 4), True, 1e-7, ("a", None))
+    values = (
+        -1,
+        'é "\\',
+        Decimal("-0.50"),
+        date(1, 1, 1),
+        datetime(2021, 3, 4),
+        True,
+        1e-7,
+        ("a", None),
+    )
     rows = [(*values, "2021", "03"), (*[None] * len(kinds), "2021", "04")]
     typed = spark.createDataFrame(rows, mapping.lake.struct)
     catalog.create_raw_table(spark, mapping)

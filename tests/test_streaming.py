@@ -23,7 +23,9 @@ class Harness:
     """Delivers lines to a job's inbox and lets it catch up."""
 
     def __init__(self, spark, folder: Path):
-        self.spark, self.inbox, self.checkpoint = spark, str(folder / "inbox"), folder / "checkpoint"
+        self.spark, self.inbox, self.checkpoint = (
+            spark, str(folder / "inbox"), folder / "checkpoint"
+        )
 
     def deliver(self, job, lines) -> None:
         lines.coalesce(1).write.mode("append").parquet(self.inbox)
@@ -49,7 +51,9 @@ def stream(spark, tmp_path, setting) -> Harness:
 def test_appended_lines_arrive_exactly_once(spark, zones, stream):
     mapping = items_mapping(zones)
     job = partial(loads.append_typed_rows, mapping=mapping)
-    stream.deliver(job, line_table(spark, {items_path(3): ["1|a", "1|a"], "shop/items/stray": ["9"]}))
+    stream.deliver(
+        job, line_table(spark, {items_path(3): ["1|a", "1|a"], "shop/items/stray": ["9"]})
+    )
     stream.deliver(job, line_table(spark, {items_path(4): ["x"]}))
     stream.repeat_last_batch(job)
     expected = [(1, "a", "2021", "03")] * 2 + [(None, None, "2021", "04")]
@@ -58,7 +62,9 @@ def test_appended_lines_arrive_exactly_once(spark, zones, stream):
 
 def test_a_mapping_that_needs_row_numbers_cannot_be_appended(spark, zones):
     with pytest.raises(MappingError, match="row_num"):
-        loads.append_typed_rows(line_table(spark, {}), items_mapping(zones, where_condition="row_num > 1"))
+        loads.append_typed_rows(
+            line_table(spark, {}), items_mapping(zones, where_condition="row_num > 1")
+        )
 
 
 def test_a_copy_is_dropped_in_a_later_batch_and_slice(spark, zones, stream):
@@ -87,14 +93,18 @@ def test_a_header_that_arrives_last_gives_back_the_line_taken_for_it(spark, zone
 
 
 def test_the_newest_change_wins_and_a_crash_while_replacing_loses_nothing(spark, zones, stream):
-    mapping = items_mapping(zones, partitions="", columns=TIMED_COLUMNS, where_condition="row_num > 1")
+    mapping = items_mapping(
+        zones, partitions="", columns=TIMED_COLUMNS, where_condition="row_num > 1"
+    )
     master = mapping.lake
     create_lake_table(spark, master)
     start = [(1, "start", datetime(2030, 1, 1)), (3, "start", None), (None, "start", None)]
     write_lake(spark.createDataFrame(start, master.struct), master)
     job = partial(loads.merge_newest_rows, mapping=mapping, changed_at="at")
 
-    stream.deliver(job, line_table(spark, {"shop/items/b.csv": ["1|new|20210202 00.00.00", "2|none"]}))
+    stream.deliver(
+        job, line_table(spark, {"shop/items/b.csv": ["1|new|20210202 00.00.00", "2|none"]})
+    )
     later = ["ID", "1|older|20210101 00.00.00", "2|dated|20210101 00.00.00"]
     stream.deliver(job, line_table(spark, {"shop/items/a.csv": later}))
     full_refresh(spark.createDataFrame([], master.struct), master)
@@ -109,7 +119,9 @@ def test_running_checks_count_a_key_once_however_it_spreads_over_batches(spark,
     job = partial(monitors.keep_running_checks, mapping=mapping)
     report = monitors.running_checks_table(mapping)
 
-    stream.deliver(job, line_table(spark, {items_path(3): ["1", "1", "2", "x"], items_path(4): ["2"]}))
+    stream.deliver(
+        job, line_table(spark, {items_path(3): ["1", "1", "2", "x"], items_path(4): ["2"]})
+    )
     assert_rows(scan_lake(spark, report).drop("year"), [(4, 1, 1, "03"), (1, 0, 0, "04")])
     stream.deliver(job, line_table(spark, {items_path(3, "b.csv"): ["1", "2", "y"]}))
     stream.repeat_last_batch(job)
@@ -120,8 +132,15 @@ def test_lag_is_tracked_for_any_hour_and_may_be_negative(spark, zones, stream):
     mapping = items_mapping(zones, columns=TIMED_COLUMNS)
     job = partial(monitors.keep_arrival_lag, mapping=mapping, time_column="at")
     arrival = {items_path(5): datetime(2021, 6, 1, 0, 0, 0, 500_000)}
-    stream.deliver(job, line_table(spark, {items_path(5): ["||20210601 00.00.01", "||20210531 00.00.00", "||"]}, arrival))
-    stream.deliver(job, line_table(spark, {items_path(6): ["||20210530 23.59.59", "||20210531 00.30.00"]}))
+    stream.deliver(
+        job,
+        line_table(
+            spark, {items_path(5): ["||20210601 00.00.01", "||20210531 00.00.00", "||"]}, arrival
+        ),
+    )
+    stream.deliver(
+        job, line_table(spark, {items_path(6): ["||20210530 23.59.59", "||20210531 00.30.00"]})
+    )
     expected = [
         (datetime(2021, 6, 1), 1, 0, -1),
         (datetime(2021, 5, 31), 2, 0, 86_400),

@@ -61,7 +61,10 @@ CASES = {
     | unreadable("1,5- ", "-", "", "-5-", "1,2,3", "99.999.999.999.999.999,00"),
     ColumnType("varchar", 3): {"abcdef": "abc", " a": " a", "": "", "🚚🚚🚚🚚": "🚚🚚🚚"},
     ColumnType("char", 3): {"abcdef": "abc", "a": "a  ", "": "   ", "🚚": "🚚  "},
-    ColumnType("timestamp"): {"20210304 05.06.07": MOMENT, "20210314 02.30.00": datetime(2021, 3, 14, 2, 30)}
+    ColumnType("timestamp"): {
+        "20210304 05.06.07": MOMENT,
+        "20210314 02.30.00": datetime(2021, 3, 14, 2, 30),
+    }
     | unreadable("20210304", "20210304 24.00.00", "20210304 05.06.60", "20210304 05.06.07 "),
     ColumnType("date"): {"20201231": date(2020, 12, 31), "15821010": date(1582, 10, 10)}
     | unreadable("20210230", "00000000", "00000101", "19000229", " 20210304", "20210304\n"),
@@ -70,8 +73,13 @@ CASES = {
     time_type("date", "dd-MMM-YYYY"): {"04-mAR-2021": MOMENT.date(), "04-March-2021": None},
     time_type("date", "EEEE, MMMM d, yyyy"): {"Thursday, March 4, 2021": MOMENT.date()},
     time_type("date", "dd.MM.yy"): {"01.02.85": date(1985, 2, 1), "01.02.49": date(2049, 2, 1)},
-    time_type("date", "YYYYDDD"): {"2020366": date(2020, 12, 31)} | unreadable("2021366", "2021000"),
-    time_type("date", "YYYYMMdd HH.mm.ss"): {"20210304 23.59.59": MOMENT.date(), "20210304 24.00.00": None},
+    time_type("date", "YYYYDDD"): {"2020366": date(2020, 12, 31)} | unreadable(
+        "2021366", "2021000"
+    ),
+    time_type("date", "YYYYMMdd HH.mm.ss"): {
+        "20210304 23.59.59": MOMENT.date(),
+        "20210304 24.00.00": None,
+    },
     time_type("date", "YYYYMMddHHZ"): {"2021030423-0200": date(2021, 3, 5)},
     time_type("timestamp", ZONED): {
         "2021-03-04T05:06:07.000Z": MOMENT,
@@ -159,7 +167,9 @@ def test_zoned_times_agree_with_the_calendar_on_random_digits(spark):
     draw = random.Random(2)
     shape = "{:04}-{:02}-{:02}T{:02}:{:02}:{:02}.{:03}{sign}{:02}:{:02}"
     limits = (10_000, 14, 33, 25, 61, 61, 1000, 20, 61)
-    texts = [shape.format(*map(draw.randrange, limits), sign=draw.choice("+-")) for _ in range(5000)]
+    texts = [
+        shape.format(*map(draw.randrange, limits), sign=draw.choice("+-")) for _ in range(5000)
+    ]
     expected = {text: model(text) for text in texts}
     assert read_all(spark, time_type("timestamp", ZONED), texts) == expected
 
