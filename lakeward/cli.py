@@ -28,7 +28,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         project = Project.from_file(args.project)
         project.flow(args.flow)
-        args.run(Ingestion(SparkSession.getActiveSession() or build_session(), project), args)
+        ingestion = Ingestion(SparkSession.getActiveSession() or build_session(), project)
+        if args.provision_first:
+            ingestion.provision(args.flow)
+        args.run(ingestion, args)
     except LakewardError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -97,6 +100,11 @@ def _slice(ingestion: Ingestion, args: argparse.Namespace) -> SliceArguments:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakeward", description="Load raw files into a lake.")
     parser.add_argument("--project", default="lakeward.toml", help="TOML or JSON project file")
+    parser.add_argument(
+        "--provision-first",
+        action="store_true",
+        help="register the flow's tables before the command, for a catalog that is not kept",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     on_by_default = {"action": argparse.BooleanOptionalAction, "default": True}
 

@@ -16,8 +16,11 @@ _STRICT_OPTIONS = (
     " 'maxNumLen', '2147483647', 'maxStringLen', '2147483647')"
 )
 
-# Spark passes fractional numbers through a double, which is exact only up to 15 digits.
-_MAY_EXCEED_DOUBLE = r"[.eE](?:(?<=\d{16}.)|\d++(?<=[\d.]{17})|(?<=\d[eE])[+-]?\d{3})"
+# Numbers that Spark may not give back faithfully: more digits or a greater exponent than a double
+# holds, and minus zero.
+_FRAGILE_NUMBER = (
+    r"[.eE-](?:(?<=\d{16}.)|\d++(?<=[\d.]{17})|(?<=\d[eE])[+-]?\d{3}|(?<=-)0(?![\d.]))"
+)
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_MEMBER_NUMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+-?\d))*+:\s*+)({_NUMBER})'
@@ -59,7 +62,7 @@ def member_values_sql(members: str, text: str) -> str:
     as_written = f"map_values(from_json({quoted}, 'map<string,string>', {_STRICT_OPTIONS}))"
     unless_nested = "(_read, _written) -> if(left(_read, 1) IN ('{', '['), _read, _written)"
     return (
-        f"CASE WHEN {text} RLIKE {literal(_MAY_EXCEED_DOUBLE)}"
+        f"CASE WHEN {text} RLIKE {literal(_FRAGILE_NUMBER)}"
         f" THEN zip_with(map_values({members}), {as_written}, {unless_nested})"
         f" ELSE map_values({members}) END"
     )

@@ -22,7 +22,7 @@ from lakeward.mapping import LakeTable, Project, TableMapping, Zones
 from lakeward.operators.catalog import repair_raw_partitions
 from lakeward.plans.provision import provision_tables
 from lakeward.plans.typed import delivered_records, typed_rows
-from lakeward.session import apply_recommended_settings, run_all
+from lakeward.session import RECOMMENDED_SETTINGS, run_all, set_missing
 from lakeward.sinks.lake import write_lake, write_lake_files
 from lakeward.sinks.upload import as_deliveries, upload_lines
 from lakeward.sources.fields import split_fields
@@ -55,7 +55,7 @@ class Feeds:
     """An export of the feeds, whose tables go by their lake names, like ``sales_orders``."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        apply_recommended_settings(spark)
+        set_missing(spark, RECOMMENDED_SETTINGS)
         self.spark = spark
         self.project = feeds_project()
         self._data_dir = data_dir

@@ -5,8 +5,8 @@ from lakeward.jobs import feeds_sql as sql
 _FIELDS = [f"col{number}" for number in range(1, 13)]
 
 _LEDGER_FIELDS = f"""(
-    SELECT unnest({_FIELDS}) AS field_name, unnest([{", ".join(_FIELDS)}]) AS field
-    FROM {sql.POSTING_LINES})"""
+    SELECT unnest({_FIELDS}) AS field_name, unnest([{", ".join(_FIELDS)}]) AS field, file_path
+    FROM (SELECT 1) LEFT JOIN {sql.POSTING_LINES} ON true)"""
 
 # The ledger's columns that are not text, and their fields.
 _PARSED = {
@@ -89,7 +89,7 @@ _READINGS = {
 
 SUGGEST_COLUMN_TYPES = f"""
 WITH counts AS (
-    SELECT field_name, count(*) FILTER (field <> '') AS filled_rows, count(*) AS all_rows,
+    SELECT field_name, count(*) FILTER (field <> '') AS filled_rows, count(file_path) AS all_rows,
            coalesce(max(length(field)), 0)::INT AS max_length,
            [{", ".join(f"count({value})" for value in _READINGS.values())}] AS readable
     FROM {_LEDGER_FIELDS} GROUP BY field_name),

@@ -247,7 +247,8 @@ class TableMapping:
 
 def reserved_fields(raw: RawTable) -> set[str]:
     """Names that a raw record has beside its fields, and that a JSON key therefore cannot take."""
-    return {"", ROW_NUMBER, BAD_LINE, "split_start", *DELIVERY_ORDER, *raw.partition_columns}
+    about_source = (*DELIVERY_ORDER, "file_bytes", "split_start")
+    return {"", ROW_NUMBER, BAD_LINE, *about_source, *raw.partition_columns}
 
 
 def folders_overlap(first: str, second: str) -> bool:

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeward import storage
 from lakeward.errors import MappingError
@@ -168,10 +167,7 @@ def has_source_partition(spark: SparkSession, raw: RawTable, values: Slice) -> b
 def source_partitions(spark: SparkSession, raw: RawTable) -> DataFrame:
     """One row of raw partition values for each partition that the catalog knows."""
     listed = spark.sql(f"SHOW PARTITIONS {raw.lines_identifier}")
-    escaped = F.str_to_map(F.col("partition"), F.lit("/"), F.lit("="))
-    return listed.select(
-        *(layout.decoded_path(escaped[name]).alias(name) for name in raw.partition_columns)
-    )
+    return listed.select(*layout.named_folder_values("partition", raw.partition_columns))
 
 
 def _create_schema(name: str) -> str:

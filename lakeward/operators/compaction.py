@@ -10,22 +10,19 @@ from lakeward.mapping import LakeTable
 from lakeward.operators.joins import Lookup
 from lakeward.sinks.lake import full_refresh, swap_in_partitions
 from lakeward.sources.lake import distinct_slices, filter_slices, scan_lake
-from lakeward.sqltext import identifier
+from lakeward.sources.layout import named_folder_values
 
 TARGET_FILE_BYTES = 128 * 2**20
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
-
 
 def file_counts(spark: SparkSession, table: LakeTable) -> DataFrame:
     """Each slice's number of data ``files`` and their ``bytes``, from the listing alone."""
-    schema = ", ".join([_LISTING_SCHEMA, *(f"{identifier(p)} string" for p in table.partitions)])
     if storage.exists(spark, table.location):
-        reader = spark.read.format("binaryFile").schema(schema)
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
         listing = reader.load(storage.escape_glob(table.location))
     else:
-        listing = spark.createDataFrame([], schema)
-    return listing.groupBy(*table.partitions).agg(
+        listing = spark.createDataFrame([], "path string, length bigint")
+    return listing.groupBy(*named_folder_values("path", table.partitions)).agg(
         F.count("*").alias("files"), F.sum("length").alias("bytes")
     )
 

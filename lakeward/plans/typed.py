@@ -17,6 +17,7 @@ from lakeward.operators.transform import kept_records, partition_columns, type_r
 from lakeward.sources.fields import split_fields
 from lakeward.sources.lake import distinct_slices
 from lakeward.sources.line_tables import table_lines
+from lakeward.sources.raw_files import in_oversized_file
 from lakeward.sqltext import identifier
 
 
@@ -57,12 +58,24 @@ def delivered_slices(lines: DataFrame, mapping: TableMapping) -> list[Slice]:
     return distinct_slices(files.select(*partition_columns(mapping.raw)), mapping.partitions)
 
 
-def typed_file_rows(scanned_lines: DataFrame, mapping: TableMapping) -> DataFrame:
-    """The lake rows of a scan of raw text files."""
-    if mapping.uses_row_number:
-        scanned_lines = number_scanned_lines(scanned_lines)
-    records = kept_records(split_fields(scanned_lines, mapping.raw), mapping)
-    return type_records(records, mapping)
+def typed_file_rows(scanned: DataFrame, mapping: TableMapping) -> DataFrame:
+    """The lake rows of a scan, or a stream, of raw text files.
+
+    A compressed file cannot be split. Where one is large, its task only unpacks it, and its lines
+    are dealt out to be typed and written in parallel. No other line is shuffled.
+    """
+
+    def numbered(lines: DataFrame) -> DataFrame:
+        return number_scanned_lines(lines) if mapping.uses_row_number else lines
+
+    oversized = in_oversized_file(scanned.sparkSession)
+    if scanned.isStreaming or scanned.where(oversized).isEmpty():
+        lines = numbered(scanned)
+    else:
+        tasks = int(scanned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt_out = numbered(scanned.where(oversized)).repartition(tasks)
+        lines = numbered(scanned.where(~oversized)).union(dealt_out)
+    return type_records(kept_records(split_fields(lines, mapping.raw), mapping), mapping)
 
 
 def validate_mapping(spark: SparkSession, mapping: TableMapping) -> None:

@@ -7,6 +7,7 @@ file format, a profile of every field, and the key. Only their few rows of count
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeward import storage
 from lakeward.errors import LakewardError
-from lakeward.mapping import ColumnType, RawTable, Zones, define_table
+from lakeward.mapping import ColumnType, RawTable, TableMapping, Zones, define_table
 from lakeward.mapping.definitions import BARE_FOLDERS, NAMED_FOLDERS
 from lakeward.mapping.slices import CALENDAR_WIDTHS
 from lakeward.mapping.tables import reserved_fields
@@ -33,8 +34,10 @@ QUOTE = '"'
 
 # The share of lines that must show a field, or quoted fields, for the draft to take notice.
 _NOTICEABLE = 0.02
-# The share of lines that must have a value in a column for it to be drafted as required.
-_NEARLY_ALWAYS = 0.98
+# How often a field must be filled, against the best-filled one, to be required or part of a key.
+# Blank and cut-off lines lack every field, and so count against none.
+_REQUIRED_FILL = 0.99
+_KEY_FILL = 0.9
 _KEY_KINDS = (*INTEGER_KINDS, *TEXT_KINDS, *TIME_KINDS)
 
 
@@ -49,7 +52,7 @@ class Draft:
 def draft_mapping(lines: DataFrame, zones: Zones = Zones()) -> Draft | None:
     """Guess layout, format, header, quotes, types, widths, required columns and key of a feed.
 
-    Returns None if no visible file lies in a folder, as there is nothing to draft from.
+    Returns None if there is nothing to draft from: no visible file in a folder, or no field.
     """
     levels = _usual_levels(lines)
     if not levels:
@@ -59,10 +62,37 @@ def draft_mapping(lines: DataFrame, zones: Zones = Zones()) -> Draft | None:
     raw, quote, line_count = _draft_format(lines, raw)
     profiles = profile_fields(_field_values(lines, raw, quote), line_count * _NOTICEABLE)
     has_header = not raw.is_json and _has_header(profiles)
-    draft = _define(raw, quote, has_header, profiles, line_count, zones)
-    key = _draft_key(lines, draft, zones)
-    columns = [{**row, "key": row["new_name"] in key} for row in draft.definition["columns"]]
-    return replace(draft, definition={**draft.definition, "columns": columns})
+    named = _name_columns(raw, profiles, has_header)
+    if not named:
+        return None
+    uses_sap = any(profile.type.format == SAP_DECIMALS for profile in named.values())
+    flow, settings = _table_settings(raw, quote, has_header, uses_sap, zones)
+    best_filled = max(profile.filled_rows for profile in named.values())
+
+    def definition(key: Collection[str]) -> dict:
+        columns = []
+        for name, profile in named.items():
+            declared = _declared_type(profile, uses_sap)
+            is_required = name in key or profile.filled_rows >= best_filled * _REQUIRED_FILL
+            columns.append(
+                {
+                    "source_name": profile.field,
+                    "new_name": name,
+                    "data_type": declared.kind,
+                    "length": declared.length,
+                    "key": name in key,
+                    "nullable": not is_required,
+                }
+            )
+        return {**settings, "columns": columns}
+
+    candidates = [
+        name
+        for name, profile in named.items()
+        if profile.type.kind in _KEY_KINDS and profile.filled_rows >= best_filled * _KEY_FILL
+    ]
+    key = _draft_key(lines, define_table(flow, definition(key=()), zones), candidates)
+    return Draft(flow, definition(key))
 
 
 def _draft_layout(levels: list[Row]) -> RawTable:
@@ -148,14 +178,10 @@ def _has_header(profiles: dict[str, FieldProfile]) -> bool:
     return sum(p.unreadable_first_rows for p in typed) * 2 > sum(p.first_rows for p in typed)
 
 
-def _define(
-    raw: RawTable,
-    quote: str | None,
-    has_header: bool,
-    profiles: dict[str, FieldProfile],
-    line_count: int,
-    zones: Zones,
-) -> Draft:
+def _table_settings(
+    raw: RawTable, quote: str | None, has_header: bool, uses_sap: bool, zones: Zones
+) -> tuple[str, dict]:
+    """The flow's name and the table's settings, leaving out those that need not be stated."""
     first_folder, _, other_folders = raw.folder.partition("/")
     flow, table = _plain_name(first_folder), _plain_name(other_folders or first_folder)
     definition = {
@@ -164,7 +190,6 @@ def _define(
         "partitions": list(raw.partitions),
         "partitions_style": BARE_FOLDERS if raw.bare_folders else NAMED_FOLDERS,
     }
-    uses_sap = any(profile.type.format == SAP_DECIMALS for profile in profiles.values())
     optional = {
         "source_location": raw.folder != f"{flow}/{table}" and f"{zones.raw_root}/{raw.folder}",
         "field_delimiter": not raw.is_json and raw.delimiter,
@@ -174,38 +199,35 @@ def _define(
         "tolerate_bad_lines": raw.is_json,
     }
     definition.update((setting, value) for setting, value in optional.items() if value)
+    return flow, definition
 
-    fields = raw.fields or sorted(profiles, key=lambda key: (-profiles[key].readable_rows, key))
-    taken, columns = set(raw.partitions), []
-    for field in (field for field in fields if field not in reserved_fields(raw)):
-        profile = profiles[field]
-        name = _plain_name((has_header and profile.usual_first_text) or field)
-        while name in taken:
-            name += "_"
-        taken.add(name)
-        rows = line_count - (profile.first_rows if has_header else 0)
-        # The SAP style applies to all decimals of a table, and would misread a decimal point.
-        has_point = profile.type.kind == "decimal" and profile.type.format != SAP_DECIMALS
-        declared = ColumnType("double") if uses_sap and has_point else profile.type
-        columns.append(
-            {
-                "source_name": field,
-                "new_name": name,
-                "data_type": declared.kind,
-                "length": declared.length,
-                "nullable": profile.readable_rows < rows * _NEARLY_ALWAYS,
-            }
-        )
-    return Draft(flow, {**definition, "columns": columns})
+
+def _name_columns(
+    raw: RawTable, profiles: dict[str, FieldProfile], has_header: bool
+) -> dict[str, FieldProfile]:
+    """The fields by column name: in file order, or from the best-filled JSON key to the rarest."""
+    fields = raw.fields or sorted(profiles, key=lambda key: (-profiles[key].filled_rows, key))
+    named = {}
+    for field in fields:
+        if field not in reserved_fields(raw):
+            name = _plain_name((has_header and profiles[field].usual_first_text) or field)
+            while name in named or name in raw.partitions:
+                name += "_"
+            named[name] = profiles[field]
+    return named
+
+
+def _declared_type(profile: FieldProfile, uses_sap: bool) -> ColumnType:
+    """The SAP style applies to all decimals of a table, and would misread a decimal point."""
+    has_point = profile.type.kind == "decimal" and profile.type.format != SAP_DECIMALS
+    return ColumnType("double") if uses_sap and has_point else profile.type
 
 
-def _draft_key(lines: DataFrame, draft: Draft, zones: Zones) -> tuple[str, ...]:
-    """The fewest required columns that nearly identify a slice's rows, leftmost first.
+def _draft_key(lines: DataFrame, mapping: TableMapping, names: list[str]) -> tuple[str, ...]:
+    """The fewest of the named columns that nearly identify a slice's rows, leftmost first.
 
     Copies of a row count once: a resent file repeats even a true key.
     """
-    mapping = define_table(draft.flow, draft.definition, zones)
-    names = [c.name for c in mapping.columns if not c.nullable and c.type.kind in _KEY_KINDS]
     if not names:
         return ()
     content = F.xxhash64(*mapping.column_names).alias("_content")

@@ -50,10 +50,11 @@ _MAX_DECIMAL_SCALE = 6
 
 @dataclass(frozen=True)
 class FieldProfile:
-    """A field's inferred type, how many lines it reads, and what first lines of files hold."""
+    """A field's inferred type, how many lines fill it, and what first lines of files hold."""
 
+    field: str
     type: ColumnType
-    readable_rows: int
+    filled_rows: int
     first_rows: int
     unreadable_first_rows: int
     usual_first_text: str | None
@@ -81,8 +82,9 @@ def profile_fields(values: DataFrame, min_rows: float) -> dict[str, FieldProfile
         "sum(rows) AS rows",
         f"coalesce(sum(rows) {filled}, 0) AS filled",
         "sum(first_rows) AS first_rows",
-        "max_by(text, (first_rows, text)) AS usual_first_text",
-        f"percentile(length(text), array(0.05, 0.95, 0.999), rows) {filled} AS lengths",
+        "max_by(text, (first_rows, text)) FILTER (WHERE first_rows > 0 AND text <> '')"
+        " AS usual_first_text",
+        f"percentile(length(text), array(0.05, 0.95, 0.99), rows) {filled} AS lengths",
         f"percentile({decimals}, 0.99, rows) {filled} AS scale",
         "sum(if(text RLIKE '[0-9][eE][+-]?[0-9]', rows, 0)) AS scientific",
         f"array({per_candidate('rows')}) AS readable",
@@ -103,17 +105,22 @@ def _reads(candidate: ColumnType) -> Column:
 
 
 def _profile(counts: Row) -> FieldProfile:
-    """First lines may be headers, so they have no say in the type unless there is nothing else."""
+    """First lines may be headers, so a type is not blamed for failing to read them."""
     readable = dict(zip(_CANDIDATES, counts.readable))
     voters = max(counts.filled - counts.first_rows, 1)
     chosen = _best_candidate(readable, voters)
     if chosen is None:
-        declared, read, unreadable_first = _text_type(counts.lengths), counts.filled, 0
+        declared, unreadable_first = _text_type(counts.lengths), 0
     else:
-        declared, read = _with_digits(chosen, counts), readable[chosen]
+        declared = _with_digits(chosen, counts)
         unreadable_first = counts.first_rows - counts.readable_first[_CANDIDATES.index(chosen)]
     return FieldProfile(
-        declared, read, counts.first_rows, unreadable_first, counts.usual_first_text
+        field=counts.field,
+        type=declared,
+        filled_rows=counts.filled,
+        first_rows=counts.first_rows,
+        unreadable_first_rows=unreadable_first,
+        usual_first_text=counts.usual_first_text,
     )
 
 

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Typing costs far more per byte than scanning, so tasks are balanced by bytes, not by files.
     "spark.sql.files.openCostInBytes": str(256 * 2**10),
+    # A task that writes only a few partitions then need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # The JVM's own lower-casing spares every executor seconds of loading the ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
@@ -24,6 +26,8 @@ RECOMMENDED_SETTINGS = {
 _NEW_SESSION_SETTINGS = {
     # The lake holds UTC, so this is the zone in which users' formulas should compute.
     "spark.sql.session.timeZone": "UTC",
+    # Checkpointed side tables are removed once no plan uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site per expression makes wide mappings several times slower to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,19 +38,21 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Get or create a session with the recommended settings, overridden by ``settings``."""
+    """Get or create a session. The recommended settings yield to those of ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    chosen = {**RECOMMENDED_SETTINGS, **_NEW_SESSION_SETTINGS, **(settings or {})}
-    return builder.config(map=chosen).getOrCreate()
+    spark = builder.config(map={**_NEW_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    set_missing(spark, RECOMMENDED_SETTINGS)
+    return spark
 
 
-def apply_recommended_settings(spark: SparkSession) -> None:
-    """Give an existing session the recommended settings that its owner has not chosen."""
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Give a session those settings that its owner has not chosen, and return their keys."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing
 
 
 def run_together(

@@ -67,7 +67,7 @@ def overwrite_partition(
         {name: F.expr(_must_equal(name, value)) for name, value in values.items()}
     )
     grouped = grouped or len(values) == len(table.partitions)
-    return _replace(rows, table, stored_slices(rows.sparkSession, table, values), grouped)
+    return _replace_under(rows, table, values, grouped)
 
 
 def replace_slices(rows: DataFrame, table: LakeTable, slices: Sequence[Slice]) -> int:
@@ -79,8 +79,14 @@ def replace_slices(rows: DataFrame, table: LakeTable, slices: Sequence[Slice]) -
         return 0
     if not table.partitions:
         return full_refresh(rows, table)
+    spark = rows.sparkSession
     rows = filter_slices(_conform(rows, table), table.partitions, slices)
-    return _replace(rows, table, slices, grouped=False)
+    count, written = swap_in_partitions(_by_partition(rows, table), table)
+    filled = {frozenset(values.items()) for values in written}
+    for values in slices:
+        if frozenset(values.items()) not in filled and stored_slices(spark, table, values):
+            _empty(spark, table, values)
+    return count
 
 
 def full_refresh(rows: DataFrame, table: LakeTable, *, grouped: bool = False) -> int:
@@ -88,7 +94,7 @@ def full_refresh(rows: DataFrame, table: LakeTable, *, grouped: bool = False) ->
     spark = rows.sparkSession
     rows = _conform(rows, table)
     if table.partitions:
-        return _replace(rows, table, stored_slices(spark, table, {}), grouped)
+        return _replace_under(rows, table, {}, grouped)
     require_registered(spark, table)
     written = Observation()
     # Spark clears an unpartitioned table before it writes, so all that can fail happens first.
@@ -153,12 +159,20 @@ def _must_equal(name: str, value: str) -> str:
     return f"if({identifier(name)} = {literal(value)}, {identifier(name)}, raise_error({message}))"
 
 
-def _replace(rows: DataFrame, table: LakeTable, replaced: Sequence[Slice], grouped: bool) -> int:
+def _replace_under(rows: DataFrame, table: LakeTable, under: Slice, grouped: bool) -> int:
+    """Swap in the rows, then empty what got none, by the widest folders that allow it."""
+    spark = rows.sparkSession
+    old = stored_slices(spark, table, under)
     count, written = swap_in_partitions(rows if grouped else _by_partition(rows, table), table)
-    filled = {frozenset(values.items()) for values in written}
-    for values in replaced:
-        if frozenset(values.items()) not in filled:
-            _empty(rows.sparkSession, table, values)
+
+    def folders(values: Slice) -> list[tuple]:
+        depths = range(max(len(under), 1), len(values) + 1)
+        return [tuple(values.items())[:depth] for depth in depths]
+
+    in_use = {folder for values in written for folder in folders(values)}
+    unused = ([folder for folder in folders(values) if folder not in in_use] for values in old)
+    for folder in sorted({chain[0] for chain in unused if chain}):
+        _empty(spark, table, dict(folder))
     return count
 
 

@@ -75,6 +75,12 @@ def decoded_path(uri: Column | str) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
+def named_folder_values(path: str, names: Sequence[str]) -> list[Column]:
+    """The values of ``name=value`` levels in a column of paths that Spark has escaped."""
+    levels = F.str_to_map(path, F.lit("/"), F.lit("="))
+    return [decoded_path(levels[name]).alias(name) for name in names]
+
+
 def zone_path(raw: RawTable, uri: Column | str = "file_path") -> Column:
     """A scanned file's path relative to the raw zone."""
     below = F.substring_index(decoded_path(uri), "/", -len(raw.partitions) - 1)

@@ -9,7 +9,7 @@ import re
 from dataclasses import replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.errors import MappingError
@@ -18,6 +18,10 @@ from lakeward.mapping.slices import any_slice
 from lakeward.mapping.tables import VISIBLE_NAME
 from lakeward.sources import layout
 from lakeward.sources.fields import split_fields
+from lakeward.sqltext import literal
+
+OVERSIZED_SETTING = "spark.lakeward.maxCompressedBytesPerTask"
+DEFAULT_OVERSIZED_BYTES = 32 * 2**20
 
 # File extensions that Spark decompresses as it reads.
 _COMPRESSED = r"(?i)\.(?:gz|gzip|zst|zstd|bz2|deflate|snappy|lz4)\z"
@@ -27,6 +31,7 @@ _NO_FILE_TOO_OLD = {"maxFileAge": "36500d"}
 
 _LINE_COLUMNS = (
     "_metadata.file_path AS file_path",
+    "_metadata.file_size AS file_bytes",
     "_metadata.file_block_start AS split_start",
     "value AS line",
 )
@@ -37,7 +42,8 @@ def scan_registered_lines(
 ) -> DataFrame:
     """The lines of the partitions that the catalog knows, each split in file order.
 
-    The columns are ``file_path`` (a URI), ``split_start``, ``line`` and the raw partitions.
+    The columns are ``file_path`` (a URI), ``file_bytes``, ``split_start``, ``line`` and the raw
+    partitions.
     """
     if not spark.catalog.tableExists(raw.lines_identifier):
         raise MappingError(f"raw table {raw.name} is not registered; provision its flow first")
@@ -63,7 +69,7 @@ def scan_lines(
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        lines = spark.sql("SELECT '' AS file_path, 0L AS split_start, '' AS line WHERE false")
+        lines = spark.sql("SELECT '' file_path, 0L file_bytes, 0L split_start, '' line WHERE false")
     return _in_layout(lines, raw)
 
 
@@ -80,7 +86,8 @@ def scan_raw(
     spark: SparkSession, raw: RawTable, slice_args: SliceArguments | None = None
 ) -> DataFrame:
     """The raw table before any cleaning: one row per line, its text fields, then its partitions."""
-    return split_fields(scan_lines(spark, raw, slice_args), raw).drop("file_path", "split_start")
+    lines = scan_lines(spark, raw, slice_args).select("line", *raw.partition_columns)
+    return split_fields(lines, raw)
 
 
 def scan_delimited(
@@ -105,6 +112,15 @@ def scan_compressed(
     return lines.withColumn("compressed", F.rlike("file_path", F.lit(_COMPRESSED)))
 
 
+def in_oversized_file(spark: SparkSession) -> Column:
+    """True for scanned lines of a compressed file that is too much for the one task that reads it.
+
+    Spark decides this from its file listing, so a scan filtered by it opens no other file.
+    """
+    limit = int(spark.conf.get(OVERSIZED_SETTING, str(DEFAULT_OVERSIZED_BYTES)))
+    return F.expr(f"file_bytes > {limit} AND file_path RLIKE {literal(_COMPRESSED)}")
+
+
 def _in_layout(lines: DataFrame, raw: RawTable) -> DataFrame:
     """Drop strays and add the partitions. Spark applies tests of the path to its file listing."""
     path = layout.decoded_path(F.substring_index("file_path", "/", -len(raw.partitions) - 2))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from lakeward.session import set_missing
 from lakeward.sources.line_tables import LINE_SCHEMA
 
 # State here grows with the number of keys, so it is kept on disk and checkpointed as changes.
@@ -16,6 +19,8 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 def read_line_stream(
     spark: SparkSession, location: str, schema: StructType | str = LINE_SCHEMA, **options: object
@@ -35,15 +40,15 @@ def start(
     ``checkpoint`` is a folder on shared storage. ``trigger`` is, for instance,
     ``processingTime="1 minute"``.
     """
-    missing = [key for key in LARGE_STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, LARGE_STATE_SETTINGS[key])
-    try:
-        writer = writer.trigger(**trigger) if trigger else writer
-        return writer.option("checkpointLocation", checkpoint).start()
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
+    writer = writer.trigger(**trigger) if trigger else writer
+    # A stream copies the session's settings as it starts, so they are needed only that long.
+    with _STARTING:
+        added = set_missing(spark, LARGE_STATE_SETTINGS)
+        try:
+            return writer.option("checkpointLocation", checkpoint).start()
+        finally:
+            for key in added:
+                spark.conf.unset(key)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:

@@ -47,6 +47,7 @@ def test_json_keys_match_in_any_case_and_the_last_wins(spark):
         '{"a": {"b": 1, "id": 2}}': (None, None),
         ' {"id": true, "a.b": [1, {"c": null}]} ': ("true", '[1,{"c":null}]'),
         f'{{"id": {"7" * 2000}}}': ("7" * 2000, None),
+        '{"id": -0}': ("-0", None),
         "{}": (None, None),
     }
     assert split(spark, JSON, expected) == {line: (*one, False) for line, one in expected.items()}

@@ -21,6 +21,7 @@ from lakeward.jobs import (
     mapping_aids_sql,
 )
 from lakeward.jobs.feeds import ORDER_HEADER, feeds_project
+from lakeward.session import run_together
 from tests.helpers import assert_rows, query_export, rows_of
 
 
@@ -41,10 +42,19 @@ def export(data_root):
     return data_root / "sf0.01"
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, export, request) -> dict:
+    """Run the selected jobs side by side, which is quicker and also tests their isolation."""
+    cases = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    jobs = [case["job"] for case in cases if "job" in case]
+    runs = [lambda job=job: job(spark, str(export)).toArrow() for job in jobs]
+    return dict(zip(jobs, run_together(spark, runs, max_parallel=4)))
+
+
 @pytest.mark.parametrize("job, sql", jobs_with_sql())
-def test_a_job_returns_what_its_sql_states(spark, export, job, sql):
-    result, expected = job(spark, str(export)), query_export(export, sql)
-    assert result.columns == expected.column_names
+def test_a_job_returns_what_its_sql_states(outcomes, export, job, sql):
+    result, expected = outcomes[job].result(), query_export(export, sql)
+    assert result.column_names == expected.column_names
     assert expected.num_rows > 0
     assert_rows(result, rows_of(expected))
 
@@ -157,6 +167,7 @@ def test_drafts_come_close_to_the_mappings_written_by_hand(spark, export):
                 declared.kind, declared.kind
             )
             assert row.is_key == column.key
+            assert row.is_required or column.nullable
             if declared.kind in ("date", "timestamp"):
                 assert row.length == declared.format
             if declared.kind == "decimal":

@@ -23,6 +23,7 @@ from lakeward.operators import catalog
 from lakeward.plans.load import load_concurrently, load_slices
 from lakeward.sinks.lake import overwrite_partition, write_lake, write_lake_files
 from lakeward.sources.lake import scan_lake_files
+from lakeward.sources.raw_files import OVERSIZED_SETTING
 from tests.helpers import (
     ITEM_COLUMNS,
     assert_rows,
@@ -266,6 +267,17 @@ def test_a_load_reads_only_its_slice_and_shuffles_no_line(spark, zones, conditio
     assert "Python" not in plan_of(rows)
 
 
+def test_a_large_gzip_file_is_typed_and_written_by_many_tasks(spark, zones, setting):
+    setting(OVERSIZED_SETTING, 500)
+    sizes = {"large.csv.gz": 2000, "small.csv.gz": 3, "plain.csv": 2000}
+    files = {items_path(3, name): ["ID", *map(str, range(size))] for name, size in sizes.items()}
+    write_files(zones.raw_root, files)
+    shop = provisioned(spark, zones, items_definition(where_condition="row_num > 1"))
+    shop.load("shop", "items", MARCH)
+    assert_lake(shop, [(n, None, "2021", "03") for size in sizes.values() for n in range(size)])
+    assert len(stored_files(zones.lake_root)) > 8
+
+
 def test_a_flow_stops_at_its_first_failing_table(spark, zones):
     names = ("first", "second", "third")
     write_files(zones.raw_root, {f"shop/{name}/year=2021/a.csv": ["1|a"] for name in names})
