@@ -29,13 +29,16 @@ _CHANNEL_COLUMN = {"new_name": "channel", "data_type": "varchar", "length": 10,
 
 
 def provision_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register orders and customers over existing files, twice; count rows through the catalog."""
+    """Register orders and customers over existing files, and count rows through the catalog.
+
+    A dry run and then two real ones show that provisioning can be repeated at will.
+    """
     tables = (ORDERS, CUSTOMERS)
     with Sandbox(spark, data_dir) as box:
         stores = (box.store_raw_files, box.store_lake_files)
         run_all(spark, [partial(store, table) for table in tables for store in stores])
-        box.ingestion.provision("sales", tables)
-        box.ingestion.provision("sales", tables)
+        for dry_run in (True, False, False):
+            box.ingestion.provision("sales", tables, dry_run=dry_run)
         counts = []
         for mapping in map(box.mapping, tables):
             for zone, name in (("raw", mapping.raw.identifier), ("lake", mapping.lake.identifier)):

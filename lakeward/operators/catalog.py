@@ -117,6 +117,7 @@ def execute(spark: SparkSession, statements: Iterable[str]) -> None:
 
 def create_raw_table(spark: SparkSession, mapping: TableMapping) -> None:
     """Register the all-text raw table, with its format as properties and no partitions yet."""
+    storage.make_folder(spark, mapping.raw.location)
     execute(spark, raw_table_statements(mapping))
 
 
@@ -124,6 +125,7 @@ def create_lake_table(
     spark: SparkSession, table: LakeTable, mapping: TableMapping | None = None
 ) -> None:
     """Register a typed table unless it is there, with the descriptions and tags of its mapping."""
+    storage.make_folder(spark, table.location)
     execute(spark, lake_table_statements(table, mapping))
 
 

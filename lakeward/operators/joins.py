@@ -17,6 +17,8 @@ from lakeward.sqltext import identifier
 BROADCAST_SETTING = "spark.lakeward.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
+# A key that is not among the 10,000 most frequent holds under 0.01% of the rows. This count also
+# bounds the two broadcasts of the hot route.
 _HOT_KEYS = 10_000
 _HOT_KEY_SAMPLE = 0.01
 _ROW_OVERHEAD_BYTES = 32
@@ -61,7 +63,8 @@ class Lookup:
         if self._is_small:
             return rows.join(F.broadcast(self._side), self._keys, how)
         hot_keys = F.broadcast(self._hot_keys(rows))
-        is_hot = F.xxhash64(*self._keys) == F.col("_hot_key")
+        as_in_rows = (F.col(key).try_cast(rows.schema[key].dataType) for key in self._keys)
+        is_hot = F.xxhash64(*as_in_rows) == F.col("_hot_key")
         hot_side = F.broadcast(self._side.join(hot_keys, is_hot, "left_semi"))
         hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_side, self._keys, how)
         rest = rows.join(hot_keys, is_hot, "left_anti").join(self._side, self._keys, how)

@@ -43,7 +43,7 @@ def upsert(winners: DataFrame, table: LakeTable, keys: Sequence[str]) -> list[Sl
     old = scan_lake(winners.sparkSession, table)
     with storage.staged(winners.select(*table.columns)) as new:
         delivered = Lookup(new.select(*keys), keys)
-        replaced = delivered.join(old.select(*{*keys, *table.partitions}), "left_semi")
+        replaced = delivered.join(old, "left_semi")
         changes = replaced.select(*table.partitions).union(new.select(*table.partitions))
         affected = distinct_slices(changes, table.partitions)
         remaining = delivered.join(filter_slices(old, table.partitions, affected), "left_anti")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from lakeward import storage
 from lakeward.mapping import TableMapping
 from lakeward.operators import catalog
 from lakeward.plans.typed import validate_mapping
@@ -33,5 +34,8 @@ def provision_tables(
         repairs += catalog.repair_statements(spark, mapping) if repair else []
     statements = list(dict.fromkeys(drops + creates + repairs))
     if not dry_run:
+        for mapping in mappings:
+            storage.make_folder(spark, mapping.raw.location)
+            storage.make_folder(spark, mapping.lake_location)
         catalog.execute(spark, statements)
     return statements

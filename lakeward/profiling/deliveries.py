@@ -2,6 +2,7 @@
 
 Each file is reduced to a profile of four measures. A feed's usual profile is the median and the
 spread of each measure over past files; both are robust, so past accidents do not hide new ones.
+What is broadcast here has one row per feed.
 """
 
 from __future__ import annotations

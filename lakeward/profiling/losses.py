@@ -48,6 +48,7 @@ def frequent_rejections(
     rejected = _lost_values(records, mapping, _parsed_columns(mapping)).where("raw_text <> ''")
     counts = rejected.groupBy("column_name", "raw_text").agg(F.count("*").alias("estimated_rows"))
     per_column = counts.groupBy("column_name").agg(F.sum("estimated_rows").alias("rejected_rows"))
+    # The broadcast has one row per column of the mapping.
     return counts.join(F.broadcast(per_column), "column_name").where(
         f"estimated_rows * 100 >= rejected_rows * {min_percent}"
     )

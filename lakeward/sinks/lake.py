@@ -2,8 +2,11 @@
 
 New files are always complete before old ones go: Spark stages them in a hidden folder of the job's
 own and swaps partition folders when the job commits. A failed job therefore changes nothing, and
-jobs that replace different slices do not disturb each other. The swap is not atomic across
-partitions; after a stop at any point, running the same replacement again gives the right table.
+jobs that replace different slices do not disturb each other.
+
+The swap itself is not atomic. If the application dies during it, running the same load again gives
+the right table. Rows that were made from the table's own, as in a merge or a compaction, then have
+to be taken from that hidden ``.spark-staging-*`` folder.
 """
 
 from __future__ import annotations

@@ -28,10 +28,13 @@ def _label(raw: RawTable, partition: str) -> str:
     return "" if raw.bare_folders else f"{partition}="
 
 
+def _value_regex(raw: RawTable, partition: str) -> str:
+    digits = CALENDAR_WIDTHS.get(partition)
+    return "[0-9]" * digits if digits else f"(?:{raw.name_pattern})"
+
+
 def _folder_regexes(raw: RawTable) -> list[str]:
-    digits = {name: f"[0-9]{{{width}}}" for name, width in CALENDAR_WIDTHS.items()}
-    any_name = f"(?:{raw.name_pattern})"
-    return [_label(raw, name) + digits.get(name, any_name) for name in raw.partitions]
+    return [_label(raw, name) + _value_regex(raw, name) for name in raw.partitions]
 
 
 def layout_regex(raw: RawTable) -> str:
@@ -126,6 +129,16 @@ def feeds_slice(raw: RawTable, values: Slice) -> Column:
     return condition
 
 
+def is_regular_partition(raw: RawTable, given: Slice) -> Column:
+    """False for a registered folder that is a stray in a level that the slice does not name."""
+    tests = (
+        f"{identifier(column)} RLIKE " + literal(rf"\A{_value_regex(raw, name)}\z")
+        for name, column in zip(raw.partitions, raw.partition_columns)
+        if name not in given
+    )
+    return F.expr(" AND ".join(["true", *tests]))
+
+
 def feeds_any_slice(raw: RawTable, slices: Sequence[Slice]) -> Column:
     """Like :func:`feeds_slice`, for any number of complete slices."""
     widths = map(partition_width, raw.partitions)

@@ -8,10 +8,10 @@ from __future__ import annotations
 import re
 from dataclasses import replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward import storage
 from lakeward.errors import MappingError
 from lakeward.mapping import RawTable, SliceArguments
 from lakeward.mapping.slices import any_slice
@@ -49,7 +49,8 @@ def scan_registered_lines(
         raise MappingError(f"raw table {raw.name} is not registered; provision its flow first")
     spark.catalog.refreshTable(raw.lines_identifier)
     values = any_slice(slice_args, raw.partitions)
-    files = spark.table(raw.lines_identifier).where(layout.feeds_slice(raw, values))
+    wanted = layout.feeds_slice(raw, values) & layout.is_regular_partition(raw, values)
+    files = spark.table(raw.lines_identifier).where(wanted)
     if raw.name_pattern != VISIBLE_NAME:
         files = files.where(F.rlike("_metadata.file_name", F.lit(rf"\A(?:{raw.name_pattern})\z")))
     return files.selectExpr(*_LINE_COLUMNS, *raw.partition_columns)
@@ -63,12 +64,10 @@ def scan_lines(
     Only the slice's folders are listed. Named and bare folders alike become text columns with
     their leading zeros, and strays are left out.
     """
-    folders = layout.slice_glob(raw, any_slice(slice_args, raw.partitions))
-    try:
+    pattern = layout.slice_glob(raw, any_slice(slice_args, raw.partitions))
+    if folders := [storage.escape_glob(found) for found in storage.glob_folders(spark, pattern)]:
         lines = spark.read.text(folders, recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    else:
         lines = spark.sql("SELECT '' file_path, 0L file_bytes, 0L split_start, '' line WHERE false")
     return _in_layout(lines, raw)
 

@@ -30,6 +30,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    filesystem, path = _resolve(spark, location)
+    filesystem.mkdirs(path)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file, and its folders, unless it is there already."""
     filesystem, path = _resolve(spark, location)

@@ -141,6 +141,16 @@ def test_a_partial_slice_replaces_every_month_under_it_even_unregistered_ones(sp
     assert_lake(shop, [(1, "a", "2021", "05"), OLD_2020])
 
 
+def test_a_load_ignores_strays_even_in_registered_folders(spark, zones):
+    strays = ["year=2021/month=3/a.csv", "year=2021/a.csv", "_staging/a.csv"]
+    strays += [f"year=2021/month=03/{name}" for name in (".a.csv", "a.txt", "old/a.csv")]
+    write_files(zones.raw_root, {f"shop/items/{path}": ["9|stray"] for path in strays})
+    write_files(zones.raw_root, {items_path(3): ["1|a"]})
+    shop = with_old_rows(spark, zones, name_pattern=r"\w+\.csv")
+    shop.load("shop", "items", full_refresh=True)
+    assert_lake(shop, [(1, "a", "2021", "03")])
+
+
 def test_refused_and_dry_calls_change_nothing(spark, zones):
     shop = with_old_rows(spark, zones)
     write_files(zones.raw_root, {items_path(3): ["1|a"]})

@@ -51,7 +51,7 @@ def test_a_lookup_too_large_to_broadcast_equals_a_plain_join(spark, setting, how
     setting(BROADCAST_SETTING, 0)
     key = F.expr("CASE WHEN id < 3000 THEN 0 WHEN id < 5000 THEN NULL ELSE id END")
     rows = spark.range(6000).select(key.alias("key"), "id")
-    side = spark.range(0, 9000, 3).selectExpr("id AS key", "-id AS value")
+    side = spark.range(0, 9000, 3).selectExpr("int(id) AS key", "-id AS value")
     assert_rows(Lookup(side, ["key"]).join(rows, how), rows_of(rows.join(side, "key", how)))
 
 
