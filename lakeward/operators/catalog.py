@@ -7,6 +7,7 @@ partitions. This needs no Hive support, and works with any catalog that tracks p
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -104,9 +105,8 @@ def add_partition_statements(raw: RawTable, slices: Sequence[Slice]) -> list[str
         for values in slices
     ]
     return [
-        f"ALTER TABLE {raw.lines_identifier} ADD IF NOT EXISTS "
-        + " ".join(clauses[start : start + _PARTITIONS_PER_STATEMENT])
-        for start in range(0, len(clauses), _PARTITIONS_PER_STATEMENT)
+        f"ALTER TABLE {raw.lines_identifier} ADD IF NOT EXISTS {' '.join(some)}"
+        for some in batched(clauses, _PARTITIONS_PER_STATEMENT)
     ]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +39,7 @@ def backfill(
         return f"{progress_folder}/{mapping.name}/{slice_label(values)}.finished"
 
     due = [one for one in calendar_range(first, last) if not storage.exists(spark, marker(one))]
-    for start in range(0, len(due), slices_per_step):
-        step = due[start : start + slices_per_step]
+    for step in batched(due, slices_per_step):
         _load_step(spark, mapping, step, lines)
         for values in step:
             storage.touch(spark, marker(values))

@@ -142,22 +142,30 @@ def _is_table_folder(level: Row) -> bool:
 
 def _draft_format(lines: DataFrame, raw: RawTable) -> tuple[RawTable, str | None, int]:
     """JSON if most lines look like objects, else the delimiter that a typical line has most of."""
-    occurrences = [F.length("line") - F.length(F.replace("line", F.lit(one))) for one in DELIMITERS]
-    boundary = f"[{re.escape(''.join(DELIMITERS))}]"
-    counts = lines.agg(
-        F.count("*").alias("lines"),
-        F.count_if(F.col("line").rlike(r"^\s*\{")).alias("objects"),
-        F.count_if(F.col("line").rlike(f"(^|{boundary}){QUOTE}")).alias("quoted"),
-        F.array(*(F.percentile_approx(n, [0.5, 1 - _NOTICEABLE]) for n in occurrences)).alias(
-            "uses"
-        ),
+    size = F.octet_length("line")
+    uses = [size - F.octet_length(F.replace("line", F.lit(one))) for one in DELIMITERS]
+    opening_quote = f"(?<![^{re.escape(''.join(DELIMITERS))}]){QUOTE}"
+    kinds = lines.groupBy(
+        F.col("line").rlike(r"^\s*\{").alias("is_object"),
+        (F.col("line").contains(QUOTE) & F.col("line").rlike(opening_quote)).alias("is_quoted"),
+        *(count.alias(f"uses_{at}") for at, count in enumerate(uses)),
+    ).count()
+    usual_and_most = F.lit([0.5, 1 - _NOTICEABLE])
+    spreads = (
+        F.percentile(f"uses_{at}", usual_and_most, F.col("count")) for at in range(len(uses))
+    )
+    counts = kinds.agg(
+        F.sum("count").alias("lines"),
+        F.expr("sum(if(is_object, count, 0)) AS objects"),
+        F.expr("sum(if(is_quoted, count, 0)) AS quoted"),
+        F.array(*spreads).alias("uses"),
     ).first()
     if not counts.lines:
         raise LakewardError("the files do not lie in the named or the bare folders of one table")
     if counts.objects * 2 > counts.lines:
         return replace(raw, is_json=True), None, counts.lines
     delimiter, (_, most) = max(zip(DELIMITERS, counts.uses), key=lambda choice: choice[1][0])
-    fields = tuple(f"col{number}" for number in range(1, most + 2))
+    fields = tuple(f"col{number}" for number in range(1, int(most) + 2))
     quote = QUOTE if counts.quoted >= counts.lines * _NOTICEABLE else None
     return replace(raw, delimiter=delimiter, fields=fields), quote, counts.lines
 

@@ -21,11 +21,10 @@ from lakeward.sqltext import identifier
 # A HyperLogLog sketch of 2^14 registers takes 16 KB and has a standard error of 0.8%.
 _SKETCH_BITS = 14
 
-# A column set is passed over only if its estimate misses the bar by ten standard errors.
-_SCREEN_MARGIN = 0.08
-
-# Beyond this many groups in a task, Spark falls back to sorting the input of a sketch.
-_SETS_PER_PASS = 127
+# The screen follows about 4,000 keys of a column set that identifies all rows, for a standard error
+# of 1.6%. A set is passed over only if its estimate misses the bar by nine standard errors.
+_SCREENED_KEYS = 4_000
+_SCREEN_MARGIN = 0.15
 
 ColumnSet = frozenset[str]
 
@@ -92,15 +91,15 @@ def discover_keys(
 ) -> list[CandidateKey]:
     """The smallest column sets that, with ``within``, tell ``min_percent`` of the rows apart.
 
-    Sketches of all sets, made without shuffling a row, rule out the hopeless ones. The rest are
-    counted exactly, smallest first, and a set is only counted if none of its subsets qualified.
+    A screen of all sets, whose shuffle does not grow with the table, rules out the hopeless ones.
+    The rest are counted exactly, smallest first, and only if none of their subsets qualified.
     Null equals null. The number of sets doubles with each column; ``max_size`` bounds their size.
     """
     sizes = range(1, (max_size or len(columns)) + 1)
     all_sets = [ColumnSet(chosen) for size in sizes for chosen in combinations(columns, size)]
     row_count = rows.count()
     bar = row_count * min_percent / 100 * (1 - _SCREEN_MARGIN)
-    estimates = _estimate_keys(rows, all_sets, within)
+    estimates = _estimate_keys(rows, all_sets, within, _SCREENED_KEYS / max(row_count, 1))
     undecided = [chosen for chosen in all_sets if estimates[chosen] + 1 >= bar]
     found: dict[ColumnSet, int] = {}
     while undecided:
@@ -115,21 +114,28 @@ def discover_keys(
 
 
 def _estimate_keys(
-    rows: DataFrame, sets: Sequence[ColumnSet], within: Sequence[str]
-) -> dict[ColumnSet, int]:
+    rows: DataFrame, sets: Sequence[ColumnSet], within: Sequence[str], share: float
+) -> dict[ColumnSet, float]:
+    """Count the different keys whose hash lies in a ``share`` of its range, and scale that up.
+
+    Every row is hashed, and a key is followed in all its rows or none, so hot keys do not bias it.
+    """
+    share = min(share, 1)
+    highest = min(int(share * 2**64) - 2**63, 2**63 - 1)
     used = sorted({*within}.union(*sets))
-    hashed = rows.selectExpr(*(f"xxhash64({name}) AS {name}" for name in map(identifier, used)))
-    estimates = dict.fromkeys(sets, 0)
-    for start in range(0, len(sets), _SETS_PER_PASS):
-        batch = sets[start : start + _SETS_PER_PASS]
-        keys = (f"xxhash64({', '.join(map(identifier, [*within, *sorted(one)]))})" for one in batch)
-        per_set = (
-            hashed.selectExpr(f"posexplode(array({', '.join(keys)})) AS (place, key)")
-            .groupBy("place")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("key", _SKETCH_BITS)))
-        )
-        estimates.update((batch[place], estimate) for place, estimate in per_set.collect())
-    return estimates
+    hashes = [f"xxhash64({at}, {identifier(name)}) AS hash_{at}" for at, name in enumerate(used)]
+    # Sets are rows of flags, not an expression each, which would be too much code to compile.
+    flags = (", ".join(str(name in one or name in within) for name in used) for one in sets)
+    members = ", ".join(f"array({row})" for row in flags)
+    key = " ^ ".join(f"if(has[{at}], hash_{at}, 0)" for at in range(len(used)))
+    followed = (
+        rows.selectExpr(*hashes)
+        .selectExpr("*", f"posexplode(array({members})) AS (place, has)")
+        .selectExpr("place", f"xxhash64({key}) AS key")
+        .where(f"key <= {highest}")
+    )
+    counts = dict(followed.distinct().groupBy("place").count().collect())
+    return {one: counts.get(place, 0) / share for place, one in enumerate(sets)}
 
 
 def _count_keys(

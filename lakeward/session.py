@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": str(256 * 2**10),
     # A task that writes only a few partitions then need not sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # The JVM interprets any longer method, which is what a mapping of many columns would become.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The JVM's own lower-casing spares every executor seconds of loading the ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

@@ -137,6 +137,16 @@ def test_candidate_keys_agree_with_trying_every_set(spark):
     assert keys.discover_keys(table.union(table), list(spreads), ["part"]) == []
 
 
+def test_keys_at_the_very_bar_survive_the_screen_of_a_large_table(spark):
+    table = spark.range(100_000).selectExpr(
+        "greatest(id, 5000) AS just", "greatest(id, 5001) AS nearly", "id % 2 AS few"
+    )
+    assert keys.discover_keys(table, ["just", "nearly", "few"]) == [
+        (("few", "nearly"), 95_000, 5000),
+        (("just",), 95_000, 5000),
+    ]
+
+
 def test_key_summaries_are_kept_per_slice_and_merge_without_double_counting(spark, zones):
     mapping = items_mapping(zones)
     for month, ids in ((1, range(30_000)), (2, range(20_000, 50_000)), (3, ["x"])):
