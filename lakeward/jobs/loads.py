@@ -88,7 +88,6 @@ def load_events_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all JSON event files into day partitions. A bad line gives a row of nulls."""
     with Sandbox(spark, data_dir) as box:
         box.prepare(EVENTS, raw_files=[EVENTS])
-        box.discover_raw_partitions(EVENTS)
         box.ingestion.load("web", "events", full_refresh=True)
         return box.read_back(EVENTS)
 
@@ -97,7 +96,6 @@ def load_readings_bare_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load plain and gzip meter files from folders like ``2024/03/site`` into named partitions."""
     with Sandbox(spark, data_dir) as box:
         box.prepare(READINGS, raw_files=[READINGS])
-        box.discover_raw_partitions(READINGS)
         box.ingestion.load("plant", "readings", full_refresh=True)
         return box.read_back(READINGS)
 
@@ -114,7 +112,6 @@ def rebuild_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the orders from all raw files, which an empty slice alone is not allowed to do."""
     with Sandbox(spark, data_dir) as box:
         box.prepare(ORDERS, raw_files=[ORDERS], lake_rows=[ORDERS])
-        box.discover_raw_partitions(ORDERS)
         with expecting_refusal():
             box.ingestion.load("sales", "orders", {}, add_partition=False)
         box.ingestion.load("sales", "orders", full_refresh=True)

@@ -10,8 +10,9 @@ from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from lakeward.errors import SliceError
 
@@ -70,6 +71,14 @@ def in_slice(values: Slice) -> Column:
     return reduce(lambda left, right: left & right, tests, F.lit(True))
 
 
+def partition_text(rows: DataFrame, name: str) -> Column:
+    """A column of partition values as text, with integers padded like slice arguments."""
+    text = F.col(name).cast("string")
+    if name in CALENDAR_WIDTHS and isinstance(rows.schema[name].dataType, IntegralType):
+        return F.lpad(text, F.greatest(F.length(text), F.lit(CALENDAR_WIDTHS[name])), "0")
+    return text
+
+
 def slice_id(partitions: Sequence[str]) -> Column:
     """A row's partition values joined by slashes, like ``2024/03``."""
     return F.concat_ws("/", *partitions) if partitions else F.lit(WHOLE_TABLE_ID)

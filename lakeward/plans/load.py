@@ -74,8 +74,9 @@ def load_table(
     Args:
         options: Formats and a condition, which apply where the column and the table set none.
         lines: A line table to read instead of the registered raw files.
-        add_partition: Register the slice's raw folder first, which needs a complete slice.
-            Without it, a leading partial slice reloads all known partitions under it.
+        add_partition: First register the raw folder of the slice, which must be complete, or all
+            raw folders for a full refresh. Without it only known partitions are read, and the
+            slice may be a leading part.
         full_refresh: Replace a whole partitioned table, which no slice can do by accident.
         dry_run: Validate and plan as usual, but register, write and delete nothing.
     """
@@ -177,9 +178,14 @@ def load_concurrently(
 def _raw_lines(
     spark: SparkSession, mapping: TableMapping, values: Slice, add_partition: bool, dry_run: bool
 ) -> DataFrame:
-    if add_partition and values:
-        if not dry_run:
-            catalog.add_source_partition(spark, mapping.raw, values)
-        elif not catalog.has_source_partition(spark, mapping.raw, values):
-            return scan_lines(spark, mapping.raw, values)
-    return scan_registered_lines(spark, mapping.raw, values)
+    """Register what the load needs and read it. A dry run reads the same files without that."""
+    raw = mapping.raw
+    if add_partition and raw.partitions:
+        if dry_run:
+            if not (values and catalog.has_source_partition(spark, raw, values)):
+                return scan_lines(spark, raw, values)
+        elif values:
+            catalog.add_source_partition(spark, raw, values)
+        else:
+            catalog.repair_raw_partitions(spark, raw)
+    return scan_registered_lines(spark, raw, values)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lakeward import storage
 from lakeward.errors import LakewardError, MappingError, SliceError
 from lakeward.mapping import LakeTable, Slice, SliceArguments
-from lakeward.mapping.slices import as_stored, leading_slice
+from lakeward.mapping.slices import as_stored, leading_slice, partition_text
 from lakeward.sources.lake import (
     MISSING_PARTITION_VALUE,
     filter_slices,
@@ -146,10 +146,13 @@ def _replaceable_slice(table: LakeTable, slice_args: SliceArguments) -> Slice:
 
 
 def _conform(rows: DataFrame, table: LakeTable) -> DataFrame:
+    """The table's columns in its own order, with partition values as text."""
     offered = {name.lower() for name in rows.columns}
     if missing := [name for name in table.columns if name not in offered]:
         raise MappingError(f"rows for {table.name} lack the columns {missing}")
-    return rows.selectExpr(*map(identifier, table.columns))
+    rows = rows.selectExpr(*map(identifier, table.columns))
+    not_text = [name for name, kind in rows.dtypes if name in table.partitions and kind != "string"]
+    return rows.withColumns({name: partition_text(rows, name) for name in not_text})
 
 
 def _by_partition(rows: DataFrame, table: LakeTable) -> DataFrame:
@@ -163,20 +166,25 @@ def _must_equal(name: str, value: str) -> str:
 
 
 def _replace_under(rows: DataFrame, table: LakeTable, under: Slice, grouped: bool) -> int:
-    """Swap in the rows, then empty what got none, by the widest folders that allow it."""
     spark = rows.sparkSession
     old = stored_slices(spark, table, under)
     count, written = swap_in_partitions(rows if grouped else _by_partition(rows, table), table)
+    for values in _unfilled(old, written, min_depth=max(len(under), 1)):
+        _empty(spark, table, values)
+    return count
 
-    def folders(values: Slice) -> list[tuple]:
-        depths = range(max(len(under), 1), len(values) + 1)
-        return [tuple(values.items())[:depth] for depth in depths]
 
-    in_use = {folder for values in written for folder in folders(values)}
-    unused = ([folder for folder in folders(values) if folder not in in_use] for values in old)
-    for folder in sorted({chain[0] for chain in unused if chain}):
-        _empty(spark, table, dict(folder))
-    return count
+def _unfilled(old: Sequence[Slice], written: Sequence[Slice], min_depth: int) -> list[Slice]:
+    """The old slices that got no rows, as few leading slices: a whole year instead of its days."""
+
+    def widest_first(values: Slice) -> list[tuple]:
+        return [tuple(values.items())[:depth] for depth in range(min_depth, len(values) + 1)]
+
+    filled = {leading for values in written for leading in widest_first(values)}
+    unfilled = set()
+    for values in old:
+        unfilled.update([leading for leading in widest_first(values) if leading not in filled][:1])
+    return [dict(leading) for leading in sorted(unfilled)]
 
 
 def _empty(spark: SparkSession, table: LakeTable, values: Slice) -> None:

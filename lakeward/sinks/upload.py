@@ -10,14 +10,13 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from lakeward import storage
 from lakeward.errors import LakewardError, SliceError
 from lakeward.mapping import RawTable, SliceArguments
-from lakeward.mapping.slices import CALENDAR_WIDTHS, any_slice, complete_slice
+from lakeward.mapping.slices import any_slice, complete_slice, partition_text
 from lakeward.operators.row_numbers import file_block
 from lakeward.session import report_table
 from lakeward.sinks import file_tasks
@@ -60,8 +59,10 @@ def upload_lines(
     """
     given = any_slice(slice_args, raw.partitions)
     layout.slice_folders(raw, given)
+    if missing := [name for name in raw.partitions if name not in (*given, *deliveries.columns)]:
+        raise SliceError(f"neither the slice nor the files have a value for {missing[0]!r}")
     values = {
-        name: F.lit(given[name]) if name in given else _partition_text(deliveries, name)
+        name: F.lit(given[name]) if name in given else partition_text(deliveries, name)
         for name in raw.partitions
     }
     path = layout.path_below(raw, values, F.col("file_name"))
@@ -83,15 +84,6 @@ def as_deliveries(
     )
 
 
-def _partition_text(deliveries: DataFrame, name: str) -> Column:
-    if name not in deliveries.columns:
-        raise SliceError(f"neither the slice nor the files have a value for {name!r}")
-    text = F.col(name).cast("string")
-    if name in CALENDAR_WIDTHS and isinstance(deliveries.schema[name].dataType, IntegralType):
-        return F.lpad(text, F.greatest(F.length(text), F.lit(CALENDAR_WIDTHS[name])), "0")
-    return text
-
-
 def _write_files(lines: DataFrame, raw: RawTable) -> None:
     """Sort, encode and compress each block of a file on its own, then join the blocks' bytes.
 

@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("lakeward-tests", "local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("lakeward-tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

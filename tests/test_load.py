@@ -7,6 +7,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from lakeward import (
@@ -21,7 +22,7 @@ from lakeward import (
 )
 from lakeward.operators import catalog
 from lakeward.plans.load import load_concurrently, load_slices
-from lakeward.sinks.lake import overwrite_partition, write_lake, write_lake_files
+from lakeward.sinks.lake import full_refresh, overwrite_partition, write_lake, write_lake_files
 from lakeward.sources.lake import scan_lake_files
 from lakeward.sources.raw_files import OVERSIZED_SETTING
 from tests.helpers import (
@@ -201,6 +202,45 @@ def test_a_load_recovers_from_a_crash_in_the_middle_of_its_swap(spark, zones):
     assert_lake(shop, [(1, "a", "2021", "03"), OLD_APRIL, OLD_2020])
 
 
+def test_a_task_that_dies_while_writing_is_retried_without_doubling_rows(spark, zones):
+    def dies_on_first_attempt(text: str) -> bool:
+        if text == "4000" and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+        return True
+
+    spark.udf.register("dies_on_first_attempt", dies_on_first_attempt, "boolean")
+    write_files(zones.raw_root, {items_path(3): ["ID", *map(str, range(5000))]})
+    shop = with_old_rows(
+        spark, zones, where_condition="row_num > 1 AND dies_on_first_attempt(col1)"
+    )
+
+    assert shop.load("shop", "items", MARCH).rows_written == 5000
+    assert_lake(shop, [*((n, None, "2021", "03") for n in range(5000)), OLD_APRIL, OLD_2020])
+
+
+def test_a_full_refresh_finds_folders_that_came_after_provisioning(spark, zones):
+    shop = with_old_rows(spark, zones)
+    write_files(zones.raw_root, {items_path(5): ["1|a"]})
+    expected = [(1, "a", "2021", "05")]
+    assert_rows(shop.load("shop", "items", full_refresh=True, dry_run=True).rows, expected)
+    shop.load("shop", "items", full_refresh=True)
+    assert_lake(shop, expected)
+
+
+def test_rows_match_by_name_and_may_hold_integer_or_null_partitions(spark, zones):
+    shop = with_old_rows(spark, zones)
+    table = shop.mapping("shop", "items").lake
+    schema = "month int, YEAR int, name string, id int, extra string"
+    rows = spark.createDataFrame([(3, 2021, "a", 1, ""), (None, 2021, "b", 2, "")], schema)
+    for _ in range(2):
+        full_refresh(rows, table)
+        assert_lake(shop, [(1, "a", "2021", "03"), (2, "b", "2021", None)])
+    full_refresh(rows.where("id = 1"), table)
+    assert_lake(shop, [(1, "a", "2021", "03")])
+    with pytest.raises(MappingError, match="name"):
+        write_lake(rows.drop("name"), table)
+
+
 def test_an_unpartitioned_table_is_replaced_whole_but_not_by_a_failing_load(spark, zones):
     shop = provisioned(spark, zones, items_definition(partitions=""))
     for line in ("1|a", "2|b"):

@@ -73,9 +73,8 @@ CASES = {
     time_type("date", "dd-MMM-YYYY"): {"04-mAR-2021": MOMENT.date(), "04-March-2021": None},
     time_type("date", "EEEE, MMMM d, yyyy"): {"Thursday, March 4, 2021": MOMENT.date()},
     time_type("date", "dd.MM.yy"): {"01.02.85": date(1985, 2, 1), "01.02.49": date(2049, 2, 1)},
-    time_type("date", "YYYYDDD"): {"2020366": date(2020, 12, 31)} | unreadable(
-        "2021366", "2021000"
-    ),
+    time_type("date", "YYYYDDD"): {"2020366": date(2020, 12, 31)}
+    | unreadable("2021366", "2021000"),
     time_type("date", "YYYYMMdd HH.mm.ss"): {
         "20210304 23.59.59": MOMENT.date(),
         "20210304 24.00.00": None,
