@@ -4,13 +4,18 @@ They are SQL rather than Columns because the catalog views of raw tables are mad
 
 ``from_json`` stops at the end of the first value, so it accepts ``{"a":1} junk``. To notice what
 follows, the text is wrapped as ``[<text>, <seal>]``: only if it is exactly one value does the
-parser find the seal in second place. The seal is the text's hash, which no text can quote.
+parser find the seal in second place.
 """
 
 from __future__ import annotations
 
+import json
+
 from lakeward.sqltext import literal
 
+# A token that no data holds by accident.
+_SEAL = "end-7f3c9b1e52d8"
+
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'maxNumLen', '2147483647', 'maxStringLen', '2147483647')"
@@ -26,22 +31,9 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_MEMBER_NUMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+-?\d))*+:\s*+)({_NUMBER})'
 
 
-def _let(value: str, name: str, body: str) -> str:
-    """Evaluate ``value`` once as ``name`` in ``body``, whatever the optimizer inlines."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def _sealed(text: str, value_type: str, opening: str, closing: str, seal_at: str) -> str:
-    seal = f"string(xxhash64({text}))"
-    wrapped = f"concat('[', {text}, ',{opening}', {seal}, '{closing}]')"
-    parsed = f"from_json({wrapped}, 'array<{value_type}>', {_STRICT_OPTIONS})"
-    intact = f"size(_pair) = 2 AND try_element_at(get(_pair, 1), {seal_at}) = {seal}"
-    return _let(parsed, "_pair", f"CASE WHEN {intact} THEN _pair[0] END")
-
-
 def json_array_sql(text: str) -> str:
     """An array of each element's text, or null unless ``text`` is exactly one JSON array."""
-    return _sealed(text, "array<string>", "[", "]", "1")
+    return _parse_sealed(text, "array<string>", seal=[_SEAL], seal_key="1")
 
 
 def json_object_sql(text: str) -> str:
@@ -50,7 +42,7 @@ def json_object_sql(text: str) -> str:
     Members keep their order, and repeated keys are all there. A string gives its content, JSON
     null gives null, and any other value gives JSON text.
     """
-    return _sealed(text, "map<string,string>", '{"seal":', "}", "'seal'")
+    return _parse_sealed(text, "map<string,string>", seal={"seal": _SEAL}, seal_key="'seal'")
 
 
 def member_values_sql(members: str, text: str) -> str:
@@ -66,3 +58,11 @@ def member_values_sql(members: str, text: str) -> str:
         f" THEN zip_with(map_values({members}), {as_written}, {unless_nested})"
         f" ELSE map_values({members}) END"
     )
+
+
+def _parse_sealed(text: str, value_type: str, seal: object, seal_key: str) -> str:
+    wrapped = f"concat('[', {text}, ',{json.dumps(seal)}]')"
+    pair = f"from_json({wrapped}, 'array<{value_type}>', {_STRICT_OPTIONS})"
+    is_intact = f"size(_pair) = 2 AND try_element_at(get(_pair, 1), {seal_key}) = '{_SEAL}'"
+    # The lambda names the pair, so that it is parsed once however the optimizer inlines.
+    return f"transform(array({pair}), _pair -> CASE WHEN {is_intact} THEN _pair[0] END)[0]"

@@ -41,27 +41,23 @@ def _sap_number(field: str, digits: str) -> str:
     return f"double(try_cast({ascii_only} AS decimal({digits})))"
 
 
+def _column(name: str, formula: str, data_type: str, length: object = None) -> dict:
+    return {"new_name": name, "source_name": formula, "data_type": data_type, "length": length}
+
+
+_SIGNED_AMOUNT = (
+    "CASE WHEN col11 = 'D' THEN col4"
+    " WHEN endswith(col4, '-') THEN left(col4, length(col4) - 1) ELSE col4 || '-' END"
+)
+_UNIT_PRICE = f"try_divide({_sap_number('col4', '18,2')}, {_sap_number('col6', '10,3')})"
+
 _POSTING_FORMULAS = [
-    {"source_name": formula, "new_name": name, "data_type": data_type, "length": length}
-    for name, data_type, length, formula in (
-        ("source_row", "bigint", None, "row_num"),
-        ("posting_ref", "varchar", 20, "col1 || '-' || col2"),
-        (
-            "signed_amount",
-            "decimal",
-            "18,2",
-            "CASE WHEN col11 = 'D' THEN col4"
-            " WHEN endswith(col4, '-') THEN left(col4, length(col4) - 1) ELSE col4 || '-' END",
-        ),
-        ("currency", "char", 3, "if(col5 <> '', col5, 'EUR')"),
-        ("posted_on", "date", "YYYYMMdd", "left(col7, 8)"),
-        (
-            "unit_price",
-            "double",
-            None,
-            f"{_sap_number('col4', '18,2')} / {_sap_number('col6', '10,3')}",
-        ),
-    )
+    _column("source_row", "row_num", "bigint"),
+    _column("posting_ref", "col1 || '-' || col2", "varchar", 20),
+    _column("signed_amount", _SIGNED_AMOUNT, "decimal", "18,2"),
+    _column("currency", "if(col5 <> '', col5, 'EUR')", "char", 3),
+    _column("posted_on", "left(col7, 8)", "date", "YYYYMMdd"),
+    _column("unit_price", _UNIT_PRICE, "double"),
 ]
 
 

@@ -12,6 +12,7 @@ from lakeward.mapping.tables import ROW_NUMBER
 from lakeward.operators.row_numbers import number_selected_lines
 from lakeward.operators.transform import type_records
 from lakeward.plans.typed import delivered_records
+from lakeward.sources.fields import NULL_MARKER
 
 _HEATS = 64
 
@@ -25,7 +26,9 @@ def sample_preview(
     on how the input is ordered or split. Each task sends only its own best lines to one of a few
     heats, and only the final winners are numbered and typed.
     """
-    records = delivered_records(lines.withColumn("_line", F.col("line")), mapping)
+    shown = ["line"] if "line" in lines.columns else mapping.raw.fields
+    line = F.array_join(F.array(*shown), mapping.raw.delimiter, NULL_MARKER)
+    records = delivered_records(lines.withColumn("_line", line), mapping)
     lot = F.xxhash64(F.lit(seed), "file_path", "byte_offset")
     records = records.withColumns({"_lot": lot, "_heat": F.spark_partition_id() % _HEATS})
     raw_slice = mapping.raw.partition_columns

@@ -19,8 +19,10 @@ from lakeward.sources import layout
 _BANDS = 24
 _HASHES_PER_BAND = 4
 
-# A theta sketch of 2^12 entries is exact up to that many lines, and within about 2% beyond.
-_SKETCH_BITS = 12
+# Theta sketches of 2^9 lines give an overlap with a standard error of at most 0.022, provided that
+# their union has room for all entries of both.
+_SKETCH_BITS = 9
+_UNION_BITS = _SKETCH_BITS + 2
 
 # How many files of one bucket a task compares the others with.
 _TILE_FILES = 256
@@ -32,31 +34,8 @@ def resent_files(lines: DataFrame, raw: RawTable) -> DataFrame:
     A checksum that ignores line order finds suspects without shuffling any line. Only their lines
     are numbered, for a 240-bit SHA-256 digest of the lines in order.
     """
-    checksum = F.sum(F.xxhash64("line").cast("decimal(20,0)"))
-    files = storage.checkpoint(
-        lines.groupBy("file_path").agg(
-            F.count("*").alias("line_count"),
-            F.min("arrived_at").alias("arrived_at"),
-            checksum.alias("checksum"),
-        )
-    ).where(layout.fits_layout(raw) & (F.col("line_count") > 1))
-    alike = ["line_count", "checksum"]
-    shared = files.groupBy(*alike).count().where("count > 1").drop("count")
-    suspects = Lookup(shared, alike).join(files, "left_semi").select("file_path")
-
-    numbered = file_row_number(Lookup(suspects, ["file_path"]).join(lines, "left_semi"))
-    words = ", ".join(
-        f"bit_xor(bigint(conv(substring(_sha, {start}, 15), 16, 10)))" for start in (1, 16, 31, 46)
-    )
-    digests = storage.checkpoint(
-        numbered.withColumn("_sha", F.expr("sha2(concat(row_num, ':', line), 256)"))
-        .groupBy("file_path")
-        .agg(
-            F.expr(f"concat_ws('.', {words}) AS digest"),
-            F.count("*").alias("line_count"),
-            F.min("arrived_at").alias("arrived_at"),
-        )
-    )
+    suspects = Lookup(_files_with_equal_checksums(lines, raw), ["file_path"])
+    digests = storage.checkpoint(_ordered_digests(suspects.join(lines, "left_semi")))
     earliest = F.min_by("file_path", F.struct("arrived_at", "file_path")).alias("original_path")
     originals = Lookup(digests.groupBy("digest").agg(earliest), ["digest"])
     return (
@@ -77,27 +56,16 @@ def overlapping_files(lines: DataFrame, raw: RawTable, min_overlap: float = 0.55
     body = drop_first_lines(lines).where("line <> ''")
     hashed = body.select("file_path", F.xxhash64("line").alias("line_hash"))
     signatures = storage.checkpoint(_signatures(hashed)).where(layout.fits_layout(raw))
-
-    contents = signatures.select("file_path", F.xxhash64("bands").alias("content"), "bands")
-    kinds = storage.checkpoint(
-        contents.groupBy("content").agg(
+    files = signatures.select("file_path", F.xxhash64("bands").alias("content"), "bands")
+    contents = storage.checkpoint(
+        files.groupBy("content").agg(
             F.min("file_path").alias("file_path"), F.first("bands").alias("bands"), _tile_count()
         )
     )
-    similar = _measure_overlaps(_candidate_pairs(kinds), kinds, hashed)
-    copies = kinds.selectExpr("content AS a", "content AS b", "1D AS estimated_overlap")
+    similar = _measure_overlaps(_candidate_pairs(contents), contents, hashed)
+    copies = contents.selectExpr("content AS a", "content AS b", "1D AS estimated_overlap")
     related = similar.where(F.col("estimated_overlap") >= min_overlap).unionByName(copies)
-
-    tiles = Lookup(kinds.select("content", "tiles"), ["content"])
-    members = _into_tiles(tiles.join(contents.drop("bands")), "file_path")
-    for side in "ab":
-        wanted = _to_every_tile(tiles.join(related.withColumn("content", F.col(side))))
-        related = (
-            wanted.join(members, ["content", "tile"])
-            .withColumnRenamed("file_path", f"file_{side}")
-            .drop("content", "tile")
-        )
-    return related.where("a <> b OR file_a < file_b").select(
+    return _expand_to_files(related, contents, files).select(
         F.least("file_a", "file_b").alias("path_a"),
         F.greatest("file_a", "file_b").alias("path_b"),
         "estimated_overlap",
@@ -110,6 +78,32 @@ def _same_folder(first: str, second: str) -> Column:
     return first_folder == second_folder
 
 
+def _files_with_equal_checksums(lines: DataFrame, raw: RawTable) -> DataFrame:
+    checksum = F.sum(F.xxhash64("line").cast("decimal(20,0)")).alias("checksum")
+    per_file = lines.groupBy("file_path").agg(F.count("*").alias("line_count"), checksum)
+    files = storage.checkpoint(per_file).where(layout.fits_layout(raw)).where("line_count > 1")
+    alike = ["line_count", "checksum"]
+    shared = files.groupBy(*alike).count().where("count > 1").drop("count")
+    return Lookup(shared, alike).join(files, "left_semi").select("file_path")
+
+
+def _ordered_digests(lines: DataFrame) -> DataFrame:
+    """Per file, the exclusive or of the hashes of its numbered lines, in four words of 60 bits."""
+    words = ", ".join(
+        f"bit_xor(bigint(conv(substring(_sha, {start}, 15), 16, 10)))" for start in (1, 16, 31, 46)
+    )
+    return (
+        file_row_number(lines)
+        .withColumn("_sha", F.expr("sha2(concat(row_num, ':', line), 256)"))
+        .groupBy("file_path")
+        .agg(
+            F.expr(f"concat_ws('.', {words}) AS digest"),
+            F.count("*").alias("line_count"),
+            F.min("arrived_at").alias("arrived_at"),
+        )
+    )
+
+
 def _signatures(hashed: DataFrame) -> DataFrame:
     """Per file, ``bands``: one hash for each few of its minimum line hashes."""
 
@@ -121,9 +115,9 @@ def _signatures(hashed: DataFrame) -> DataFrame:
     return hashed.groupBy("file_path").agg(F.expr(f"array({bands}) AS bands"))
 
 
-def _candidate_pairs(kinds: DataFrame) -> DataFrame:
+def _candidate_pairs(contents: DataFrame) -> DataFrame:
     """The contents ``a`` and ``b`` that agree in a band."""
-    entries = kinds.select("content", F.explode("bands").alias("band"))
+    entries = contents.select("content", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(_tile_count(), F.count("*").alias("count"))
     entries = Lookup(shared.where("count > 1").drop("count"), ["band"]).join(entries)
     left = _to_every_tile(entries).withColumnRenamed("content", "a")
@@ -132,20 +126,34 @@ def _candidate_pairs(kinds: DataFrame) -> DataFrame:
     return storage.checkpoint(pairs.select("a", "b").distinct())
 
 
-def _measure_overlaps(pairs: DataFrame, kinds: DataFrame, hashed: DataFrame) -> DataFrame:
+def _measure_overlaps(pairs: DataFrame, contents: DataFrame, hashed: DataFrame) -> DataFrame:
     involved = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    files = kinds.join(involved, "content", "left_semi").select("file_path", "content")
+    files = contents.join(involved, "content", "left_semi").select("file_path", "content")
     sketch = F.theta_sketch_agg("line_hash", _SKETCH_BITS).alias("sketch")
     sketches = Lookup(files, ["file_path"]).join(hashed).groupBy("content").agg(sketch)
     for side in "ab":
         pairs = pairs.join(sketches.toDF(side, f"sketch_{side}"), side)
     in_both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    in_either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _SKETCH_BITS))
+    in_either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _UNION_BITS))
     return pairs.select(
         "a", "b", F.least(in_both / in_either, F.lit(1.0)).alias("estimated_overlap")
     )
 
 
+def _expand_to_files(pairs: DataFrame, contents: DataFrame, files: DataFrame) -> DataFrame:
+    """Turn each pair of contents into the pairs ``file_a`` and ``file_b`` that hold them."""
+    tiles = Lookup(contents.select("content", "tiles"), ["content"])
+    members = _into_tiles(tiles.join(files.select("content", "file_path")), "file_path")
+    for side in "ab":
+        pairs = (
+            _to_every_tile(tiles.join(pairs.withColumn("content", F.col(side))))
+            .join(members, ["content", "tile"])
+            .withColumnRenamed("file_path", f"file_{side}")
+            .drop("content", "tile")
+        )
+    return pairs.where("a <> b OR file_a < file_b")
+
+
 def _tile_count() -> Column:
     """How many tiles a group is cut into, so that no task handles all pairs of a crowded one."""
     return F.ceil(F.count("*") / _TILE_FILES).alias("tiles")

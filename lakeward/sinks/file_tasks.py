@@ -8,6 +8,7 @@ reader never sees half a file. The module needs nothing but Arrow, and travels w
 from __future__ import annotations
 
 import bz2
+import codecs
 import gzip
 import posixpath
 import shutil
@@ -25,7 +26,7 @@ from pyarrow import fs
 PART_SCHEMA = "path string, block bigint, part string, size bigint, starts_with_bom boolean"
 DONE_SCHEMA = "path string"
 
-_BOM = "﻿".encode()
+_BOM = codecs.BOM_UTF8
 _COPY_BUFFER_BYTES = 8 * 2**20
 
 

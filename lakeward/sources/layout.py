@@ -58,18 +58,32 @@ def folder_slice(raw: RawTable, folder: str) -> Slice | None:
     return values
 
 
-def fits_layout(raw: RawTable) -> Column:
-    """True where ``file_path``, relative to the raw zone, is a file of the table and no stray."""
-    return F.rlike("file_path", F.lit(rf"\A{re.escape(raw.folder)}/{layout_regex(raw)}\z"))
+def fits_layout(
+    raw: RawTable, path: Column | str = "file_path", folder: str | None = None
+) -> Column:
+    """True for a path that starts at ``folder``, by default the table's own, and is no stray."""
+    return F.rlike(path, F.lit(rf"\A{re.escape(folder or raw.folder)}/{layout_regex(raw)}\z"))
 
 
-def partition_values(raw: RawTable, path: Column | str = "file_path") -> dict[str, Column]:
-    """The raw partition columns, cut from the end of a path that fits the layout."""
+def partition_values(
+    raw: RawTable, path: Column | str = "file_path", folder: str | None = None
+) -> dict[str, Column]:
+    """The raw partition columns of a path that fits the layout below ``folder``.
+
+    Values are cut by position while all levels so far have a fixed width, which is far cheaper
+    than searching for slashes.
+    """
     values = {}
+    position = len(folder or raw.folder) + 1
     for level, (name, column) in enumerate(zip(raw.partitions, raw.partition_columns)):
-        from_level_on = F.substring_index(path, "/", level - len(raw.partitions) - 1)
-        folder = F.substring_index(from_level_on, "/", 1)
-        values[column] = F.substr(folder, F.lit(len(_label(raw, name)) + 1))
+        skipped = len(_label(raw, name)) + 1
+        if position and name in CALENDAR_WIDTHS:
+            values[column] = F.substring(path, position + skipped, CALENDAR_WIDTHS[name])
+            position += skipped + CALENDAR_WIDTHS[name]
+        else:
+            from_level_on = F.substring_index(path, "/", level - len(raw.partitions) - 1)
+            values[column] = F.substr(F.substring_index(from_level_on, "/", 1), F.lit(skipped))
+            position = None
     return values
 
 

@@ -5,7 +5,6 @@ Plain and compressed files may share a folder; the extension decides how each is
 
 from __future__ import annotations
 
-import re
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -123,6 +122,6 @@ def in_oversized_file(spark: SparkSession) -> Column:
 def _in_layout(lines: DataFrame, raw: RawTable) -> DataFrame:
     """Drop strays and add the partitions. Spark applies tests of the path to its file listing."""
     path = layout.decoded_path(F.substring_index("file_path", "/", -len(raw.partitions) - 2))
-    own_folder = re.escape(raw.location.rsplit("/", 1)[-1])
-    lines = lines.where(F.rlike(path, F.lit(rf"\A{own_folder}/{layout.layout_regex(raw)}\z")))
-    return lines.withColumns(layout.partition_values(raw, path))
+    own_folder = raw.location.rsplit("/", 1)[-1]
+    lines = lines.where(layout.fits_layout(raw, path, own_folder))
+    return lines.withColumns(layout.partition_values(raw, path, own_folder))

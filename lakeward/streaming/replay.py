@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakeward import storage
-from lakeward.streaming.runner import catch_up, read_line_stream
+from lakeward.streaming.runner import LARGE_STATE_SETTINGS, catch_up, read_line_stream
 
 
 def replay(lines: DataFrame, job: Callable[[DataFrame], DataStreamWriter], waves: int = 2) -> None:
@@ -22,8 +22,11 @@ def replay(lines: DataFrame, job: Callable[[DataFrame], DataStreamWriter], waves
     folder = storage.application_folder(spark, "replay")
     wave = F.pmod(F.xxhash64("file_path", "byte_offset"), F.lit(waves))
     lines.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/waiting")
+    # Adaptive execution cannot resize state partitions, so their default number follows the cores.
+    cores = str(spark.sparkContext.defaultParallelism)
+    settings = {**LARGE_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}
     escaped = storage.escape_glob(folder)
     for number, waiting in enumerate(storage.glob_folders(spark, f"{escaped}/waiting/wave=*")):
         storage.publish_folder(spark, waiting, f"{folder}/arrived/{number}")
         stream = read_line_stream(spark, f"{escaped}/arrived/*", lines.schema)
-        catch_up(spark, job(stream), f"{folder}/checkpoint")
+        catch_up(spark, job(stream), f"{folder}/checkpoint", settings)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -33,17 +34,18 @@ def read_line_stream(
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, **trigger: object
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    settings: Mapping[str, str] = LARGE_STATE_SETTINGS,
 ) -> StreamingQuery:
-    """Start or resume a stream, with the large-state settings unless the session has its own.
+    """Start or resume a stream from a folder on shared storage.
 
-    ``checkpoint`` is a folder on shared storage. ``trigger`` is, for instance,
-    ``processingTime="1 minute"``.
+    ``settings`` apply to this stream only, and only where the session has none of its own.
     """
-    writer = writer.trigger(**trigger) if trigger else writer
     # A stream copies the session's settings as it starts, so they are needed only that long.
     with _STARTING:
-        added = set_missing(spark, LARGE_STATE_SETTINGS)
+        added = set_missing(spark, settings)
         try:
             return writer.option("checkpointLocation", checkpoint).start()
         finally:
@@ -51,6 +53,11 @@ def start(
                 spark.conf.unset(key)
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+def catch_up(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    settings: Mapping[str, str] = LARGE_STATE_SETTINGS,
+) -> None:
     """Process what has arrived since the checkpoint, then stop."""
-    start(spark, writer, checkpoint, availableNow=True).awaitTermination()
+    start(spark, writer.trigger(availableNow=True), checkpoint, settings).awaitTermination()

@@ -9,6 +9,7 @@ from dataclasses import replace
 import pytest
 
 from lakeward import MappingError
+from lakeward.functions.json_text import json_array_sql
 from lakeward.session import report_table
 from lakeward.sources.fields import split_fields
 from tests.helpers import items_mapping, plan_of, rows_of
@@ -69,7 +70,7 @@ def test_a_line_that_is_not_exactly_one_object_is_bad(spark):
     lines = [
         *("", " ", "text", "null", "12", '"id"', "[]", '[{"id": 1}]', '{"id": 1', '{"id": 1,}'),
         *("{'id': 1}", '{"id": NaN}', '{"id": 01}', '{"id": "\t"}', '{"id": 1} x', '{"id": 1}}'),
-        *('{"id": 1}{"id": 2}', '{"id": 1},{"id": 2}', '{"id": 1}]', '{"id": 1},{"seal": 0}]'),
+        *('{"id": 1}{"id": 2}', '{"id": 1},{"id": 2}', '{"id": 1}]', '{"id": 1},{}] x'),
     ]
     assert split(spark, JSON, lines) == dict.fromkeys(lines, (None, None, True))
 
@@ -96,6 +97,13 @@ def test_bad_lines_are_those_that_a_strict_parser_refuses(spark):
     assert flagged == {line: is_bad(line) for line in lines}
 
 
+def test_an_array_field_must_be_exactly_one_json_array(spark):
+    expected = {' ["a", null, 1, {"b": []}] ': ("a", None, "1", '{"b":[]}'), "[]": ()}
+    expected |= dict.fromkeys([None, "", "a", '"a"', "{}", "[1", "[1] x", "[1],[2]", "[1],[]]"])
+    texts = report_table(spark, ([text] for text in expected), "text string")
+    assert dict(rows_of(texts.selectExpr("text", json_array_sql("text")))) == expected
+
+
 def test_a_filter_on_fields_does_not_parse_the_line_again(spark):
     lines = spark.range(3).selectExpr("string(id) AS line")
     fields = split_fields(lines, JSON)
