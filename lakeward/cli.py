@@ -1,4 +1,4 @@
-"""The command line, for schedulers: one command per method of :class:`lakeward.Ingestion`.
+"""The command line, for schedulers: the daily work on a project, and its upkeep.
 
 The exit code is 0 on success, and 1 if a call is refused, a load stops or a check fails.
 """
@@ -17,7 +17,11 @@ from lakeward.errors import ChecksFailed, LakewardError, SliceError
 from lakeward.ingestion import Ingestion
 from lakeward.mapping import LoadOptions, Project, SliceArguments
 from lakeward.mapping.slices import CALENDAR_WIDTHS, slice_label
+from lakeward.operators.compaction import compact
+from lakeward.plans.reload import backfill
+from lakeward.profiling.drafting import draft_mapping
 from lakeward.session import build_session
+from lakeward.sources.line_tables import line_table_of_files
 
 _OPTIONS = [option.name for option in fields(LoadOptions)]
 _ALL_ROWS = 2**31 - 1
@@ -27,9 +31,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         project = Project.from_file(args.project)
-        project.flow(args.flow)
+        if args.flow:
+            project.flow(args.flow)
         ingestion = Ingestion(SparkSession.getActiveSession() or build_session(), project)
-        if args.provision_first:
+        if args.flow and args.provision_first:
             ingestion.provision(args.flow)
         args.run(ingestion, args)
     except LakewardError as error:
@@ -46,13 +51,13 @@ def _provision(ingestion: Ingestion, args: argparse.Namespace) -> None:
 
 def _upload(ingestion: Ingestion, args: argparse.Namespace) -> None:
     files = [file if "://" in file else f"file://{Path(file).absolute()}" for file in args.files]
-    ingestion.upload(args.flow, args.table, _slice(ingestion, args), files)
+    ingestion.upload(args.flow, args.table, _slice(ingestion, args.slice), files)
 
 
 def _load(ingestion: Ingestion, args: argparse.Namespace) -> None:
     results = ingestion.load_flow(
         args.flow,
-        _slice(ingestion, args),
+        _slice(ingestion, args.slice),
         tables=args.table,
         options=LoadOptions(**{name: getattr(args, name) for name in _OPTIONS}),
         add_partition=args.add_partition,
@@ -67,7 +72,7 @@ def _load(ingestion: Ingestion, args: argparse.Namespace) -> None:
 
 def _check(ingestion: Ingestion, args: argparse.Namespace) -> None:
     try:
-        _show_all(ingestion.check(args.flow, _slice(ingestion, args), tables=args.table))
+        _show_all(ingestion.check(args.flow, _slice(ingestion, args.slice), tables=args.table))
     except ChecksFailed as failure:
         _show_all(failure.report)
         raise
@@ -78,21 +83,45 @@ def _document(ingestion: Ingestion, args: argparse.Namespace) -> None:
 
 
 def _purge(ingestion: Ingestion, args: argparse.Namespace) -> None:
-    ingestion.purge(args.flow, args.table, _slice(ingestion, args))
+    ingestion.purge(args.flow, args.table, _slice(ingestion, args.slice))
+
+
+def _backfill(ingestion: Ingestion, args: argparse.Namespace) -> None:
+    backfill(
+        ingestion.spark,
+        ingestion.mapping(args.flow, args.table),
+        first=_slice(ingestion, args.first),
+        last=_slice(ingestion, args.last),
+        progress_folder=args.progress_folder,
+        slices_per_step=args.slices_per_step,
+        on_progress=lambda step: print("loaded", *map(slice_label, step)),
+    )
+
+
+def _compact(ingestion: Ingestion, args: argparse.Namespace) -> None:
+    compact(ingestion.spark, ingestion.mapping(args.flow, args.table).lake)
+
+
+def _draft(ingestion: Ingestion, args: argparse.Namespace) -> None:
+    zones = ingestion.project.zones
+    draft = draft_mapping(line_table_of_files(ingestion.spark, zones.raw_root, args.folder), zones)
+    if draft is None:
+        raise LakewardError(f"there is nothing to draft from in {args.folder}")
+    print(draft.to_toml())
 
 
 def _show_all(report: DataFrame) -> None:
     report.show(_ALL_ROWS, truncate=False)
 
 
-def _slice(ingestion: Ingestion, args: argparse.Namespace) -> SliceArguments:
+def _slice(ingestion: Ingestion, text: str) -> SliceArguments:
     """Read ``year=2024,month=3``. Digits are a number only where the partition has a width."""
     numeric = {*CALENDAR_WIDTHS, *ingestion.project.slice_digits}
     arguments = {}
-    for pair in filter(None, args.slice.split(",")):
+    for pair in filter(None, text.split(",")):
         name, has_value, value = pair.partition("=")
         if not has_value:
-            raise SliceError(f"a slice is written like year=2024,month=3, not {args.slice!r}")
+            raise SliceError(f"a slice is written like year=2024,month=3, not {text!r}")
         arguments[name] = int(value) if name in numeric and value.isdecimal() else value
     return arguments
 
@@ -116,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--table", required=True)
         else:
             sub.add_argument("--table", action="append", help="only this table; may be repeated")
-        if run is not _provision:
+        if run in (_upload, _load, _check, _purge):
             sub.add_argument("--slice", default="", help="partition values: year=2024,month=3")
         return sub
 
@@ -137,4 +166,15 @@ def _parser() -> argparse.ArgumentParser:
     command(_check, "run the declared not-null and key checks on a lake slice")
     command(_document, "print the data dictionary of the lake tables")
     command(_purge, "remove the lake rows of a slice", one_table=True)
+    command(_compact, "rewrite fragmented slices into few files", one_table=True)
+
+    history = command(_backfill, "reload a range of slices, resuming after a stop", one_table=True)
+    history.add_argument("--first", required=True, help="first slice: year=2023,month=11")
+    history.add_argument("--last", required=True, help="last slice, inclusive")
+    history.add_argument("--progress-folder", required=True, help="where finished slices are noted")
+    history.add_argument("--slices-per-step", type=int, default=1)
+
+    draft = commands.add_parser("draft", help="print a draft definition for an unknown feed")
+    draft.set_defaults(run=_draft, flow=None)
+    draft.add_argument("folder", help="the feed's folder, relative to the raw zone")
     return parser

@@ -49,6 +49,11 @@ def parse_unixtime_ms(text: Column) -> Column:
     return _since_epoch("SECOND", F.call_function("div", cast_integer(text), F.lit(1000)))
 
 
+def as_utc(instant: Column) -> Column:
+    """A timestamp with a zone as the ``timestamp_ntz`` that a clock in UTC would show."""
+    return _since_epoch("MICROSECOND", F.unix_micros(instant))
+
+
 def utc_literal(moment: datetime) -> Column:
     """A ``timestamp_ntz`` constant. A moment without a zone is taken to be in UTC."""
     utc = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
@@ -132,8 +137,7 @@ def _timestamp(parts: dict[str, Column]) -> Column:
     local = _joined(_iso_date(parts), " ", _iso_time(parts))
     if "zone" not in parts:
         return local.try_cast("timestamp_ntz")
-    instant = _joined(local, " ", parts["zone"]).try_cast("timestamp_ltz")
-    return _since_epoch("MICROSECOND", F.unix_micros(instant))
+    return as_utc(_joined(local, " ", parts["zone"]).try_cast("timestamp_ltz"))
 
 
 def _format_token(timestamp: Column, token: Token) -> Column:

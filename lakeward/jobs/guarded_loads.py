@@ -1,4 +1,4 @@
-"""Jobs that judge rows before they reach the lake, or place them by key or by their own time."""
+"""Jobs that vet rows before they reach the lake, or place them by key or by their own time."""
 
 from __future__ import annotations
 

@@ -6,6 +6,7 @@ file format, a profile of every field, and the key. Only their few rows of count
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Collection
 from dataclasses import dataclass, replace
@@ -48,6 +49,20 @@ class Draft:
     flow: str
     definition: dict
 
+    def to_toml(self) -> str:
+        """The draft as text to paste into a project file, and then to review."""
+
+        def pairs(settings: dict) -> list[str]:
+            return [
+                f"{name} = {json.dumps(value, ensure_ascii=False)}"
+                for name, value in settings.items()
+                if name != "columns" and value not in (None, False)
+            ]
+
+        columns = (f"  {{ {', '.join(pairs(row))} }}," for row in self.definition["columns"])
+        header = f"[[flows.{self.flow}]]"
+        return "\n".join([header, *pairs(self.definition), "columns = [", *columns, "]"])
+
 
 def draft_mapping(lines: DataFrame, zones: Zones = Zones()) -> Draft | None:
     """Guess layout, format, header, quotes, types, widths, required columns and key of a feed.

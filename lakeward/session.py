@@ -30,6 +30,8 @@ _NEW_SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Checkpointed side tables are removed once no plan uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loads repeat the same plans, whose compiled code should outlast a flow of many tables.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site per expression makes wide mappings several times slower to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

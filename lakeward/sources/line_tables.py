@@ -8,13 +8,18 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
+from pathlib import PurePosixPath
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward import storage
+from lakeward.functions.times import as_utc
 from lakeward.mapping import RawTable, Slice, SliceArguments
 from lakeward.mapping.slices import any_slice
 from lakeward.operators.barrier import computed_once
+from lakeward.operators.row_numbers import number_scanned_lines
 from lakeward.sources import layout
 
 POSITION_SCHEMA = "file_path string, byte_offset bigint, arrived_at timestamp_ntz"
@@ -26,6 +31,30 @@ def split_line_schema(field_count: int) -> str:
     return ", ".join([POSITION_SCHEMA, *(f"col{at + 1} string" for at in range(field_count))])
 
 
+def line_table_of_files(spark: SparkSession, raw_root: str, folder: str) -> DataFrame:
+    """All visible text files below a folder of the raw zone as a line table, strays included.
+
+    A file arrived when it was last modified. ``byte_offset`` orders a file's lines as it should,
+    but is not their exact position, which a text scan does not know.
+    """
+    root = storage.qualified_uri(spark, raw_root)
+    files = spark.read.text(storage.escape_glob(f"{raw_root}/{folder}"), recursiveFileLookup=True)
+    scanned = files.selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start AS split_start",
+        "_metadata.file_modification_time AS modified",
+        "value AS line",
+    )
+    levels = len(PurePosixPath(urlsplit(root).path).parts)
+    below_root = F.regexp_replace("file_path", rf"\A[^:]+:(?://[^/]*)?(?:[^/]*/){{{levels}}}", "")
+    return number_scanned_lines(scanned).select(
+        layout.decoded_path(below_root).alias("file_path"),
+        F.expr("split_start + row_num AS byte_offset"),
+        as_utc(F.col("modified")).alias("arrived_at"),
+        "line",
+    )
+
+
 def table_lines(
     lines: DataFrame, raw: RawTable, slice_args: SliceArguments | None = None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from lakeward.mapping import LakeTable, TableMapping
 from lakeward.operators import catalog
 from lakeward.operators.barrier import computed_once
 from lakeward.operators.totals import stack, total
-from lakeward.sinks.lake import replace_slices, write_lake
+from lakeward.sinks.lake import full_refresh, replace_slices, write_lake
 from lakeward.sources.lake import distinct_slices, filter_slices, scan_lake
 from lakeward.streaming.loads import typed_stream
 
@@ -108,6 +108,6 @@ def keep_arrival_lag(
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch.write.insertInto(report.identifier, overwrite=True)
+        full_refresh(batch, report)
 
     return hours.writeStream.outputMode("complete").foreachBatch(update)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 
 from lakeward.cli import main
-from tests.helpers import assert_rows, write_files
+from tests.helpers import assert_rows, stored_files, write_files
 
 PROJECT = """
 [zones]
@@ -54,6 +56,25 @@ def test_a_delivery_goes_from_upload_to_check_and_purge(spark, zones, tmp_path,
     assert_rows(spark.table(table), [])
 
 
+def test_an_unknown_feed_is_drafted_backfilled_and_compacted(spark, zones, tmp_path, run, capsys):
+    for month, name in product((11, 12), "ab"):
+        lines = ["No,Price", *(f"{month}{ord(name)}{n},0.5" for n in range(20))]
+        write_files(zones.raw_root, {f"shop/bills/year=2021/month={month}/{name}.csv": lines})
+    project = tmp_path / "project.toml"
+    assert main(["--project", str(project), "draft", "shop/bills"]) == 0
+    project.write_text(project.read_text() + capsys.readouterr().out)
+    span = ("--first", "year=2021,month=11", "--last", "year=2022,month=1")
+
+    assert run("provision") == 0
+    assert run("backfill", "--table", "bills", *span, "--progress-folder", f"{tmp_path}/done") == 0
+    assert run("compact", "--table", "bills") == 0
+    assert run("check", "--table", "bills") == 0
+
+    bills = spark.table(f"{zones.lake_schema}.shop_bills")
+    assert_rows(bills.selectExpr("count(DISTINCT no)", "sum(price)"), [(80, 40)])
+    assert len(stored_files(zones.lake_root)) == 2
+
+
 @pytest.mark.parametrize(
     "args", [("load",), ("load", "--slice", "2021"), ("provision", "--table", "parts")]
 )

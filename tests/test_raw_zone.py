@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -26,6 +27,7 @@ from lakeward.sinks.file_tasks import FileWriter
 from lakeward.sinks.raw import land_raw
 from lakeward.sinks.upload import as_deliveries, upload_files, upload_lines
 from lakeward.sources.layout import zone_path
+from lakeward.sources.line_tables import line_table_of_files
 from lakeward.sources.raw_files import scan_compressed, scan_lines, scan_raw
 from tests.helpers import (
     assert_rows,
@@ -96,6 +98,21 @@ def test_a_file_that_changes_between_the_passes_fails_the_job(spark, zones):
         lines.collect()
 
 
+def test_a_folder_of_files_can_stand_in_for_a_line_table(spark, zones, setting):
+    setting("spark.sql.files.maxPartitionBytes", 1000)
+    setting("spark.sql.session.timeZone", "Asia/Tokyo")
+    files = {items_path(3, "a b.csv"): list(map(str, range(900))), "shop/items/stray.gz": ["x"]}
+    write_files(zones.raw_root, files | {"shop/other/a.csv": ["y"]})
+    for path in files:
+        os.utime(Path(zones.raw_root, path), (86_400, 86_400))
+
+    lines = line_table_of_files(spark, zones.raw_root, "shop/items")
+
+    assert_rows(file_row_number(lines).select("file_path", "row_num", "line"), numbered(files))
+    assert_rows(lines.select("arrived_at").distinct(), [(datetime(1970, 1, 2),)])
+    assert_rows(lines.where("file_path LIKE '%.gz'").select("byte_offset"), [(1,)])
+
+
 def test_a_line_table_is_numbered_block_by_block(spark, setting):
     setting(BLOCK_SETTING, 1000)
     files = {"a/x": ["same"] * 300, "b/x": ["", "1"], "c": ["only"]}
