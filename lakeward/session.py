@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Typing costs far more per byte than scanning, so tasks are balanced by bytes, not by files.
-    "spark.sql.files.openCostInBytes": str(256 * 2**10),
+    # Typing costs far more per byte than scanning, so even a little data is worth an idle core.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A task that writes only a few partitions then need not sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # The JVM interprets any longer method, which is what a mapping of many columns would become.
