@@ -17,6 +17,7 @@ from lakeward.mapping import LakeTable, RawTable, Slice, SliceArguments, TableMa
 from lakeward.mapping.slices import complete_slice
 from lakeward.sources import layout
 from lakeward.sources.fields import fields_query
+from lakeward.sources.lake import is_registered_as_declared
 from lakeward.sqltext import identifier, literal, partition_clause, properties
 
 _PARTITIONS_PER_STATEMENT = 500
@@ -129,13 +130,24 @@ def create_lake_table(
     execute(spark, lake_table_statements(table, mapping))
 
 
+def ensure_lake_table(
+    spark: SparkSession, table: LakeTable, mapping: TableMapping | None = None
+) -> None:
+    """Provision a table that a job keeps for itself, unless it is registered as declared."""
+    if spark.catalog.tableExists(table.identifier):
+        if is_registered_as_declared(spark, table):
+            return
+        _refuse_managed(spark, table.identifier)
+        spark.sql(f"DROP TABLE {table.identifier}")
+    create_lake_table(spark, table, mapping)
+    execute(spark, lake_repair_statements(spark, table))
+
+
 def refuse_managed_tables(spark: SparkSession, mappings: Iterable[TableMapping]) -> None:
     """Dropping someone's managed table of the same name would delete its files."""
     for mapping in mappings:
         for name in (mapping.raw.lines_identifier, mapping.lake.identifier):
-            if spark.catalog.tableExists(name):
-                if spark.catalog.getTable(name).tableType == "MANAGED":
-                    raise MappingError(f"{name} is a managed table and will not be dropped")
+            _refuse_managed(spark, name)
 
 
 def drop_tables(spark: SparkSession, mappings: Sequence[TableMapping]) -> None:
@@ -172,6 +184,11 @@ def source_partitions(spark: SparkSession, raw: RawTable) -> DataFrame:
     return listed.select(*layout.named_folder_values("partition", raw.partition_columns))
 
 
+def _refuse_managed(spark: SparkSession, name: str) -> None:
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise MappingError(f"{name} is a managed table and will not be dropped")
+
+
 def _create_schema(name: str) -> str:
     return f"CREATE SCHEMA IF NOT EXISTS {identifier(name)}"
 

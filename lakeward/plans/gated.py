@@ -65,7 +65,7 @@ def publish_checked_slices(lines: DataFrame, mapping: TableMapping) -> DataFrame
     """
     spark, partitions = lines.sparkSession, mapping.partitions
     staging = staging_table(mapping)
-    catalog.create_lake_table(spark, staging)
+    catalog.ensure_lake_table(spark, staging)
     delivered = delivered_slices(lines, mapping)
     replace_slices(typed_rows(lines, mapping), staging, delivered)
     staged = filter_slices(scan_lake(spark, staging), partitions, delivered)
@@ -113,5 +113,5 @@ def load_with_quarantine(lines: DataFrame, mapping: TableMapping) -> None:
     slices = delivered_slices(lines, mapping)
     with storage.staged(judged) as rows:
         for table, test in ((quarantine, "IS NOT NULL"), (lake, "IS NULL")):
-            catalog.create_lake_table(lines.sparkSession, table, mapping)
+            catalog.ensure_lake_table(lines.sparkSession, table, mapping)
             replace_slices(rows.where(f"failed_columns {test}"), table, slices)

@@ -71,7 +71,7 @@ def load_new_files(
     A file must be there whole; with a ``cutoff``, one whose last line did not arrive before it
     is left for a later run. The files of a stopped run are completed first, and count too.
     """
-    catalog.create_lake_table(lines.sparkSession, incremental_table(mapping), mapping)
+    catalog.ensure_lake_table(lines.sparkSession, incremental_table(mapping), mapping)
     last_run, resumed = ledger.last_run(), 0
     if last_run and not ledger.is_finished(last_run):
         _append_missing_rows(lines, mapping, ledger.files(last_run))

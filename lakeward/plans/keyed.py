@@ -23,7 +23,7 @@ def load_latest_per_key(lines: DataFrame, mapping: TableMapping) -> LakeTable:
     with the extra column ``versions``, the number of lines that a key had.
     """
     table = mapping.lake.with_fields(StructField("versions", LongType()))
-    catalog.create_lake_table(lines.sparkSession, table, mapping)
+    catalog.ensure_lake_table(lines.sparkSession, table, mapping)
     typed = typed_rows(lines, mapping, keep=DELIVERY_ORDER)
     latest = latest_per_key(typed, [*mapping.partitions, *mapping.require_key()], DELIVERY_ORDER)
     replace_slices(latest, table, delivered_slices(lines, mapping))
@@ -62,6 +62,6 @@ def load_by_event_time(lines: DataFrame, mapping: TableMapping, time_column: str
     registered if need be with the extra column ``raw_slice``.
     """
     table = mapping.lake.with_fields(StructField("raw_slice", StringType()))
-    catalog.create_lake_table(lines.sparkSession, table, mapping)
+    catalog.ensure_lake_table(lines.sparkSession, table, mapping)
     full_refresh(refile_by_event_time(typed_rows(lines, mapping), mapping, time_column), table)
     return table

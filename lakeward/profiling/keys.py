@@ -51,7 +51,7 @@ def store_key_summaries(
 ) -> LakeTable:
     """Summarise some columns of the delivered slices, keeping the summaries of other slices."""
     table = key_summary_table(mapping, columns)
-    catalog.create_lake_table(lines.sparkSession, table)
+    catalog.ensure_lake_table(lines.sparkSession, table)
     counts = (F.count(name).alias(f"filled_{name}") for name in columns)
     sketches = (
         F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _SKETCH_BITS).alias(

@@ -45,14 +45,20 @@ def catalog_entry(spark: SparkSession, table: LakeTable) -> dict:
     return json.loads(entry)
 
 
+def is_registered_as_declared(spark: SparkSession, table: LakeTable) -> bool:
+    """Whether a registered table has the declared columns, partitions and location."""
+    entry = catalog_entry(spark, table)
+    return (
+        spark.table(table.identifier).schema.simpleString() == table.struct.simpleString()
+        and entry.get("partition_columns", []) == list(table.partitions)
+        and "location" in entry
+        and storage.same_location(spark, entry["location"], table.location)
+    )
+
+
 def require_registered(spark: SparkSession, table: LakeTable) -> None:
     """Refuse a table that the catalog lacks, or holds otherwise than it is declared."""
-    registered = catalog_entry(spark, table)
-    if (
-        spark.table(table.identifier).schema.simpleString() != table.struct.simpleString()
-        or registered.get("partition_columns", []) != list(table.partitions)
-        or not storage.same_location(spark, registered.get("location", "."), table.location)
-    ):
+    if not is_registered_as_declared(spark, table):
         raise MappingError(f"the declaration of {table.name} has changed; provision it again")
 
 

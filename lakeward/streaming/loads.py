@@ -63,7 +63,7 @@ def append_distinct_rows(lines: DataFrame, mapping: TableMapping) -> DataStreamW
 def arrived_lines_table(lines: DataFrame, mapping: TableMapping) -> LakeTable:
     """Where :func:`reload_touched_slices` keeps lines: in the raw zone, by slice and batch."""
     raw = mapping.raw
-    fields, partitions = tuple(lines.schema), (*mapping.partitions, "batch_id")
+    fields, partitions = tuple(lines.schema), (*mapping.partitions, "batch")
     return LakeTable(raw.schema, raw.name, raw.location, fields, partitions).companion("arrived")
 
 
@@ -71,16 +71,21 @@ def reload_touched_slices(lines: DataFrame, mapping: TableMapping) -> DataStream
     """Keep each batch's lines, and reload the slices it touches from all their lines so far.
 
     This suits mappings that use ``row_num``, since a file's first line may be the last to arrive.
-    A repeated batch replaces its own lines and the same slices.
+    A repeated batch replaces its own lines and the same slices, and a stream with a new checkpoint
+    starts over without the lines of the old one.
     """
     archive = arrived_lines_table(lines, mapping)
-    catalog.create_lake_table(lines.sparkSession, archive)
+    catalog.ensure_lake_table(lines.sparkSession, archive)
     partitions = mapping.partitions
 
     def reload(batch: DataFrame, batch_id: int) -> None:
-        _, written = swap_in_partitions(batch.withColumn("batch_id", F.lit(str(batch_id))), archive)
+        spark = batch.sparkSession
+        stream = _stream_id(spark)
+        labelled = batch.withColumn("batch", F.lit(f"{stream}_{batch_id}"))
+        _, written = swap_in_partitions(labelled, archive)
         touched = [{name: values[name] for name in partitions} for values in written]
-        so_far = filter_slices(scan_lake(batch.sparkSession, archive), partitions, touched)
+        own_batches = scan_lake(spark, archive).where(F.col("batch").startswith(stream))
+        so_far = filter_slices(own_batches, partitions, touched)
         replace_slices(typed_rows(so_far.select(*lines.columns), mapping), mapping.lake, touched)
 
     own = table_lines(lines, mapping.raw).select(*lines.columns, *partition_columns(mapping.raw))
@@ -99,16 +104,17 @@ def merge_newest_rows(lines: DataFrame, mapping: TableMapping, changed_at: str)
         raise MappingError(f"table {mapping.name} is partitioned, and so no master table")
     key, master = mapping.require_key(), mapping.lake
     copy = master.companion("merged")
-    catalog.create_lake_table(lines.sparkSession, copy)
-    if mapping.only_skips_header:
+    catalog.ensure_lake_table(lines.sparkSession, copy)
+    header_has_null_key = any(column.key and not column.type.is_text for column in mapping.columns)
+    if mapping.only_skips_header and header_has_null_key:
         mapping = mapping.with_condition(None)
     changes = computed_once(typed_stream(lines, mapping, DELIVERY_ORDER)).dropna(subset=key)
     winners = latest_per_key(changes, key, [changed_at, *DELIVERY_ORDER]).select(*master.columns)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        complete = f"{copy.location}/_HOLDS_{stream_id}_{batch_id}"
+        complete = f"{copy.location}/_HOLDS_{_stream_id(spark)}_{batch_id}"
+        # The batch is consumed even if it is not needed, because that is what saves its state.
         with storage.staged(batch) as newest:
             if not storage.exists(spark, complete):
                 merged = merged_rows(scan_lake(spark, master), newest, key)
@@ -119,6 +125,11 @@ def merge_newest_rows(lines: DataFrame, mapping: TableMapping, changed_at: str)
     return winners.writeStream.outputMode("update").foreachBatch(merge)
 
 
+def _stream_id(spark: SparkSession) -> str:
+    """Within a batch, the id of its stream, which lasts as long as the stream's checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def _refuse_row_numbers(mapping: TableMapping) -> None:
     """A line's number depends on other lines, which an append of single lines cannot look at."""
     if mapping.uses_row_number:

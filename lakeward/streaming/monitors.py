@@ -48,7 +48,7 @@ def keep_running_checks(lines: DataFrame, mapping: TableMapping) -> DataStreamWr
     key, partitions = mapping.require_key(), list(mapping.partitions)
     report, repeats = running_checks_table(mapping), repeated_keys_table(mapping)
     for table in (report, repeats):
-        catalog.create_lake_table(lines.sparkSession, table)
+        catalog.ensure_lake_table(lines.sparkSession, table)
 
     checked = dict.fromkeys([*partitions, *key, *mapping.required])
     scopes = F.explode(F.array(F.struct(*key), F.lit(None))).alias("_key")
@@ -92,7 +92,7 @@ def keep_arrival_lag(
     It shows how long a slice has to stay open for reloads. The state is one row per hour.
     """
     report = arrival_lag_table(mapping)
-    catalog.create_lake_table(lines.sparkSession, report)
+    catalog.ensure_lake_table(lines.sparkSession, report)
     times = typed_stream(lines, mapping, ["arrived_at"]).select("arrived_at", time_column)
     happened = F.col(time_column)
     lag = F.floor(seconds_between(happened, F.col("arrived_at"))).cast("bigint")

@@ -19,7 +19,7 @@ from tests.helpers import ITEM_COLUMNS, assert_rows, items_mapping, items_path,
 TIMED_COLUMNS = [*ITEM_COLUMNS, {"new_name": "at", "data_type": "timestamp", "nullable": True}]
 
 
-class Harness:
+class Feeder:
     """Delivers lines to a job's inbox and lets it catch up."""
 
     def __init__(self, spark, folder: Path):
@@ -38,14 +38,19 @@ class Harness:
             (self.checkpoint / "commits" / name).unlink(missing_ok=True)
         self._run(job)
 
+    def start_over(self, job) -> None:
+        """Read the whole inbox again, from a new checkpoint."""
+        self.checkpoint = self.checkpoint.with_name("new-checkpoint")
+        self._run(job)
+
     def _run(self, job) -> None:
         catch_up(self.spark, job(read_line_stream(self.spark, self.inbox)), str(self.checkpoint))
 
 
 @pytest.fixture
-def stream(spark, tmp_path, setting) -> Harness:
+def stream(spark, tmp_path, setting) -> Feeder:
     setting("spark.sql.shuffle.partitions", 2)
-    return Harness(spark, tmp_path)
+    return Feeder(spark, tmp_path)
 
 
 def test_appended_lines_arrive_exactly_once(spark, zones, stream):
@@ -87,9 +92,12 @@ def test_a_header_that_arrives_last_gives_back_the_line_taken_for_it(spark, zone
 
     stream.deliver(job, lines.where("byte_offset > 7"))
     assert_rows(scan_lake(spark, mapping.lake).select("id"), [(2,), (9,)])
+    spark.sql(f"DROP TABLE {loads.arrived_lines_table(lines, mapping).identifier}")
     stream.deliver(job, lines.where("byte_offset = 7"))
     stream.repeat_last_batch(job)
     assert_rows(scan_lake(spark, mapping.lake).select("id"), [(1,), (2,), (9,)])
+    stream.start_over(job)
+    assert_rows(scan_lake(spark, mapping.lake).select("id"), [(1,), (2,), (9,)])
 
 
 def test_the_newest_change_wins_and_a_crash_while_replacing_loses_nothing(spark, zones, stream):
