@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -167,7 +168,7 @@ class TableMapping:
         if problem := next(self._problems(), None):
             raise MappingError(f"table {self.name}: {problem}")
 
-    def _problems(self):
+    def _problems(self) -> Iterator[str]:
         if not self.columns:
             yield "it has no columns"
         names = [*self.column_names, *self.partitions]

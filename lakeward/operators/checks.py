@@ -83,7 +83,8 @@ def raw_null_report(records: DataFrame, mapping: TableMapping) -> DataFrame:
     fields = dict.fromkeys(c.field for c in mapping.columns if not c.nullable)
     counts = (f"{literal(name)}, count_if({identifier(name)} IS NULL)" for name in fields)
     totals = records.groupBy(*mapping.raw.partition_columns).agg(
-        F.count("*").alias("line_count"), F.expr(f"map({', '.join(counts)}) AS nulls")
+        F.count("*").alias("line_count"),
+        F.expr(f"CAST(map({', '.join(counts)}) AS map<string, bigint>) AS nulls"),
     )
     return totals.select(
         F.lit(mapping.name).alias("table_name"),

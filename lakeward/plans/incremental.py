@@ -21,7 +21,7 @@ from lakeward.operators.joins import Lookup
 from lakeward.plans.typed import delivered_slices, typed_rows
 from lakeward.sinks.lake import write_lake
 from lakeward.sources.lake import filter_slices, scan_lake
-from lakeward.sources.line_tables import delivered_files, table_lines
+from lakeward.sources.line_tables import delivered_files, lines_of_slices, table_lines
 
 
 class FileLedger:
@@ -74,7 +74,7 @@ def load_new_files(
     catalog.ensure_lake_table(lines.sparkSession, incremental_table(mapping), mapping)
     last_run, resumed = ledger.last_run(), 0
     if last_run and not ledger.is_finished(last_run):
-        _append_missing_rows(lines, mapping, ledger.files(last_run))
+        _append_files(lines, mapping, ledger.files(last_run), resume=True)
         ledger.finish(last_run)
         resumed = ledger.files(last_run).count()
 
@@ -85,22 +85,24 @@ def load_new_files(
         files = files.join(ledger.files(), "file_path", "left_anti")
     run = last_run + 1
     if new := ledger.begin(run, files.select("file_path")):
-        write_lake(_rows_of(lines, mapping, ledger.files(run)), incremental_table(mapping))
+        _append_files(lines, mapping, ledger.files(run), resume=False)
     ledger.finish(run)
     return resumed + new
 
 
-def _rows_of(lines: DataFrame, mapping: TableMapping, files: DataFrame) -> DataFrame:
-    own_lines = Lookup(files, ["file_path"]).join(lines, "left_semi")
-    return typed_rows(own_lines, mapping, keep=SOURCE_POSITION.names)
-
-
-def _append_missing_rows(lines: DataFrame, mapping: TableMapping, files: DataFrame) -> None:
-    spark, table = lines.sparkSession, incremental_table(mapping)
-    # The stopped run may have stored partitions that it did not get to register.
-    catalog.execute(spark, catalog.lake_repair_statements(spark, table))
+def _append_files(lines: DataFrame, mapping: TableMapping, files: DataFrame, resume: bool) -> None:
+    """Append the rows of some files; when resuming, only those that the lake does not have."""
+    spark, table, position = lines.sparkSession, incremental_table(mapping), SOURCE_POSITION.names
     touched = delivered_slices(files, mapping)
-    arrived = filter_slices(scan_lake(spark, table), table.partitions, touched)
-    position = SOURCE_POSITION.names
-    missing = _rows_of(lines, mapping, files).join(arrived.select(*position), position, "left_anti")
-    write_lake(missing, table)
+    if not touched:
+        return
+    nearby = lines_of_slices(lines, mapping.raw, touched)
+    rows = typed_rows(
+        Lookup(files, ["file_path"]).join(nearby, "left_semi"), mapping, keep=position
+    )
+    if resume:
+        # The stopped run may have stored partitions that it did not get to register.
+        catalog.execute(spark, catalog.lake_repair_statements(spark, table))
+        arrived = filter_slices(scan_lake(spark, table), table.partitions, touched)
+        rows = rows.join(arrived.select(*position), position, "left_anti")
+    write_lake(rows, table)

@@ -103,12 +103,17 @@ def application_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
-    """Create a folder, by default in shared scratch space, that is removed after the block."""
+    """Create a folder, by default in shared scratch space, that is removed after the block.
+
+    After an error it stays, because it may hold the only complete copy of a table's new rows.
+    """
     filesystem, created = _create_unique_folder(spark, parent or shared_folder(spark), purpose)
     try:
         yield created.toString()
-    finally:
-        filesystem.delete(created, True)
+    except Exception as error:
+        error.add_note(f"work in progress is kept in {created.toString()}")
+        raise
+    filesystem.delete(created, True)
 
 
 @contextmanager
