@@ -97,6 +97,10 @@ def text_array(text: str, element: str) -> str:
     return f"CASE WHEN json_array_length({array}) > 0 THEN {items} END"
 
 
+def fields(count: int) -> str:
+    return ", ".join(f"col{number}" for number in range(1, count + 1))
+
+
 def exact_sum(amount: str) -> str:
     return f"CAST(coalesce(sum({amount}), 0) AS DECIMAL(38,2))"
 
@@ -112,11 +116,11 @@ def _lines(table: str, layout: str, *partitions: str) -> str:
 
 
 def _split(lines: str, delimiter: str, count: int, token: str = "") -> str:
-    fields = (
+    values = (
         rf"replace(nullif(string_split(line, {delimiter})[{n}], '\N'), '{token}', '') AS col{n}"
         for n in range(1, count + 1)
     )
-    return f"(SELECT *, {', '.join(fields)} FROM {lines})"
+    return f"(SELECT *, {', '.join(values)} FROM {lines})"
 
 
 _MONTHLY = r"year=(\d{4})/month=(\d\d)/"
@@ -130,6 +134,7 @@ READING_LINES = _lines(
 )
 
 ORDER_FIELDS = _split(ORDER_LINES, "'|'", 7)
+CUSTOMER_FIELDS = _split(CUSTOMER_LINES, "';'", 8)
 READING_FIELDS = _split(READING_LINES, "chr(9)", 6)
 KEPT_ORDERS = f"""(SELECT * FROM {_split(ORDER_LINES, "'|'", 7, '"')} WHERE row_num > 1)"""
 CLEAN_CUSTOMERS = _split(CUSTOMER_LINES, "';'", 8, '"')

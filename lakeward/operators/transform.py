@@ -83,11 +83,14 @@ def map_columns(records: DataFrame, mapping: TableMapping, keep: Sequence[str] =
     return unnamed.toDF(*keep, *inputs, *mapping.partitions)
 
 
-def typed_values(mapped: DataFrame, mapping: TableMapping) -> dict[str, Column]:
-    """For the output of :func:`map_columns`, each column's typed value by name."""
+def typed_values(
+    mapped: DataFrame, mapping: TableMapping, names: Sequence[str] | None = None
+) -> dict[str, Column]:
+    """For the output of :func:`map_columns`, the typed value of all or some columns by name."""
     return {
         column.name: _typed(column, mapped.schema[column.name].dataType, mapping)
         for column in mapping.columns
+        if names is None or column.name in names
     }
 
 

@@ -54,6 +54,14 @@ def frequent_rejections(
     )
 
 
+def spellings(records: DataFrame, mapping: TableMapping, column: str) -> DataFrame:
+    """Each different ``raw_text`` of a column, with what it reads as and its ``line_count``."""
+    mapped = map_columns(records, mapping)
+    counts = mapped.groupBy(column).agg(F.count("*").alias("line_count"))
+    value = typed_values(mapped, mapping, [column])[column]
+    return counts.select(named(column).alias("raw_text"), value.alias(column), "line_count")
+
+
 def trace_nulls(numbered_records: DataFrame, mapping: TableMapping) -> DataFrame:
     """The file, line and text behind each null in a required column, with the ``reason``."""
     lost = _lost_values(numbered_records, mapping, mapping.required, ["file_path", ROW_NUMBER])
@@ -95,7 +103,7 @@ def _texts_and_losses(
     if not names:
         raise MappingError(f"table {mapping.name} has no column that this report applies to")
     mapped = map_columns(records, mapping, keep)
-    typed = typed_values(mapped, mapping)
+    typed = typed_values(mapped, mapping, names)
     return mapped.select(
         *keep,
         *mapping.partitions,
