@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -60,6 +61,17 @@ def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return missing
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like :func:`set_missing`, for the length of the block."""
+    added = set_missing(spark, settings)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
 def run_together(
     spark: SparkSession, actions: Sequence[Callable[[], object]], max_parallel: int = 8
 ) -> list[Future]:

@@ -10,7 +10,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,13 @@ def touch(spark: SparkSession, location: str) -> None:
     filesystem.createNewFile(path)
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    filesystem, path = _resolve(spark, location)
+    with closing(filesystem.create(path, False)) as stream:
+        stream.write(content)
+
+
 def publish_folder(spark: SparkSession, finished: str, location: str) -> None:
     """Give a finished folder its public name in one step, so that no reader sees part of it."""
     filesystem, source = _resolve(spark, finished)
