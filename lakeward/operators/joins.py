@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from lakeward import storage
 from lakeward.sqltext import identifier
@@ -18,22 +19,44 @@ BROADCAST_SETTING = "spark.lakeward.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 # A key that is not among the 10,000 most frequent holds under 0.01% of the rows. This count also
-# bounds the two broadcasts of the hot route.
+# bounds the broadcast of the keys' hashes.
 _HOT_KEYS = 10_000
 _HOT_KEY_SAMPLE = 0.01
 _ROW_OVERHEAD_BYTES = 32
+_SLOT_BYTES = 8
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes in a broadcast, with all that is nested in it."""
+    zero = F.lit(0).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, zero, lambda n, x: n + _value_bytes(x, kind.elementType))
+    elif isinstance(kind, MapType):
+        keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        content = keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    elif isinstance(kind, StructType):
+        content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), zero)
+    else:
+        content = zero
+    return F.coalesce(content, zero) + _SLOT_BYTES
+
+
+def _row_bytes(side: DataFrame) -> Column:
+    values = (_value_bytes(F.col(identifier(field.name)), field.dataType) for field in side.schema)
+    return sum(values, F.lit(_ROW_OVERHEAD_BYTES))
+
+
+def _broadcast_limit(side: DataFrame) -> int:
+    return int(side.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def _measure(side: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialise a table of plain columns, and tell whether it is small enough to broadcast."""
-    varying = [name for name, kind in side.dtypes if kind in ("string", "binary")]
-    sizes = [f"coalesce(octet_length({identifier(name)}), 0)" for name in varying]
-    fixed = _ROW_OVERHEAD_BYTES + 8 * len(side.columns)
+    """Materialise a table, and tell whether it is small enough to broadcast."""
     size = Observation()
-    total = F.expr(f"sum({' + '.join([f'{fixed}L', *sizes])}) AS bytes")
-    stored = storage.checkpoint(side.observe(size, total))
-    limit = int(side.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return stored, (size.get["bytes"] or 0) <= limit
+    stored = storage.checkpoint(side.observe(size, F.sum(_row_bytes(side)).alias("bytes")))
+    return stored, (size.get["bytes"] or 0) <= _broadcast_limit(side)
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
@@ -50,8 +73,8 @@ class Lookup:
     """A side table with at most one row per key, to be joined to rows whose keys may be hot.
 
     If it is too large to broadcast, the most frequent keys of the other side, null included, are
-    found from a sample. Their rows meet a broadcast of just those keys, and only the evenly spread
-    rest is shuffled. The sample chooses the route of a row and has no effect on the result.
+    found from a sample. Their rows meet a broadcast of just those keys, within the same limit, and
+    only the rest is shuffled. The sample chooses a row's route and has no effect on the result.
     """
 
     def __init__(self, side: DataFrame, keys: Sequence[str]):
@@ -62,15 +85,22 @@ class Lookup:
         """``rows.join(side, keys, how)`` for an inner, left, left semi or left anti join."""
         if self._is_small:
             return rows.join(F.broadcast(self._side), self._keys, how)
-        hot_keys = F.broadcast(self._hot_keys(rows))
-        as_in_rows = (F.col(key).try_cast(rows.schema[key].dataType) for key in self._keys)
-        is_hot = F.xxhash64(*as_in_rows) == F.col("_hot_key")
+        key_hash = F.xxhash64(*(F.col(k).try_cast(rows.schema[k].dataType) for k in self._keys))
+        hot_keys = F.broadcast(self._hot_keys(rows, key_hash))
+        is_hot = key_hash == F.col("_hot_key")
         hot_side = F.broadcast(self._side.join(hot_keys, is_hot, "left_semi"))
         hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_side, self._keys, how)
         rest = rows.join(hot_keys, is_hot, "left_anti").join(self._side, self._keys, how)
         return hot.unionByName(rest)
 
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        sample = rows.select(F.xxhash64(*self._keys).alias("_hot_key")).sample(_HOT_KEY_SAMPLE, 0)
+    def _hot_keys(self, rows: DataFrame, key_hash: Column) -> DataFrame:
+        """The most frequent keys, as many as have side rows that fit the broadcast limit."""
+        sample = rows.select(key_hash.alias("_hot_key")).sample(_HOT_KEY_SAMPLE, 0)
         by_frequency = sample.groupBy("_hot_key").count().orderBy(F.desc("count"))
-        return storage.checkpoint(by_frequency.limit(_HOT_KEYS).select("_hot_key"))
+        frequent = storage.checkpoint(by_frequency.limit(_HOT_KEYS))
+        sizes = self._side.select(key_hash.alias("_hot_key"), _row_bytes(self._side).alias("bytes"))
+        sizes = sizes.join(F.broadcast(frequent), "_hot_key", "left_semi")
+        so_far = F.sum("bytes").over(Window.orderBy(F.desc("count"), "_hot_key"))
+        ranked = frequent.join(sizes, "_hot_key", "left").withColumn("so_far", so_far)
+        fits = F.col("bytes").isNull() | (F.col("so_far") <= _broadcast_limit(self._side))
+        return storage.checkpoint(ranked.where(fits).select("_hot_key"))
