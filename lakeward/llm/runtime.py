@@ -10,12 +10,13 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeward import storage
-from lakeward.llm.arrays import slices
+from lakeward.llm.arrays import column_slices, slices
 from lakeward.session import temporary_settings
 
 type Columns = Mapping[str, object]
@@ -78,6 +79,18 @@ def map_batches(
     )
 
 
+def map_column(
+    spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str
+) -> Callable[[Column | str], Column]:
+    """Turn a function of a few MB of one column's values into a Spark column function."""
+    ship_library(spark)
+
+    def run(values: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(part) for part in column_slices(values)])
+
+    return F.arrow_udf(run, result_type)
+
+
 def map_groups(
     rows: DataFrame, keys: list[str], function: Callable[[pa.Table], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -107,8 +120,12 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _store(rows, folder)
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    spark = rows.sparkSession
-    with temporary_settings(spark, {_SHUFFLE_CLEANUP: "true"}):
+def append_table(rows: DataFrame, folder: str) -> None:
+    """Add rows to a Parquet folder, and release the shuffle files that led to them."""
+    with temporary_settings(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
         rows.write.mode("append").option("compression", "zstd").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(storage.escape_glob(folder))
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    append_table(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(storage.escape_glob(folder))
