@@ -5,10 +5,29 @@ They return a compact report per row, with digests in place of the texts and tok
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.llm import suffix_dedup
+from lakeward import storage
+from lakeward.errors import LakewardError
+from lakeward.llm import chat_template, quality
+from lakeward.llm.boosted_trees import Forest
+from lakeward.llm.chat_windows import format_conversations
+from lakeward.llm.decontamination import find_benchmark_overlap
+from lakeward.llm.html_extraction import extract_main_text
+from lakeward.llm.jaccard_join import jaccard_self_join
+from lakeward.llm.packing import pack_pieces
+from lakeward.llm.pivot_search import quantise, top_k_inner_products
+from lakeward.llm.secret_rules import BASE_RULES
+from lakeward.llm.secret_scan import scan_secrets
+from lakeward.llm.spans import covered
+from lakeward.llm.suffix_dedup import remove_repeated_passages
+from lakeward.llm.token_counts import count_tokens
+from lakeward.llm.tokenisation import tokenise_into_pieces
+
+SEQUENCE_TOKENS = 2048
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,13 +35,153 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
+    if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
+        raise LakewardError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when 50-byte strings of earlier documents are removed."""
-    cleaned = suffix_dedup.remove_repeated_passages(read_table(spark, folder, "documents"))
-    return cleaned.select(
+    return remove_repeated_passages(read_table(spark, folder, "documents"), min_bytes=50).select(
         "doc_id",
         "n_bytes",
-        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        covered(F.col("removed")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def unigram_token_counts(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The tokens of each document, with a SentencePiece vocabulary read as a unigram model."""
+    model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+    return count_tokens(read_table(spark, folder, "documents"), model)
+
+
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the fifth whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def train_on_corpus_labels(docs: DataFrame, folder: str) -> Forest:
+    """A quality classifier from those labels of a corpus folder that are not held out."""
+    labels = read_table(docs.sparkSession, folder, "labels")
+    return quality.train_classifier(docs, labels.where(~is_held_out()))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was kept from training."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return quality.score_quality(docs, train_on_corpus_labels(docs, folder)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= quality.DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest quantised inner product."""
+    vector = quantise(F.col("embedding"), scale=64).alias("vector")
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", vector)
+    return top_k_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of which benchmark items."""
+    docs, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return find_benchmark_overlap(docs, items, window_words=10).select(
+        "doc_id",
+        "n_words",
+        covered(F.col("word_spans")).alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("word_spans") > 0).alias("contaminated"),
+    )
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of these documents goes, with a checksum of its token ids."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    pieces = tokenise_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each piece of each document in training sequences of 2048 tokens."""
+    return packing_manifest(read_table(spark, folder, "documents"))
+
+
+def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Counts and spans of the secrets in each document. Pass a ``ledger`` to reuse earlier scans."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scanned = scan_secrets(docs, ledger or storage.application_folder(spark, "ledger"))
+    base_kinds = [rule.kind for rule in BASE_RULES]
+
+    def of_kinds(kinds: list[str]) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(kinds))
+
+    def listed(findings: Column) -> Column:
+        each = F.transform(findings, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        return F.array_join(each, ",")
+
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds([kind])).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
+def chat_round_trip(turns: DataFrame, budget: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Format conversations, then digest the turns and loss targets that the output really holds.
+
+    A digest runs over a whole conversation, so this audit, unlike the formatting, needs each
+    conversation's text to fit in one row.
+    """
+    text = F.col("text")
+    new_turns = F.filter(chat_template.parse_turns(text), lambda _, i: i >= F.col("n_repeated"))
+    lines = F.transform(new_turns, lambda x: F.concat_ws("\n", x["role"], x["text"], F.lit("")))
+    targets = F.transform(
+        "loss_spans", lambda x: F.substring(text, x["start"] + 1, x["end"] - x["start"])
+    )
+    windows = format_conversations(turns, budget).select(
+        "conv_id",
+        "first_token",
+        lines.alias("lines"),
+        chat_template.unescape(F.array_join(targets, "")).alias("loss"),
+        F.length(text).alias("chars"),
+    )
+    conversations = windows.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("first_token", "lines", "loss"))).alias("windows"),
+        F.sum("chars").alias("formatted_chars"),
+    )
+    all_lines, loss = F.flatten("windows.lines"), F.array_join("windows.loss", "")
+    return conversations.select(
+        "conv_id",
+        F.size(all_lines).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(all_lines, ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+        F.size("windows").cast("long").alias("n_windows"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without its site's template."""
+    return extract_main_text(read_table(spark, folder, "pages")).select(
+        "page_id",
+        "url",
+        "text",
+        F.length("text").cast("long").alias("n_chars"),
+        "n_template_blocks",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and links at a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_self_join(read_table(spark, folder, "documents"), n=5, threshold=0.8)
