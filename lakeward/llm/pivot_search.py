@@ -143,6 +143,8 @@ def _unpack_block(row: dict) -> Block:
 
 def _search_tile(k: int, tile: pa.Table) -> Iterator[Columns]:
     sides = {row["is_query"]: _unpack_block(row) for row in tile.to_pylist()}
+    if len(sides) < 2:
+        return
     queries, search = sides[True], BlockSearch(sides[False], k)
     for start in range(0, len(queries.ids), _QUERIES_AT_ONCE):
         some = slice(start, start + _QUERIES_AT_ONCE)
