@@ -36,6 +36,7 @@ _TABLE_SETTINGS = (
     "exclude_table",
     "field_delimiter",
     "name_pattern",
+    "padded_calendar",
     "partitions",
     "partitions_style",
     "remove_quotes",
@@ -165,6 +166,7 @@ def _define_raw_table(
         bare_folders=style == BARE_FOLDERS,
         compression=definition.get("compression_type") or "none",
         name_pattern=definition.get("name_pattern") or VISIBLE_NAME,
+        padded_calendar=flag(definition.get("padded_calendar")),
     )
 
 

@@ -19,15 +19,17 @@ from lakeward.errors import SliceError
 Slice = dict[str, str]
 SliceArguments = Mapping[str, str | int | None]
 
-# Characters in a partition value: calendar partitions by name, then any other partition.
+# The digits to which calendar numbers are padded, and the width to which other values are cut.
 CALENDAR_WIDTHS = {"year": 4, "month": 2, "day": 2, "hour": 2, "minute": 2}
 DEFAULT_PARTITION_WIDTH = 20
 
 WHOLE_TABLE_ID = "all"
 
 
-def partition_width(name: str) -> int:
-    return CALENDAR_WIDTHS.get(name, DEFAULT_PARTITION_WIDTH)
+def stored_value(name: str, raw_value: Column) -> Column:
+    """:func:`as_stored` for a column of one partition's values."""
+    is_calendar = name in CALENDAR_WIDTHS
+    return raw_value if is_calendar else F.substring(raw_value, 1, DEFAULT_PARTITION_WIDTH)
 
 
 def any_slice(arguments: SliceArguments | None, partitions: Sequence[str]) -> Slice:

@@ -79,7 +79,8 @@ class RawTable:
 
     ``folder`` is the location relative to the raw zone. ``partitions`` are the folder levels by
     their lake names; with ``bare_folders`` they are stored as ``2024/03``, not ``year=2024/...``.
-    A file whose path does not fit that layout and ``name_pattern`` is a *stray*.
+    A file whose path does not fit that layout and ``name_pattern`` is a *stray*. With
+    ``padded_calendar``, so is one whose year lacks four digits, or its month, day or time two.
     """
 
     schema: str
@@ -93,6 +94,7 @@ class RawTable:
     bare_folders: bool = False
     compression: str = "none"
     name_pattern: str = VISIBLE_NAME
+    padded_calendar: bool = False
 
     @property
     def partition_columns(self) -> tuple[str, ...]:

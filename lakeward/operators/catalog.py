@@ -94,9 +94,13 @@ def raw_repair_statements(spark: SparkSession, raw: RawTable) -> list[str]:
         return []
     if not raw.bare_folders:
         return [f"REPAIR TABLE {raw.lines_identifier}"]
-    folders = storage.glob_folders(spark, layout.slice_glob(raw, {}))
-    found = (layout.folder_slice(raw, folder) for folder in folders)
-    return add_partition_statements(raw, [values for values in found if values])
+    return add_partition_statements(raw, stored_raw_slices(spark, raw, {}))
+
+
+def stored_raw_slices(spark: SparkSession, raw: RawTable, values: Slice) -> list[Slice]:
+    """The raw folders on storage whose rows belong to a lake slice, by their uncut values."""
+    folders = storage.glob_folders(spark, layout.slice_glob(raw, values))
+    return [found for folder in folders if (found := layout.folder_slice(raw, folder))]
 
 
 def add_partition_statements(raw: RawTable, slices: Sequence[Slice]) -> list[str]:

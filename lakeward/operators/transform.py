@@ -18,7 +18,7 @@ from lakeward.functions.conversion import read_as
 from lakeward.functions.json_text import json_array_sql
 from lakeward.functions.text import clean_array, delete_token
 from lakeward.mapping import ColumnMapping, RawTable, TableMapping
-from lakeward.mapping.slices import partition_width
+from lakeward.mapping.slices import stored_value
 from lakeward.mapping.tables import BAD_LINE
 from lakeward.sqltext import identifier, named
 
@@ -69,7 +69,7 @@ def formula_columns(records: DataFrame, mapping: TableMapping) -> dict[str, Colu
 def partition_columns(raw: RawTable) -> list[Column]:
     """The raw partition values under their lake names, cut to their lake widths."""
     return [
-        F.substring(source, 1, partition_width(name)).alias(name)
+        stored_value(name, F.col(source)).alias(name)
         for name, source in zip(raw.partitions, raw.partition_columns)
     ]
 

@@ -11,7 +11,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.errors import FlowStopped, SliceError, SlicesFailed
-from lakeward.mapping import Flow, LoadOptions, Slice, SliceArguments, TableMapping
+from lakeward.mapping import Flow, LoadOptions, RawTable, Slice, SliceArguments, TableMapping
 from lakeward.mapping.slices import as_stored, complete_slice, leading_slice, slice_label
 from lakeward.operators import catalog
 from lakeward.plans.typed import typed_file_rows, typed_rows, validate_mapping
@@ -88,6 +88,7 @@ def load_table(
     from_files = lines is None
     if from_files:
         validate_mapping(spark, mapping)
+        _refuse_unpadded_folders(spark, mapping.raw, slice_args, values)
         rows = typed_file_rows(_raw_lines(spark, mapping, values, add_partition, dry_run), mapping)
     else:
         rows = typed_rows(lines, mapping, values)
@@ -109,12 +110,15 @@ def load_slices(
     lines: DataFrame | None = None,
 ) -> int:
     """Load several complete slices in one pass over their data, and return the rows written."""
+    slices = list(slices)
     wanted = [complete_slice(arguments, mapping.partitions) for arguments in slices]
     if not wanted:
         return 0
     if not mapping.partitions:
         return load_table(spark, mapping, lines=lines).rows_written
     if lines is None:
+        for arguments, values in zip(slices, wanted):
+            _refuse_unpadded_folders(spark, mapping.raw, arguments, values)
         catalog.execute(spark, catalog.add_partition_statements(mapping.raw, wanted))
         scanned = scan_registered_lines(spark, mapping.raw)
         rows = typed_file_rows(scanned.where(feeds_any_slice(mapping.raw, wanted)), mapping)
@@ -175,6 +179,16 @@ def load_concurrently(
     return [run.result() for run in outcomes.values()]
 
 
+def _refuse_unpadded_folders(
+    spark: SparkSession, raw: RawTable, arguments: SliceArguments | None, values: Slice
+) -> None:
+    """The number 3 means month ``03``. A load must not pass over a folder ``3`` without a word."""
+    unpadded = {name: str(arguments[name]) for name in values}
+    if not raw.padded_calendar and unpadded != values:
+        if catalog.stored_raw_slices(spark, raw, unpadded):
+            raise SliceError(f"the raw folders spell {values} as {unpadded}; give it as text")
+
+
 def _raw_lines(
     spark: SparkSession, mapping: TableMapping, values: Slice, add_partition: bool, dry_run: bool
 ) -> DataFrame:

@@ -67,10 +67,10 @@ def slice_gaps(
     column_of = dict(zip(raw.partitions, raw.partition_columns))
     if not {"year", "month", "day"} <= column_of.keys():
         raise MappingError(f"raw table {raw.name} is not partitioned by day")
-    folder_day = F.concat(column_of["year"], column_of["month"], column_of["day"])
+    folder_day = F.concat_ws("-", column_of["year"], column_of["month"], column_of["day"])
     days = (
         table_lines(delivered_files(lines), raw)
-        .groupBy(parse_date(folder_day, "YYYYMMdd").alias("slice_date"))
+        .groupBy(parse_date(folder_day, "YYYY-M-d").alias("slice_date"))
         .agg(F.sum("line_count").alias("line_count"))
         .dropna(subset="slice_date")
     )

@@ -12,7 +12,7 @@ from lakeward import storage
 from lakeward.errors import MappingError
 from lakeward.mapping import LakeTable, Slice, SliceArguments
 from lakeward.mapping.slices import any_slice, as_stored, in_slice
-from lakeward.sqltext import identifier, is_any_of, literal
+from lakeward.sqltext import identifier, is_among, is_any_of, literal
 
 # The folder name under which Spark stores a null or empty partition value.
 MISSING_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -27,7 +27,10 @@ def filter_partition(
 
 def filter_slices(rows: DataFrame, partitions: Sequence[str], slices: Iterable[Slice]) -> DataFrame:
     """Keep the rows of any of several complete slices. Other folders are pruned."""
-    wanted = ([values[name] for name in partitions] for values in slices)
+    wanted = [[values[name] for name in partitions] for values in slices]
+    for name, values in zip(partitions, zip(*wanted)):
+        if MISSING_PARTITION_VALUE not in values:
+            rows = rows.where(is_among(identifier(name), values))
     return rows.where(is_any_of(_folder_values(partitions), wanted))
 
 

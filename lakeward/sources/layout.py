@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,22 +16,46 @@ from lakeward.mapping.slices import (
     DEFAULT_PARTITION_WIDTH,
     as_stored,
     in_slice,
-    partition_width,
 )
-from lakeward.sqltext import identifier, is_any_of, literal
+from lakeward.mapping.tables import VISIBLE_NAME
+from lakeward.sqltext import identifier, is_among, is_any_of, literal
 from lakeward.storage import escape_glob
 
-# A value that is one visible folder, and that Hadoop and the catalog spell the same way.
-_FOLDER_NAME = re.compile(r"(?![._])[^/\\%:=\x00-\x1f]+")
+# The characters that Spark and Hive percent-encode in the value of a named folder.
+_ESCAPED = "%\"#'*/:=?[\\]^{"
+
+# Values that are one visible folder. A bare one is not escaped, so Hadoop must take it as it is.
+_NAMED_VALUE = re.compile(r"(?![._])[^\x00-\x1f]+")
+_BARE_VALUE = re.compile(r"(?![._])[^/\\%:=\x00-\x1f]+")
 
 
 def _label(raw: RawTable, partition: str) -> str:
     return "" if raw.bare_folders else f"{partition}="
 
 
+def _fixed_digits(raw: RawTable, partition: str) -> int | None:
+    return CALENDAR_WIDTHS.get(partition) if raw.padded_calendar else None
+
+
+def _is_escaped(raw: RawTable, partition: str) -> bool:
+    return not (raw.bare_folders or _fixed_digits(raw, partition))
+
+
+def _can_be_folder(raw: RawTable, value: str) -> bool:
+    return bool((_BARE_VALUE if raw.bare_folders else _NAMED_VALUE).fullmatch(value))
+
+
+def _folder(raw: RawTable, partition: str, value: str) -> str:
+    if _is_escaped(raw, partition):
+        value = "".join(quote(char, safe="") if char in _ESCAPED else char for char in value)
+    return _label(raw, partition) + value
+
+
 def _value_regex(raw: RawTable, partition: str) -> str:
-    digits = CALENDAR_WIDTHS.get(partition)
-    return "[0-9]" * digits if digits else f"(?:{raw.name_pattern})"
+    digits = _fixed_digits(raw, partition)
+    if digits:
+        return "[0-9]" * digits
+    return VISIBLE_NAME if partition in CALENDAR_WIDTHS else f"(?:{raw.name_pattern})"
 
 
 def _folder_regexes(raw: RawTable) -> list[str]:
@@ -52,8 +77,9 @@ def folder_slice(raw: RawTable, folder: str) -> Slice | None:
     values = {}
     levels = folder.split("/")[-len(raw.partitions) :]
     for name, regex, level in zip(raw.partitions, _folder_regexes(raw), levels):
-        values[name] = level.removeprefix(_label(raw, name))
-        if not (re.fullmatch(regex, level) and _FOLDER_NAME.fullmatch(values[name])):
+        value = level.removeprefix(_label(raw, name))
+        values[name] = unquote(value) if _is_escaped(raw, name) else value
+        if not (re.fullmatch(regex, level) and _can_be_folder(raw, values[name])):
             return None
     return values
 
@@ -77,19 +103,20 @@ def partition_values(
     position = len(folder or raw.folder) + 1
     for level, (name, column) in enumerate(zip(raw.partitions, raw.partition_columns)):
         skipped = len(_label(raw, name)) + 1
-        if position and name in CALENDAR_WIDTHS:
-            values[column] = F.substring(path, position + skipped, CALENDAR_WIDTHS[name])
-            position += skipped + CALENDAR_WIDTHS[name]
+        if position and (digits := _fixed_digits(raw, name)):
+            values[column] = F.substring(path, position + skipped, digits)
+            position += skipped + digits
         else:
             from_level_on = F.substring_index(path, "/", level - len(raw.partitions) - 1)
-            values[column] = F.substr(F.substring_index(from_level_on, "/", 1), F.lit(skipped))
+            value = F.substr(F.substring_index(from_level_on, "/", 1), F.lit(skipped))
+            values[column] = decoded_path(value) if _is_escaped(raw, name) else value
             position = None
     return values
 
 
 def decoded_path(uri: Column | str) -> Column:
-    """Undo the percent-encoding of a file's URI, in which a plus sign is no space."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    """Undo percent-encoding, in which a plus sign is no space. What is not encoded stays."""
+    return F.coalesce(F.try_url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), uri)
 
 
 def named_folder_values(path: str, names: Sequence[str]) -> list[Column]:
@@ -107,9 +134,9 @@ def zone_path(raw: RawTable, uri: Column | str = "file_path") -> Column:
 def slice_folders(raw: RawTable, values: Slice) -> list[str]:
     """The folder names that lead from the table's location down to a leading slice."""
     for value in values.values():
-        if not _FOLDER_NAME.fullmatch(value):
+        if not _can_be_folder(raw, value):
             raise SliceError(f"the slice value {value!r} cannot be a folder name")
-    return [_label(raw, name) + value for name, value in values.items()]
+    return [_folder(raw, name, value) for name, value in values.items()]
 
 
 def slice_location(raw: RawTable, values: Slice) -> str:
@@ -118,9 +145,12 @@ def slice_location(raw: RawTable, values: Slice) -> str:
 
 def path_below(raw: RawTable, values: Mapping[str, Column], file_name: Column) -> Column:
     """Where a file belongs below the table's location, given a column for each partition."""
-    folders = (
-        F.concat(F.lit(_label(raw, name)), values[name], F.lit("/")) for name in raw.partitions
-    )
+    folders = []
+    for name in raw.partitions:
+        value = values[name]
+        for char in _ESCAPED if _is_escaped(raw, name) else "":
+            value = F.replace(value, F.lit(char), F.lit(quote(char, safe="")))
+        folders += [F.lit(_label(raw, name)), value, F.lit("/")]
     return F.concat(*folders, file_name)
 
 
@@ -155,9 +185,13 @@ def is_regular_partition(raw: RawTable, given: Slice) -> Column:
 
 def feeds_any_slice(raw: RawTable, slices: Sequence[Slice]) -> Column:
     """Like :func:`feeds_slice`, for any number of complete slices."""
-    widths = map(partition_width, raw.partitions)
-    own = [f"left({identifier(name)}, {n})" for name, n in zip(raw.partition_columns, widths)]
-    return F.expr(is_any_of(own, [as_stored(values).values() for values in slices]))
+    stored = [as_stored(values) for values in slices]
+    own, tests = [], []
+    for name, column in zip(raw.partitions, map(identifier, raw.partition_columns)):
+        is_cut = any(_is_shared(name, values[name]) for values in stored)
+        own.append(f"left({column}, {DEFAULT_PARTITION_WIDTH})" if is_cut else column)
+        tests.append(is_among(own[-1], (values[name] for values in stored)))
+    return F.expr(" AND ".join([*tests, is_any_of(own, [values.values() for values in stored])]))
 
 
 def slice_glob(raw: RawTable, values: Slice) -> str:
@@ -180,5 +214,5 @@ def slice_path_prefix(raw: RawTable, values: Slice) -> str:
     for name in raw.partitions:
         if name not in stored:
             break
-        prefix += f"/{_label(raw, name)}{stored[name]}"
+        prefix += f"/{_folder(raw, name, stored[name])}"
     return prefix

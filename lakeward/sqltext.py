@@ -36,6 +36,12 @@ def partition_clause(values: Mapping[str, str | None]) -> str:
     return f"PARTITION ({', '.join(items)})"
 
 
+def is_among(expression: str, values: Iterable[str]) -> str:
+    """A plain ``IN`` test, which a metastore can apply to its list of partitions."""
+    wanted = ", ".join(map(literal, sorted(set(values))))
+    return f"{expression} IN ({wanted})" if wanted else "false"
+
+
 def is_any_of(expressions: Iterable[str], rows: Iterable[Iterable[str]]) -> str:
     """A test that some text expressions, taken together, equal one of the given rows of values."""
     wanted = [f"array({', '.join(map(literal, row))})" for row in rows]

@@ -147,11 +147,28 @@ def test_a_load_ignores_strays_even_in_registered_folders(spark, zones):
     strays += [f"year=2021/month=03/{name}" for name in (".a.csv", "a.txt", "old/a.csv")]
     write_files(zones.raw_root, {f"shop/items/{path}": ["9|stray"] for path in strays})
     write_files(zones.raw_root, {items_path(3): ["1|a"]})
-    shop = with_old_rows(spark, zones, name_pattern=r"\w+\.csv")
+    shop = with_old_rows(spark, zones, name_pattern=r"\w+\.csv", padded_calendar=True)
     shop.load("shop", "items", full_refresh=True)
     assert_lake(shop, [(1, "a", "2021", "03")])
 
 
+def test_partition_values_load_in_any_spelling(spark, zones):
+    days = {"3": "3", "11": "11", "2021-03-05": "2021-03-05", "5 10%3A30": "5 10:30"}
+    files = {f"shop/items/day={folder}/a.csv": ["1|a"] for folder in days}
+    shop = provisioned(spark, zones, items_definition(partitions="day"))
+    write_files(zones.raw_root, files)
+    shop.load("shop", "items", {"day": "5 10:30"})
+    assert_lake(shop, [(1, "a", "5 10:30")])
+
+    expected = [(1, "a", day) for day in days.values()]
+    assert_rows(shop.load("shop", "items", full_refresh=True, dry_run=True).rows, expected)
+    for lines in (None, line_table(spark, files)):
+        shop.load("shop", "items", full_refresh=True, lines=lines)
+        assert_lake(shop, expected)
+    with pytest.raises(SliceError, match="as text"):
+        shop.load("shop", "items", {"day": 3})
+
+
 def test_refused_and_dry_calls_change_nothing(spark, zones):
     shop = with_old_rows(spark, zones)
     write_files(zones.raw_root, {items_path(3): ["1|a"]})

@@ -52,7 +52,7 @@ def test_named_folders_become_text_columns_and_strays_are_ignored(spark, zones):
     strays += [f"year=2021/month=03/{name}" for name in (".a.csv", "_a.csv", "old/a.csv")]
     write_files(zones.raw_root, {f"shop/items/{path}": ["9|stray"] for path in strays})
     write_files(zones.raw_root, {items_path(3, "a b+c.csv"): ["1|x", ""], items_path(4): ["2"]})
-    raw = items_mapping(zones).raw
+    raw = items_mapping(zones, padded_calendar=True).raw
 
     march = [("1", "x", "2021", "03"), ("", None, "2021", "03")]
     assert_rows(scan_raw(spark, raw), [*march, ("2", None, "2021", "04")])
