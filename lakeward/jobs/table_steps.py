@@ -118,7 +118,6 @@ def load_table(spark: SparkSession, data_dir: str) -> DataFrame:
     site = {**MARCH_2024, "site": "talvessa_harbour_works_east"}
     with Sandbox(spark, data_dir) as box:
         box.prepare(READINGS, raw_files=[READINGS])
-        box.discover_raw_partitions(READINGS)
         box.ingestion.load("plant", "readings", site)
         return box.read_back(READINGS)
 

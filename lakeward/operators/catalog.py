@@ -111,7 +111,7 @@ def add_partition_statements(raw: RawTable, slices: Sequence[Slice]) -> list[str
     ]
     return [
         f"ALTER TABLE {raw.lines_identifier} ADD IF NOT EXISTS {' '.join(some)}"
-        for some in batched(clauses, _PARTITIONS_PER_STATEMENT)
+        for some in batched(dict.fromkeys(clauses), _PARTITIONS_PER_STATEMENT)
     ]
 
 

@@ -74,7 +74,7 @@ def load_table(
     Args:
         options: Formats and a condition, which apply where the column and the table set none.
         lines: A line table to read instead of the registered raw files.
-        add_partition: First register the raw folder of the slice, which must be complete, or all
+        add_partition: First register the raw folders of the slice, which must be complete, or all
             raw folders for a full refresh. Without it only known partitions are read, and the
             slice may be a leading part.
         full_refresh: Replace a whole partitioned table, which no slice can do by accident.
@@ -119,7 +119,8 @@ def load_slices(
     if lines is None:
         for arguments, values in zip(slices, wanted):
             _refuse_unpadded_folders(spark, mapping.raw, arguments, values)
-        catalog.execute(spark, catalog.add_partition_statements(mapping.raw, wanted))
+        folders = [one for values in wanted for one in _feeding(spark, mapping.raw, values)]
+        catalog.execute(spark, catalog.add_partition_statements(mapping.raw, folders))
         scanned = scan_registered_lines(spark, mapping.raw)
         rows = typed_file_rows(scanned.where(feeds_any_slice(mapping.raw, wanted)), mapping)
     else:
@@ -189,17 +190,24 @@ def _refuse_unpadded_folders(
             raise SliceError(f"the raw folders spell {values} as {unpadded}; give it as text")
 
 
+def _feeding(spark: SparkSession, raw: RawTable, values: Slice) -> list[Slice]:
+    """Every raw folder of a complete slice's lake partition, which long names can share."""
+    return catalog.stored_raw_slices(spark, raw, values) or [values]
+
+
 def _raw_lines(
     spark: SparkSession, mapping: TableMapping, values: Slice, add_partition: bool, dry_run: bool
 ) -> DataFrame:
     """Register what the load needs and read it. A dry run reads the same files without that."""
     raw = mapping.raw
     if add_partition and raw.partitions:
+        folders = _feeding(spark, raw, values) if values else []
         if dry_run:
-            if not (values and catalog.has_source_partition(spark, raw, values)):
+            is_registered = partial(catalog.has_source_partition, spark, raw)
+            if not (folders and all(map(is_registered, folders))):
                 return scan_lines(spark, raw, values)
-        elif values:
-            catalog.add_source_partition(spark, raw, values)
+        elif folders:
+            catalog.execute(spark, catalog.add_partition_statements(raw, folders))
         else:
             catalog.repair_raw_partitions(spark, raw)
     return scan_registered_lines(spark, raw, values)

@@ -285,6 +285,24 @@ def test_sites_that_share_a_lake_partition_do_not_erase_each_other(spark, zones)
     assert_lake(shop, expected)
 
 
+@pytest.mark.parametrize("site", ["harbour_works_of_the_east", "harbour_works_of_the"])
+@pytest.mark.parametrize("in_one_pass", [False, True])
+def test_a_load_finds_the_unregistered_folders_of_its_partition(spark, zones, site, in_one_pass):
+    stem, sides = "harbour_works_of_the", ("east", "west")
+    shop = provisioned(spark, zones, items_definition(partitions="site"))
+    mapping = shop.mapping("shop", "items")
+    write_files(mapping.raw.location, {f"site={stem}_{x}/a.csv": [f"1|{x}"] for x in sides})
+    catalog.add_source_partition(spark, mapping.raw, {"site": f"{stem}_east"})
+    expected = [(1, side, stem) for side in sides]
+
+    assert_rows(shop.load("shop", "items", {"site": site}, dry_run=True).rows, expected)
+    if in_one_pass:
+        load_slices(spark, mapping, [{"site": site}])
+    else:
+        shop.load("shop", "items", {"site": site})
+    assert_lake(shop, expected)
+
+
 def test_a_slice_value_is_data_and_never_sql(spark, zones):
     sites = ["x' OR '1'='1", "${user.name}", "a/b\\c", "{rows} 100%", "plain"]
     shop = provisioned(spark, zones, items_definition(partitions="site"))
