@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType, TimestampType
 
 from lakeward.functions import numbers, times
 from lakeward.functions.text import cast_bounded_string, cast_string_array
@@ -45,6 +48,20 @@ def read_as(text: Column, column_type: ColumnType) -> Column:
     return times.parse_timestamp(text, declared.format)
 
 
+def convert(value: Column, source_type: DataType, column_type: ColumnType) -> Column:
+    """Read a single value of any type as a declared one, by the rules for its text.
+
+    So 2.9 is no integer, and a number can be an epoch time. But a number never has SAP separators,
+    and a value that is a date or time already needs no pattern.
+    """
+    is_time = isinstance(source_type, DateType | TimestampType | TimestampNTZType)
+    if is_time and column_type.kind in TIME_KINDS:
+        return F.when(F.year(value).between(1, 9999), value.try_cast(column_type.spark_type))
+    if column_type.kind == "decimal" and not isinstance(source_type, StringType):
+        column_type = replace(column_type, format=None)
+    return read_as(value.try_cast("string"), column_type)
+
+
 def write_as(value: Column, column_type: ColumnType) -> Column:
     """The raw form of a typed value, which :func:`read_as` reads back.
 

@@ -19,6 +19,12 @@ _POSITION = ("file_path", "byte_offset")
 _PULSE_FORMULAS = [
     {"new_name": "meter_id", "data_type": "bigint", "source_name": "col1"},
     {"new_name": "seconds_per_pulse", "data_type": "double", "source_name": "900 / int(col5)"},
+    {
+        "new_name": "started_at",
+        "data_type": "timestamp",
+        "length": "unixtime",
+        "source_name": "bigint(col2) - 900",
+    },
 ]
 
 
@@ -49,7 +55,7 @@ def filter_where(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def formula_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each quarter hour's seconds per pulse. The formula fails, giving null, without any pulses."""
+    """Each quarter hour's start and seconds per pulse, which fails to null without any pulses."""
     feeds = Feeds(spark, data_dir)
     feeds.amend(READINGS, use_source_name=True, columns=_PULSE_FORMULAS)
     return typed_rows(feeds.lines(READINGS), feeds.mapping(READINGS), keep=_POSITION)

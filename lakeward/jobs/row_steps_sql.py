@@ -12,9 +12,10 @@ SELECT file_path, byte_offset, {sql.text_array("tags", "item")} AS tags FROM {sq
 
 FILTER_WHERE = f"SELECT file_path, byte_offset, {sql.fields(6)} FROM {sql.TYPED_READINGS}"
 
+_STARTED = f"CAST({sql.integer('col2')}::HUGEINT - 900 AS VARCHAR)"
 FORMULA_COLUMNS = f"""
 SELECT file_path, byte_offset, meter_id, 900 / nullif(pulses, 0) AS seconds_per_pulse,
-       year, month, site
+       {sql.unixtime(_STARTED)} AS started_at, year, month, site
 FROM {sql.TYPED_READINGS}
 """
 

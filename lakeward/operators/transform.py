@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType
 
 from lakeward.errors import MappingError
-from lakeward.functions.conversion import read_as
+from lakeward.functions.conversion import convert, read_as
 from lakeward.functions.json_text import json_array_sql
 from lakeward.functions.text import clean_array, delete_token
 from lakeward.mapping import ColumnMapping, RawTable, TableMapping
@@ -132,15 +132,11 @@ def _null_on_error(value: Column, result_type: DataType) -> Column:
 
 
 def _typed(column: ColumnMapping, source_type: DataType, mapping: TableMapping) -> Column:
-    value = named(column.name)
+    value, declared = named(column.name), mapping.type_of(column)
+    if not declared.is_array:
+        return convert(value, source_type, declared)
     is_text = isinstance(source_type, StringType)
-    if column.type.is_array:
-        value = _as_array(column.name) if is_text else value
-    elif column.type.is_text and not is_text:
-        value = value.cast("string")
-    elif not is_text:
-        return value.try_cast(column.type.spark_type)
-    return read_as(value, mapping.type_of(column))
+    return read_as(_as_array(column.name) if is_text else value, declared)
 
 
 def _summary(error: AnalysisException) -> str:

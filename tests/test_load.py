@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -22,6 +22,7 @@ from lakeward import (
 )
 from lakeward.operators import catalog
 from lakeward.plans.load import load_concurrently, load_slices
+from lakeward.plans.typed import typed_rows
 from lakeward.sinks.lake import full_refresh, overwrite_partition, write_lake, write_lake_files
 from lakeward.sources.lake import scan_lake_files
 from lakeward.sources.raw_files import OVERSIZED_SETTING
@@ -29,6 +30,7 @@ from tests.helpers import (
     ITEM_COLUMNS,
     assert_rows,
     items_definition,
+    items_mapping,
     items_path,
     line_table,
     plan_of,
@@ -342,6 +344,39 @@ def test_formulas_see_cleaned_fields_and_a_failing_one_gives_null(spark, zones):
     assert_lake(shop, [(*row, None) for row in expected])
 
 
+def test_each_type_of_formula_result_reads_as_each_declared_type(spark, zones):
+    declared = {kind: (kind, None) for kind in "integer double decimal boolean varchar date".split()}
+    declared |= {"seconds": ("timestamp", "unixtime"), "millis": ("timestamp", "unixtime_ms")}
+    noon, midnight = datetime(2021, 3, 4, 12), datetime(2021, 3, 4)
+    results = {
+        "20210304L": {
+            **dict.fromkeys(("integer", "double", "decimal"), 20210304),
+            "varchar": "20210304",
+            "date": date(2021, 3, 4),
+            "seconds": datetime(1970, 8, 22, 21, 58, 24),
+            "millis": datetime(1970, 1, 1, 5, 36, 50),
+        },
+        "true": {"boolean": True, "varchar": "true"},
+        "DATE '2021-03-04'": {"varchar": "2021-03-04", "date": noon.date()}
+        | dict.fromkeys(("seconds", "millis"), midnight),
+        f"TIMESTAMP '{noon}'": {"varchar": str(noon), "date": noon.date()}
+        | dict.fromkeys(("seconds", "millis"), noon),
+        "NULL": {},
+    }
+    for fraction in ("2.9D", "2.9F", "2.9BD"):
+        results[fraction] = {"double": 2.9, "decimal": Decimal("2.9"), "varchar": "2.9"}
+        results[fraction]["seconds"] = datetime(1970, 1, 1, 0, 0, 2, 900_000)
+    lines = line_table(spark, {"shop/items/a.csv": [""]})
+    for formula, expected in results.items():
+        columns = [
+            {"new_name": name, "data_type": kind, "length": length, "source_name": formula}
+            for name, (kind, length) in declared.items()
+        ]
+        settings = {"use_source_name": True, "decimal_format": "sap", "partitions": ""}
+        typed = typed_rows(lines, items_mapping(zones, columns=columns, **settings))
+        assert_rows(typed, [tuple(map(expected.get, declared))])
+
+
 @pytest.mark.parametrize("condition", [None, "row_num > 1"])
 def test_a_load_reads_only_its_slice_and_shuffles_no_line(spark, zones, condition):
     write_files(zones.raw_root, {items_path(3): ["1|a"], items_path(4): ["2|b"]})
