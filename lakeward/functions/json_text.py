@@ -5,6 +5,9 @@ They are SQL rather than Columns because the catalog views of raw tables are mad
 ``from_json`` stops at the end of the first value, so it accepts ``{"a":1} junk``. To notice what
 follows, the text is wrapped as ``[<text>, <seal>]``: only if it is exactly one value does the
 parser find the seal in second place.
+
+It would also respell fractions, exponents and minus zero as doubles. Such numbers pass through it
+as marked strings, so that every number, at any depth, comes back exactly as it was written.
 """
 
 from __future__ import annotations
@@ -13,55 +16,54 @@ import json
 
 from lakeward.sqltext import literal
 
-# A token that no data holds by accident.
+# Tokens that no data holds by accident.
 _SEAL = "end-7f3c9b1e52d8"
+_NUMBER_MARK = "num-7f3c9b1e52d8:"
 
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'maxNumLen', '2147483647', 'maxStringLen', '2147483647')"
 )
 
-# Numbers that Spark may not give back faithfully: more digits or a greater exponent than a double
-# holds, and minus zero.
-_FRAGILE_NUMBER = (
-    r"[.eE-](?:(?<=\d{16}.)|\d++(?<=[\d.]{17})|(?<=\d[eE])[+-]?\d{3}|(?<=-)0(?![\d.]))"
-)
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_INTEGER = r"(?:0|-?[1-9]\d*+)(?![.eE])"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_UP_TO_MEMBER_NUMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+-?\d))*+:\s*+)({_NUMBER})'
+# A number in the place of a key is left alone, since quotes would make that valid.
+_UP_TO_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|{_INTEGER})*+)({_NUMBER})(?!\s*+:)'
 
 
 def json_array_sql(text: str) -> str:
     """An array of each element's text, or null unless ``text`` is exactly one JSON array."""
-    return _parse_sealed(text, "array<string>", seal=[_SEAL], seal_key="1")
+    return _unmarked(_parse_sealed(text, "array<string>", seal=[_SEAL], seal_key="1"))
 
 
 def json_object_sql(text: str) -> str:
-    """A map of each top-level member's text, or null unless ``text`` is exactly one JSON object.
+    """A map of the top-level members, or null unless ``text`` is exactly one JSON object.
 
-    Members keep their order, and repeated keys are all there. A string gives its content, JSON
-    null gives null, and any other value gives JSON text.
+    Members keep their order, and repeated keys are all there. Take the values from the map with
+    :func:`member_values_sql`.
     """
     return _parse_sealed(text, "map<string,string>", seal={"seal": _SEAL}, seal_key="'seal'")
 
 
-def member_values_sql(members: str, text: str) -> str:
-    """The values of ``members``, parsed from ``text``, with long numbers exactly as written.
+def member_values_sql(members: str) -> str:
+    """Each member's text: a string's content, null for JSON null, and otherwise JSON text."""
+    return _unmarked(f"map_values({members})")
 
-    The rare text with such a number is parsed a second time with its numbers in quotes.
-    """
-    quoted = f"regexp_replace({text}, {literal(_UP_TO_MEMBER_NUMBER)}, '$1\"$2\"')"
-    as_written = f"map_values(from_json({quoted}, 'map<string,string>', {_STRICT_OPTIONS}))"
-    unless_nested = "(_read, _written) -> if(left(_read, 1) IN ('{', '['), _read, _written)"
+
+def _unmarked(values: str) -> str:
+    nested = literal(f'"{_NUMBER_MARK}([^"]*+)"')
     return (
-        f"CASE WHEN {text} RLIKE {literal(_FRAGILE_NUMBER)}"
-        f" THEN zip_with(map_values({members}), {as_written}, {unless_nested})"
-        f" ELSE map_values({members}) END"
+        f"transform({values}, _value -> CASE"
+        f" WHEN NOT contains(_value, '{_NUMBER_MARK}') THEN _value"
+        f" WHEN startswith(_value, '{_NUMBER_MARK}') THEN substr(_value, {len(_NUMBER_MARK) + 1})"
+        f" ELSE regexp_replace(_value, {nested}, '$1') END)"
     )
 
 
 def _parse_sealed(text: str, value_type: str, seal: object, seal_key: str) -> str:
-    wrapped = f"concat('[', {text}, ',{json.dumps(seal)}]')"
+    marked = f"regexp_replace({text}, {literal(_UP_TO_NUMBER)}, '$1\"{_NUMBER_MARK}$2\"')"
+    wrapped = f"concat('[', {marked}, ',{json.dumps(seal)}]')"
     pair = f"from_json({wrapped}, 'array<{value_type}>', {_STRICT_OPTIONS})"
     is_intact = f"size(_pair) = 2 AND try_element_at(get(_pair, 1), {seal_key}) = '{_SEAL}'"
     # The lambda names the pair, so that it is parsed once however the optimizer inlines.

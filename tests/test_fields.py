@@ -66,6 +66,21 @@ def test_json_numbers_too_long_for_a_double_keep_their_digits(spark):
     assert split(spark, JSON, expected) == {line: (*one, False) for line, one in expected.items()}
 
 
+def test_json_numbers_keep_their_spelling_whatever_else_is_on_the_line(spark):
+    numbers = ("12345678.5", "1.50", "1e3", "0.0001", "-0", "-7")
+    nested = f'[{",".join(numbers)}]'
+    expected = {
+        '{"id": 1.50}': ("1.50", None),
+        '{"id": 1.50, "a.b": -0}': ("1.50", "-0"),
+        f'{{"a.b": {nested}, "id": "2.50"}}': ("2.50", nested),
+    }
+    assert split(spark, JSON, expected) == {line: (*one, False) for line, one in expected.items()}
+    texts = report_table(spark, [[nested]], "text string")
+    assert rows_of(texts.selectExpr(json_array_sql("text"))) == [(numbers,)]
+    bad = ["{1.5: 2}", '{"id": 01.5}', '{"id": 1.}', '{"id": 1.5.5}', '{"id": +1.5}']
+    assert split(spark, JSON, bad) == dict.fromkeys(bad, (None, None, True))
+
+
 def test_a_line_that_is_not_exactly_one_object_is_bad(spark):
     lines = [
         *("", " ", "text", "null", "12", '"id"', "[]", '[{"id": 1}]', '{"id": 1', '{"id": 1,}'),
