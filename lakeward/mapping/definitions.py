@@ -15,6 +15,8 @@ from lakeward.mapping.tables import (
     LoadOptions,
     RawTable,
     TableMapping,
+    json_field,
+    raw_partition_columns,
 )
 from lakeward.mapping.types import ColumnType
 
@@ -120,9 +122,15 @@ def _is_json(definition: Definition) -> bool:
     return str(definition.get("source_format")).lower() == "json"
 
 
+def _partitions(definition: Definition) -> tuple[str, ...]:
+    return tuple(map(str.lower, _words(definition.get("partitions"), separator=",")))
+
+
 def _define_columns(table: str, definition: Definition) -> tuple[ColumnMapping, ...]:
     is_json = _is_json(definition)
     has_formulas = flag(definition.get("use_source_name")) and not is_json
+    is_bare = definition.get("partitions_style") == BARE_FOLDERS
+    taken = raw_partition_columns(_partitions(definition), is_bare)
     columns = []
     for row in definition.get("columns", ()):
         refuse_unknown_settings(row, _COLUMN_SETTINGS, f"a column of {table}")
@@ -135,7 +143,7 @@ def _define_columns(table: str, definition: Definition) -> tuple[ColumnMapping,
             ColumnMapping(
                 name=row["new_name"].strip().lower(),
                 type=ColumnType.declared(row["data_type"], row.get("length")),
-                field=source.lower() if is_json else f"col{len(columns) + 1}",
+                field=json_field(source.lower(), taken) if is_json else f"col{len(columns) + 1}",
                 formula=source if has_formulas and "source_name" in row else None,
                 key=flag(row.get("key")),
                 nullable=flag(row.get("nullable")),
@@ -160,7 +168,7 @@ def _define_raw_table(
         location=location,
         folder=location.removeprefix(zones.raw_root.rstrip("/") + "/"),
         fields=_raw_fields(definition, columns),
-        partitions=tuple(map(str.lower, _words(definition.get("partitions"), separator=","))),
+        partitions=_partitions(definition),
         is_json=_is_json(definition),
         delimiter=definition.get("field_delimiter") or DEFAULT_FIELD_DELIMITER,
         bare_folders=style == BARE_FOLDERS,

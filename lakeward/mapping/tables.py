@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -23,9 +23,11 @@ VISIBLE_NAME = r"[^_./][^/]*"
 
 ROW_NUMBER = "row_num"
 BAD_LINE = "is_bad"
+OWN_TASK = "has_own_task"
 DELIVERY_ORDER = ("arrived_at", "file_path", "byte_offset")
 SOURCE_POSITION = StructType().add("file_path", StringType()).add("byte_offset", LongType())
 
+_KEY_PREFIX = "$."
 _USES_ROW_NUMBER = re.compile(rf"\b{ROW_NUMBER}\b", re.IGNORECASE)
 _SKIPS_HEADER = re.compile(rf"\s*{ROW_NUMBER}\s*>\s*1\s*", re.IGNORECASE)
 
@@ -98,10 +100,7 @@ class RawTable:
 
     @property
     def partition_columns(self) -> tuple[str, ...]:
-        """The partitions as the raw table names them."""
-        if self.bare_folders:
-            return tuple(f"partition_{level}" for level in range(len(self.partitions)))
-        return self.partitions
+        return raw_partition_columns(self.partitions, self.bare_folders)
 
     @property
     def identifier(self) -> str:
@@ -180,7 +179,7 @@ class TableMapping:
         for name, uses in Counter(names).items():
             if uses > 1:
                 yield f"the column name {name!r} is repeated"
-        reserved = reserved_fields(self.raw)
+        reserved = reserved_fields(self.raw.partition_columns)
         for column in self.columns:
             if column.field in reserved or column.field not in self.raw.fields:
                 yield f"{column.field!r} cannot be the source of {column.name}"
@@ -248,10 +247,26 @@ class TableMapping:
         return replace(self, options=replace(self.options, where_condition=condition))
 
 
-def reserved_fields(raw: RawTable) -> set[str]:
-    """Names that a raw record has beside its fields, and that a JSON key therefore cannot take."""
-    about_source = (*DELIVERY_ORDER, "file_bytes", "split_start")
-    return {"", ROW_NUMBER, BAD_LINE, *about_source, *raw.partition_columns}
+def reserved_fields(partition_columns: Iterable[str]) -> set[str]:
+    """Names that a raw record has beside its fields, and that no field can therefore take."""
+    about_source = (*DELIVERY_ORDER, "file_bytes", "split_start", OWN_TASK)
+    return {"", ROW_NUMBER, BAD_LINE, *about_source, *partition_columns}
+
+
+def json_field(key: str, partition_columns: Iterable[str]) -> str:
+    """The name of a JSON key's field: the key itself, or ``$.key`` if that name is taken."""
+    is_taken = key in reserved_fields(partition_columns) or key.startswith(_KEY_PREFIX)
+    return _KEY_PREFIX + key if is_taken else key
+
+
+def json_key(field: str) -> str:
+    """The inverse of :func:`json_field`."""
+    return field.removeprefix(_KEY_PREFIX)
+
+
+def raw_partition_columns(partitions: tuple[str, ...], bare_folders: bool) -> tuple[str, ...]:
+    """The partitions as a raw table names them."""
+    return tuple(f"partition_{at}" for at in range(len(partitions))) if bare_folders else partitions
 
 
 def folders_overlap(first: str, second: str) -> bool:

@@ -19,7 +19,6 @@ from lakeward.errors import LakewardError
 from lakeward.mapping import ColumnType, RawTable, TableMapping, Zones, define_table
 from lakeward.mapping.definitions import BARE_FOLDERS, NAMED_FOLDERS
 from lakeward.mapping.slices import CALENDAR_WIDTHS
-from lakeward.mapping.tables import reserved_fields
 from lakeward.mapping.types import INTEGER_KINDS, SAP_DECIMALS, TEXT_KINDS, TIME_KINDS
 from lakeward.operators.joins import broadcast_if_small
 from lakeward.operators.row_numbers import first_line_positions
@@ -232,11 +231,10 @@ def _name_columns(
     fields = raw.fields or sorted(profiles, key=lambda key: (-profiles[key].filled_rows, key))
     named = {}
     for field in fields:
-        if field not in reserved_fields(raw):
-            name = _plain_name((has_header and profiles[field].usual_first_text) or field)
-            while name in named or name in raw.partitions:
-                name += "_"
-            named[name] = profiles[field]
+        name = _plain_name((has_header and profiles[field].usual_first_text) or field)
+        while name in named or name in raw.partitions:
+            name += "_"
+        named[name] = profiles[field]
     return named
 
 

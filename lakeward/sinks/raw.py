@@ -11,6 +11,7 @@ from lakeward.errors import MappingError
 from lakeward.functions.conversion import write_as
 from lakeward.mapping import ColumnType, SliceArguments, TableMapping
 from lakeward.mapping.slices import any_slice
+from lakeward.mapping.tables import json_key
 from lakeward.operators import catalog
 from lakeward.sources.fields import NULL_MARKER
 from lakeward.sources.lake import distinct_slices
@@ -53,7 +54,7 @@ def land_raw(
 
 def _json_line(mapping: TableMapping) -> Column:
     members = {
-        column.field: write_as(named(column.name), mapping.type_of(column))
+        json_key(column.field): write_as(named(column.name), mapping.type_of(column))
         for column in mapping.columns
     }
     return F.to_json(F.struct(*(value.alias(key) for key, value in members.items())))

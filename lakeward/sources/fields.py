@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakeward.errors import MappingError
 from lakeward.functions.json_text import json_object_sql, member_values_sql
 from lakeward.mapping import RawTable
-from lakeward.mapping.tables import BAD_LINE
+from lakeward.mapping.tables import BAD_LINE, json_key
 from lakeward.sqltext import identifier, literal
 
 # How delimited text spells null.
@@ -23,7 +23,7 @@ NULL_MARKER = "\\N"
 # The members of a JSON line from last to first, so that a search finds the last of equal keys.
 _LAST_FIRST = [
     "reverse(transform(map_keys(_members), _key -> lower(_key))) AS _keys",
-    f"reverse({member_values_sql('_members', 'line')}) AS _values",
+    f"reverse({member_values_sql('_members')}) AS _values",
 ]
 
 
@@ -61,7 +61,7 @@ def json_members(lines: DataFrame) -> DataFrame:
     """
     carried = [identifier(name) for name in lines.columns if name != "line"]
     return (
-        lines.selectExpr("line", f"{json_object_sql('line')} AS _members", *carried)
+        lines.selectExpr(f"{json_object_sql('line')} AS _members", *carried)
         .selectExpr(*_LAST_FIRST, "reverse(map_keys(_members)) AS _spellings", *carried)
         .selectExpr("*", "size(array_distinct(_keys)) = size(_keys) AS _all_differ")
         .selectExpr(
@@ -96,11 +96,11 @@ def _delimited_projections(raw: RawTable) -> list[list[str]]:
 
 def _json_projections(raw: RawTable) -> list[list[str]]:
     values = {
-        field: f"get(_values, int(array_position(_keys, {literal(field)})) - 1)"
+        field: f"get(_values, int(array_position(_keys, {literal(json_key(field))})) - 1)"
         for field in raw.fields
     }
     return [
-        ["line", f"{json_object_sql('line')} AS _members"],
+        [f"{json_object_sql('line')} AS _members"],
         _LAST_FIRST,
         [_as_columns({**values, BAD_LINE: "_keys IS NULL"})],
     ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -197,6 +198,20 @@ def test_refused_and_dry_calls_change_nothing(spark, zones):
     assert_rows(catalog.source_partitions(spark, shop.mapping("shop", "items").raw), [])
 
 
+def test_json_keys_may_be_named_like_what_a_load_knows_about_a_line(spark, zones):
+    keys = ["file_path", "Row_Num", "is_bad", "line", "year", "$.year"]
+    columns = [
+        {"new_name": f"c{n}", "data_type": "integer", "source_name": key}
+        for n, key in enumerate(keys)
+    ]
+    line = json.dumps({key: n for n, key in enumerate(keys)})
+    write_files(zones.raw_root, {items_path(3): [line, line]})
+    settings = {"source_format": "json", "where_condition": "row_num = 2 AND `$.row_num` = 1"}
+    shop = provisioned(spark, zones, items_definition(columns=columns, **settings))
+    shop.load("shop", "items", MARCH)
+    assert_lake(shop, [(*range(len(keys)), "2021", "03")])
+
+
 def test_a_failed_job_keeps_the_old_rows(spark, zones):
     write_files(zones.raw_root, {items_path(3): ['{"id": 1}', '{"id": 2']})
     shop = with_old_rows(spark, zones, source_format="json")

@@ -105,7 +105,6 @@ def test_column_beats_table_beats_call_beats_default():
         {"columns": [column("month")]},
         {"columns": [column("unit price")]},
         {"columns": [column("a", nulable=True)]},
-        {"columns": [column("a", source_name="row_num")], "source_format": "json"},
         {"partitions_style": "flat"},
         {"date_format": "ww"},
         {"delimiter": ";"},
