@@ -11,7 +11,10 @@ to be taken from that hidden ``.spark-staging-*`` folder.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +23,11 @@ from lakeward import storage
 from lakeward.errors import LakewardError, MappingError, SliceError
 from lakeward.mapping import LakeTable, Slice, SliceArguments
 from lakeward.mapping.slices import as_stored, leading_slice, partition_text
+from lakeward.operators import catalog
 from lakeward.sources.lake import (
     MISSING_PARTITION_VALUE,
     filter_slices,
+    has_stream_log,
     require_registered,
     stored_slices,
 )
@@ -41,12 +46,14 @@ _EMPTYING_OPTIONS = properties(
     }
 )
 
+_WHOLE = "whole_table"
+
 _IGNORE_OPTIONS_SETTING = "spark.sql.legacy.readFileSourceTableCacheIgnoreOptions"
 
 
 def write_lake(rows: DataFrame, table: LakeTable) -> None:
     """Append rows by column name, each to the partition that its own values name."""
-    require_registered(rows.sparkSession, table)
+    _require_writable(rows.sparkSession, table)
     _by_partition(_conform(rows, table), table).write.insertInto(table.identifier)
 
 
@@ -98,12 +105,32 @@ def full_refresh(rows: DataFrame, table: LakeTable, *, grouped: bool = False) ->
     rows = _conform(rows, table)
     if table.partitions:
         return _replace_under(rows, table, {}, grouped)
-    require_registered(spark, table)
-    written = Observation()
-    # Spark clears an unpartitioned table before it writes, so all that can fail happens first.
-    with storage.staged(rows.observe(written, F.count("*").alias("rows"))) as complete:
-        complete.write.insertInto(table.identifier, overwrite=True)
-    return written.get["rows"]
+    _require_writable(spark, table)
+    with _as_only_partition(spark, table) as alias:
+        count, _ = swap_in_partitions(rows.withColumn(_WHOLE, F.lit(_WHOLE)), alias)
+    if not count:
+        rows.limit(0).write.insertInto(table.identifier, overwrite=True)
+    spark.catalog.refreshTable(table.identifier)
+    return count
+
+
+@contextmanager
+def _as_only_partition(spark: SparkSession, table: LakeTable) -> Iterator[LakeTable]:
+    """Register an unpartitioned table's folder as the one partition of a short-lived table.
+
+    Spark clears an unpartitioned table before it writes, but a partition only afterwards.
+    """
+    location = storage.absolute_path(spark, table.location)
+    with storage.temporary_folder(spark, "_refresh", location.rpartition("/")[0]) as work:
+        name = f"{table.name}__refresh_{uuid.uuid4().hex[:12]}"
+        alias = replace(table, name=name, location=work, partitions=(_WHOLE,))
+        catalog.create_lake_table(spark, alias)
+        try:
+            whole = f"{partition_clause({_WHOLE: _WHOLE})} LOCATION {literal(location)}"
+            spark.sql(f"ALTER TABLE {alias.identifier} ADD {whole}")
+            yield alias
+        finally:
+            spark.sql(f"DROP TABLE {alias.identifier}")
 
 
 def swap_in_partitions(rows: DataFrame, table: LakeTable) -> tuple[int, list[Slice]]:
@@ -112,7 +139,7 @@ def swap_in_partitions(rows: DataFrame, table: LakeTable) -> tuple[int, list[Sli
     Returns the number of rows and the slices that were written.
     """
     spark = rows.sparkSession
-    require_registered(spark, table)
+    _require_writable(spark, table)
     if spark.conf.get(_IGNORE_OPTIONS_SETTING, "false").lower() == "true":
         raise LakewardError(f"{_IGNORE_OPTIONS_SETTING} would make this replace the whole table")
     written = Observation()
@@ -133,11 +160,17 @@ def swap_in_partitions(rows: DataFrame, table: LakeTable) -> tuple[int, list[Sli
 def purge_partition(spark: SparkSession, table: LakeTable, slice_args: SliceArguments) -> None:
     """Remove all rows under a complete or leading partial slice. An absent slice is no error."""
     values = _replaceable_slice(table, slice_args)
-    require_registered(spark, table)
+    _require_writable(spark, table)
     if stored_slices(spark, table, values):
         _empty(spark, table, values)
 
 
+def _require_writable(spark: SparkSession, table: LakeTable) -> None:
+    require_registered(spark, table)
+    if has_stream_log(spark, table):
+        raise LakewardError(f"{table.name} belongs to a stream, whose log would hide other writes")
+
+
 def _replaceable_slice(table: LakeTable, slice_args: SliceArguments) -> Slice:
     values = leading_slice(slice_args, table.partitions)
     if not values:

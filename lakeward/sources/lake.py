@@ -65,6 +65,11 @@ def require_registered(spark: SparkSession, table: LakeTable) -> None:
         raise MappingError(f"the declaration of {table.name} has changed; provision it again")
 
 
+def has_stream_log(spark: SparkSession, table: LakeTable) -> bool:
+    """Whether a streaming file sink writes here. Spark then reads only the files in its log."""
+    return storage.exists(spark, f"{table.location}/_spark_metadata")
+
+
 def scan_lake(
     spark: SparkSession, table: LakeTable, slice_args: SliceArguments | None = None
 ) -> DataFrame:

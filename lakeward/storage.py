@@ -57,6 +57,12 @@ def publish_folder(spark: SparkSession, finished: str, location: str) -> None:
         raise LakewardError(f"cannot publish {finished} as {location}")
 
 
+def absolute_path(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and all its folders, as Hadoop spells it."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def qualified_uri(spark: SparkSession, location: str) -> str:
     """The location as an encoded URI with a scheme, which means the same on every machine."""
     filesystem, path = _resolve(spark, location)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakeward import storage
-from lakeward.errors import MappingError
+from lakeward.errors import LakewardError, MappingError
 from lakeward.mapping import LakeTable, TableMapping
 from lakeward.mapping.tables import DELIVERY_ORDER
 from lakeward.operators import catalog
@@ -19,7 +19,7 @@ from lakeward.operators.merge import latest_per_key, merged_rows
 from lakeward.operators.transform import partition_columns
 from lakeward.plans.typed import typed_file_rows, typed_rows
 from lakeward.sinks.lake import replace_slices, swap_in_partitions
-from lakeward.sources.lake import filter_slices, scan_lake
+from lakeward.sources.lake import filter_slices, has_stream_log, scan_lake, scan_lake_files
 from lakeward.sources.line_tables import table_lines
 from lakeward.sources.raw_files import stream_lines
 
@@ -34,7 +34,8 @@ def append_typed_rows(lines: DataFrame, mapping: TableMapping) -> DataStreamWrit
     """Append the typed row of every line to the mapping's lake location.
 
     Spark's file sink commits each batch in a log inside that folder, so the table belongs to this
-    stream alone, and is read with :func:`lakeward.sources.lake.scan_lake_files`.
+    stream alone, and is read with :func:`lakeward.sources.lake.scan_lake_files`. A table that has
+    rows from elsewhere is refused, and so are batch writes once the stream has begun.
     """
     return _append_to(typed_stream(lines, mapping), mapping.lake)
 
@@ -137,5 +138,9 @@ def _refuse_row_numbers(mapping: TableMapping) -> None:
 
 
 def _append_to(rows: DataFrame, table: LakeTable) -> DataStreamWriter:
+    spark = rows.sparkSession
+    if not has_stream_log(spark, table) and storage.exists(spark, table.location):
+        if not scan_lake_files(spark, table).isEmpty():
+            raise LakewardError(f"{table.name} has rows, which the log of a stream would hide")
     writer = rows.writeStream.format("parquet").option("path", table.location)
     return writer.partitionBy(*table.partitions) if table.partitions else writer

@@ -285,6 +285,21 @@ def test_an_unpartitioned_table_is_replaced_whole_but_not_by_a_failing_load(spar
     assert_lake(shop, [(2, "b")])
 
 
+def test_an_unpartitioned_refresh_survives_a_failure_in_its_last_write(spark, zones):
+    shop = provisioned(spark, zones, items_definition(partitions=""))
+    table = shop.mapping("shop", "items").lake
+    full_refresh(spark.sql("SELECT 1 AS id, 'old' AS name"), table)
+    # This value can be staged as it is, and overflows only as it is stored in the table's type.
+    too_large = spark.range(1, 2).selectExpr("id * 1e30 AS id", "'new' AS name")
+    with pytest.raises(PySparkException, match="(?i)overflow"):
+        full_refresh(too_large, table)
+    assert_lake(shop, [(1, "old")])
+
+    assert full_refresh(too_large.where("false"), table) == 0
+    assert_lake(shop, [])
+    assert spark.sql(f"SHOW TABLES IN {zones.lake_schema}").where("NOT isTemporary").count() == 1
+
+
 def test_sites_that_share_a_lake_partition_do_not_erase_each_other(spark, zones):
     stem = "harbour_works_of_the"
     files = {f"shop/items/2021/{stem}_{side}/a.csv": [f"1|{side}"] for side in ("east", "west")}

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from lakeward import MappingError
+from lakeward import LakewardError, MappingError
 from lakeward.operators.catalog import create_lake_table
 from lakeward.sinks.lake import full_refresh, write_lake
 from lakeward.sources.lake import scan_lake, scan_lake_files
@@ -63,6 +63,19 @@ def test_appended_lines_arrive_exactly_once(spark, zones, stream):
     stream.repeat_last_batch(job)
     expected = [(1, "a", "2021", "03")] * 2 + [(None, None, "2021", "04")]
     assert_rows(scan_lake_files(spark, mapping.lake), expected)
+    create_lake_table(spark, mapping.lake)
+    with pytest.raises(LakewardError, match="belongs to a stream"):
+        write_lake(scan_lake_files(spark, mapping.lake), mapping.lake)
+
+
+def test_a_stream_does_not_hide_the_rows_of_a_loaded_table(spark, zones, stream):
+    mapping, old = items_mapping(zones), [(8, "old", "2021", "03")]
+    create_lake_table(spark, mapping.lake)
+    write_lake(spark.createDataFrame(old, mapping.lake.struct), mapping.lake)
+    job = partial(loads.append_typed_rows, mapping=mapping)
+    with pytest.raises(LakewardError, match="has rows"):
+        stream.deliver(job, line_table(spark, {items_path(4): ["1|a"]}))
+    assert_rows(scan_lake_files(spark, mapping.lake), old)
 
 
 def test_a_mapping_that_needs_row_numbers_cannot_be_appended(spark, zones):
