@@ -52,7 +52,7 @@ def _broadcast_limit(side: DataFrame) -> int:
     return int(side.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def _measure(side: DataFrame) -> tuple[DataFrame, bool]:
+def measure(side: DataFrame) -> tuple[DataFrame, bool]:
     """Materialise a table, and tell whether it is small enough to broadcast."""
     size = Observation()
     stored = storage.checkpoint(side.observe(size, F.sum(_row_bytes(side)).alias("bytes")))
@@ -65,7 +65,7 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     Deciding before the join starts spares the large side the shuffle write that adaptive
     execution needs to find out the same. Use this where no join key can be hot.
     """
-    stored, is_small = _measure(side)
+    stored, is_small = measure(side)
     return F.broadcast(stored) if is_small else stored
 
 
@@ -78,7 +78,7 @@ class Lookup:
     """
 
     def __init__(self, side: DataFrame, keys: Sequence[str]):
-        self._side, self._is_small = _measure(side)
+        self._side, self._is_small = measure(side)
         self._keys = list(keys)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:

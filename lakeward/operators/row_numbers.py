@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from lakeward import storage
 from lakeward.mapping.tables import ROW_NUMBER
-from lakeward.operators.joins import broadcast_if_small
+from lakeward.operators.joins import broadcast_if_small, measure
 
 BLOCK_SETTING = "spark.lakeward.blockBytes"
 DEFAULT_BLOCK_BYTES = 8 * 2**20
 
-_SCAN_PARALLELISM = "spark.sql.files.minPartitionNum"
+# The low 33 bits of a monotonically increasing id count the rows of its task.
+_PLACE_IN_TASK = 2**33 - 1
 
 _POSITION = ["file_path", "byte_offset"]
 _BLOCK = ["file_path", "_block"]
@@ -56,9 +57,23 @@ def first_line_positions(lines: DataFrame) -> DataFrame:
 
 
 def drop_first_lines(lines: DataFrame) -> DataFrame:
-    """Keep the rows of a line table with ``row_num > 1``, without numbering or sorting any."""
-    first = broadcast_if_small(first_line_positions(lines))
-    return lines.join(first, _POSITION, "left_anti")
+    """Keep the rows of a line table with ``row_num > 1``, without numbering or sorting any.
+
+    If there are too many files to broadcast their first offsets, only lines up to the greatest of
+    these are shuffled for the join.
+    """
+    first, is_small = measure(first_line_positions(lines))
+    if is_small:
+        return lines.join(F.broadcast(first), _POSITION, "left_anti")
+    may_be_first = F.col("byte_offset") <= first.agg(F.max("byte_offset")).first()[0]
+    early = lines.where(may_be_first).join(first, _POSITION, "left_anti")
+    return early.unionByName(lines.where(~may_be_first))
+
+
+def drop_scanned_first_lines(lines: DataFrame) -> DataFrame:
+    """Keep ``row_num > 1`` of the unfiltered lines of a text scan that has a task per split."""
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_TASK)
+    return lines.withColumn("_place", place).where("_place > 0 OR split_start > 0").drop("_place")
 
 
 def number_scanned_lines(lines: DataFrame) -> DataFrame:
@@ -66,9 +81,9 @@ def number_scanned_lines(lines: DataFrame) -> DataFrame:
 
     Text scans have no offsets, but a task reads each split in order. A first pass notes how many
     lines each split has and where in its task it starts, which gives every line its number in
-    the second pass. Should the passes ever disagree, the job fails rather than miscount.
+    the second pass. Should the passes ever disagree, the job fails rather than miscount. A scan
+    with a task per split is safest, since other splits change with the number of cores.
     """
-    _keep_splits_stable(lines)
     piece = ["file_path", "split_start"]
     lines = lines.withColumn("_read", F.monotonically_increasing_id())
     splits = lines.groupBy(*piece).agg(F.min("_read").alias("_first"), F.count("*").alias("_lines"))
@@ -95,10 +110,3 @@ def _number_blocks(whole_blocks: DataFrame, among: DataFrame) -> DataFrame:
 
 def _lines_before(order: str) -> Column:
     return F.sum("_lines").over(Window.partitionBy("file_path").orderBy(order)) - F.col("_lines")
-
-
-def _keep_splits_stable(lines: DataFrame) -> None:
-    """Spark sizes splits by the current number of cores, which a lost executor would change."""
-    spark = lines.sparkSession
-    if spark.conf.get(_SCAN_PARALLELISM, None) is None:
-        spark.conf.set(_SCAN_PARALLELISM, max(spark.sparkContext.defaultParallelism, 1))

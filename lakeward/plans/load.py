@@ -121,7 +121,7 @@ def load_slices(
             _refuse_unpadded_folders(spark, mapping.raw, arguments, values)
         folders = [one for values in wanted for one in _feeding(spark, mapping.raw, values)]
         catalog.execute(spark, catalog.add_partition_statements(mapping.raw, folders))
-        scanned = scan_registered_lines(spark, mapping.raw)
+        scanned = scan_registered_lines(spark, mapping.raw, task_per_split=mapping.uses_row_number)
         rows = typed_file_rows(scanned.where(feeds_any_slice(mapping.raw, wanted)), mapping)
     else:
         rows = typed_rows(lines_of_slices(lines, mapping.raw, wanted), mapping)
@@ -205,9 +205,9 @@ def _raw_lines(
         if dry_run:
             is_registered = partial(catalog.has_source_partition, spark, raw)
             if not (folders and all(map(is_registered, folders))):
-                return scan_lines(spark, raw, values)
+                return scan_lines(spark, raw, values, task_per_split=mapping.uses_row_number)
         elif folders:
             catalog.execute(spark, catalog.add_partition_statements(raw, folders))
         else:
             catalog.repair_raw_partitions(spark, raw)
-    return scan_registered_lines(spark, raw, values)
+    return scan_registered_lines(spark, raw, values, task_per_split=mapping.uses_row_number)

@@ -10,9 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.mapping import Slice, SliceArguments, TableMapping
-from lakeward.mapping.tables import ROW_NUMBER
+from lakeward.mapping.tables import OWN_TASK, ROW_NUMBER
 from lakeward.operators.barrier import computed_once
-from lakeward.operators.row_numbers import drop_first_lines, file_row_number, number_scanned_lines
+from lakeward.operators.row_numbers import (
+    drop_first_lines,
+    drop_scanned_first_lines,
+    file_row_number,
+    number_scanned_lines,
+)
 from lakeward.operators.transform import kept_records, partition_columns, type_records
 from lakeward.sources.fields import split_fields
 from lakeward.sources.lake import distinct_slices
@@ -62,10 +67,16 @@ def typed_file_rows(scanned: DataFrame, mapping: TableMapping) -> DataFrame:
     """The lake rows of a scan, or a stream, of raw text files.
 
     A compressed file cannot be split. Where one is large, its task only unpacks it, and its lines
-    are dealt out to be typed and written in parallel. No other line is shuffled.
+    are dealt out to be typed and written in parallel. No other line is shuffled. A scan with a
+    task per split is read only once if ``row_num`` serves just to skip headers.
     """
+    skips_in_scan = mapping.only_skips_header and OWN_TASK in scanned.columns
+    if skips_in_scan:
+        mapping = mapping.with_condition(None)
 
     def numbered(lines: DataFrame) -> DataFrame:
+        if skips_in_scan:
+            return drop_scanned_first_lines(lines)
         return number_scanned_lines(lines) if mapping.uses_row_number else lines
 
     oversized = in_oversized_file(scanned.sparkSession)

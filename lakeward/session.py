@@ -9,6 +9,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,6 +73,27 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.unset(key)
 
 
+def scan_with_task_per_split(
+    spark: SparkSession, read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """A file scan in which each split has a task of its own, whatever the number of cores.
+
+    Spark packs splits by the settings of the session that opened the files. So ``read`` gets a
+    private session, and the caller's stays as it is, also for jobs that run beside this one.
+    """
+    private = spark.newSession()
+    for key, value in spark.conf.getAll.items() - private.conf.getAll.items():
+        if private.conf.isModifiable(key) or not key.startswith("spark."):
+            private.conf.set(key, value)
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    private.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+    private.conf.unset("spark.sql.files.maxPartitionNum")
+    scan = read(private)
+    # A union belongs to the session of its first part, which the optimizer then drops.
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in scan.schema)
+    return spark.range(0).select(*nulls).where("false").union(scan)
+
+
 def run_together(
     spark: SparkSession, actions: Sequence[Callable[[], object]], max_parallel: int = 8
 ) -> list[Future]:

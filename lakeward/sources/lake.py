@@ -44,18 +44,31 @@ def catalog_entry(spark: SparkSession, table: LakeTable) -> dict:
     """What the catalog holds about a table: its location, comment, properties and so on."""
     if not spark.catalog.tableExists(table.identifier):
         raise MappingError(f"lake table {table.name} is not registered; provision its flow first")
-    (entry,) = spark.sql(f"DESCRIBE TABLE EXTENDED {table.identifier} AS JSON").first()
+    return describe_table(spark, table.identifier)
+
+
+def describe_table(spark: SparkSession, quoted_name: str) -> dict:
+    """The catalog's entry for any registered table."""
+    (entry,) = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted_name} AS JSON").first()
     return json.loads(entry)
 
 
+def is_stored_as(
+    spark: SparkSession, entry: dict, location: str, partitions: Sequence[str]
+) -> bool:
+    """Whether a catalog entry has this location and these partition columns."""
+    return (
+        entry.get("partition_columns", []) == list(partitions)
+        and "location" in entry
+        and storage.same_location(spark, entry["location"], location)
+    )
+
+
 def is_registered_as_declared(spark: SparkSession, table: LakeTable) -> bool:
     """Whether a registered table has the declared columns, partitions and location."""
-    entry = catalog_entry(spark, table)
     return (
-        spark.table(table.identifier).schema.simpleString() == table.struct.simpleString()
-        and entry.get("partition_columns", []) == list(table.partitions)
-        and "location" in entry
-        and storage.same_location(spark, entry["location"], table.location)
+        is_stored_as(spark, catalog_entry(spark, table), table.location, table.partitions)
+        and spark.table(table.identifier).schema.simpleString() == table.struct.simpleString()
     )
 
 

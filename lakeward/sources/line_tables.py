@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pathlib import PurePosixPath
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward import storage
@@ -20,6 +20,7 @@ from lakeward.mapping import RawTable, Slice, SliceArguments
 from lakeward.mapping.slices import any_slice
 from lakeward.operators.barrier import computed_once
 from lakeward.operators.row_numbers import number_scanned_lines
+from lakeward.session import scan_with_task_per_split
 from lakeward.sources import layout
 
 POSITION_SCHEMA = "file_path string, byte_offset bigint, arrived_at timestamp_ntz"
@@ -37,24 +38,46 @@ def line_table_of_files(spark: SparkSession, raw_root: str, folder: str) -> Data
     A file arrived when it was last modified. ``byte_offset`` orders a file's lines as it should,
     but is not their exact position, which a text scan does not know.
     """
-    root = storage.qualified_uri(spark, raw_root)
-    files = spark.read.text(storage.escape_glob(f"{raw_root}/{folder}"), recursiveFileLookup=True)
-    scanned = files.selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_block_start AS split_start",
-        "_metadata.file_modification_time AS modified",
-        "value AS line",
+    lines = _numbered_lines(spark, raw_root, [folder])
+    return lines.selectExpr(
+        "file_path", "split_start + row_num AS byte_offset", "arrived_at", "line"
     )
-    levels = len(PurePosixPath(urlsplit(root).path).parts)
-    below_root = F.regexp_replace("file_path", rf"\A[^:]+:(?://[^/]*)?(?:[^/]*/){{{levels}}}", "")
-    return number_scanned_lines(scanned).select(
-        layout.decoded_path(below_root).alias("file_path"),
-        F.expr("split_start + row_num AS byte_offset"),
-        as_utc(F.col("modified")).alias("arrived_at"),
-        "line",
+
+
+def line_table_of_paths(spark: SparkSession, raw_root: str, paths: Sequence[str]) -> DataFrame:
+    """Just these files of the raw zone as a line table, with line numbers for ``byte_offset``."""
+    lines = _numbered_lines(spark, raw_root, paths)
+    return lines.selectExpr("file_path", "row_num AS byte_offset", "arrived_at", "line")
+
+
+def listed_files(spark: SparkSession, raw_root: str, folder: str) -> DataFrame:
+    """``file_path`` and ``last_arrival`` of the visible files below a folder. None is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(storage.escape_glob(f"{raw_root}/{folder}")).select(
+        _below_root(spark, raw_root).alias("file_path"),
+        as_utc(F.col("modificationTime")).alias("last_arrival"),
     )
 
 
+def _below_root(spark: SparkSession, raw_root: str) -> Column:
+    levels = len(PurePosixPath(urlsplit(storage.qualified_uri(spark, raw_root)).path).parts)
+    root = rf"\A[^:]+:(?://[^/]*)?(?:[^/]*/){{{levels}}}"
+    return layout.decoded_path(F.regexp_replace("_metadata.file_path", root, ""))
+
+
+def _numbered_lines(spark: SparkSession, raw_root: str, paths: Sequence[str]) -> DataFrame:
+    def read(session: SparkSession) -> DataFrame:
+        locations = [storage.escape_glob(f"{raw_root}/{path}") for path in paths]
+        return session.read.text(locations, recursiveFileLookup=True).select(
+            _below_root(spark, raw_root).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            as_utc(F.col("_metadata.file_modification_time")).alias("arrived_at"),
+            F.col("value").alias("line"),
+        )
+
+    return number_scanned_lines(scan_with_task_per_split(spark, read))
+
+
 def table_lines(
     lines: DataFrame, raw: RawTable, slice_args: SliceArguments | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ Plain and compressed files may share a folder; the extension decides how each is
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +15,11 @@ from lakeward import storage
 from lakeward.errors import MappingError
 from lakeward.mapping import RawTable, SliceArguments
 from lakeward.mapping.slices import any_slice
-from lakeward.mapping.tables import VISIBLE_NAME
+from lakeward.mapping.tables import OWN_TASK, VISIBLE_NAME
+from lakeward.session import scan_with_task_per_split
 from lakeward.sources import layout
 from lakeward.sources.fields import split_fields
+from lakeward.sources.lake import describe_table, is_stored_as
 from lakeward.sqltext import literal
 
 OVERSIZED_SETTING = "spark.lakeward.maxCompressedBytesPerTask"
@@ -34,29 +37,42 @@ _LINE_COLUMNS = (
     "_metadata.file_block_start AS split_start",
     "value AS line",
 )
+_NO_LINES = "SELECT '' file_path, 0L file_bytes, 0L split_start, '' line WHERE false"
 
 
 def scan_registered_lines(
-    spark: SparkSession, raw: RawTable, slice_args: SliceArguments | None = None
+    spark: SparkSession,
+    raw: RawTable,
+    slice_args: SliceArguments | None = None,
+    *,
+    task_per_split: bool = False,
 ) -> DataFrame:
     """The lines of the partitions that the catalog knows, each split in file order.
 
     The columns are ``file_path`` (a URI), ``file_bytes``, ``split_start``, ``line`` and the raw
-    partitions.
+    partitions. ``task_per_split`` gives each split a task of its own, which tells a file's first
+    line without counting, and adds the column ``has_own_task`` to say so.
     """
-    if not spark.catalog.tableExists(raw.lines_identifier):
-        raise MappingError(f"raw table {raw.name} is not registered; provision its flow first")
-    spark.catalog.refreshTable(raw.lines_identifier)
+    _require_registered(spark, raw)
     values = any_slice(slice_args, raw.partitions)
     wanted = layout.feeds_slice(raw, values) & layout.is_regular_partition(raw, values)
-    files = spark.table(raw.lines_identifier).where(wanted)
     if raw.name_pattern != VISIBLE_NAME:
-        files = files.where(F.rlike("_metadata.file_name", F.lit(rf"\A(?:{raw.name_pattern})\z")))
-    return files.selectExpr(*_LINE_COLUMNS, *raw.partition_columns)
+        wanted &= F.rlike("_metadata.file_name", F.lit(rf"\A(?:{raw.name_pattern})\z"))
+
+    def read(session: SparkSession) -> DataFrame:
+        session.catalog.refreshTable(raw.lines_identifier)
+        files = session.table(raw.lines_identifier).where(wanted)
+        return files.selectExpr(*_LINE_COLUMNS, *raw.partition_columns)
+
+    return _scan(spark, read, task_per_split)
 
 
 def scan_lines(
-    spark: SparkSession, raw: RawTable, slice_args: SliceArguments | None = None
+    spark: SparkSession,
+    raw: RawTable,
+    slice_args: SliceArguments | None = None,
+    *,
+    task_per_split: bool = False,
 ) -> DataFrame:
     """Like :func:`scan_registered_lines`, but straight from storage, without a catalog.
 
@@ -64,11 +80,15 @@ def scan_lines(
     their leading zeros, and strays are left out.
     """
     pattern = layout.slice_glob(raw, any_slice(slice_args, raw.partitions))
-    if folders := [storage.escape_glob(found) for found in storage.glob_folders(spark, pattern)]:
-        lines = spark.read.text(folders, recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
-    else:
-        lines = spark.sql("SELECT '' file_path, 0L file_bytes, 0L split_start, '' line WHERE false")
-    return _in_layout(lines, raw)
+    folders = [storage.escape_glob(found) for found in storage.glob_folders(spark, pattern)]
+
+    def read(session: SparkSession) -> DataFrame:
+        if not folders:
+            return _in_layout(session.sql(_NO_LINES), raw)
+        files = session.read.text(folders, recursiveFileLookup=True)
+        return _in_layout(files.selectExpr(*_LINE_COLUMNS), raw)
+
+    return _scan(spark, read, task_per_split)
 
 
 def stream_lines(spark: SparkSession, raw: RawTable, **options: object) -> DataFrame:
@@ -119,6 +139,22 @@ def in_oversized_file(spark: SparkSession) -> Column:
     return F.expr(f"file_bytes > {limit} AND file_path RLIKE {literal(_COMPRESSED)}")
 
 
+def _require_registered(spark: SparkSession, raw: RawTable) -> None:
+    if not spark.catalog.tableExists(raw.lines_identifier):
+        raise MappingError(f"raw table {raw.name} is not registered; provision its flow first")
+    entry = describe_table(spark, raw.lines_identifier)
+    if not is_stored_as(spark, entry, raw.location, raw.partition_columns):
+        raise MappingError(f"the declaration of {raw.name} has changed; provision it again")
+
+
+def _scan(
+    spark: SparkSession, read: Callable[[SparkSession], DataFrame], task_per_split: bool
+) -> DataFrame:
+    if not task_per_split:
+        return read(spark)
+    return scan_with_task_per_split(spark, read).withColumn(OWN_TASK, F.lit(True))
+
+
 def _in_layout(lines: DataFrame, raw: RawTable) -> DataFrame:
     """Drop strays and add the partitions. Spark applies tests of the path to its file listing."""
     path = layout.decoded_path(F.substring_index("file_path", "/", -len(raw.partitions) - 2))

@@ -17,6 +17,7 @@ from lakeward.jobs import (
     deliveries_sql,
     lake_tables,
     lake_tables_sql,
+    loads,
     mapping_aids,
     mapping_aids_sql,
 )
@@ -59,6 +60,13 @@ def test_a_job_returns_what_its_sql_states(outcomes, export, job, sql):
     assert_rows(result, rows_of(expected))
 
 
+def test_a_job_leaves_the_settings_of_its_session_alone(spark, data_root):
+    session = spark.newSession()
+    before = session.conf.getAll
+    loads.load_orders_slice(session, str(data_root / "sf0.001")).count()
+    assert session.conf.getAll == before
+
+
 def test_compaction_leaves_one_file_per_month_and_the_same_rows(spark, export):
     result = lake_tables.compact_lake_slices(spark, str(export)).toArrow()
     expected = query_export(export, lake_tables_sql.LEDGER_SLICE_CONTENTS)

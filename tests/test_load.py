@@ -417,6 +417,22 @@ def test_a_load_reads_only_its_slice_and_shuffles_no_line(spark, zones, conditio
     assert "Python" not in plan_of(rows)
 
 
+def test_headers_are_skipped_in_one_scan_however_the_session_packs_files(spark, zones, setting):
+    for name, value in {"maxPartitionBytes": 900, "openCostInBytes": 1, "maxPartitionNum": 2}.items():
+        setting(f"spark.sql.files.{name}", value)
+    sizes = {"a.csv": 0, "b.csv": 1, "c.csv": 2, "d.csv": 1000, "e.csv.gz": 1000}
+    files = {items_path(3, name): ["0", *map(str, range(size))] for name, size in sizes.items()}
+    write_files(zones.raw_root, files)
+    shop = provisioned(spark, zones, items_definition(where_condition="row_num > 1"))
+    settings = spark.conf.getAll
+
+    plan = plan_of(shop.load("shop", "items", MARCH).rows)
+
+    assert plan.count("Scan") == 1 and "Exchange" not in plan
+    assert_lake(shop, [(n, None, "2021", "03") for size in sizes.values() for n in range(size)])
+    assert spark.conf.getAll == settings
+
+
 def test_a_large_gzip_file_is_typed_and_written_by_many_tasks(spark, zones, setting):
     setting(OVERSIZED_SETTING, 500)
     sizes = {"large.csv.gz": 2000, "small.csv.gz": 3, "plain.csv": 2000}
@@ -520,6 +536,7 @@ def test_a_changed_mapping_does_not_load_into_the_old_table(spark, zones):
     for change in (
         {"columns": ITEM_COLUMNS[::-1]},
         {"target_location": f"{zones.lake_root}/moved"},
+        {"source_location": f"{zones.raw_root}/moved"},
     ):
         with pytest.raises(MappingError, match="provision"):
             Ingestion(spark, project.amend("shop", "items", **change)).load("shop", "items", MARCH)

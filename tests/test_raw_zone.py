@@ -127,6 +127,15 @@ def test_first_lines_are_dropped_without_a_shuffle(spark):
     assert_rows(body.select("file_path", "line"), [("a", "1"), ("a", "h")])
 
 
+def test_with_too_many_files_to_broadcast_only_early_lines_are_shuffled(spark, setting, tmp_path):
+    setting(BROADCAST_SETTING, 0)
+    lines = line_table(spark, {"a": ["h", "1", "h"], "b": ["gone", "h", "2"]})
+    lines.where("line <> 'gone'").write.parquet(str(tmp_path / "lines"))
+    body = drop_first_lines(spark.read.parquet(str(tmp_path / "lines")))
+    assert "<= 107" in plan_of(body) and "> 107" in plan_of(body)
+    assert_rows(body.select("file_path", "line"), [("a", "1"), ("a", "h"), ("b", "2")])
+
+
 @pytest.mark.parametrize("block_bytes", [700, 2**20])
 def test_uploaded_lines_come_back_in_order_in_every_compression(spark, zones, setting, block_bytes):
     setting(BLOCK_SETTING, block_bytes)
