@@ -7,8 +7,8 @@ over whatever the first attempt left behind.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from contextlib import suppress
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
@@ -53,6 +53,19 @@ class _LedgerThatStops(FileLedger):
         raise DrillStop(_DRILL)
 
 
+@contextmanager
+def _expecting_stop() -> Iterator[None]:
+    """Surround the attempt that a drill breaks. One that runs through would prove nothing."""
+    try:
+        yield
+    except (DrillStop, SparkRuntimeException) as error:
+        if _DRILL not in str(error):
+            raise
+        log.warning("the first attempt was %s", _DRILL)
+    else:
+        raise RuntimeError("the drill's first attempt did not stop")
+
+
 def restart_flow_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sales flow with a broken postings condition, then again with the condition gone."""
     with Sandbox(spark, data_dir) as box:
@@ -72,10 +85,8 @@ def restart_load_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         if last := march.orderBy(F.desc("file_path"), F.desc("byte_offset")).first():
             is_last = f"file_path = {literal(last.file_path)} AND byte_offset = {last.byte_offset}"
             stop = LoadOptions(where_condition=f"if({is_last}, raise_error('{_DRILL}'), true)")
-            try:
+            with _expecting_stop():
                 box.ingestion.load("sales", "postings", MARCH_2024, lines=lines, options=stop)
-            except SparkRuntimeException as error:
-                log.warning("the first attempt ended: %s", error.getMessage())
         box.ingestion.load("sales", "postings", MARCH_2024, lines=lines)
         return box.read_back(POSTINGS)
 
@@ -122,7 +133,7 @@ def backfill_slice_range(spark: SparkSession, data_dir: str) -> DataFrame:
             lines=box.lines(ORDERS),
             slices_per_step=2,
         )
-        with suppress(DrillStop):
+        with _expecting_stop():
             backfill(on_progress=stop)
         backfill()
         return box.read_back(ORDERS)
@@ -150,7 +161,7 @@ def load_new_files_only(spark: SparkSession, data_dir: str) -> DataFrame:
         lines, mapping, record = box.lines(READINGS), box.mapping(READINGS), f"{box.folder}/ledger"
         for run_no, cutoff in enumerate(cutoffs, start=1):
             if run_no == 2:
-                with suppress(DrillStop):
+                with _expecting_stop():
                     load_new_files(lines, mapping, _LedgerThatStops(spark, record), cutoff)
             files = load_new_files(lines, mapping, FileLedger(spark, record), cutoff)
             rows = box.read_back(incremental_table(mapping)).count()

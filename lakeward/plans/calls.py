@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from lakeward.errors import SliceError
 from lakeward.mapping import TableMapping
-from lakeward.plans.load import load_table, slice_to_load
+from lakeward.plans.load import load_table
 from lakeward.plans.typed import validate_mapping
 from lakeward.session import report_table
-from lakeward.sources.lake import scan_lake
+from lakeward.sources.lake import scan_lake_files
 
 log = logging.getLogger(__name__)
 
@@ -24,26 +24,22 @@ def run_load_calls(calls: DataFrame, mapping: TableMapping) -> DataFrame:
     """Run queued loads of one table in ``call_id`` order. A rejected call does not stop the rest.
 
     A call has ``arg_<partition>`` for each partition, ``add_partition`` (true if null) and
-    ``dry_run`` (false if null). Its outcome is ``rejected``, ``dry_run`` or ``loaded``.
+    ``dry_run`` (false if null). Its outcome is ``rejected``, ``dry_run`` or ``loaded``. The stored
+    table is counted after every call, and the rows that are missing from it count as removed.
     """
     spark = calls.sparkSession
     validate_mapping(spark, mapping)
-    lake_rows = scan_lake(spark, mapping.lake).count()
+    lake_rows = scan_lake_files(spark, mapping.lake).count()
     report = []
     for call in calls.orderBy("call_id").toLocalIterator():
         arguments = {name: call[f"arg_{name}"] for name in mapping.partitions}
-        add_partition = call.add_partition is not False
-        outcome, removed, written = "dry_run", 0, 0
+        flags = {"add_partition": call.add_partition is not False, "dry_run": bool(call.dry_run)}
         try:
-            values = slice_to_load(mapping, arguments, add_partition=add_partition)
+            written = load_table(spark, mapping, arguments, **flags).rows_written
+            outcome = "dry_run" if call.dry_run else "loaded"
         except SliceError as refusal:
             log.warning("call %s is rejected: %s", call.call_id, refusal)
-            outcome = "rejected"
-        else:
-            if not call.dry_run:
-                removed = scan_lake(spark, mapping.lake, values).count()
-                result = load_table(spark, mapping, values, add_partition=add_partition)
-                outcome, written = "loaded", result.rows_written
-        lake_rows += written - removed
-        report.append((call.call_id, outcome, removed, written, lake_rows))
+            outcome, written = "rejected", 0
+        before, lake_rows = lake_rows, scan_lake_files(spark, mapping.lake).count()
+        report.append((call.call_id, outcome, before + written - lake_rows, written, lake_rows))
     return report_table(spark, report, _REPORT_SCHEMA)

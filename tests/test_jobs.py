@@ -20,6 +20,7 @@ from lakeward.jobs import (
     loads,
     mapping_aids,
     mapping_aids_sql,
+    reloads,
 )
 from lakeward.jobs.feeds import ORDER_HEADER, feeds_project
 from lakeward.session import run_together
@@ -67,6 +68,12 @@ def test_a_job_leaves_the_settings_of_its_session_alone(spark, data_root):
     assert session.conf.getAll == before
 
 
+def test_a_drill_that_does_not_stop_fails(spark, data_root, monkeypatch):
+    monkeypatch.setattr(reloads, "LoadOptions", lambda where_condition: None)
+    with pytest.raises(RuntimeError, match="did not stop"):
+        reloads.restart_load_after_stop(spark, str(data_root / "sf0.001"))
+
+
 def test_compaction_leaves_one_file_per_month_and_the_same_rows(spark, export):
     result = lake_tables.compact_lake_slices(spark, str(export)).toArrow()
     expected = query_export(export, lake_tables_sql.LEDGER_SLICE_CONTENTS)
