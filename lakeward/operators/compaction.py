@@ -22,7 +22,8 @@ def file_counts(spark: SparkSession, table: LakeTable) -> DataFrame:
         listing = reader.load(storage.escape_glob(table.location))
     else:
         listing = spark.createDataFrame([], "path string, length bigint")
-    return listing.groupBy(*named_folder_values("path", table.partitions)).agg(
+    below = F.substring_index("path", "/", -len(table.partitions) - 1)
+    return listing.groupBy(*named_folder_values(below, table.partitions)).agg(
         F.count("*").alias("files"), F.sum("length").alias("bytes")
     )
 

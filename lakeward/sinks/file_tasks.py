@@ -8,10 +8,10 @@ reader never sees half a file. The module needs nothing but Arrow, and travels w
 from __future__ import annotations
 
 import bz2
-import codecs
 import gzip
 import posixpath
 import shutil
+import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -23,11 +23,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 
-PART_SCHEMA = "path string, block bigint, part string, size bigint, starts_with_bom boolean"
+PART_SCHEMA = "path string, block bigint, part string, size bigint"
 DONE_SCHEMA = "path string"
 
-_BOM = codecs.BOM_UTF8
 _COPY_BUFFER_BYTES = 8 * 2**20
+_HADOOP_BLOCK_BYTES = 64 * 2**10
 
 
 def compress(path: str, data: bytes) -> bytes:
@@ -41,11 +41,21 @@ def compress(path: str, data: bytes) -> bytes:
             return bz2.compress(data)
         case ".deflate":
             return zlib.compress(data)
-        case ".snappy" | ".lz4":
-            raise ValueError(f"{path}: this compression can be read but not written")
+        case ".snappy":
+            return b"".join(_hadoop_blocks(data, "snappy"))
+        case ".lz4":
+            return b"".join(_hadoop_blocks(data, "lz4_raw"))
     return data
 
 
+def _hadoop_blocks(data: bytes, codec: str) -> Iterator[bytes]:
+    """Hadoop's framing for block codecs: each block follows its plain and its packed length."""
+    for start in range(0, len(data), _HADOOP_BLOCK_BYTES):
+        plain = data[start : start + _HADOOP_BLOCK_BYTES]
+        packed = pa.compress(plain, codec, asbytes=True)
+        yield struct.pack(">II", len(plain), len(packed)) + packed
+
+
 def open_location(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a Hadoop URI."""
     scheme, _, rest = uri.partition(":")
@@ -64,16 +74,12 @@ class FileWriter:
         filesystem, work = open_location(self.work_uri)
         parts = []
         for (path, block), pieces in groupby(_pieces(batches), key=itemgetter(0)):
-            part, starts_with_bom = f"{work}/{uuid.uuid4().hex}", None
+            part = f"{work}/{uuid.uuid4().hex}"
             with filesystem.open_output_stream(part, compression=None) as output:
                 for _, data in pieces:
-                    if starts_with_bom is None:
-                        starts_with_bom = data.startswith(_BOM)
                     output.write(compress(path, data))
                 size = output.tell()
-            parts.append(
-                dict(path=path, block=block, part=part, size=size, starts_with_bom=starts_with_bom)
-            )
+            parts.append(dict(path=path, block=block, part=part, size=size))
         if parts:
             yield pa.RecordBatch.from_pylist(parts)
 
@@ -85,11 +91,9 @@ class FileWriter:
         for path, group in groupby(_rows(batches), key=itemgetter("path")):
             first, *rest = group
             target = f"{location}/{path}"
-            # Readers drop one leading byte order mark, so a line that starts with one needs two.
-            head = compress(path, _BOM) if first["starts_with_bom"] else b""
-            if rest or head:
+            if rest:
                 sources = [(filesystem, part["part"]) for part in (first, *rest)]
-                _publish(filesystem, _concatenate(filesystem, work, sources, head), target)
+                _publish(filesystem, _concatenate(filesystem, work, sources), target)
             else:
                 _publish_once(filesystem, first["part"], target, first["size"])
             done.append(path)
@@ -123,14 +127,10 @@ def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int]
 
 
 def _concatenate(
-    filesystem: fs.FileSystem,
-    work: str,
-    sources: Iterable[tuple[fs.FileSystem, str]],
-    head: bytes = b"",
+    filesystem: fs.FileSystem, work: str, sources: Iterable[tuple[fs.FileSystem, str]]
 ) -> str:
     joined = f"{work}/{uuid.uuid4().hex}"
     with filesystem.open_output_stream(joined, compression=None) as output:
-        output.write(head)
         for source_filesystem, source in sources:
             with source_filesystem.open_input_stream(source, compression=None) as data:
                 shutil.copyfileobj(data, output, _COPY_BUFFER_BYTES)

@@ -119,8 +119,8 @@ def decoded_path(uri: Column | str) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), uri)
 
 
-def named_folder_values(path: str, names: Sequence[str]) -> list[Column]:
-    """The values of ``name=value`` levels in a column of paths that Spark has escaped."""
+def named_folder_values(path: Column | str, names: Sequence[str]) -> list[Column]:
+    """The values of ``name=value`` levels in paths below a table, as Spark escapes them."""
     levels = F.str_to_map(path, F.lit("/"), F.lit("="))
     return [decoded_path(levels[name]).alias(name) for name in names]
 

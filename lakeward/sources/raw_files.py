@@ -125,9 +125,9 @@ def scan_json_lines(
 def scan_compressed(
     spark: SparkSession, raw: RawTable, slice_args: SliceArguments | None = None
 ) -> DataFrame:
-    """The lines of plain and compressed files as one table, with the flag ``compressed``."""
+    """The lines of plain and compressed files as one table. ``compressed`` marks ``*.gz``."""
     lines = scan_lines(spark, raw, slice_args)
-    return lines.withColumn("compressed", F.rlike("file_path", F.lit(_COMPRESSED)))
+    return lines.withColumn("compressed", F.endswith("file_path", F.lit(".gz")))
 
 
 def in_oversized_file(spark: SparkSession) -> Column:

@@ -256,3 +256,10 @@ def test_compaction_keeps_rows_splits_a_large_slice_and_skips_a_tidy_one(spark,
     assert_rows(scan_lake(spark, table), rows)
     assert files_of_month(zones, 3) == tidy
     assert not list(Path(table.location).glob(".spark-staging*"))
+
+
+def test_compaction_works_below_a_repeated_folder_name(spark, zones):
+    table = lake_with(spark, zones, [old(3)], target_location=f"{zones.lake_root}/a/b/a").lake
+    write_lake(scan_lake(spark, table), table)
+    assert_rows(compact(spark, table).select("month", "files"), [("03", 2)])
+    assert_rows(scan_lake(spark, table), [old(3)] * 2)

@@ -140,8 +140,9 @@ def test_with_too_many_files_to_broadcast_only_early_lines_are_shuffled(spark, s
 def test_uploaded_lines_come_back_in_order_in_every_compression(spark, zones, setting, block_bytes):
     setting(BLOCK_SETTING, block_bytes)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
-    lines = ["\ufeffstarts with a byte order mark", "", "é🚚", *map(str, range(60)), ""]
-    files = {items_path(3, f"a.{kind}"): lines for kind in ("csv", "gz", "bz2", "deflate", "zst")}
+    lines = ["first", "\ufeffstarts with a byte order mark", "", "é🚚", *map(str, range(60)), ""]
+    kinds = ("csv", "gz", "bz2", "deflate", "zst", "lz4", "snappy")
+    files = {items_path(3, f"a.{kind}"): [*lines, "long" * 100_000] for kind in kinds}
     files[items_path(4, "b.gz")] = lines[1:]
     raw = items_mapping(zones).raw
 
@@ -155,6 +156,12 @@ def test_uploaded_lines_come_back_in_order_in_every_compression(spark, zones, se
     assert unzipped.decode().splitlines() == lines[1:]
 
 
+def test_a_leading_byte_order_mark_is_stored_once(spark, zones):
+    raw = items_mapping(zones).raw
+    upload_lines(report_table(spark, [("a.csv", 0, "\ufeff1")], DELIVERY_SCHEMA), raw, MARCH)
+    assert Path(zones.raw_root, items_path(3)).read_bytes() == "\ufeff1\n".encode()
+
+
 def test_an_upload_replaces_its_namesake_only(spark, zones):
     write_files(
         zones.raw_root, {items_path(3): ["old", "older"], items_path(3, "b.csv"): ["stays"]}
