@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeward.errors import MappingError
 from lakeward.mapping import Project, SliceArguments, TableMapping
 from lakeward.operators.totals import stack
 from lakeward.plans.load import LoadResult, load_flow, load_table
 from lakeward.plans.provision import provision_tables
-from lakeward.plans.verify import require_passed, run_checks
+from lakeward.plans.verify import require_passed, run_checks, run_raw_checks
 from lakeward.profiling.dictionary import data_dictionary
 from lakeward.sinks.lake import purge_partition
 from lakeward.sinks.upload import upload_files, upload_lines
@@ -73,15 +75,20 @@ class Ingestion:
         flow: str,
         slice_args: SliceArguments | None = None,
         *,
+        zone: Literal["raw", "lake"] = "lake",
         tables: Iterable[str] | None = None,
         snapshots: Mapping[str, DataFrame] | None = None,
     ) -> DataFrame:
         """Return the check report of a slice, or raise :class:`ChecksFailed`, which carries it."""
         arguments = self.project.pad(slice_args)
         checked = self.project.flow(flow)
-        return require_passed(
-            run_checks(self.spark, checked, arguments, tables=tables, snapshots=snapshots)
-        )
+        if zone == "raw":
+            report = run_raw_checks(self.spark, checked, arguments, tables=tables)
+        elif zone == "lake":
+            report = run_checks(self.spark, checked, arguments, tables=tables, snapshots=snapshots)
+        else:
+            raise MappingError(f"unknown zone {zone!r}; a check runs on 'raw' or 'lake'")
+        return require_passed(report)
 
     def read(self, flow: str, table: str, slice_args: SliceArguments | None = None) -> DataFrame:
         """The rows of a lake table, or of one slice of it."""

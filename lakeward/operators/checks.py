@@ -55,11 +55,26 @@ def check_report(rows: DataFrame, mapping: TableMapping, by: Sequence[str] = ())
     ``failures`` counts null rows for a not-null check, and repeated keys for a key check. Without
     ``by`` the rows are checked as one slice, and every check is reported even if there are none.
     """
-    nulls = {name: f"_nulls_{at}" for at, name in enumerate(mapping.required)}
+    return _report(rows, mapping.name, mapping.required, mapping.key, by)
+
+
+def raw_check_report(records: DataFrame, mapping: TableMapping) -> DataFrame:
+    """Like :func:`check_report`, for nulls in the raw fields behind the required columns."""
+    return _report(records, mapping.name, _required_fields(mapping), key=(), by=())
+
+
+def _required_fields(mapping: TableMapping) -> list[str]:
+    return list(dict.fromkeys(column.field for column in mapping.columns if not column.nullable))
+
+
+def _report(
+    rows: DataFrame, table: str, required: Sequence[str], key: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    nulls = {name: f"_nulls_{at}" for at, name in enumerate(required)}
     checks = [(NOT_NULL, name, counter) for name, counter in nulls.items()]
     counters = {counter: f"count_if({identifier(name)} IS NULL)" for name, counter in nulls.items()}
     counters["rows_checked"] = "count(*)"
-    if key := mapping.key:
+    if key:
         rows = aggregate(rows.groupBy(*by, *key), counters)
         counters = {name: f"coalesce(sum({name}), 0)" for name in counters}
         counted = f"{identifier(key[0])} IS NOT NULL" if len(key) == 1 else "true"
@@ -70,7 +85,7 @@ def check_report(rows: DataFrame, mapping: TableMapping, by: Sequence[str] = ())
         for kind, columns, counter in checks
     )
     results = aggregate(rows.groupBy(*by), counters).selectExpr(
-        f"{literal(mapping.name)} AS table_name",
+        f"{literal(table)} AS table_name",
         *map(identifier, by),
         f"inline(CAST(array({entries}) AS {_CHECK_LIST}))",
         "rows_checked",
@@ -80,7 +95,7 @@ def check_report(rows: DataFrame, mapping: TableMapping, by: Sequence[str] = ())
 
 def raw_null_report(records: DataFrame, mapping: TableMapping) -> DataFrame:
     """Count nulls in the raw fields behind the required columns, per slice and before cleaning."""
-    fields = dict.fromkeys(c.field for c in mapping.columns if not c.nullable)
+    fields = _required_fields(mapping)
     counts = (f"{literal(name)}, count_if({identifier(name)} IS NULL)" for name in fields)
     totals = records.groupBy(*mapping.raw.partition_columns).agg(
         F.count("*").alias("line_count"),

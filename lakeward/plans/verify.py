@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.errors import ChecksFailed
 from lakeward.mapping import Flow, SliceArguments
-from lakeward.operators.checks import check_report
+from lakeward.operators.checks import check_report, raw_check_report
 from lakeward.operators.totals import stack
 from lakeward.session import report_table
+from lakeward.sources.fields import split_fields
 from lakeward.sources.lake import filter_partition, scan_lake
+from lakeward.sources.raw_files import scan_registered_lines
 
 REPORT_SCHEMA = (
     "table_name string, check_name string, column_names string,"
@@ -41,6 +43,24 @@ def run_checks(
     return stack(reports) if reports else report_table(spark, [], REPORT_SCHEMA)
 
 
+def run_raw_checks(
+    spark: SparkSession,
+    flow: Flow,
+    slice_args: SliceArguments | None = None,
+    *,
+    tables: Iterable[str] | None = None,
+) -> DataFrame:
+    """The flow's not-null checks on one slice of its registered raw tables, named by raw field.
+
+    Every line counts, before any cleaning or condition, so this shows what senders left out.
+    """
+    reports = []
+    for mapping in flow.select(tables):
+        lines = scan_registered_lines(spark, mapping.raw, flow.arguments_for(mapping, slice_args))
+        reports.append(raw_check_report(split_fields(lines, mapping.raw), mapping))
+    return stack(reports) if reports else report_table(spark, [], REPORT_SCHEMA)
+
+
 def require_passed(report: DataFrame) -> DataFrame:
     """Compute a report of :func:`run_checks` once, and raise :class:`ChecksFailed` if need be."""
     results = report.collect()

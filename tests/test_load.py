@@ -109,6 +109,16 @@ def test_a_dirty_extract_is_typed_and_its_faults_surface_in_the_checks(spark, zo
     )
 
 
+def test_raw_checks_count_what_senders_left_out_and_not_what_typing_loses(spark, zones):
+    files = {"2021/03/a.csv": ["1", "x", "", "\\N|a"], "2021/04/a.csv": ["x"]}
+    write_files(f"{zones.raw_root}/shop/items", files)
+    shop = provisioned(spark, zones, items_definition(partitions_style="non-hive"))
+    with pytest.raises(ChecksFailed) as failure:
+        shop.check("shop", MARCH, zone="raw")
+    assert_rows(failure.value.report, [("shop_items", "not_null", "col1", 1, False, 4)])
+    assert shop.check("shop", {"year": 2021, "month": 4}, zone="raw").first().passed
+
+
 @pytest.mark.parametrize("session_mode", ["static", "dynamic"])
 def test_loading_twice_equals_loading_once_and_leaves_other_files_alone(
     spark, zones, setting, session_mode
