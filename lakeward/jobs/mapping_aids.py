@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.jobs.feeds import CUSTOMERS, EVENTS, ORDERS, POSTINGS, READINGS, SALES_TABLES, Feeds
-from lakeward.mapping import ColumnType, TableMapping, define_table
+from lakeward.mapping import ColumnType, define_table
 from lakeward.mapping.types import INTEGER_KINDS, SAP_DECIMALS
 from lakeward.operators.totals import stack
 from lakeward.profiling import fields, losses
@@ -31,7 +31,8 @@ _DRAFT_SCHEMA = (
     "table_name string, folder string, partitions string, bare_folders boolean,"
     " source_format string, field_delimiter string, has_header boolean, remove_quotes string,"
     " decimal_format string, column_no int, source_name string, new_name string,"
-    " data_type string, length string, is_key boolean, is_required boolean"
+    " data_type string, length string, is_key boolean, is_required boolean, losses string,"
+    " files_left_out bigint"
 )
 
 
@@ -97,12 +98,14 @@ def draft_mapping_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft mappings for four feeds as if they were unknown: a row per column, with its table."""
     feeds = Feeds(spark, data_dir)
     tables = (ORDERS, CUSTOMERS, EVENTS, READINGS)
-    drafts = run_all(spark, [partial(draft_mapping, feeds.lines(table)) for table in tables])
-    mappings = [define_table(draft.flow, draft.definition) for draft in drafts if draft]
-    return report_table(spark, [row for one in mappings for row in _describe(one)], _DRAFT_SCHEMA)
+    drafts = run_all(spark, [partial(_draft_report, feeds.lines(table)) for table in tables])
+    return report_table(spark, [row for rows in drafts for row in rows], _DRAFT_SCHEMA)
 
 
-def _describe(mapping: TableMapping) -> list[tuple]:
+def _draft_report(lines: DataFrame) -> list[tuple]:
+    if not (draft := draft_mapping(lines)):
+        return []
+    mapping, left_out = define_table(draft.flow, draft.definition), draft.left_out.count()
     raw = mapping.raw
     table = (
         mapping.name,
@@ -117,5 +120,6 @@ def _describe(mapping: TableMapping) -> list[tuple]:
     )
     return [
         (*table, number, c.field, c.name, c.type.kind, c.type.length, c.key, not c.nullable)
+        + (draft.losses.get(c.name), left_out)
         for number, c in enumerate(mapping.columns, start=1)
     ]

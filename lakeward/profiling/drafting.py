@@ -16,24 +16,27 @@ from pyspark.sql import functions as F
 
 from lakeward import storage
 from lakeward.errors import LakewardError
+from lakeward.functions.text import delete_token
 from lakeward.mapping import ColumnType, RawTable, TableMapping, Zones, define_table
 from lakeward.mapping.definitions import BARE_FOLDERS, NAMED_FOLDERS
 from lakeward.mapping.slices import CALENDAR_WIDTHS
 from lakeward.mapping.types import INTEGER_KINDS, SAP_DECIMALS, TEXT_KINDS, TIME_KINDS
 from lakeward.operators.joins import broadcast_if_small
 from lakeward.operators.row_numbers import first_line_positions
-from lakeward.operators.transform import remove_quotes
-from lakeward.plans.typed import typed_rows
+from lakeward.operators.transform import type_records
+from lakeward.plans.typed import delivered_records
 from lakeward.profiling.keys import discover_keys
-from lakeward.profiling.type_inference import FieldProfile, profile_fields
-from lakeward.sources.fields import json_members, split_fields
-from lakeward.sources.line_tables import table_lines
+from lakeward.profiling.type_inference import FieldProfile, profile_fields, text_type
+from lakeward.sources.fields import NULL_MARKER, json_members, split_line
+from lakeward.sources.layout import fits_layout
+from lakeward.sources.line_tables import delivered_files, table_lines
+from lakeward.sqltext import identifier
 
 DELIMITERS = ("|", ";", "\t", ",")
 QUOTE = '"'
 
-# The share of lines that must show a field, or quoted fields, for the draft to take notice.
-_NOTICEABLE = 0.02
+# The share of lines with quoted fields from which quotes count as markup and not as data.
+_QUOTED_SHARE = 0.02
 # How often a field must be filled, against the best-filled one, to be required or part of a key.
 # Blank and cut-off lines lack every field, and so count against none.
 _REQUIRED_FILL = 0.99
@@ -43,10 +46,16 @@ _KEY_KINDS = (*INTEGER_KINDS, *TEXT_KINDS, *TIME_KINDS)
 
 @dataclass(frozen=True)
 class Draft:
-    """A table ``definition`` that can be listed under ``flow`` in a project file."""
+    """A table ``definition`` that can be listed under ``flow`` in a project file.
+
+    ``losses`` says, by column, what the drafted type would not keep. ``left_out`` has the
+    ``file_path`` and ``line_count`` of each file that does not fit the drafted layout.
+    """
 
     flow: str
     definition: dict
+    losses: dict[str, str]
+    left_out: DataFrame
 
     def to_toml(self) -> str:
         """The draft as text to paste into a project file, and then to review."""
@@ -60,21 +69,26 @@ class Draft:
 
         columns = (f"  {{ {', '.join(pairs(row))} }}," for row in self.definition["columns"])
         header = f"[[flows.{self.flow}]]"
-        return "\n".join([header, *pairs(self.definition), "columns = [", *columns, "]"])
+        notes = [f"# {name}: {loss}" for name, loss in self.losses.items()]
+        for path, line_count in self.left_out.orderBy("file_path").toLocalIterator():
+            notes.append(f"# left out: {json.dumps(path, ensure_ascii=False)}, {line_count} lines")
+        return "\n".join([header, *pairs(self.definition), "columns = [", *columns, "]", *notes])
 
 
 def draft_mapping(lines: DataFrame, zones: Zones = Zones()) -> Draft | None:
     """Guess layout, format, header, quotes, types, widths, required columns and key of a feed.
 
+    Every field becomes a column, however rare, and every text width fits the longest value.
     Returns None if there is nothing to draft from: no visible file in a folder, or no field.
     """
     levels = _usual_levels(lines)
     if not levels:
         return None
     raw = _draft_layout(levels)
+    left_out = delivered_files(lines).where(~fits_layout(raw)).select("file_path", "line_count")
     lines = table_lines(lines, raw).drop(*raw.partition_columns)
-    raw, quote, line_count = _draft_format(lines, raw)
-    profiles = profile_fields(_field_values(lines, raw, quote), line_count * _NOTICEABLE)
+    raw, quote = _draft_format(lines, raw)
+    profiles = profile_fields(_field_values(lines, raw, quote))
     has_header = not raw.is_json and _has_header(profiles)
     named = _name_columns(raw, profiles, has_header)
     if not named:
@@ -86,7 +100,7 @@ def draft_mapping(lines: DataFrame, zones: Zones = Zones()) -> Draft | None:
     def definition(key: Collection[str]) -> dict:
         columns = []
         for name, profile in named.items():
-            declared = _declared_type(profile, uses_sap)
+            declared = _declared_type(profile, uses_sap, has_header)
             is_required = name in key or profile.filled_rows >= best_filled * _REQUIRED_FILL
             columns.append(
                 {
@@ -106,7 +120,12 @@ def draft_mapping(lines: DataFrame, zones: Zones = Zones()) -> Draft | None:
         if profile.type.kind in _KEY_KINDS and profile.filled_rows >= best_filled * _KEY_FILL
     ]
     key = _draft_key(lines, define_table(flow, definition(key=()), zones), candidates)
-    return Draft(flow, definition(key))
+    losses = {
+        name: loss
+        for name, profile in named.items()
+        if (loss := _losses(profile, _declared_type(profile, uses_sap, has_header), has_header))
+    }
+    return Draft(flow, definition(key), losses, left_out)
 
 
 def _draft_layout(levels: list[Row]) -> RawTable:
@@ -154,7 +173,7 @@ def _is_table_folder(level: Row) -> bool:
     return level.least == level.greatest and not level.label and not level.digits
 
 
-def _draft_format(lines: DataFrame, raw: RawTable) -> tuple[RawTable, str | None, int]:
+def _draft_format(lines: DataFrame, raw: RawTable) -> tuple[RawTable, str | None]:
     """JSON if most lines look like objects, else the delimiter that a typical line has most of."""
     size = F.octet_length("line")
     uses = [size - F.octet_length(F.replace("line", F.lit(one))) for one in DELIMITERS]
@@ -164,24 +183,20 @@ def _draft_format(lines: DataFrame, raw: RawTable) -> tuple[RawTable, str | None
         (F.col("line").contains(QUOTE) & F.col("line").rlike(opening_quote)).alias("is_quoted"),
         *(count.alias(f"uses_{at}") for at, count in enumerate(uses)),
     ).count()
-    usual_and_most = F.lit([0.5, 1 - _NOTICEABLE])
-    spreads = (
-        F.percentile(f"uses_{at}", usual_and_most, F.col("count")) for at in range(len(uses))
-    )
+    medians = (F.percentile(f"uses_{at}", 0.5, F.col("count")) for at in range(len(uses)))
     counts = kinds.agg(
         F.sum("count").alias("lines"),
         F.expr("sum(if(is_object, count, 0)) AS objects"),
         F.expr("sum(if(is_quoted, count, 0)) AS quoted"),
-        F.array(*spreads).alias("uses"),
+        F.array(*medians).alias("uses"),
     ).first()
     if not counts.lines:
         raise LakewardError("the files do not lie in the named or the bare folders of one table")
     if counts.objects * 2 > counts.lines:
-        return replace(raw, is_json=True), None, counts.lines
-    delimiter, (_, most) = max(zip(DELIMITERS, counts.uses), key=lambda choice: choice[1][0])
-    fields = tuple(f"col{number}" for number in range(1, int(most) + 2))
-    quote = QUOTE if counts.quoted >= counts.lines * _NOTICEABLE else None
-    return replace(raw, delimiter=delimiter, fields=fields), quote, counts.lines
+        return replace(raw, is_json=True), None
+    delimiter = DELIMITERS[counts.uses.index(max(counts.uses))]
+    quote = QUOTE if counts.quoted >= counts.lines * _QUOTED_SHARE else None
+    return replace(raw, delimiter=delimiter), quote
 
 
 def _field_values(lines: DataFrame, raw: RawTable, quote: str | None) -> DataFrame:
@@ -190,8 +205,13 @@ def _field_values(lines: DataFrame, raw: RawTable, quote: str | None) -> DataFra
         return members.selectExpr("key AS field", "text", "false AS is_first", "arrived_at")
     first = broadcast_if_small(first_line_positions(lines).withColumn("is_first", F.lit(True)))
     marked = lines.join(first, ["file_path", "byte_offset"], "left").fillna(False, "is_first")
-    records = remove_quotes(split_fields(marked, raw), quote, raw.fields)
-    return records.unpivot(["is_first", "arrived_at"], list(raw.fields), "field", "text")
+    pieces = F.posexplode(split_line("line", raw.delimiter)).alias("place", "piece")
+    return marked.select("is_first", "arrived_at", pieces).select(
+        F.expr("'col' || (place + 1) AS field"),
+        delete_token(F.nullif("piece", F.lit(NULL_MARKER)), quote).alias("text"),
+        "is_first",
+        "arrived_at",
+    )
 
 
 def _has_header(profiles: dict[str, FieldProfile]) -> bool:
@@ -228,7 +248,10 @@ def _name_columns(
     raw: RawTable, profiles: dict[str, FieldProfile], has_header: bool
 ) -> dict[str, FieldProfile]:
     """The fields by column name: in file order, or from the best-filled JSON key to the rarest."""
-    fields = raw.fields or sorted(profiles, key=lambda key: (-profiles[key].filled_rows, key))
+    if raw.is_json:
+        fields = sorted(filter(str.strip, profiles), key=lambda x: (-profiles[x].filled_rows, x))
+    else:
+        fields = [f"col{at + 1}" for at in range(len(profiles))]
     named = {}
     for field in fields:
         name = _plain_name((has_header and profiles[field].usual_first_text) or field)
@@ -238,12 +261,22 @@ def _name_columns(
     return named
 
 
-def _declared_type(profile: FieldProfile, uses_sap: bool) -> ColumnType:
-    """The SAP style applies to all decimals of a table, and would misread a decimal point."""
+def _declared_type(profile: FieldProfile, uses_sap: bool, has_header: bool) -> ColumnType:
+    if profile.type.is_text and not has_header:
+        return text_type(profile.lengths)
+    # The SAP style applies to all decimals of a table, and would misread a decimal point.
     has_point = profile.type.kind == "decimal" and profile.type.format != SAP_DECIMALS
     return ColumnType("double") if uses_sap and has_point else profile.type
 
 
+def _losses(profile: FieldProfile, declared: ColumnType, has_header: bool) -> str:
+    unreadable = profile.unreadable_rows - has_header * profile.unreadable_first_rows
+    losses = [f"{unreadable} of {profile.filled_rows} values become null"] * (unreadable > 0)
+    if declared.kind == "decimal" and profile.most_decimals > declared.scale:
+        losses.append(f"values with up to {profile.most_decimals} decimals are rounded")
+    return "; ".join(losses)
+
+
 def _draft_key(lines: DataFrame, mapping: TableMapping, names: list[str]) -> tuple[str, ...]:
     """The fewest of the named columns that nearly identify a slice's rows, leftmost first.
 
@@ -251,10 +284,12 @@ def _draft_key(lines: DataFrame, mapping: TableMapping, names: list[str]) -> tup
     """
     if not names:
         return ()
-    content = F.xxhash64(*mapping.column_names).alias("_content")
-    different = typed_rows(lines, mapping).select(*names, *mapping.partitions, content).distinct()
+    content = F.xxhash64(*map(identifier, mapping.raw.fields))
+    records = delivered_records(lines, mapping).withColumn("_content", content)
+    narrow = replace(mapping, columns=tuple(c for c in mapping.columns if c.name in names))
+    different = type_records(records, narrow, keep=["_content"]).distinct()
     with storage.staged(different) as rows:
-        keys = discover_keys(rows, names, mapping.partitions, max_size=2)
+        keys = discover_keys(rows, names, mapping.partitions, smallest_only=True)
     choices = (key.columns for key in keys)
     return min(choices, key=lambda key: (len(key), sorted(map(names.index, key))), default=())
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from itertools import combinations
+from itertools import batched, combinations
+from math import prod
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,10 +22,8 @@ from lakeward.sqltext import identifier
 # A HyperLogLog sketch of 2^14 registers takes 16 KB and has a standard error of 0.8%.
 _SKETCH_BITS = 14
 
-# The screen follows about 4,000 keys of a column set that identifies all rows, for a standard error
-# of 1.6%. A set is passed over only if its estimate misses the bar by nine standard errors.
-_SCREENED_KEYS = 4_000
-_SCREEN_MARGIN = 0.15
+# More column sets in one pass would be too much code to compile.
+_SETS_PER_PASS = 24
 
 ColumnSet = frozenset[str]
 
@@ -87,55 +86,41 @@ def discover_keys(
     columns: Sequence[str],
     within: Sequence[str] = (),
     min_percent: int = 95,
-    max_size: int | None = None,
+    smallest_only: bool = False,
 ) -> list[CandidateKey]:
-    """The smallest column sets that, with ``within``, tell ``min_percent`` of the rows apart.
+    """The minimal column sets that, with ``within``, tell ``min_percent`` of the rows apart.
 
-    A screen of all sets, whose shuffle does not grow with the table, rules out the hopeless ones.
-    The rest are counted exactly, smallest first, and only if none of their subsets qualified.
-    Null equals null. The number of sets doubles with each column; ``max_size`` bounds their size.
+    Sets are counted exactly, smallest first, with null equal to null. Only two exact bounds spare
+    a count: every subset of a failing set fails, and a set has no more keys than the product of its
+    parts' counts. ``smallest_only`` ends the search at the first size that has any key.
     """
-    sizes = range(1, (max_size or len(columns)) + 1)
-    all_sets = [ColumnSet(chosen) for size in sizes for chosen in combinations(columns, size)]
-    row_count = rows.count()
-    bar = row_count * min_percent / 100 * (1 - _SCREEN_MARGIN)
-    estimates = _estimate_keys(rows, all_sets, within, _SCREENED_KEYS / max(row_count, 1))
-    undecided = [chosen for chosen in all_sets if estimates[chosen] + 1 >= bar]
-    found: dict[ColumnSet, int] = {}
-    while undecided:
-        smallest = [one for one in undecided if not any(other < one for other in undecided)]
-        for chosen, keys in _count_keys(rows, smallest, within).items():
-            if keys * 100 >= row_count * min_percent:
-                found[chosen] = keys
-        undecided = [
-            one for one in undecided if one not in smallest and not any(key < one for key in found)
-        ]
-    return sorted(CandidateKey(tuple(sorted(one)), n, row_count - n) for one, n in found.items())
-
-
-def _estimate_keys(
-    rows: DataFrame, sets: Sequence[ColumnSet], within: Sequence[str], share: float
-) -> dict[ColumnSet, float]:
-    """Count the different keys whose hash lies in a ``share`` of its range, and scale that up.
-
-    Every row is hashed, and a key is followed in all its rows or none, so hot keys do not bias it.
-    """
-    share = min(share, 1)
-    highest = min(int(share * 2**64) - 2**63, 2**63 - 1)
-    used = sorted({*within}.union(*sets))
-    hashes = [f"xxhash64({at}, {identifier(name)}) AS hash_{at}" for at, name in enumerate(used)]
-    # Sets are rows of flags, not an expression each, which would be too much code to compile.
-    flags = (", ".join(str(name in one or name in within) for name in used) for one in sets)
-    members = ", ".join(f"array({row})" for row in flags)
-    key = " ^ ".join(f"if(has[{at}], hash_{at}, 0)" for at in range(len(used)))
-    followed = (
-        rows.selectExpr(*hashes)
-        .selectExpr("*", f"posexplode(array({members})) AS (place, has)")
-        .selectExpr("place", f"xxhash64({key}) AS key")
-        .where(f"key <= {highest}")
-    )
-    counts = dict(followed.distinct().groupBy("place").count().collect())
-    return {one: counts.get(place, 0) / share for place, one in enumerate(sets)}
+    everything, row_count = ColumnSet(columns), rows.count()
+    needed = -(-row_count * min_percent // 100)
+    counts: dict[ColumnSet, int] = {}
+    found: list[ColumnSet] = []
+
+    def count(sets: Sequence[ColumnSet]) -> None:
+        for some in batched(dict.fromkeys(one for one in sets if one not in counts), _SETS_PER_PASS):
+            counts.update(_count_keys(rows, some, within))
+
+    def may_qualify(chosen: ColumnSet) -> bool:
+        bounds = [keys for other, keys in counts.items() if chosen <= other]
+        for part in (part for part in counts if part < chosen):
+            bounds.append(counts[part] * prod(counts[ColumnSet([c])] for c in chosen - part))
+        return min(bounds, default=needed) >= needed and not any(key < chosen for key in found)
+
+    for size in range(1, len(columns) + 1):
+        level = list(filter(may_qualify, map(ColumnSet, combinations(columns, size))))
+        if len(level) > len(columns):
+            # The largest sets are few, and one that fails rules out all that lack some column.
+            largest = [everything, *(everything - {name} for name in columns if size > 2)]
+            count(largest)
+            level = list(filter(may_qualify, level))
+        count(level)
+        found += [chosen for chosen in level if counts[chosen] >= needed]
+        if (found and smallest_only) or counts.get(everything, needed) < needed:
+            break
+    return sorted(CandidateKey(tuple(sorted(k)), counts[k], row_count - counts[k]) for k in found)
 
 
 def _count_keys(

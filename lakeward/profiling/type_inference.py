@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-import math
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from lakeward.errors import LakewardError
 from lakeward.functions.conversion import read_as
 from lakeward.functions.times import seconds_between
 from lakeward.mapping import ColumnType
 from lakeward.mapping.types import EPOCH_MILLISECONDS, EPOCH_SECONDS, SAP_DECIMALS
+from lakeward.operators.totals import aggregate
 
 DATE_PATTERNS = ("YYYYMMdd", "YYYY-MM-dd", "dd.MM.YYYY", "d/M/YYYY", "M/d/YYYY", "dd-MMM-YYYY")
 TIMESTAMP_PATTERNS = (
@@ -46,62 +49,89 @@ _DIRT = 0.02
 # An epoch number is a time only if it lies within two years of its delivery.
 _PLAUSIBLE_AGE_SECONDS = 2 * 366 * 86_400
 _MAX_DECIMAL_SCALE = 6
+# A feed with more fields than this is refused, as its keys are data rather than columns.
+_MAX_FIELDS = 10_000
 
 
 @dataclass(frozen=True)
 class FieldProfile:
-    """A field's inferred type, how many lines fill it, and what first lines of files hold."""
+    """A field's inferred type, how many lines fill it, and what first lines of files hold.
+
+    A text ``type`` fits all other lines. The extreme ``lengths`` cover the first lines too.
+    """
 
     field: str
     type: ColumnType
     filled_rows: int
+    unreadable_rows: int
     first_rows: int
     unreadable_first_rows: int
     usual_first_text: str | None
+    lengths: tuple[int, ...]
+    most_decimals: int
 
 
-def profile_fields(values: DataFrame, min_rows: float) -> dict[str, FieldProfile]:
-    """Profile each field that has at least ``min_rows`` values.
+def profile_fields(values: DataFrame) -> dict[str, FieldProfile]:
+    """Profile every field of ``values``, which has ``field``, ``text``, ``is_first``, ``arrived_at``.
 
-    ``values`` has ``field``, ``text``, ``is_first`` and ``arrived_at``. Equal texts are counted
-    first, so each is tried against the candidates only once.
+    Each value is reduced to a few traits, such as which candidates read it. Tasks count those, so
+    no value is shuffled except the texts of first lines.
     """
-    texts = values.groupBy("field", "text").agg(
-        F.count("*").alias("rows"),
-        F.count_if("is_first").alias("first_rows"),
-        F.max("arrived_at").alias("arrived_at"),
-    )
-    judged = texts.withColumns({f"reads_{at}": _reads(one) for at, one in enumerate(_CANDIDATES)})
+    text = F.col("text")
+    bits = (F.when(_reads(one), 2**at).otherwise(0) for at, one in enumerate(_CANDIDATES))
+    has_fraction = text.contains(".") | text.contains(",")
+    decimals = F.length(F.regexp_extract(text, "[.,]([0-9]+)-?$", 1))
+    kinds = values.groupBy(
+        "field",
+        "is_first",
+        F.when(F.col("is_first"), text).alias("first_text"),
+        sum(bits).alias("read_by"),
+        F.length(text).alias("length"),
+        F.when(has_fraction, decimals).otherwise(0).alias("decimals"),
+        text.rlike("[0-9][eE][+-]?[0-9]").alias("is_scientific"),
+    ).count()
 
     def per_candidate(count: str) -> str:
-        return ", ".join(f"sum(if(reads_{at}, {count}, 0))" for at in range(len(_CANDIDATES)))
-
-    filled = "FILTER (WHERE text <> '')"
-    decimals = "length(regexp_extract(text, '[.,]([0-9]+)-?$'))"
-    measures = (
-        "sum(rows) AS rows",
-        f"coalesce(sum(rows) {filled}, 0) AS filled",
-        "sum(first_rows) AS first_rows",
-        "max_by(text, (first_rows, text)) FILTER (WHERE first_rows > 0 AND text <> '')"
-        " AS usual_first_text",
-        f"percentile(length(text), array(0.05, 0.95, 0.99), rows) {filled} AS lengths",
-        f"percentile({decimals}, 0.99, rows) {filled} AS scale",
-        "sum(if(text RLIKE '[0-9][eE][+-]?[0-9]', rows, 0)) AS scientific",
-        f"array({per_candidate('rows')}) AS readable",
-        f"array({per_candidate('first_rows')}) AS readable_first",
-    )
-    fields = judged.groupBy("field").agg(*map(F.expr, measures)).where(F.col("rows") >= min_rows)
-    return {counts.field: _profile(counts) for counts in fields.collect()}
+        sums = (f"sum(getbit(read_by, {at}) * {count})" for at in range(len(_CANDIDATES)))
+        return f"array({', '.join(sums)})"
+
+    def lengths(where: str) -> str:
+        only = f"FILTER (WHERE length > 0 AND {where})"
+        return f"array_compact(array(min(length) {only}, max(length) {only}))"
+
+    first_count = "if(is_first, count, 0)"
+    measures = {
+        "filled": "sum(if(length > 0, count, 0))",
+        "first_rows": f"sum({first_count})",
+        "usual_first_text": "max_by(first_text, (count, first_text)) FILTER (WHERE first_text <> '')",
+        "lengths": lengths("NOT is_first"),
+        "first_lengths": lengths("is_first"),
+        "scale": "percentile(decimals, 0.99, count) FILTER (WHERE length > 0)",
+        "most_decimals": "max(if(read_by > 0, decimals, 0))",
+        "scientific": "sum(if(is_scientific, count, 0))",
+        "readable": per_candidate("count"),
+        "readable_first": per_candidate(first_count),
+    }
+    fields = aggregate(kinds.groupBy("field"), measures).limit(_MAX_FIELDS + 1).collect()
+    if len(fields) > _MAX_FIELDS:
+        raise LakewardError(f"the feed has more than {_MAX_FIELDS} different fields")
+    return {counts.field: _profile(counts) for counts in fields}
 
 
 def _reads(candidate: ColumnType) -> Column:
+    """Whether a candidate reads the text. Cheap tests that it must pass come before the parsing."""
     text = F.col("text")
     if candidate.is_array:
-        return text.rlike(r"(?s)^\s*\[.*\]\s*$")
+        return text.contains("[") & text.rlike(r"(?s)^\s*\[.*\]\s*$")
     value = read_as(text, candidate)
     if candidate.is_epoch:
         return F.abs(seconds_between(value, F.col("arrived_at"))) <= _PLAUSIBLE_AGE_SECONDS
-    return value.isNotNull()
+    is_read = value.isNotNull()
+    if candidate in _TIMES:
+        for separator in sorted(set(re.findall(r"[-./: ]", candidate.format))):
+            is_read = text.contains(separator) & is_read
+        is_read = (F.octet_length(text) >= len("YYYYMMdd")) & is_read
+    return is_read
 
 
 def _profile(counts: Row) -> FieldProfile:
@@ -110,7 +140,7 @@ def _profile(counts: Row) -> FieldProfile:
     voters = max(counts.filled - counts.first_rows, 1)
     chosen = _best_candidate(readable, voters)
     if chosen is None:
-        declared, unreadable_first = _text_type(counts.lengths), 0
+        declared, unreadable_first = text_type(counts.lengths), 0
     else:
         declared = _with_digits(chosen, counts)
         unreadable_first = counts.first_rows - counts.readable_first[_CANDIDATES.index(chosen)]
@@ -118,9 +148,12 @@ def _profile(counts: Row) -> FieldProfile:
         field=counts.field,
         type=declared,
         filled_rows=counts.filled,
+        unreadable_rows=counts.filled - readable[chosen] if chosen else 0,
         first_rows=counts.first_rows,
         unreadable_first_rows=unreadable_first,
         usual_first_text=counts.usual_first_text,
+        lengths=(*counts.lengths, *counts.first_lengths),
+        most_decimals=counts.most_decimals,
     )
 
 
@@ -133,6 +166,8 @@ def _best_candidate(readable: dict[ColumnType, int], voters: int) -> ColumnType
 
 
 def _with_digits(chosen: ColumnType, counts: Row) -> ColumnType:
+    if chosen.is_array:
+        return replace(chosen, width=max(chosen.width, *counts.lengths, *counts.first_lengths))
     if chosen.kind != "decimal":
         return chosen
     scale = int(counts.scale)
@@ -142,9 +177,8 @@ def _with_digits(chosen: ColumnType, counts: Row) -> ColumnType:
     return replace(chosen, scale=min(scale, _MAX_DECIMAL_SCALE))
 
 
-def _text_type(lengths: list[float] | None) -> ColumnType:
-    """Codes of one length are ``char``. Other widths hold all but a few freak values."""
+def text_type(lengths: Sequence[int]) -> ColumnType:
+    """A type that cuts no text of these lengths: ``char`` for codes that all have the same."""
     if not lengths:
         return ColumnType.declared("varchar")
-    short, long, longest = map(math.ceil, lengths)
-    return ColumnType("char", long) if short == long else ColumnType("varchar", longest)
+    return ColumnType("char" if min(lengths) == max(lengths) else "varchar", max(lengths))

@@ -137,7 +137,7 @@ def test_candidate_keys_agree_with_trying_every_set(spark):
     assert keys.discover_keys(table.union(table), list(spreads), ["part"]) == []
 
 
-def test_keys_at_the_very_bar_survive_the_screen_of_a_large_table(spark):
+def test_keys_at_the_very_bar_are_found_in_a_large_table(spark):
     table = spark.range(100_000).selectExpr(
         "greatest(id, 5000) AS just", "greatest(id, 5001) AS nearly", "id % 2 AS few"
     )
@@ -147,6 +147,19 @@ def test_keys_at_the_very_bar_survive_the_screen_of_a_large_table(spark):
     ]
 
 
+def test_sets_that_an_exact_bound_rules_out_are_not_counted(spark, monkeypatch):
+    counted, count_keys = [], keys._count_keys
+
+    def count_and_note(rows, sets, within):
+        counted.extend("".join(sorted(one)) for one in sets)
+        return count_keys(rows, sets, within)
+
+    monkeypatch.setattr(keys, "_count_keys", count_and_note)
+    digits = spark.range(8000).selectExpr("id % 20 AS a", "id div 20 % 20 AS b", "id div 400 AS c")
+    assert keys.discover_keys(digits, list("abc")) == [(("a", "b", "c"), 8000, 0)]
+    assert counted == ["a", "b", "c", "abc"]
+
+
 def test_key_summaries_are_kept_per_slice_and_merge_without_double_counting(spark, zones):
     mapping = items_mapping(zones)
     for month, ids in ((1, range(30_000)), (2, range(20_000, 50_000)), (3, ["x"])):
@@ -346,3 +359,21 @@ def test_a_draft_of_an_unknown_feed_loads_that_feed(spark):
         loaded, [(2, 2, "ababab", Decimal("-0.15"), date(2021, 1, 8), False, "2021", "north")]
     )
     assert draft_mapping(lines.where("false")) is None
+
+
+def test_a_draft_has_long_keys_and_rare_fields_and_says_what_it_leaves_out(spark):
+    def line(n: int) -> str:
+        code, count = "longcode" if n < 34 else "ab", "n/a" if n == 500 else "5"
+        return f"{n // 100}|{n // 10 % 10}|{n % 10}|{code}|{count}" + "|rare" * (n >= 985)
+
+    files = {"till/bills/a.txt": list(map(line, range(1000))), "till/bills/old/b.txt": ["x"]}
+    draft = draft_mapping(line_table(spark, files))
+    mapping = define_table(draft.flow, draft.definition)
+
+    assert mapping.key == ["col1", "col2", "col3"]
+    code, _, rare = mapping.columns[3:]
+    assert (code.type, rare.type.width, rare.nullable) == (ColumnType("varchar", 8), 4, True)
+    assert draft.to_toml().splitlines()[-2:] == [
+        "# col5: 1 of 1000 values become null",
+        '# left out: "till/bills/old/b.txt", 1 lines',
+    ]
