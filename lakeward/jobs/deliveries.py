@@ -23,9 +23,6 @@ from lakeward.sources.line_tables import table_lines
 
 _TRAINING_YEAR = "2023"
 
-# The share of each feed's files, in order of arrival, that counts as its past.
-_PAST_DELIVERIES = 0.7
-
 
 def inventory_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each slice of each raw table holds, and how much lies where no load will read it."""
@@ -57,7 +54,7 @@ def find_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of order files that share most of their lines."""
     feeds = Feeds(spark, data_dir)
-    return resends.overlapping_files(feeds.lines(ORDERS), feeds.mapping(ORDERS).raw)
+    return resends.overlapping_files(feeds.lines(ORDERS), feeds.mapping(ORDERS).raw, all_pairs=True)
 
 
 def find_slice_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +115,10 @@ def learn_field_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_names.name_fields(lines.where(~is_past), orders, ORDER_HEADER, model)
 
 
-def flag_unusual_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each feed's usual file from its earlier deliveries, and rank the newer ones by it."""
+def flag_unusual_deliveries(
+    spark: SparkSession, data_dir: str, past_share: float = 0.7
+) -> DataFrame:
+    """Learn each feed's usual file from the first ``past_share`` to arrive, and rank the others."""
     feeds = Feeds(spark, data_dir)
     profiles = storage.checkpoint(
         stack(
@@ -127,5 +126,5 @@ def flag_unusual_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
             for table in (ORDERS, POSTINGS, EVENTS, READINGS)
         )
     )
-    past, new = deliveries.split_by_arrival(profiles, _PAST_DELIVERIES)
+    past, new = deliveries.split_by_arrival(profiles, past_share)
     return deliveries.rank_deliveries(new, deliveries.learn_usual_profiles(past))

@@ -108,7 +108,7 @@ def check_customer_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file, line and raw text behind every null in a required column of the orders."""
     feeds = Feeds(spark, data_dir)
-    return trace_nulls(feeds.records(ORDERS, numbered=True), feeds.mapping(ORDERS))
+    return trace_nulls(feeds.lines(ORDERS), feeds.mapping(ORDERS))
 
 
 def _march_report(sales: Ingestion, snapshots: dict[str, DataFrame] | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """What lenient typing loses without a word: values that become null, and text that is cut.
 
-Each report takes the records that a mapping keeps, cleaned but not yet typed, as
+The reports take the records that a mapping keeps, cleaned but not yet typed, as
 :func:`lakeward.plans.typed.delivered_records` gives them.
 """
 
@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from lakeward.errors import MappingError
 from lakeward.mapping import TableMapping
-from lakeward.mapping.tables import ROW_NUMBER
+from lakeward.mapping.tables import ROW_NUMBER, SOURCE_POSITION
+from lakeward.operators.row_numbers import number_selected_lines
 from lakeward.operators.transform import map_columns, typed_values
+from lakeward.plans.typed import delivered_records
 from lakeward.sqltext import identifier, literal, named
 
 
@@ -62,12 +64,17 @@ def spellings(records: DataFrame, mapping: TableMapping, column: str) -> DataFra
     return counts.select(named(column).alias("raw_text"), value.alias(column), "line_count")
 
 
-def trace_nulls(numbered_records: DataFrame, mapping: TableMapping) -> DataFrame:
-    """The file, line and text behind each null in a required column, with the ``reason``."""
-    lost = _lost_values(numbered_records, mapping, mapping.required, ["file_path", ROW_NUMBER])
+def trace_nulls(lines: DataFrame, mapping: TableMapping) -> DataFrame:
+    """The file, line and text behind each null in a required column, with the ``reason``.
+
+    This takes a line table, of which only the lines at fault are numbered.
+    """
+    records = delivered_records(lines, mapping)
+    lost = _lost_values(records, mapping, mapping.required, SOURCE_POSITION.names)
     text = F.col("raw_text")
     reason = F.when(text.isNull(), "missing").when(text == "", "empty").otherwise("unreadable")
-    return lost.withColumn("reason", reason)
+    numbered = number_selected_lines(lost, lines)
+    return numbered.select("file_path", ROW_NUMBER, "column_name", text, reason.alias("reason"))
 
 
 def truncations(records: DataFrame, mapping: TableMapping) -> DataFrame:

@@ -46,12 +46,15 @@ def resent_files(lines: DataFrame, raw: RawTable) -> DataFrame:
     )
 
 
-def overlapping_files(lines: DataFrame, raw: RawTable, min_overlap: float = 0.55) -> DataFrame:
+def overlapping_files(
+    lines: DataFrame, raw: RawTable, min_overlap: float = 0.55, *, all_pairs: bool = False
+) -> DataFrame:
     """Pairs of files that share most of their different lines, first and blank lines aside.
 
     The overlap is the Jaccard similarity. Files with the same MinHash signature are copies, and
-    one of them stands for all until the result is written out. Locality-sensitive hashing brings
-    similar files together, and only those pairs are measured, by theta sketches.
+    the first of them stands for all: it is paired with each of its copies and with similar files.
+    ``all_pairs`` pairs the copies too, which is quadratic in their number. Locality-sensitive
+    hashing brings similar files together, and only those pairs are measured, by theta sketches.
     """
     body = drop_first_lines(lines).where("line <> ''")
     hashed = body.select("file_path", F.xxhash64("line").alias("line_hash"))
@@ -63,9 +66,9 @@ def overlapping_files(lines: DataFrame, raw: RawTable, min_overlap: float = 0.55
         )
     )
     similar = _measure_overlaps(_candidate_pairs(contents), contents, hashed)
-    copies = contents.selectExpr("content AS a", "content AS b", "1D AS estimated_overlap")
-    related = similar.where(F.col("estimated_overlap") >= min_overlap).unionByName(copies)
-    return _expand_to_files(related, contents, files).select(
+    similar = similar.where(F.col("estimated_overlap") >= min_overlap)
+    name_files = _expand_to_files if all_pairs else _first_files_and_copies
+    return name_files(similar, contents, files).select(
         F.least("file_a", "file_b").alias("path_a"),
         F.greatest("file_a", "file_b").alias("path_b"),
         "estimated_overlap",
@@ -131,8 +134,7 @@ def _measure_overlaps(pairs: DataFrame, contents: DataFrame, hashed: DataFrame)
     files = contents.join(involved, "content", "left_semi").select("file_path", "content")
     sketch = F.theta_sketch_agg("line_hash", _SKETCH_BITS).alias("sketch")
     sketches = Lookup(files, ["file_path"]).join(hashed).groupBy("content").agg(sketch)
-    for side in "ab":
-        pairs = pairs.join(sketches.toDF(side, f"sketch_{side}"), side)
+    pairs = _for_both_sides(pairs, sketches, "sketch")
     in_both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     in_either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _UNION_BITS))
     return pairs.select(
@@ -140,8 +142,30 @@ def _measure_overlaps(pairs: DataFrame, contents: DataFrame, hashed: DataFrame)
     )
 
 
+def _for_both_sides(pairs: DataFrame, by_content: DataFrame, column: str) -> DataFrame:
+    """Add ``<column>_a`` and ``<column>_b``. A content that resembles many others is a hot key."""
+    values = Lookup(by_content, ["content"])
+    for side in "ab":
+        joined = values.join(pairs.withColumn("content", F.col(side)))
+        pairs = joined.withColumnRenamed(column, f"{column}_{side}").drop("content")
+    return pairs
+
+
+def _first_files_and_copies(pairs: DataFrame, contents: DataFrame, files: DataFrame) -> DataFrame:
+    """Name each pair of contents by their first files, and pair each copy with its first file."""
+    firsts = contents.selectExpr("content", "file_path AS file")
+    copies = (
+        Lookup(firsts, ["content"])
+        .join(files)
+        .where("file_path <> file")
+        .selectExpr("file AS file_a", "file_path AS file_b", "1D AS estimated_overlap")
+    )
+    return _for_both_sides(pairs, firsts, "file").select(copies.columns).union(copies)
+
+
 def _expand_to_files(pairs: DataFrame, contents: DataFrame, files: DataFrame) -> DataFrame:
-    """Turn each pair of contents into the pairs ``file_a`` and ``file_b`` that hold them."""
+    """All pairs ``file_a`` and ``file_b`` that hold a pair of contents, or the same content."""
+    pairs = pairs.union(contents.selectExpr("content", "content", "1D"))
     tiles = Lookup(contents.select("content", "tiles"), ["content"])
     members = _into_tiles(tiles.join(files.select("content", "file_path")), "file_path")
     for side in "ab":

@@ -47,14 +47,23 @@ def files_of_month(zones, month: int) -> dict:
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_equals_a_plain_join(spark, setting, how):
-    setting(BROADCAST_SETTING, 0)
+@pytest.mark.parametrize("broadcast_bytes", [0, 200])
+def test_a_lookup_too_large_to_broadcast_equals_a_plain_join(spark, setting, how, broadcast_bytes):
+    setting(BROADCAST_SETTING, broadcast_bytes)
     key = F.expr("CASE WHEN id < 3000 THEN 0 WHEN id < 5000 THEN NULL ELSE id END")
     rows = spark.range(6000).select(key.alias("key"), "id")
     side = spark.range(0, 9000, 3).selectExpr("int(id) AS key", "-id AS value")
     assert_rows(Lookup(side, ["key"]).join(rows, how), rows_of(rows.join(side, "key", how)))
 
 
+def test_a_hot_key_is_not_broadcast_if_its_side_row_is_too_large(spark, setting):
+    setting(BROADCAST_SETTING, 1000)
+    rows = spark.range(9000).selectExpr("id % 3 div 2 AS key")
+    side = spark.range(2).selectExpr("id AS key", "array(repeat('x', int(5000 * id))) AS value")
+    hot_keys = Lookup(side, ["key"])._hot_keys(rows, F.xxhash64("key"))
+    assert_rows(hot_keys, rows_of(spark.sql("SELECT xxhash64(0L)")))
+
+
 def test_a_backfill_resumes_without_redoing_finished_months(spark, zones):
     write_files(zones.raw_root, {items_path(month): [f"{month}|new"] for month in (1, 3, 4)})
     mapping = lake_with(spark, zones, [old(month) for month in (1, 2, 3, 4)])

@@ -106,7 +106,7 @@ def test_overlaps_agree_with_comparing_every_pair_of_sets(
         for a, b in combinations(sets, 2)
     }
 
-    found = rows_of(resends.overlapping_files(line_table(spark, files), ITEMS.raw))
+    found = rows_of(resends.overlapping_files(line_table(spark, files), ITEMS.raw, all_pairs=True))
 
     pairs = Counter((a, b) for a, b, _, _ in found)
     assert set(pairs.values()) == {1}
@@ -116,6 +116,14 @@ def test_overlaps_agree_with_comparing_every_pair_of_sets(
         assert same_slice == (a.rsplit("/", 1)[0] == b.rsplit("/", 1)[0])
 
 
+def test_copies_are_paired_only_with_their_first_file(spark):
+    body = ["header", *map(str, range(50))]
+    first, *others = (items_path(1, f"{name}.csv") for name in "abcde")
+    files = dict.fromkeys([first, *others], body) | {others[-1]: body[:-2]}
+    found = resends.overlapping_files(line_table(spark, files), ITEMS.raw)
+    assert_rows(found.select("path_a", "path_b"), [(first, other) for other in others])
+
+
 def test_candidate_keys_agree_with_trying_every_set(spark):
     draw = random.Random(6)
     spreads = {"a": 3, "b": 12, "c": 40, "d": 700, "e": 2500}
