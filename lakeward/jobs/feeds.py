@@ -24,6 +24,7 @@ from lakeward.plans.provision import provision_tables
 from lakeward.plans.typed import delivered_records, typed_rows
 from lakeward.session import run_all
 from lakeward.sinks.lake import write_lake, write_lake_files
+from lakeward.sinks.raw import land_lines
 from lakeward.sinks.upload import as_deliveries, upload_lines
 from lakeward.sources.fields import split_fields
 from lakeward.sources.lake import scan_lake_files
@@ -140,9 +141,16 @@ class Sandbox(Feeds):
         run_all(self.spark, deliveries + [partial(register_and_restore, table) for table in tables])
 
     def store_raw_files(self, table: str) -> None:
-        """Store a table's lines as the text files that they were delivered in, strays aside."""
-        raw = self.mapping(table).raw
-        upload_lines(as_deliveries(self.lines(table), raw), raw)
+        """Store a table's lines as text files, strays aside.
+
+        They are the very files that were delivered if the mapping numbers their lines, and
+        otherwise parts that are written in parallel.
+        """
+        mapping, lines = self.mapping(table), self.lines(table)
+        if mapping.uses_row_number:
+            upload_lines(as_deliveries(lines, mapping.raw), mapping.raw)
+        else:
+            land_lines(lines, mapping.raw)
 
     def discover_raw_partitions(self, table: str) -> None:
         """Register every raw partition of a table that is on storage."""

@@ -1,20 +1,26 @@
-"""Typed rows into the raw zone, as text that their mapping reads back."""
+"""Rows and lines into the raw zone by Spark's text writer, as files that a mapping reads back."""
 
 from __future__ import annotations
 
 import re
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeward import storage
 from lakeward.errors import MappingError
 from lakeward.functions.conversion import write_as
-from lakeward.mapping import ColumnType, SliceArguments, TableMapping
+from lakeward.mapping import ColumnType, RawTable, SliceArguments, TableMapping
 from lakeward.mapping.slices import any_slice
 from lakeward.mapping.tables import json_key
 from lakeward.operators import catalog
+from lakeward.session import run_all
+from lakeward.sources import layout
 from lakeward.sources.fields import NULL_MARKER
 from lakeward.sources.lake import distinct_slices
+from lakeward.sources.line_tables import table_lines
 from lakeward.sqltext import named, properties
 
 
@@ -52,6 +58,29 @@ def land_raw(
     spark.sql(statement, lines=lines)
 
 
+def land_lines(lines: DataFrame, raw: RawTable) -> None:
+    """Add the files of a line table to the raw zone as parts that many tasks write.
+
+    Lines keep their folder and stay gzip or plain, but lose their file's name and their order, so
+    this suits mappings without ``row_num``. The raw table need not be registered.
+    """
+    spark = lines.sparkSession
+    own = table_lines(lines, raw).withColumnsRenamed(dict(zip(raw.partition_columns, raw.partitions)))
+    is_gzip = F.col("file_path").endswith(".gz")
+    with storage.temporary_folder(spark, "_landing", parent=raw.location) as work:
+
+        def write(compression: str, chosen: Column) -> None:
+            parts = own.where(chosen).select("line", *raw.partitions)
+            writer = parts.hint("rebalance", *raw.partitions).write.partitionBy(*raw.partitions)
+            writer.text(f"{work}/{compression}", compression)
+
+        run_all(spark, [partial(write, "gzip", is_gzip), partial(write, "none", ~is_gzip)])
+        levels = "".join(f"/{name}=*" for name in raw.partitions)
+        for folder in storage.glob_folders(spark, f"{storage.escape_glob(work)}/*{levels}"):
+            values = layout.folder_slice(replace(raw, bare_folders=False), folder)
+            storage.publish_files(spark, folder, layout.slice_location(raw, values))
+
+
 def _json_line(mapping: TableMapping) -> Column:
     members = {
         json_key(column.field): write_as(named(column.name), mapping.type_of(column))

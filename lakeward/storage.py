@@ -48,8 +48,8 @@ def write_file(spark: SparkSession, location: str, content: bytes) -> None:
         stream.write(content)
 
 
-def publish_folder(spark: SparkSession, finished: str, location: str) -> None:
-    """Give a finished folder its public name in one step, so that no reader sees part of it."""
+def publish(spark: SparkSession, finished: str, location: str) -> None:
+    """Give a finished file or folder its public name in one step, so no reader sees part of it."""
     filesystem, source = _resolve(spark, finished)
     _, target = _resolve(spark, location)
     filesystem.mkdirs(target.getParent())
@@ -57,6 +57,13 @@ def publish_folder(spark: SparkSession, finished: str, location: str) -> None:
         raise LakewardError(f"cannot publish {finished} as {location}")
 
 
+def publish_files(spark: SparkSession, finished: str, location: str) -> None:
+    """Add the part files of a finished folder to a public one, each in one step."""
+    filesystem, pattern = _resolve(spark, f"{escape_glob(finished)}/part-*")
+    for part in (status.getPath() for status in filesystem.globStatus(pattern)):
+        publish(spark, part.toString(), f"{location}/{part.getName()}")
+
+
 def absolute_path(spark: SparkSession, location: str) -> str:
     """The location with its scheme and all its folders, as Hadoop spells it."""
     filesystem, path = _resolve(spark, location)

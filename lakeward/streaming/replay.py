@@ -27,6 +27,6 @@ def replay(lines: DataFrame, job: Callable[[DataFrame], DataStreamWriter], waves
     settings = {**LARGE_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}
     escaped = storage.escape_glob(folder)
     for number, waiting in enumerate(storage.glob_folders(spark, f"{escaped}/waiting/wave=*")):
-        storage.publish_folder(spark, waiting, f"{folder}/arrived/{number}")
+        storage.publish(spark, waiting, f"{folder}/arrived/{number}")
         stream = read_line_stream(spark, f"{escaped}/arrived/*", lines.schema)
         catch_up(spark, job(stream), f"{folder}/checkpoint", settings)

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
-from lakeward import LakewardError, SliceError
+from lakeward import LakewardError, SliceError, storage
 from lakeward.operators import catalog
 from lakeward.operators.joins import BROADCAST_SETTING
 from lakeward.operators.row_numbers import (
@@ -24,7 +24,7 @@ from lakeward.operators.row_numbers import (
 from lakeward.plans.typed import typed_file_rows
 from lakeward.session import report_table
 from lakeward.sinks.file_tasks import FileWriter
-from lakeward.sinks.raw import land_raw
+from lakeward.sinks.raw import land_lines, land_raw
 from lakeward.sinks.upload import as_deliveries, upload_files, upload_lines
 from lakeward.sources.layout import zone_path
 from lakeward.sources.line_tables import line_table_of_files
@@ -197,6 +197,19 @@ def test_a_retried_upload_task_gives_the_same_file(tmp_path, blocks):
         assert (tmp_path / "table/a.csv").read_text() == "1\n2\n"
 
 
+def test_one_large_file_is_landed_as_parts_by_many_tasks(spark, zones, setting):
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", 2000)
+    raw = items_mapping(zones, partitions_style="non-hive").raw
+    numbers = list(map(str, range(3000)))
+    files = {"shop/items/2021/03/a.csv": numbers, "shop/items/2021/04/a.gz": [""], "stray": ["x"]}
+
+    land_lines(storage.checkpoint(line_table(spark, files).repartition(4)), raw)
+
+    expected = [(line, "03", False) for line in numbers] + [("", "04", True)]
+    assert_rows(scan_compressed(spark, raw).select("line", "partition_1", "compressed"), expected)
+    assert len(stored_files(f"{raw.location}/2021/03")) == 4
+
+
 def test_files_are_copied_byte_for_byte(spark, zones, tmp_path):
     source = tmp_path / "new items.csv.gz"
     source.write_bytes(gzip.compress(b"1|a\r\n2|b"))
