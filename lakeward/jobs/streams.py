@@ -49,14 +49,16 @@ def stream_reload_slices(spark: SparkSession, data_dir: str) -> DataFrame:
         return box.read_back(ORDERS)
 
 
-def stream_upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_customers(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
     """Maintain the customer master from extract lines; each customer's newest change wins."""
     with Sandbox(spark, data_dir) as box:
         box.prepare(CUSTOMERS, lake_rows=[CUSTOMERS])
         customers = box.mapping(CUSTOMERS)
-        merge = partial(loads.merge_newest_rows, mapping=customers, changed_at="changed_at")
-        replay(box.lines(CUSTOMERS), merge)
-        return box.read_back(CUSTOMERS)
+        replay(
+            box.lines(CUSTOMERS),
+            lambda lines: loads.merge_into_buckets(lines, customers, "changed_at", buckets),
+        )
+        return box.read_back(loads.bucketed_master_table(customers)).drop(loads.KEY_BUCKET)
 
 
 def stream_check_slices(spark: SparkSession, data_dir: str) -> DataFrame:

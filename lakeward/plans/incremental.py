@@ -7,6 +7,8 @@ unfinished one arrived, and appends the rest. Nothing is ever deleted. Runs must
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,14 +16,23 @@ from pyspark.sql import functions as F
 
 from lakeward import storage
 from lakeward.functions.times import utc_literal
-from lakeward.mapping import LakeTable, TableMapping
+from lakeward.mapping import LakeTable, Slice, TableMapping
 from lakeward.mapping.tables import SOURCE_POSITION
 from lakeward.operators import catalog
 from lakeward.operators.joins import Lookup
 from lakeward.plans.typed import delivered_slices, typed_rows
 from lakeward.sinks.lake import write_lake
 from lakeward.sources.lake import filter_slices, scan_lake
-from lakeward.sources.line_tables import delivered_files, lines_of_slices, table_lines
+from lakeward.sources.line_tables import (
+    delivered_files,
+    line_table_of_paths,
+    lines_of_slices,
+    listed_files,
+    table_lines,
+)
+
+# From some files, and the slices they lie in, to a line table of just those files.
+type LinesOfFiles = Callable[[DataFrame, Sequence[Slice]], DataFrame]
 
 
 class FileLedger:
@@ -71,35 +82,65 @@ def load_new_files(
     A file must be there whole; with a ``cutoff``, one whose last line did not arrive before it
     is left for a later run. The files of a stopped run are completed first, and count too.
     """
-    catalog.ensure_lake_table(lines.sparkSession, incremental_table(mapping), mapping)
+
+    def lines_of(files: DataFrame, touched: Sequence[Slice]) -> DataFrame:
+        nearby = lines_of_slices(lines, mapping.raw, touched)
+        return Lookup(files, ["file_path"]).join(nearby, "left_semi")
+
+    return _load_new(delivered_files(lines), lines_of, mapping, ledger, cutoff)
+
+
+def load_new_raw_files(
+    spark: SparkSession, mapping: TableMapping, ledger: FileLedger, cutoff: datetime | None = None
+) -> int:
+    """Like :func:`load_new_files`, for the text files in the mapping's raw folder.
+
+    The folder's listing is compared with the ledger, so only the new files are opened.
+    """
+    root, _, folder = storage.absolute_path(spark, mapping.raw.location).rpartition("/")
+    mapping = replace(mapping, raw=replace(mapping.raw, folder=folder))
+
+    def lines_of(files: DataFrame, touched: Sequence[Slice]) -> DataFrame:
+        return line_table_of_paths(spark, root, [path for (path,) in files.toLocalIterator()])
+
+    return _load_new(listed_files(spark, root, folder), lines_of, mapping, ledger, cutoff)
+
+
+def _load_new(
+    delivered: DataFrame,
+    lines_of: LinesOfFiles,
+    mapping: TableMapping,
+    ledger: FileLedger,
+    cutoff: datetime | None,
+) -> int:
+    catalog.ensure_lake_table(delivered.sparkSession, incremental_table(mapping), mapping)
     last_run, resumed = ledger.last_run(), 0
     if last_run and not ledger.is_finished(last_run):
-        _append_files(lines, mapping, ledger.files(last_run), resume=True)
+        _append_files(lines_of, mapping, ledger.files(last_run), resume=True)
         ledger.finish(last_run)
         resumed = ledger.files(last_run).count()
 
-    files = table_lines(delivered_files(lines), mapping.raw)
+    files = table_lines(delivered, mapping.raw)
     if cutoff:
         files = files.where(F.col("last_arrival") < utc_literal(cutoff))
     if last_run:
         files = files.join(ledger.files(), "file_path", "left_anti")
     run = last_run + 1
     if new := ledger.begin(run, files.select("file_path")):
-        _append_files(lines, mapping, ledger.files(run), resume=False)
+        _append_files(lines_of, mapping, ledger.files(run), resume=False)
     ledger.finish(run)
     return resumed + new
 
 
-def _append_files(lines: DataFrame, mapping: TableMapping, files: DataFrame, resume: bool) -> None:
+def _append_files(
+    lines_of: LinesOfFiles, mapping: TableMapping, files: DataFrame, resume: bool
+) -> None:
     """Append the rows of some files; when resuming, only those that the lake does not have."""
-    spark, table, position = lines.sparkSession, incremental_table(mapping), SOURCE_POSITION.names
+    spark, table, position = files.sparkSession, incremental_table(mapping), SOURCE_POSITION.names
     touched = delivered_slices(files, mapping)
     if not touched:
         return
-    nearby = lines_of_slices(lines, mapping.raw, touched)
-    rows = typed_rows(
-        Lookup(files, ["file_path"]).join(nearby, "left_semi"), mapping, keep=position
-    )
+    rows = typed_rows(lines_of(files, touched), mapping, keep=position)
     if resume:
         # The stopped run may have stored partitions that it did not get to register.
         catalog.execute(spark, catalog.lake_repair_statements(spark, table))

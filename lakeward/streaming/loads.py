@@ -18,11 +18,19 @@ from lakeward.operators.barrier import computed_once
 from lakeward.operators.merge import latest_per_key, merged_rows
 from lakeward.operators.transform import partition_columns
 from lakeward.plans.typed import typed_file_rows, typed_rows
-from lakeward.sinks.lake import replace_slices, swap_in_partitions
-from lakeward.sources.lake import filter_slices, has_stream_log, scan_lake, scan_lake_files
+from lakeward.sinks.lake import full_refresh, replace_slices, swap_in_partitions
+from lakeward.sources.lake import (
+    distinct_slices,
+    filter_slices,
+    has_stream_log,
+    scan_lake,
+    scan_lake_files,
+)
 from lakeward.sources.line_tables import table_lines
 from lakeward.sources.raw_files import stream_lines
 
+KEY_BUCKET = "key_bucket"
+
 
 def typed_stream(lines: DataFrame, mapping: TableMapping, keep: Sequence[str] = ()) -> DataFrame:
     """Type each line of a streaming line table on its own."""
@@ -94,23 +102,18 @@ def reload_touched_slices(lines: DataFrame, mapping: TableMapping) -> DataStream
 
 
 def merge_newest_rows(lines: DataFrame, mapping: TableMapping, changed_at: str) -> DataStreamWriter:
-    """Maintain an unpartitioned master table in which the newest change of each key wins.
+    """Maintain a small unpartitioned master table in which the newest change of each key wins.
 
     The stream's state holds each key's winner by the column ``changed_at``, then delivery order,
     so the order of arrival does not matter. Rows with a null key, such as headers, are skipped.
     A merge is completed in the table ``<name>__merged`` before it replaces the master, and a batch
-    that was stopped while replacing carries on from that copy.
+    that was stopped while replacing carries on from that copy. Each batch rewrites the whole
+    table; for a large one, use :func:`merge_into_buckets`.
     """
-    if mapping.partitions:
-        raise MappingError(f"table {mapping.name} is partitioned, and so no master table")
-    key, master = mapping.require_key(), mapping.lake
+    winners = _newest_rows(lines, mapping, changed_at)
+    key, master = mapping.key, mapping.lake
     copy = master.companion("merged")
     catalog.ensure_lake_table(lines.sparkSession, copy)
-    header_has_null_key = any(column.key and not column.type.is_text for column in mapping.columns)
-    if mapping.only_skips_header and header_has_null_key:
-        mapping = mapping.with_condition(None)
-    changes = computed_once(typed_stream(lines, mapping, DELIVERY_ORDER)).dropna(subset=key)
-    winners = latest_per_key(changes, key, [changed_at, *DELIVERY_ORDER]).select(*master.columns)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -126,6 +129,49 @@ def merge_newest_rows(lines: DataFrame, mapping: TableMapping, changed_at: str)
     return winners.writeStream.outputMode("update").foreachBatch(merge)
 
 
+def bucketed_master_table(mapping: TableMapping) -> LakeTable:
+    """Where :func:`merge_into_buckets` keeps the master's rows, partitioned by a hash of the key."""
+    return replace(mapping.lake.companion("bucketed"), partitions=(KEY_BUCKET,))
+
+
+def merge_into_buckets(
+    lines: DataFrame, mapping: TableMapping, changed_at: str, buckets: int
+) -> DataStreamWriter:
+    """Like :func:`merge_newest_rows`, but a batch rewrites only the buckets that its keys lie in.
+
+    The rows are kept in :func:`bucketed_master_table`, which the first batch of a stream fills from
+    the master. The number of ``buckets`` must stay the same for the life of the checkpoint.
+    """
+    winners = _newest_rows(lines, mapping, changed_at)
+    key, table = mapping.key, bucketed_master_table(mapping)
+    catalog.ensure_lake_table(lines.sparkSession, table)
+    bucket = {KEY_BUCKET: F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("string")}
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        with storage.staged(batch) as newest:
+            if batch_id == 0:
+                start = scan_lake(spark, mapping.lake).withColumns(bucket)
+                full_refresh(merged_rows(start, newest, key), table)
+            else:
+                touched = distinct_slices(newest, table.partitions)
+                old = filter_slices(scan_lake(spark, table), table.partitions, touched)
+                replace_slices(merged_rows(old, newest, key), table, touched)
+
+    return winners.withColumns(bucket).writeStream.outputMode("update").foreachBatch(merge)
+
+
+def _newest_rows(lines: DataFrame, mapping: TableMapping, changed_at: str) -> DataFrame:
+    if mapping.partitions:
+        raise MappingError(f"table {mapping.name} is partitioned, and so no master table")
+    key = mapping.require_key()
+    header_has_null_key = any(column.key and not column.type.is_text for column in mapping.columns)
+    if mapping.only_skips_header and header_has_null_key:
+        mapping = mapping.with_condition(None)
+    changes = computed_once(typed_stream(lines, mapping, DELIVERY_ORDER)).dropna(subset=key)
+    return latest_per_key(changes, key, [changed_at, *DELIVERY_ORDER]).select(mapping.lake.columns)
+
+
 def _stream_id(spark: SparkSession) -> str:
     """Within a batch, the id of its stream, which lasts as long as the stream's checkpoint."""
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId")

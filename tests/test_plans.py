@@ -146,6 +146,21 @@ def test_new_files_load_once_however_much_of_a_crashed_run_arrived(spark, zones,
     )
 
 
+def test_a_second_delivery_opens_no_old_raw_file_and_rewrites_no_lake_file(spark, zones):
+    mapping = items_mapping(zones, where_condition="row_num > 1")
+    ledger = incremental.FileLedger(spark, f"{zones.lake_root}/_ledger")
+    write_files(zones.raw_root, {items_path(1, "a.csv.gz"): ["ID", "1|a"]})
+    assert incremental.load_new_raw_files(spark, mapping, ledger) == 1
+    january = files_of_month(zones, 1)
+
+    Path(zones.raw_root, items_path(1, "a.csv.gz")).write_text("no gzip, so opening it would fail")
+    write_files(zones.raw_root, {items_path(1, "b [1].csv"): ["ID", "2|b"]})
+    assert [incremental.load_new_raw_files(spark, mapping, ledger) for _ in range(2)] == [1, 0]
+
+    assert_rows(scan_lake(spark, incremental.incremental_table(mapping)).select("id"), [(1,), (2,)])
+    assert january.items() < files_of_month(zones, 1).items()
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
 def test_a_merge_moves_keys_between_slices_and_rewrites_no_other(
     spark, zones, setting, broadcast_bytes

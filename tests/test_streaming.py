@@ -14,7 +14,14 @@ from lakeward.sinks.lake import full_refresh, write_lake
 from lakeward.sources.lake import scan_lake, scan_lake_files
 from lakeward.streaming import loads, monitors
 from lakeward.streaming.runner import catch_up, read_line_stream
-from tests.helpers import ITEM_COLUMNS, assert_rows, items_mapping, items_path, line_table
+from tests.helpers import (
+    ITEM_COLUMNS,
+    assert_rows,
+    items_mapping,
+    items_path,
+    line_table,
+    stored_files,
+)
 
 TIMED_COLUMNS = [*ITEM_COLUMNS, {"new_name": "at", "data_type": "timestamp", "nullable": True}]
 
@@ -135,6 +142,23 @@ def test_the_newest_change_wins_and_a_crash_while_replacing_loses_nothing(spark,
     assert_rows(stored, [(1, "new"), (2, "dated"), (3, "start"), (None, "start")])
 
 
+def test_a_small_batch_rewrites_only_the_bucket_of_its_key(spark, zones, stream):
+    mapping = items_mapping(zones, partitions="", columns=TIMED_COLUMNS)
+    create_lake_table(spark, mapping.lake)
+    write_lake(spark.range(40).selectExpr("id", "'start' AS name", "NULL AS at"), mapping.lake)
+    job = partial(loads.merge_into_buckets, mapping=mapping, changed_at="at", buckets=4)
+    table = loads.bucketed_master_table(mapping)
+
+    stream.deliver(job, line_table(spark, {"shop/items/a.csv": ["0|new"]}))
+    before = stored_files(table.location)
+    stream.deliver(job, line_table(spark, {"shop/items/b.csv": ["1|new"]}))
+    stream.repeat_last_batch(job)
+
+    assert len(before) == 4 and len(before.items() - stored_files(table.location).items()) == 1
+    expected = [(n, "new" if n < 2 else "start") for n in range(40)]
+    assert_rows(scan_lake(spark, table).select("id", "name"), expected)
+
+
 def test_running_checks_count_a_key_once_however_it_spreads_over_batches(spark, zones, stream):
     mapping = items_mapping(zones)
     job = partial(monitors.keep_running_checks, mapping=mapping)
