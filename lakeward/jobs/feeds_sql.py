@@ -148,7 +148,7 @@ EVENT_MEMBERS = f"""(
 
 _EVENT_KEYS = ", ".join(
     f"list_reverse(texts)[list_position(last_first, '{key}')] AS {key}"
-    for key in ("event_id", "ts", "user_id", "kind", "amount", "tags")
+    for key in ("event_id", "ts", "user_id", "kind", "amount", "tags", "terms", "page")
 )
 EVENT_FIELDS = f"""(
     SELECT *, {_EVENT_KEYS}

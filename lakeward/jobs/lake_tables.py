@@ -21,11 +21,17 @@ from lakeward.mapping.slices import slice_id
 from lakeward.operators import catalog
 from lakeward.operators.compaction import compact, file_counts
 from lakeward.operators.totals import exact_sum, stack
+from lakeward.plans.migrate import migrate_table
 from lakeward.session import report_table, run_all
 from lakeward.sinks.lake import write_lake
 from lakeward.sources.lake import scan_lake_files
 
 _CHANNEL_COLUMN = {"new_name": "channel", "data_type": "varchar", "length": 10, "nullable": True}
+_WIDER_TYPES = {
+    "customer_id": {"data_type": "varchar", "length": 20},
+    "total": {"length": "22,3"},
+    "priority": {"length": 20},
+}
 
 
 def provision_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +87,16 @@ def reprovision_with_new_column(spark: SparkSession, data_dir: str) -> DataFrame
         return box.read_back(ORDERS)
 
 
+def migrate_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widen three columns of the orders in all months, from raw files where there still are any."""
+    with Sandbox(spark, data_dir) as box:
+        box.prepare(ORDERS, lake_rows=[ORDERS])
+        columns = box.project.definition("sales", "orders")["columns"]
+        box.amend(ORDERS, columns=[c | _WIDER_TYPES.get(c["new_name"], {}) for c in columns])
+        migrate_table(box.lines(ORDERS), box.mapping(ORDERS))
+        return box.read_back(ORDERS)
+
+
 def document_flow_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data dictionary of the sales flow: each column's documentation beside what it holds."""
     with Sandbox(spark, data_dir) as box:

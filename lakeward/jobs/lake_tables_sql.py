@@ -60,3 +60,12 @@ SALES_COLUMN_NULLS = sql.union_all(
         for column in columns.split(", ")
     )
 )
+
+MIGRATE_COLUMN_TYPES = f"""
+SELECT order_id, left(col2, 20) AS customer_id, status, {sql.sap_decimal("col4", "22,3")} AS total,
+       order_date, left(col6, 20) AS priority, year, month
+FROM {sql.TYPED_ORDERS}
+UNION ALL
+SELECT * REPLACE (customer_id::VARCHAR AS customer_id)
+FROM {sql.OLD_ORDERS} ANTI JOIN {sql.ORDER_LINES} USING (year, month)
+"""

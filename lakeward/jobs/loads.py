@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from lakeward.mapping import LoadOptions
 from lakeward.mapping.slices import slice_id
 from lakeward.operators.totals import exact_sum, stack
 from lakeward.plans import calls
+from lakeward.plans.typed import typed_rows
+from lakeward.sinks.lake import write_lake
 
 _CALLS_SCHEMA = (
     "call_id bigint, arg_year int, arg_month int, add_partition boolean, dry_run boolean"
@@ -60,6 +64,26 @@ _POSTING_FORMULAS = [
     _column("unit_price", _UNIT_PRICE, "double"),
 ]
 
+_UNGUARDED_FORMULAS = [
+    _column("meter_id", "col1", "bigint"),
+    _column("seconds_per_pulse", "900 / int(col5)", "double"),
+    _column("pulses", "coalesce(int(col5), 0)", "integer"),
+    _column("millipulses", "int(col5) * 1000", "integer"),
+    _column("counting", "if(col5 = '', false, int(col5) > 0)", "boolean"),
+    _column("shifted_at", "bigint(col2) + 3600", "timestamp", "unixtime"),
+    _column("read_at", "bigint(col2) * 1000 + 500", "timestamp", "unixtime_ms"),
+]
+
+# For each table that the events are split into, its condition and its own column.
+_EVENT_ROUTES = {
+    "searches": ("kind = 'search'", _column("terms", "terms", "varchar", 40)),
+    "sales": (
+        "kind IN ('purchase', 'checkout_started')",
+        _column("amount", "amount", "decimal", "10,2"),
+    ),
+    "visits": ("page IS NOT NULL", _column("page", "page", "varchar", 255)),
+}
+
 
 def load_orders_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order extracts of March 2024 from text files, replacing only that month."""
@@ -117,17 +141,61 @@ def rebuild_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_postings_with_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load debit and credit items through SQL formulas over their fields and row number."""
     with Sandbox(spark, data_dir) as box:
+        plain_columns = box.project.definition("sales", "postings")["columns"]
         box.amend(
             POSTINGS,
             use_source_name=True,
             where_condition="col11 IN ('D', 'C')",
-            columns=_POSTING_FORMULAS,
+            columns=_POSTING_FORMULAS + plain_columns[len(_POSTING_FORMULAS) :],
         )
         box.prepare(POSTINGS)
         box.ingestion.load("sales", "postings", lines=box.lines(POSTINGS), full_refresh=True)
         return box.read_back(POSTINGS)
 
 
+def formula_columns_that_throw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load meter readings through strict formulas. One that throws gives null; its row stays."""
+    with Sandbox(spark, data_dir) as box:
+        box.amend(READINGS, use_source_name=True, columns=[_column("meter_id", "meter", "bigint")])
+        with expecting_refusal():
+            box.prepare(READINGS)
+        box.amend(READINGS, columns=_UNGUARDED_FORMULAS)
+        box.prepare(READINGS)
+        box.ingestion.load("plant", "readings", lines=box.lines(READINGS), full_refresh=True)
+        return box.read_back(READINGS)
+
+
+def load_table_shared_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload two months of a site, by its long and its stored name, keeping its namesake's rows."""
+    with Sandbox(spark, data_dir) as box:
+        box.prepare(READINGS, raw_files=[READINGS])
+        readings = box.mapping(READINGS)
+        earlier = box.lines(READINGS).where("arrived_at < TIMESTAMP_NTZ '2024-04-01'")
+        write_lake(typed_rows(earlier, readings), readings.lake)
+        for month, site in ((3, "talvessa_harbour_works_east"), (2, "talvessa_harbour_wor")):
+            box.ingestion.load("plant", "readings", {"year": 2024, "month": month, "site": site})
+        return box.read_back(READINGS)
+
+
+def split_feed_into_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route the event files into three lake tables, each with its own condition and columns."""
+    with Sandbox(spark, data_dir) as box:
+        box.store_raw_files(EVENTS)
+        events = box.project.definition("web", "events")
+        shared = {**events, "source_location": box.mapping(EVENTS).raw.location}
+        common = events["columns"][:4]
+        tables = [
+            {**shared, "target_table": name, "where_condition": where, "columns": [*common, own]}
+            for name, (where, own) in _EVENT_ROUTES.items()
+        ]
+        box.project = replace(box.project, flows={"web": tables})
+        box.ingestion.provision("web", repair=False)
+        loaded = box.ingestion.load_flow("web", full_refresh=True)
+        rows = stack(box.read_back(x.table).withColumn("table_name", F.lit(x.table)) for x in loaded)
+    columns = [*common, *(own for _, own in _EVENT_ROUTES.values())]
+    return rows.select("table_name", *(c["new_name"] for c in columns), "year", "month", "day")
+
+
 def load_with_call_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load ledger items with options in the call, which yield to those of column and table.
 

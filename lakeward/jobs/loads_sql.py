@@ -21,12 +21,40 @@ SELECT row_num AS source_row,
        rpad(coalesce(nullif(col5, ''), 'EUR'), 3, ' ') AS currency,
        {sql.date("left(col7, 8)")} AS posted_on,
        CAST(amount::VARCHAR AS DOUBLE) / nullif(CAST(quantity::VARCHAR AS DOUBLE), 0) AS unit_price,
-       year, month
+       posted_at, due_date, cleared, tax_code, side, memo, year, month
 FROM (SELECT *, CASE WHEN col11 = 'D' THEN col4 WHEN col4 LIKE '%-' THEN col4[:-2]
                      ELSE col4 || '-' END AS signed_text
       FROM {sql.TYPED_POSTINGS} WHERE col11 IN ('D', 'C'))
 """
 
+FORMULA_COLUMNS_THAT_THROW = f"""
+SELECT meter_id, 900 / nullif(counted, 0) AS seconds_per_pulse,
+       if(col5 IS NULL, 0, counted) AS pulses, try(counted * 1000) AS millipulses,
+       if(col5 = '', false, counted > 0) AS counting,
+       {sql.unixtime("try(clock + 3600)::VARCHAR")} AS shifted_at,
+       {sql.unixtime_ms("try(clock * 1000 + 500)::VARCHAR")} AS read_at, year, month, site
+FROM (SELECT *, pulses AS counted, {sql.integer("col2")} AS clock FROM {sql.TYPED_READINGS})
+"""
+
+LOAD_TABLE_SHARED_PARTITION = f"""
+SELECT {sql.READING_COLUMNS} FROM {sql.TYPED_READINGS}
+WHERE arrived_at < TIMESTAMP '2024-04-01'
+   OR year = '2024' AND month IN ('02', '03') AND site = 'talvessa_harbour_wor'
+"""
+
+SPLIT_FEED_INTO_TABLES = f"""
+SELECT table_name, {sql.integer("event_id")} AS event_id, {sql.unixtime_ms("ts")} AS ts,
+       {sql.integer("user_id")} AS user_id, left(kind, 12) AS kind,
+       if(table_name = 'web_searches', left(terms, 40), NULL) AS terms,
+       if(table_name = 'web_sales', {sql.decimal("amount", "10,2")}, NULL) AS amount,
+       if(table_name = 'web_visits', left(page, 255), NULL) AS page, year, month, day
+FROM (SELECT *, unnest([if(kind = 'search', 'web_searches', NULL),
+                        if(kind IN ('purchase', 'checkout_started'), 'web_sales', NULL),
+                        if(page IS NOT NULL, 'web_visits', NULL)]) AS table_name
+      FROM {sql.EVENT_FIELDS})
+WHERE table_name IS NOT NULL
+"""
+
 LOAD_WITH_CALL_OPTIONS = f"""
 SELECT {sql.POSTING_COLUMNS}
 FROM (SELECT * REPLACE ({sql.iso_timestamp("col7")} AS posted_at) FROM {sql.TYPED_POSTINGS})

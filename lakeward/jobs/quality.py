@@ -15,6 +15,7 @@ from lakeward.jobs.feeds import (
     MARCH_2024,
     ORDERS,
     POSTINGS,
+    READINGS,
     SALES_TABLES,
     Feeds,
     Sandbox,
@@ -23,11 +24,16 @@ from lakeward.operators import checks
 from lakeward.operators.totals import stack
 from lakeward.profiling.comparison import unknown_keys
 from lakeward.profiling.losses import trace_nulls
-from lakeward.session import run_all
+from lakeward.session import report_table, run_all
 from lakeward.sinks.upload import as_deliveries
 
 log = logging.getLogger(__name__)
 
+_BOTH_ZONES_SCHEMA = (
+    "table_name string, column_name string, field_name string, raw_lines bigint,"
+    " raw_failures bigint, lake_rows bigint, lake_failures bigint, passed boolean"
+)
+
 
 def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every check of the sales flow on March 2024, and log an error if any fails."""
@@ -66,6 +72,14 @@ def check_not_null_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_raw_and_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load March 2024 of four feeds, and set the nulls of their raw and lake tables side by side."""
+    tables = (ORDERS, CUSTOMERS, EVENTS, READINGS)
+    with Sandbox(spark, data_dir) as box:
+        reports = run_all(spark, [partial(_load_and_check_zones, box, table) for table in tables])
+    return report_table(spark, [row for rows in reports for row in rows], _BOTH_ZONES_SCHEMA)
+
+
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order ids that repeat within a stored month."""
     orders = Feeds(spark, data_dir).snapshot(ORDERS)
@@ -111,6 +125,29 @@ def trace_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_nulls(feeds.lines(ORDERS), feeds.mapping(ORDERS))
 
 
+def _load_and_check_zones(box: Sandbox, table: str) -> list[tuple]:
+    mapping, ingestion = box.mapping(table), box.ingestion
+    box.store_raw_files(table)
+    ingestion.provision(mapping.flow, [table])
+    ingestion.load(mapping.flow, table, MARCH_2024, add_partition=False)
+
+    def null_counts(zone: str) -> dict[str, tuple[int, int]]:
+        try:
+            report = ingestion.check(mapping.flow, MARCH_2024, zone=zone, tables=[table])
+        except ChecksFailed as failure:
+            log.error("the %s zone does not pass: %s", zone, failure)
+            report = failure.report
+        nulls = (row for row in report.collect() if row.check_name == checks.NOT_NULL)
+        return {row.column_names: (row.rows_checked, row.failures) for row in nulls}
+
+    raw, lake, rows = null_counts("raw"), null_counts("lake"), []
+    for column in (column for column in mapping.columns if not column.nullable):
+        (lines, left_out), (stored, lost) = raw[column.field], lake[column.name]
+        passed = left_out == lost == 0
+        rows.append((table, column.name, column.field, lines, left_out, stored, lost, passed))
+    return rows
+
+
 def _march_report(sales: Ingestion, snapshots: dict[str, DataFrame] | None = None) -> DataFrame:
     try:
         return sales.check("sales", MARCH_2024, snapshots=snapshots)

@@ -77,6 +77,36 @@ SELECT table_name, slice_id, field_name, count(*) AS line_count,
 FROM fields GROUP BY ALL
 """
 
+
+def _both_zones(table: str, raw: str, typed: str, field_of: dict[str, str]) -> str:
+    where = "true" if table == "sales_customers" else sql.IN_MARCH
+    return sql.union_all(
+        *(
+            f"""SELECT '{table}', '{column}', '{field}', *
+            FROM (SELECT count(*), count(*) - count({field}) FROM {raw} WHERE {where})
+            POSITIONAL JOIN (SELECT count(*), count(*) - count({column}) FROM {typed} WHERE {where})"""
+            for column, field in field_of.items()
+        )
+    )
+
+
+_ORDER_FIELDS = {"order_id": "col1", "customer_id": "col2", "total": "col4", "order_date": "col5"}
+_CUSTOMER_FIELDS = {"customer_id": "col1", "customer_name": "col2"}
+_EVENT_FIELDS = {"event_id": "event_id", "ts": "ts"}
+_METER_FIELDS = {"meter_id": "col1", "read_at": "col2"}
+_ZONE_COUNTS = sql.union_all(
+    _both_zones("sales_orders", sql.ORDER_FIELDS, sql.TYPED_ORDERS, _ORDER_FIELDS),
+    _both_zones("sales_customers", sql.CUSTOMER_FIELDS, sql.TYPED_CUSTOMERS, _CUSTOMER_FIELDS),
+    _both_zones("web_events", sql.EVENT_FIELDS, sql.TYPED_EVENTS, _EVENT_FIELDS),
+    _both_zones("plant_readings", sql.READING_FIELDS, sql.TYPED_READINGS, _METER_FIELDS),
+)
+
+CHECK_RAW_AND_LAKE = f"""
+SELECT *, raw_failures + lake_failures = 0 AS passed
+FROM ({_ZONE_COUNTS})
+  AS counts (table_name, column_name, field_name, raw_lines, raw_failures, lake_rows, lake_failures)
+"""
+
 CHECK_UNIQUE = f"""
 SELECT year, month, order_id, count(*) AS row_count FROM {sql.OLD_ORDERS}
 WHERE order_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1

@@ -473,6 +473,19 @@ def test_a_flow_stops_at_its_first_failing_table(spark, zones):
     assert [result.rows_written for result in shop.load_flow("shop", MARCH)] == [1, 1, 1]
 
 
+def test_tables_that_share_raw_files_each_take_their_lines_however_often_loaded(spark, zones):
+    write_files(zones.raw_root, {items_path(3): ["1|a", "2|b", "3|ab"]})
+    tables = [
+        items_definition(target_table=x, source_table="items", where_condition=f"col2 RLIKE '{x}'")
+        for x in "ab"
+    ]
+    shop = provisioned(spark, zones, *tables)
+    for _ in range(2):
+        shop.load_flow("shop", MARCH)
+    assert_rows(shop.read("shop", "a").select("id"), [(1,), (3,)])
+    assert_rows(shop.read("shop", "b").select("id"), [(2,), (3,)])
+
+
 def test_concurrent_loads_do_not_harm_each_other_and_report_every_error(spark, zones):
     write_files(zones.raw_root, {items_path(month): [f'{{"id": {month}}}'] for month in (1, 2, 5)})
     write_files(zones.raw_root, {items_path(6): ["cut off"]})

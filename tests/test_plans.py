@@ -8,12 +8,14 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lakeward.operators.compaction import compact, file_counts
 from lakeward.operators.joins import BROADCAST_SETTING, Lookup
 from lakeward.plans import gated, incremental, keyed, reload
 from lakeward.plans.calls import run_load_calls
+from lakeward.plans.migrate import migrate_table
 from lakeward.plans.provision import provision_tables
 from lakeward.plans.typed import typed_rows
 from lakeward.session import report_table
@@ -287,3 +289,15 @@ def test_compaction_works_below_a_repeated_folder_name(spark, zones):
     write_lake(scan_lake(spark, table), table)
     assert_rows(compact(spark, table).select("month", "files"), [("03", 2)])
     assert_rows(scan_lake(spark, table), [old(3)] * 2)
+
+
+def test_a_migration_retypes_raw_slices_converts_the_others_and_can_be_repeated(spark, zones):
+    lake_with(spark, zones, [old(1, -5), old(2), old(3)])
+    columns = [{**ITEM_COLUMNS[0], "data_type": "varchar"}, ITEM_COLUMNS[1]]
+    changed = items_mapping(zones, columns=columns, where_condition="row_num > 1")
+    lines = line_table(spark, {items_path(2): ["ID", " 007|new"], items_path(3): ["ID"]})
+    with pytest.raises(PySparkException, match="stopped"):
+        migrate_table(lines, changed.with_condition("isnull(raise_error('stopped'))"))
+    for _ in range(2):
+        assert migrate_table(lines, changed) == 2
+        assert_rows(scan_lake(spark, changed.lake), [old(1, "-5"), (" 007", "new", "2021", "02")])
