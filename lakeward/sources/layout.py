@@ -55,6 +55,9 @@ def _value_regex(raw: RawTable, partition: str) -> str:
     digits = _fixed_digits(raw, partition)
     if digits:
         return "[0-9]" * digits
+    if raw.bare_folders and partition == "year":
+        # Without a label, only a digit tells a year from a work folder such as "tmp".
+        return f"(?=[^/]*[0-9]){VISIBLE_NAME}"
     return VISIBLE_NAME if partition in CALENDAR_WIDTHS else f"(?:{raw.name_pattern})"
 
 

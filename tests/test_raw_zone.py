@@ -143,7 +143,7 @@ def test_uploaded_lines_come_back_in_order_in_every_compression(spark, zones, se
     lines = ["first", "\ufeffstarts with a byte order mark", "", "é🚚", *map(str, range(60)), ""]
     kinds = ("csv", "gz", "bz2", "deflate", "zst", "lz4", "snappy")
     files = {items_path(3, f"a.{kind}"): [*lines, "long" * 100_000] for kind in kinds}
-    files[items_path(4, "b.gz")] = lines[1:]
+    files[items_path(4, "b.gz")] = lines[2:]
     raw = items_mapping(zones).raw
 
     upload_lines(as_deliveries(line_table(spark, files | {"shop/items/stray": ["x"]}), raw), raw)
@@ -153,7 +153,7 @@ def test_uploaded_lines_come_back_in_order_in_every_compression(spark, zones, se
     stored = number_scanned_lines(scan_lines(spark, raw))
     assert_rows(stored.select(zone_path(raw), "row_num", "line"), numbered(files))
     unzipped = gzip.decompress(Path(zones.raw_root, items_path(4, "b.gz")).read_bytes())
-    assert unzipped.decode().splitlines() == lines[1:]
+    assert unzipped.decode().splitlines() == lines[2:]
 
 
 def test_a_leading_byte_order_mark_is_stored_once(spark, zones):
