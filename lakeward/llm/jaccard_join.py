@@ -137,7 +137,8 @@ def _verify(texts: DataFrame, members: DataFrame, n: int, threshold: float) -> D
         present = members.join(cells, document).select("bucket", "cell").distinct()
         tiles = present.join(present.withColumnRenamed("cell", "other"), "bucket")
         tiles = tiles.select("cell", "other").distinct()
-        sets = map_batches(texts.join(cells, document), partial(_spell_out, n), _SETS)
+        wanted = texts.join(broadcast_if_small(cells), document)
+        sets = map_batches(wanted, partial(_spell_out, n), _SETS)
         tiled = sets.join(tiles, "cell").withColumns(
             {"left": F.least("cell", "other"), "right": F.greatest("cell", "other")}
         )
