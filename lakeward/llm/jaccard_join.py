@@ -2,7 +2,7 @@
 
 1. Documents with the same n-gram set are copies, and only the first of them goes on.
 2. Those are shuffled on their band hashes. A *bucket* is the documents that share one.
-3. Each document settles in a *cell*: a part, of bounded size, of the largest bucket it is in.
+3. Each document settles in a *cell*: a part, of bounded size, of the documents around one bucket.
 4. Two cells that meet in any bucket are a *tile*, in which the full n-gram sets are compared. A pair
    of documents lies in one tile only, however many bands it shares, so it is counted once.
 5. A tile returns link counts and a spanning forest, never its pairs. Connected components of these
@@ -26,6 +26,8 @@ from lakeward.llm.runtime import Columns, map_batches, map_groups, materialise,
 from lakeward.operators.joins import Lookup, broadcast_if_small
 
 _CELL_NGRAMS = 500_000
+# A hash of the text, its version, tells apart rows that share an id.
+_DOCUMENT = ["doc_id", "version"]
 _SIGNATURES = "doc_id long, version int, digest binary, n_ngrams long, bands array<long>"
 _SETS = "cell long, doc_id long, digest binary, copies long, ngrams binary"
 _LINKS = "digest binary, doc_id long, partners long, parent long"
@@ -72,8 +74,9 @@ def jaccard_self_join(
         .where(F.col("doc_id") == F.coalesce("copy_of", "doc_id"))
         .fillna({"copies": 1})
     )
-    with staged(_bucket_members(originals, cell_docs)) as members:
-        links = _verify(texts, members, n, threshold)
+    with staged(_bucket_members(originals)) as members:
+        with staged(_settle(members, cell_docs)) as cells:
+            links = materialise(_verify(texts, members, cells, n, threshold))
 
     described = Lookup(_describe_sets(copy_groups, links), ["digest"])
     return described.join(signatures.select("doc_id", "digest"), "left").select(
@@ -118,32 +121,46 @@ def _sign(n: int, banding: Banding, batch: pa.RecordBatch) -> Iterator[Columns]:
     }
 
 
-def _bucket_members(originals: DataFrame, cell_docs: int) -> DataFrame:
-    """Each document with each bucket that it shares, that bucket's size and its number of parts."""
-    banded = originals.select(
-        "doc_id", "version", "copies", "n_ngrams", F.explode("bands").alias("bucket")
+def _bucket_members(originals: DataFrame) -> DataFrame:
+    """Each document with each ``bucket`` that it shares, and that bucket's ``size``."""
+    banded = originals.select(*_DOCUMENT, "copies", "n_ngrams", F.explode("bands").alias("bucket"))
+    buckets = banded.groupBy("bucket").agg(F.count("*").alias("size"))
+    return Lookup(buckets.where("size > 1"), ["bucket"]).join(banded)
+
+
+def _settle(members: DataFrame, cell_docs: int) -> DataFrame:
+    """Each document's ``cell``. Any choice covers all candidates; a good one gives few tiles.
+
+    A document's home is the largest bucket that it or any neighbour is in. That gathers a group of
+    near copies with its stragglers, which would otherwise each need a tile with all the rest.
+    """
+    own = members.groupBy(*_DOCUMENT).agg(F.max(F.struct("size", "bucket")).alias("home"))
+    nearby = members.join(own, _DOCUMENT).groupBy("bucket").agg(F.max("home").alias("home"))
+    homes = materialise(
+        Lookup(nearby, ["bucket"])
+        .join(members)
+        .groupBy(*_DOCUMENT, "copies", "n_ngrams")
+        .agg(F.max("home")["bucket"].alias("home"))
     )
     parts = F.ceil(F.greatest(F.count("*") / cell_docs, F.sum("n_ngrams") / _CELL_NGRAMS))
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("size"), parts.alias("parts"))
-    return Lookup(buckets.where("size > 1"), ["bucket"]).join(banded.drop("n_ngrams"))
+    divided = Lookup(homes.groupBy("home").agg(parts.alias("parts")).where("parts > 1"), ["home"])
+    cell = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts"))
+    return divided.join(homes, "left").select(*_DOCUMENT, "copies", cell.alias("cell"))
 
 
-def _verify(texts: DataFrame, members: DataFrame, n: int, threshold: float) -> DataFrame:
+def _verify(
+    texts: DataFrame, members: DataFrame, cells: DataFrame, n: int, threshold: float
+) -> DataFrame:
     """Compare all tiles: for each linked document and tile, its ``partners`` and its ``parent``."""
-    document = ["doc_id", "version"]
-    home = F.max(F.struct("size", "bucket", "parts"))
-    cell = F.xxhash64(home["bucket"], F.pmod(F.xxhash64("doc_id"), home["parts"]))
-    with staged(members.groupBy(*document, "copies").agg(cell.alias("cell"))) as cells:
-        present = members.join(cells, document).select("bucket", "cell").distinct()
-        tiles = present.join(present.withColumnRenamed("cell", "other"), "bucket")
-        tiles = tiles.select("cell", "other").distinct()
-        wanted = texts.join(broadcast_if_small(cells), document)
-        sets = map_batches(wanted, partial(_spell_out, n), _SETS)
-        tiled = sets.join(tiles, "cell").withColumns(
-            {"left": F.least("cell", "other"), "right": F.greatest("cell", "other")}
-        )
-        compare = partial(_compare_tile, threshold)
-        return materialise(map_groups(tiled, ["left", "right"], compare, _LINKS))
+    present = members.join(cells, _DOCUMENT).select("bucket", "cell").distinct()
+    tiles = present.join(present.withColumnRenamed("cell", "other"), "bucket")
+    wanted = texts.join(broadcast_if_small(cells), _DOCUMENT)
+    tiled = (
+        map_batches(wanted, partial(_spell_out, n), _SETS)
+        .join(tiles.select("cell", "other").distinct(), "cell")
+        .withColumns({"left": F.least("cell", "other"), "right": F.greatest("cell", "other")})
+    )
+    return map_groups(tiled, ["left", "right"], partial(_compare_tile, threshold), _LINKS)
 
 
 def _spell_out(n: int, batch: pa.RecordBatch) -> Iterator[Columns]:
