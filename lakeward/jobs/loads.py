@@ -190,8 +190,8 @@ def split_feed_into_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
         box.project = replace(box.project, flows={"web": tables})
         box.ingestion.provision("web", repair=False)
-        loaded = box.ingestion.load_flow("web", full_refresh=True)
-        rows = stack(box.read_back(x.table).withColumn("table_name", F.lit(x.table)) for x in loaded)
+        loaded = [result.table for result in box.ingestion.load_flow("web", full_refresh=True)]
+    rows = stack(box.read_back(name).withColumn("table_name", F.lit(name)) for name in loaded)
     columns = [*common, *(own for _, own in _EVENT_ROUTES.values())]
     return rows.select("table_name", *(c["new_name"] for c in columns), "year", "month", "day")
 

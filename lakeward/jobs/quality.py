@@ -73,7 +73,7 @@ def check_not_null_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_raw_and_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load March 2024 of four feeds, and set the nulls of their raw and lake tables side by side."""
+    """Load March 2024 of four feeds, and count the nulls of both their raw and lake tables."""
     tables = (ORDERS, CUSTOMERS, EVENTS, READINGS)
     with Sandbox(spark, data_dir) as box:
         reports = run_all(spark, [partial(_load_and_check_zones, box, table) for table in tables])

@@ -84,7 +84,8 @@ def _both_zones(table: str, raw: str, typed: str, field_of: dict[str, str]) -> s
         *(
             f"""SELECT '{table}', '{column}', '{field}', *
             FROM (SELECT count(*), count(*) - count({field}) FROM {raw} WHERE {where})
-            POSITIONAL JOIN (SELECT count(*), count(*) - count({column}) FROM {typed} WHERE {where})"""
+            POSITIONAL JOIN
+                (SELECT count(*), count(*) - count({column}) FROM {typed} WHERE {where})"""
             for column, field in field_of.items()
         )
     )

@@ -25,9 +25,9 @@ def migrate_table(lines: DataFrame, mapping: TableMapping) -> int:
     """Register the lake table with the mapping's types, rewrite all of it, and return its rows.
 
     A slice that has any raw line is typed anew, which recovers what the old types lost. The stored
-    rows of the other slices are converted. Old files stay until all new ones are complete, but until
-    then the table cannot be read. Each slice is read by the types of its own files, so a migration
-    that stopped can be run again, and migrating twice equals migrating once.
+    rows of the other slices are converted. Old files stay until all new ones are complete, but
+    until then the table cannot be read. Each slice is read by the types of its own files, so a
+    migration that stopped can be run again, and migrating twice equals migrating once.
     """
     spark = lines.sparkSession
     converted = _converted_history(spark, mapping, but=delivered_slices(lines, mapping))
@@ -47,7 +47,7 @@ def _converted_history(
     for schema, slices in slices_by_schema.items():
         reader = spark.read.schema(StructType([*schema, *table.struct[len(table.data_fields) :]]))
         stored = reader.parquet(storage.escape_glob(table.location))
-        columns = (_converted(stored, column, mapping).alias(column.name) for column in mapping.columns)
+        columns = (_converted(stored, one, mapping).alias(one.name) for one in mapping.columns)
         yield filter_slices(stored, table.partitions, slices).select(*columns, *table.partitions)
 
 

@@ -17,7 +17,6 @@ from lakeward.mapping.slices import WHOLE_TABLE_ID, slice_id
 from lakeward.operators import catalog
 from lakeward.plans.typed import delivered_slices, typed_rows
 from lakeward.sinks.lake import replace_slices
-from lakeward.sqltext import identifier
 
 # A HyperLogLog sketch of 2^14 registers takes 16 KB and has a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -100,7 +99,8 @@ def discover_keys(
     found: list[ColumnSet] = []
 
     def count(sets: Sequence[ColumnSet]) -> None:
-        for some in batched(dict.fromkeys(one for one in sets if one not in counts), _SETS_PER_PASS):
+        uncounted = dict.fromkeys(one for one in sets if one not in counts)
+        for some in batched(uncounted, _SETS_PER_PASS):
             counts.update(_count_keys(rows, some, within))
 
     def may_qualify(chosen: ColumnSet) -> bool:

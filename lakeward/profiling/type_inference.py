@@ -72,7 +72,7 @@ class FieldProfile:
 
 
 def profile_fields(values: DataFrame) -> dict[str, FieldProfile]:
-    """Profile every field of ``values``, which has ``field``, ``text``, ``is_first``, ``arrived_at``.
+    """Profile every field, from rows of ``field``, ``text``, ``is_first`` and ``arrived_at``.
 
     Each value is reduced to a few traits, such as which candidates read it. Tasks count those, so
     no value is shuffled except the texts of first lines.
@@ -103,7 +103,7 @@ def profile_fields(values: DataFrame) -> dict[str, FieldProfile]:
     measures = {
         "filled": "sum(if(length > 0, count, 0))",
         "first_rows": f"sum({first_count})",
-        "usual_first_text": "max_by(first_text, (count, first_text)) FILTER (WHERE first_text <> '')",
+        "usual_first_text": "max_by(first_text, if(first_text <> '', (count, first_text), NULL))",
         "lengths": lengths("NOT is_first"),
         "first_lengths": lengths("is_first"),
         "scale": "percentile(decimals, 0.99, count) FILTER (WHERE length > 0)",

@@ -65,7 +65,8 @@ def land_lines(lines: DataFrame, raw: RawTable) -> None:
     this suits mappings without ``row_num``. The raw table need not be registered.
     """
     spark = lines.sparkSession
-    own = table_lines(lines, raw).withColumnsRenamed(dict(zip(raw.partition_columns, raw.partitions)))
+    lake_names = dict(zip(raw.partition_columns, raw.partitions))
+    own = table_lines(lines, raw).withColumnsRenamed(lake_names)
     is_gzip = F.col("file_path").endswith(".gz")
     with storage.temporary_folder(spark, "_landing", parent=raw.location) as work:
 

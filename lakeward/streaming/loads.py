@@ -130,7 +130,7 @@ def merge_newest_rows(lines: DataFrame, mapping: TableMapping, changed_at: str)
 
 
 def bucketed_master_table(mapping: TableMapping) -> LakeTable:
-    """Where :func:`merge_into_buckets` keeps the master's rows, partitioned by a hash of the key."""
+    """Where :func:`merge_into_buckets` keeps the master, partitioned by a hash of the key."""
     return replace(mapping.lake.companion("bucketed"), partitions=(KEY_BUCKET,))
 
 

@@ -385,7 +385,8 @@ def test_formulas_see_cleaned_fields_and_a_failing_one_gives_null(spark, zones):
 
 
 def test_each_type_of_formula_result_reads_as_each_declared_type(spark, zones):
-    declared = {kind: (kind, None) for kind in "integer double decimal boolean varchar date".split()}
+    kinds = ("integer", "double", "decimal", "boolean", "varchar", "date")
+    declared = {kind: (kind, None) for kind in kinds}
     declared |= {"seconds": ("timestamp", "unixtime"), "millis": ("timestamp", "unixtime_ms")}
     noon, midnight = datetime(2021, 3, 4, 12), datetime(2021, 3, 4)
     results = {
@@ -428,7 +429,8 @@ def test_a_load_reads_only_its_slice_and_shuffles_no_line(spark, zones, conditio
 
 
 def test_headers_are_skipped_in_one_scan_however_the_session_packs_files(spark, zones, setting):
-    for name, value in {"maxPartitionBytes": 900, "openCostInBytes": 1, "maxPartitionNum": 2}.items():
+    packing = {"maxPartitionBytes": 900, "openCostInBytes": 1, "maxPartitionNum": 2}
+    for name, value in packing.items():
         setting(f"spark.sql.files.{name}", value)
     sizes = {"a.csv": 0, "b.csv": 1, "c.csv": 2, "d.csv": 1000, "e.csv.gz": 1000}
     files = {items_path(3, name): ["0", *map(str, range(size))] for name, size in sizes.items()}

@@ -123,7 +123,9 @@ def test_queued_calls_are_accounted_for_and_month_123_is_not_december(spark, zon
 def test_the_account_of_calls_shows_a_delete_that_did_not_happen(spark, zones, monkeypatch):
     mapping = lake_with(spark, zones, [old(1)])
     monkeypatch.setattr("lakeward.sinks.lake._empty", lambda *arguments: None)
-    calls = spark.sql("SELECT 1 call_id, 2021 arg_year, 1 arg_month, true add_partition, false dry_run")
+    calls = spark.sql(
+        "SELECT 1 call_id, 2021 arg_year, 1 arg_month, true add_partition, false dry_run"
+    )
     assert_rows(run_load_calls(calls, mapping), [(1, "loaded", 0, 0, 1)])
 
 

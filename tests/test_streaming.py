@@ -155,7 +155,8 @@ def test_a_small_batch_rewrites_only_the_bucket_of_its_key(spark, zones, stream)
     stream.repeat_last_batch(job)
 
     changed = before.items() ^ stored_files(table.location).items()
-    assert [len({Path(name).parent for name in dict(files)}) for files in (before, changed)] == [4, 1]
+    assert len({Path(name).parent for name in before}) == 4
+    assert len({Path(name).parent for name, _ in changed}) == 1
     expected = [(n, "new" if n < 2 else "start") for n in range(40)]
     assert_rows(scan_lake(spark, table).select("id", "name"), expected)
 
