@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the side
-tables ``labels`` and ``benchmark``, and works on all that the stage before it kept. All but the last
-return the columns they were given, whatever their names, and no rows always give no rows.
+tables ``labels`` and ``benchmark``, and works on all that the stage before it kept. All but the
+last return the columns they were given, whatever their names, and no rows always give no rows.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result as Parquet for the next."""
+    """Apply the stages to the folder's ``documents``, passing each result on as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
