@@ -33,10 +33,10 @@ def format_conversations(
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one row per window.
 
     A window has ``conv_id``, ``first_token`` (which orders a conversation's windows), the formatted
-    ``text``, ``n_tokens``, ``n_repeated`` and ``loss_spans``. It begins with ``n_repeated`` turns of
-    earlier windows: the system turn, if the conversation opens with one, and whole turns of up to
-    ``history`` tokens. The loss spans, in code points, cover the texts of the other assistant turns,
-    so each is a target exactly once.
+    ``text``, ``n_tokens``, ``n_repeated`` and ``loss_spans``. It begins with ``n_repeated`` turns
+    of earlier windows: the system turn, if the conversation opens with one, and whole turns of up
+    to ``history`` tokens. The loss spans, in code points, cover the texts of the other assistant
+    turns, so each is a target exactly once.
 
     ``tokens`` counts a row's text, by default with :func:`estimate_tokens`; a turn costs
     :data:`MARKER_TOKENS` more. Turns are never cut: a window exceeds ``budget`` only if it holds

@@ -12,8 +12,8 @@ from lakeward.operators.joins import Lookup
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges of ``node`` and a smaller ``parent``: each node with its component's least node.
 
-    That least node itself gets no row. The number of steps grows with the logarithm of a component's
-    size, each step is stored, and no step gathers a node's neighbours in one place.
+    That least node itself gets no row. The number of steps grows with the logarithm of a
+    component's size, each step is stored, and no step gathers a node's neighbours in one place.
     """
     edges = materialise(edges.select("node", "parent").distinct())
     while not _are_stars(edges):

@@ -69,7 +69,8 @@ def parse_html(html: str) -> tuple[list[Block], list[Element]]:
     """A page's visible blocks, and its block elements that hold any, parents before children.
 
     References are decoded, and white space within a block becomes one space. A fingerprint covers
-    the block tags and the text of a subtree, but no attributes, which often differ from page to page.
+    the block tags and the text of a subtree, but no attributes, which often differ from page to
+    page.
     """
     tree, position = _TreeBuilder(), 0
     for match in _MARKUP.finditer(html):

@@ -116,7 +116,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
-    """Counts and spans of the secrets in each document. Pass a ``ledger`` to reuse earlier scans."""
+    """Counts and spans of the secrets in each document. A ``ledger`` reuses earlier scans."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     scanned = scan_secrets(docs, ledger or storage.application_folder(spark, "ledger"))
     base_kinds = [rule.kind for rule in BASE_RULES]

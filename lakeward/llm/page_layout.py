@@ -25,7 +25,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Subtree(NamedTuple):
-    """A block element's fingerprint, its range of blocks, and whether it looks like article text."""
+    """A block element's fingerprint and its blocks, and whether it looks like article text."""
 
     fingerprint: int
     start: int

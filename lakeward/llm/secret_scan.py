@@ -100,7 +100,7 @@ def _versions_of(rules: Sequence[Rule]) -> Column:
 
 
 def _matches(rule: Rule) -> Column:
-    """For each match of a pending rule: the secret's length, and how far its end is from the last."""
+    """Per match of a pending rule: the secret's length, and how far its end is from the last."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
     parts = F.arrays_zip(
         F.split(text, rule.pattern).alias("gap"),

@@ -35,6 +35,7 @@ from lakeward.llm.runtime import (
 from lakeward.llm.suffixes import SuffixFormat
 
 _SPANS = "doc_id long, version int, start int, end int"
+_ENCODED = f"{_SPANS}, records binary, sample binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 _SAMPLES_PER_SPLITTER = 16
@@ -65,7 +66,7 @@ def remove_repeated_passages(
     candidates = identified.join(_shared_anchors(identified, form, bucket_records), "doc_id")
     sample_step = max(1, bucket_records // _SAMPLES_PER_SPLITTER)
     encode = partial(_encode_suffixes, form, sample_step)
-    with staged(map_batches(candidates, encode, f"{_SPANS}, records binary, sample binary")) as rows:
+    with staged(map_batches(candidates, encode, _ENCODED)) as rows:
         splitters = docs.sparkSession.sparkContext.broadcast(_choose_splitters(rows))
         route = partial(_route_suffixes, form, splitters)
         buckets = map_partitions(
@@ -97,7 +98,9 @@ def _shared_anchors(texts: DataFrame, form: SuffixFormat, bucket_records: int) -
     )
 
 
-def _deal_fingerprints(form: SuffixFormat, buckets: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+def _deal_fingerprints(
+    form: SuffixFormat, buckets: int, batch: pa.RecordBatch
+) -> Iterator[Columns]:
     """Deal pairs of fingerprint and document into buckets, by ranges of fingerprints.
 
     A bucket gets each fingerprint once per batch. Pairs that repeat within the batch also go, all
@@ -155,8 +158,8 @@ def _encode_suffixes(
             yield form.spans(records.compress(repeated))
             records = records.compress(~repeated)
             yield {"records": arrays.to_blobs(records, [*range(0, len(records), 64), len(records)])}
-            lots = arrays.scramble(records["doc"] * arrays.GOLDEN + records["position"].astype("u8"))
-            sample = records.compress(lots % sample_step == 0)
+            places = records["doc"] * arrays.GOLDEN + records["position"].astype(np.uint64)
+            sample = records.compress(arrays.scramble(places) % sample_step == 0)
             sample = form.narrow(sample, sample["min_lead"].astype(int))
             yield {"sample": arrays.to_blobs(sample, np.arange(len(sample) + 1))}
 

@@ -12,14 +12,16 @@ from lakeward.session import report_table
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
-    "blob_id block bucket cell count digest end host ids path rank row salt start tags total version"
+    "blob_id block bucket cell count digest end host ids path rank row salt start tags total "
+    "version"
 ).split()
 
 
 def table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """Rows over three partitions, with extra columns named like the operators' own."""
     built = report_table(spark, rows, schema).repartition(3)
-    return built.withColumns({name: F.lit("x") for name in CLASHING_NAMES if name not in built.columns})
+    extra = {name: F.lit("x") for name in CLASHING_NAMES if name not in built.columns}
+    return built.withColumns(extra)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:

@@ -32,7 +32,7 @@ def article_of(html: str) -> list[str]:
         ("<main><h1>T</h1><article><p>a</article></main><p>other", ["T", "a"]),
         ("<article><p>a</article><div id=userComments><article><p>a longer reply", ["a"]),
         ("<form><div class='with-sidebar'><h1>T</h1><p>some text</div></form>", ["T", "some text"]),
-        ("<div><a>Home</a> | <a>News</a></div><div><p>Some text<p><a>link</a>", ["Some text", "link"]),
+        ("<div><a>Home</a> | <a>News</a></div><div><p>Words<p><a>link</a>", ["Words", "link"]),
         ("<div><h1>T</h1><div><p>the article</div></div><div><p>a reply", ["T", "the article"]),
         ("<nav>only a menu</nav>", []),
     ],
@@ -80,6 +80,6 @@ def test_odd_rows_each_give_a_row_and_no_rows_give_none(spark):
     lines = [prose(10, seed) for seed in range(20_000)]
     rows = [(1, "//a", None), (2, None, ""), (None, "//a", "x"), (3, "//b", "y"), (3, "//b", "y")]
     found = extract_main_text(table(spark, [*rows, (4, "//a", "<p>".join(lines))], PAGES))
-    expected = [(i, url, html or "", 0) for i, url, html in rows] + [(4, "//a", "\n".join(lines), 0)]
-    assert_rows(found, expected)
+    expected = [(page_id, url, html or "", 0) for page_id, url, html in rows]
+    assert_rows(found, [*expected, (4, "//a", "\n".join(lines), 0)])
     assert_rows(extract_main_text(table(spark, [], PAGES)), [])

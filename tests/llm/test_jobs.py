@@ -34,7 +34,8 @@ def texts(corpus) -> list[tuple]:
 def test_a_job_returns_what_its_sql_states(spark, corpus, name):
     result = getattr(jobs, name)(spark, str(corpus)).toArrow()
     expected = query_export(corpus, getattr(jobs_sql, name.upper()))
-    assert (result.column_names, result.schema.types) == (expected.column_names, expected.schema.types)
+    assert result.column_names == expected.column_names
+    assert result.schema.types == expected.schema.types
     assert_rows(result, rows_of(expected))
 
 

@@ -21,7 +21,7 @@ from tests.llm.helpers import documents, prose, table
 
 CAPACITY = 20
 PIECES = "doc_id long, piece int, length long"
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "　", "\x1c", "'s", "'", "the", "É", "42", "!", "あ"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\u3000", "\x1c", "'s", "'", "the", "É", "42", "!", "あ"]
 
 
 @cache
@@ -29,6 +29,11 @@ def tokenizer(name: str = "byte_bpe_50k.json") -> Tokenizer:
     return Tokenizer.from_file(tokenizer_file(name))
 
 
+@cache
+def encoder(name: str) -> CachingEncoder:
+    return CachingEncoder(tokenizer(name))
+
+
 def histogram_of(lengths: list[int]) -> np.ndarray:
     return np.bincount(np.array(lengths, int), minlength=CAPACITY + 1)
 
@@ -92,7 +97,7 @@ def test_best_fit_on_a_histogram_equals_best_fit_piece_by_piece(lengths):
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"])).map("".join), min_size=1))
 def test_encoding_word_by_word_gives_the_tokenizers_own_ids(name, texts):
-    ids, offsets = CachingEncoder(tokenizer(name)).encode(pa.array(texts))
+    ids, offsets = encoder(name).encode(pa.array(texts))
     expected = [tokenizer(name).encode(text, add_special_tokens=False).ids for text in texts]
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 

@@ -58,7 +58,7 @@ def test_each_stage_acts_on_its_cases_and_keeps_clean_documents(spark, corpus):
 
 
 def test_odd_rows_pass_through_the_whole_pipeline(spark, tmp_path):
-    odd = [(300, None), (301, ""), (None, "no id"), (302, prose(100_000, 1)), (303, "a"), (303, "a")]
+    odd = [(300, None), (301, ""), (None, "no id"), (302, prose(100_000, 1)), *[(303, "a")] * 2]
     placed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, odd))
     assert_rows(placed.where("piece = 0").select("doc_id"), zip([300, None, 302, 303]))
 

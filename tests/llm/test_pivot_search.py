@@ -8,7 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakeward.llm.pivot_search import Block, BlockSearch, pivot_table, quantise, top_k_inner_products
+from lakeward.llm.pivot_search import (
+    Block,
+    BlockSearch,
+    pivot_table,
+    quantise,
+    top_k_inner_products,
+)
 from tests.helpers import assert_rows
 from tests.llm.helpers import table
 
@@ -39,7 +45,9 @@ def test_many_blocks_with_a_third_of_the_rows_tied(spark):
     vectors = np.random.default_rng(1).integers(-9, 9, (300, 12)).tolist()
     rows = [(i, vectors[i] if i % 3 else vectors[0]) for i in range(300)]
     queries, candidates = table(spark, rows[::10], VECTORS), table(spark, rows, VECTORS)
-    found = top_k_inner_products(queries, candidates, 5, 4, candidate_block_rows=70, query_block_rows=8)
+    found = top_k_inner_products(
+        queries, candidates, k=5, pivots=4, candidate_block_rows=70, query_block_rows=8
+    )
     assert_rows(found, brute_force(rows[::10], rows, 5))
 
 

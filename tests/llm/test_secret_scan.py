@@ -29,10 +29,11 @@ def test_findings_have_exact_offsets_for_every_row(spark, tmp_path):
     texts = [
         f'𝔘é API_Key" = "{HEX}" and {ACCESS}, {HEX[1:]} {ACCESS[:17]}',
         "token=secret: hidden_by_the_failed_match password:12345678901 passwd:123456789012",
-        f"db://me:madeup@host gh{'p'}_{'x' * 36} xox{'b'}-{'1-' * 10} eyJh{'x' * 8}.eyJ{'x' * 8}.{'x' * 8}",
+        f"db://me:madeup@host ghp_{'x' * 36} xoxb-{'1-' * 10}",
+        f"eyJh{'x' * 8}.eyJ{'x' * 8}.{'x' * 8}",
         "-----BEGIN PRIVATE KEY-----\nmade up\n-----END PRIVATE KEY-----",
         f"é {HEX}" * 20_000,
-        "toKen = not_ascii_so_no_match",
+        "to\u212aen = not_ascii_so_no_match",
         None,
         "",
     ]
@@ -72,8 +73,8 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
 
 def test_redaction_replaces_each_run_of_secrets_and_nothing_else(spark, tmp_path):
     changes = {
-        f"﻿𝔘 token='xx{HEX}yy{HEX}'﻿ {ACCESS}": "﻿𝔘 token='#'﻿ #",
-        f"{HEX}{ACCESS}﻿": "#﻿",
+        f"\ufeff𝔘 token='xx{HEX}yy{HEX}'\ufeff {ACCESS}": "\ufeff𝔘 token='#'\ufeff #",
+        f"{HEX}{ACCESS}\ufeff": "#\ufeff",
         f"é {HEX}" * 20_000: "é #" * 20_000,
         "clean": "clean",
         "": "",
