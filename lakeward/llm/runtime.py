@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -35,7 +36,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as modules:
         for path in _PACKAGE.rglob("*.py"):
             modules.writestr(str(path.relative_to(_PACKAGE.parent)), path.read_bytes())
-    location = f"{storage.application_folder(spark, 'library')}/{_PACKAGE.name}-tasks.zip"
+    location = f"{storage.application_folder(spark, 'library')}/{uuid.uuid4().hex}.zip"
     storage.write_file(spark, location, archive.getvalue())
     context.addPyFile(location)
     _supplied_contexts.add(context)
