@@ -87,8 +87,9 @@ def _shared_anchors(texts: DataFrame, form: SuffixFormat, bucket_records: int) -
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     expected_anchors = 2 * total_bytes // (form.reach + 2)
     buckets = 1 + expected_anchors // (4 * bucket_records)
+    # Where an entry goes depends on its batch, so a task that is run again must see the same order.
     fingerprints = map_batches(
-        texts.select("doc_id", "text"),
+        texts.sortWithinPartitions("doc_id", "version"),
         partial(_deal_fingerprints, form, buckets),
         "bucket long, entries binary",
     )
