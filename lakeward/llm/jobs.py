@@ -103,16 +103,19 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of these documents goes, with a checksum of its token ids."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """These documents as pieces of byte-level BPE ids, each with a checksum of its ids."""
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
     pieces = tokenise_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
-def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+def packed_documents(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of each piece of each document in training sequences of 2048 tokens."""
-    return packing_manifest(read_table(spark, folder, "documents"))
+    pieces = token_pieces(read_table(spark, folder, "documents"), tokenizer_dir)
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from lakeward.llm.runtime import materialise
 from lakeward.session import report_table
 
 _MIN_SALTS = 32
-_PIECES_PER_SALT = 1_000_000
+_PIECES_PER_SALT = 100_000
 _SLOTS = "length long, first_rank long, end_rank long, per long, first_sequence long, offset long"
 
 
