@@ -7,15 +7,18 @@ last return the columns they were given, whatever their names, and no rows alway
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward import storage
 from lakeward.llm.decontamination import drop_contaminated
 from lakeward.llm.jaccard_join import drop_near_duplicates
-from lakeward.llm.jobs import packing_manifest, read_table, train_on_corpus_labels
+from lakeward.llm.jobs import SEQUENCE_TOKENS, read_table, token_pieces, train_on_corpus_labels
+from lakeward.llm.packing import pack_pieces
 from lakeward.llm.quality import keep_good_documents
-from lakeward.llm.runtime import materialise
+from lakeward.llm.runtime import materialise, staged
 from lakeward.llm.secret_scan import redact_secrets
 
 
@@ -41,8 +44,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a sequence. A null text is just the end token."""
-    return packing_manifest(docs)
+    """Each row's token ids, in pieces with their places. A null text is just the end token."""
+    return pack_pieces(token_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -55,8 +58,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, passing each result on as Parquet."""
+    """Apply the stages to the folder's ``documents``.
+
+    Each result is passed on as Parquet in the shared folder, and removed once the next is stored.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last) = STAGES
+    with ExitStack() as stored_input:
+        for _, stage in filters:
+            stored_output = ExitStack()
+            docs = stored_output.enter_context(staged(stage(spark, docs, sf_dir)))
+            stored_input.close()
+            stored_input.enter_context(stored_output)
+        return materialise(last(spark, docs, sf_dir))
