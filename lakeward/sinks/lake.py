@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from lakeward.errors import LakewardError, MappingError, SliceError
 from lakeward.mapping import LakeTable, Slice, SliceArguments
 from lakeward.mapping.slices import as_stored, leading_slice, partition_text
 from lakeward.operators import catalog
+from lakeward.session import run_all
 from lakeward.sources.lake import (
     MISSING_PARTITION_VALUE,
     filter_slices,
@@ -93,9 +95,9 @@ def replace_slices(rows: DataFrame, table: LakeTable, slices: Sequence[Slice]) -
     rows = filter_slices(_conform(rows, table), table.partitions, slices)
     count, written = swap_in_partitions(_by_partition(rows, table), table)
     filled = {frozenset(values.items()) for values in written}
-    for values in slices:
-        if frozenset(values.items()) not in filled and stored_slices(spark, table, values):
-            _empty(spark, table, values)
+    unfilled = {frozenset(values.items()) for values in slices} - filled
+    stale = [values for values in map(dict, unfilled) if stored_slices(spark, table, values)]
+    run_all(spark, [partial(_empty, spark, table, values) for values in stale])
     return count
 
 
