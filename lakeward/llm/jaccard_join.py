@@ -3,10 +3,12 @@
 1. Documents with the same n-gram set are copies, and only the first of them goes on.
 2. Those are shuffled on their band hashes. A *bucket* is the documents that share one.
 3. Each document settles in a *cell*: a part, of bounded size, of the documents around one bucket.
-4. Two cells that meet in any bucket are a *tile*, in which the full n-gram sets are compared. A pair
-   of documents lies in one tile only, however many bands it shares, so it is counted once.
+4. Two cells that meet in any bucket are a *tile*, in which the full n-gram sets are compared. A
+   pair of documents lies in one tile only, however many bands it shares, so it is counted once.
 5. A tile returns link counts and a spanning forest, never its pairs. Connected components of these
    forests are the classes.
+
+Buckets larger than a cell first take the exact shortcuts of :mod:`lakeward.llm.crowded_buckets`.
 """
 
 from __future__ import annotations
@@ -21,15 +23,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.llm.components import connected_components
+from lakeward.llm.crowded_buckets import (
+    DOCUMENT,
+    links_within_cores,
+    split_off_cores,
+    without_loners,
+)
 from lakeward.llm.minhash import Banding, jaccard_matrix, ngram_sets
 from lakeward.llm.runtime import Columns, map_batches, map_groups, materialise, staged
 from lakeward.operators.joins import Lookup, broadcast_if_small
 
 _CELL_NGRAMS = 500_000
-# A hash of the text, its version, tells apart rows that share an id.
-_DOCUMENT = ["doc_id", "version"]
+_DESCRIBED = [*DOCUMENT, "digest", "copies", "n_ngrams"]
+_IN_TILE = ["cell", "doc_id", "digest", "copies", "ngrams"]
 _SIGNATURES = "doc_id long, version int, digest binary, n_ngrams long, bands array<long>"
-_SETS = "cell long, doc_id long, digest binary, copies long, ngrams binary"
+_SETS = "doc_id long, version int, ngrams array<long>"
 _LINKS = "digest binary, doc_id long, partners long, parent long"
 
 
@@ -43,14 +51,14 @@ def jaccard_self_join(
 ) -> DataFrame:
     """Link documents whose sets of word ``n``-grams have a similarity of ``threshold`` or more.
 
-    Returns for each row ``doc_id``, ``class_id`` (the least id that links lead to), ``n_links`` (the
-    other rows it is linked with, copies included) and ``copy_of`` (the least id with the same set).
-    No link is false. One right at the threshold is found with probability ``recall``, and closer
-    ones with more.
+    Returns for each row ``doc_id``, ``class_id`` (the least id that links lead to), ``n_links``
+    (the other rows it is linked with, copies included) and ``copy_of`` (the least id with the same
+    set). No link is false. One right at the threshold is found with probability ``recall``, and
+    closer ones with more.
 
     A text of fewer than ``n`` words is one n-gram, so texts without words, null included, are all
-    copies. A repeated row is a copy, and rows that share an id may tie their classes together. A row
-    without an id has no class and no links. Other columns are ignored; no rows give no rows.
+    copies. A repeated row is a copy, and rows that share an id may tie their classes together. A
+    row without an id has no class and no links. Other columns are ignored; no rows give no rows.
     """
     banding = Banding.for_recall(threshold, recall, max_hashes)
     texts = docs.select(
@@ -75,8 +83,9 @@ def jaccard_self_join(
         .fillna({"copies": 1})
     )
     with staged(_bucket_members(originals)) as members:
-        with staged(_settle(members, cell_docs)) as cells:
-            links = materialise(_verify(texts, members, cells, n, threshold))
+        wanted = texts.join(broadcast_if_small(members.select(DOCUMENT).distinct()), DOCUMENT)
+        with staged(map_batches(wanted, partial(_spell_out, n), _SETS)) as sets:
+            links = _find_links(members, sets, threshold, cell_docs)
 
     described = Lookup(_describe_sets(copy_groups, links), ["digest"])
     return described.join(signatures.select("doc_id", "digest"), "left").select(
@@ -123,61 +132,79 @@ def _sign(n: int, banding: Banding, batch: pa.RecordBatch) -> Iterator[Columns]:
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
     """Each document with each ``bucket`` that it shares, and that bucket's ``size``."""
-    banded = originals.select(*_DOCUMENT, "copies", "n_ngrams", F.explode("bands").alias("bucket"))
+    banded = originals.select(*_DESCRIBED, F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("size"))
     return Lookup(buckets.where("size > 1"), ["bucket"]).join(banded)
 
 
-def _settle(members: DataFrame, cell_docs: int) -> DataFrame:
-    """Each document's ``cell``. Any choice covers all candidates; a good one gives few tiles.
+def _find_links(members: DataFrame, sets: DataFrame, threshold: float, cell_docs: int) -> DataFrame:
+    """For each linked document and each tile or core: its ``partners`` and its ``parent``."""
+    is_crowded = not members.where(F.col("size") > cell_docs).isEmpty()
+    if is_crowded:
+        members = materialise(without_loners(members, sets, cell_docs, threshold))
+    homes = materialise(_find_homes(members))
+    if is_crowded:
+        homes = materialise(split_off_cores(homes, sets, cell_docs, threshold))
+    cells = _divide_homes(homes, cell_docs)
+    tiled = sets.join(cells.join(_tiles(members, cells), "cell"), DOCUMENT).select(
+        F.least("cell", "other").alias("left"),
+        F.greatest("cell", "other").alias("right"),
+        *_IN_TILE,
+    )
+    links = map_groups(tiled, ["left", "right"], partial(_compare_tile, threshold), _LINKS)
+    return materialise(links.union(links_within_cores(homes)) if is_crowded else links)
+
+
+def _find_homes(members: DataFrame) -> DataFrame:
+    """Each document's ``home``: the largest bucket that it or any neighbour is in.
 
-    A document's home is the largest bucket that it or any neighbour is in. That gathers a group of
-    near copies with its stragglers, which would otherwise each need a tile with all the rest.
+    Any choice covers all candidates. This one gathers a group of near copies with its stragglers,
+    which would otherwise each need a tile with all the rest.
     """
-    own = members.groupBy(*_DOCUMENT).agg(F.max(F.struct("size", "bucket")).alias("home"))
-    nearby = members.join(own, _DOCUMENT).groupBy("bucket").agg(F.max("home").alias("home"))
-    homes = materialise(
+    own = members.groupBy(DOCUMENT).agg(F.max(F.struct("size", "bucket")).alias("home"))
+    nearby = members.join(own, DOCUMENT).groupBy("bucket").agg(F.max("home").alias("home"))
+    return (
         Lookup(nearby, ["bucket"])
         .join(members)
-        .groupBy(*_DOCUMENT, "copies", "n_ngrams")
-        .agg(F.max("home")["bucket"].alias("home"))
+        .groupBy(_DESCRIBED)
+        .agg(F.max("home")["bucket"].alias("home"), F.sum("size").alias("centrality"))
+        .withColumn("is_core", F.lit(False))
     )
+
+
+def _divide_homes(homes: DataFrame, cell_docs: int) -> DataFrame:
     parts = F.ceil(F.greatest(F.count("*") / cell_docs, F.sum("n_ngrams") / _CELL_NGRAMS))
     divided = Lookup(homes.groupBy("home").agg(parts.alias("parts")).where("parts > 1"), ["home"])
     cell = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts"))
-    return divided.join(homes, "left").select(*_DOCUMENT, "copies", cell.alias("cell"))
+    return divided.join(homes, "left").withColumn("cell", cell)
 
 
-def _verify(
-    texts: DataFrame, members: DataFrame, cells: DataFrame, n: int, threshold: float
-) -> DataFrame:
-    """Compare all tiles: for each linked document and tile, its ``partners`` and its ``parent``."""
-    present = members.join(cells, _DOCUMENT).select("bucket", "cell").distinct()
-    tiles = present.join(present.withColumnRenamed("cell", "other"), "bucket")
-    wanted = texts.join(broadcast_if_small(cells), _DOCUMENT)
-    tiled = (
-        map_batches(wanted, partial(_spell_out, n), _SETS)
-        .join(tiles.select("cell", "other").distinct(), "cell")
-        .withColumns({"left": F.least("cell", "other"), "right": F.greatest("cell", "other")})
+def _tiles(members: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each ``cell`` with each ``other`` that it meets in a bucket, unless both are of one core."""
+    placed = members.select(*DOCUMENT, "bucket").join(cells, DOCUMENT)
+    present = materialise(placed.select("bucket", "home", "is_core", "cell").distinct())
+    others = present.selectExpr("bucket", "home AS other_home", "cell AS other")
+    return (
+        present.join(others.drop("other").distinct(), "bucket")
+        .where("NOT is_core OR home != other_home")
+        .join(others, ["bucket", "other_home"])
+        .select("cell", "other")
+        .distinct()
     )
-    return map_groups(tiled, ["left", "right"], partial(_compare_tile, threshold), _LINKS)
 
 
 def _spell_out(n: int, batch: pa.RecordBatch) -> Iterator[Columns]:
-    sets = ngram_sets(batch["text"], n)
-    yield {
-        **{name: batch[name] for name in ("cell", "doc_id", "copies")},
-        "digest": [xxhash.xxh3_128_digest(members) for members in sets],
-        "ngrams": [members.tobytes() for members in sets],
-    }
+    ngrams = [members.view(np.int64) for members in ngram_sets(batch["text"], n)]
+    yield {"doc_id": batch["doc_id"], "version": batch["version"], "ngrams": ngrams}
 
 
 def _compare_tile(threshold: float, tile: pa.Table) -> Iterator[Columns]:
     cells: dict[int, dict[bytes, dict]] = {}
-    for row in tile.select(["cell", "doc_id", "digest", "copies", "ngrams"]).to_pylist():
+    for row, ngrams in zip(tile.drop_columns("ngrams").to_pylist(), tile["ngrams"]):
+        row["ngrams"] = ngrams.values.to_numpy().view(np.uint64)
         cells.setdefault(row["cell"], {})[row["digest"]] = row
     sides = [list(rows.values()) for rows in cells.values()]
-    sets = [[np.frombuffer(row["ngrams"], np.uint64) for row in side] for side in sides]
+    sets = [[row["ngrams"] for row in side] for side in sides]
     linked = jaccard_matrix(sets[0], sets[-1]) >= threshold
     if not linked.any():
         return

@@ -12,6 +12,7 @@ import pytest
 from lakeward.llm.components import connected_components
 from lakeward.llm.jaccard_join import drop_near_duplicates, jaccard_self_join
 from lakeward.llm.minhash import Banding, ngram_sets
+from lakeward.llm.runtime import map_groups
 from lakeward.operators.joins import BROADCAST_SETTING
 from tests.helpers import assert_rows
 from tests.llm.helpers import documents, prose, table, words
@@ -87,6 +88,22 @@ def test_large_groups_and_chains_over_many_cells(spark, setting, max_broadcast_b
     assert_rows(jaccard_self_join(documents(spark, rows), cell_docs=8), brute_force(rows))
 
 
+def test_a_third_of_near_copies_and_a_third_that_share_a_passage_need_no_tiles(spark, monkeypatch):
+    base, passage = words(300, 6), prose(80, 7)
+    texts = [edited(base, 1, seed) for seed in range(150)]
+    texts += [f"{passage} {prose(30, seed)}" for seed in range(200, 350)]
+    texts += [prose(30, seed) for seed in range(400, 550)]
+    rows, tiled = [*enumerate(texts), (0, texts[0])], []
+
+    def count_and_map(tiles, *arguments):
+        tiled.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr("lakeward.llm.jaccard_join.map_groups", count_and_map)
+    assert_rows(jaccard_self_join(documents(spark, rows), cell_docs=1), brute_force(rows))
+    assert tiled == [0]
+
+
 def test_components_of_a_shuffled_path_and_a_star(spark):
     path = random.Random(1).sample(range(40), 40)
     edges = [sorted(pair, reverse=True) for pair in zip(path, path[1:])]
