@@ -38,11 +38,11 @@ def without_loners(members: DataFrame, sets: DataFrame, crowd: int, threshold: f
     return remaining.unionByName(members.where(~is_crowded))
 
 
-def split_off_cores(homes: DataFrame, sets: DataFrame, crowd: int, threshold: float) -> DataFrame:
+def split_off_cores(homes: DataFrame, sets: DataFrame, crowd: int, radius: float) -> DataFrame:
     """Give the *core* of each home larger than ``crowd`` a home of its own, marked ``is_core``.
 
-    The core is all that lies within half the allowed distance of the home's most central document.
-    As the Jaccard distance is a metric, any two documents of a core are linked.
+    The core is all within a Jaccard distance of ``radius`` from the home's most central document.
+    That distance is a metric, so any two documents of a core are within twice the radius.
     """
     central = F.max(F.struct("centrality", *DOCUMENT))
     centres = (
@@ -55,7 +55,7 @@ def split_off_cores(homes: DataFrame, sets: DataFrame, crowd: int, threshold: fl
     )
     common = F.size(F.array_intersect("ngrams", "centre"))
     similarity = common / (F.size("ngrams") + F.size("centre") - common)
-    is_core = F.coalesce(similarity > (1 + threshold) / 2 + _ROUNDING_MARGIN, F.lit(False))
+    is_core = F.coalesce(similarity > 1 - radius + _ROUNDING_MARGIN, F.lit(False))
     return (
         Lookup(centres, ["home"])
         .join(homes.join(sets.select(*DOCUMENT, "ngrams"), DOCUMENT), "left")

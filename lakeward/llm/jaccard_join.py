@@ -48,6 +48,7 @@ def jaccard_self_join(
     recall: float = 0.99999,
     max_hashes: int = 256,
     cell_docs: int = 512,
+    exact_counts: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of word ``n``-grams have a similarity of ``threshold`` or more.
 
@@ -56,6 +57,9 @@ def jaccard_self_join(
     set). No link is false. One right at the threshold is found with probability ``recall``, and
     closer ones with more.
 
+    Without ``exact_counts`` the classes are the same, but ``n_links`` may be too high in a group of
+    more than ``cell_docs``: documents that are linked with its centre are not compared any further.
+
     A text of fewer than ``n`` words is one n-gram, so texts without words, null included, are all
     copies. A repeated row is a copy, and rows that share an id may tie their classes together. A
     row without an id has no class and no links. Other columns are ignored; no rows give no rows.
@@ -85,7 +89,8 @@ def jaccard_self_join(
     with staged(_bucket_members(originals)) as members:
         wanted = texts.join(broadcast_if_small(members.select(DOCUMENT).distinct()), DOCUMENT)
         with staged(map_batches(wanted, partial(_spell_out, n), _SETS)) as sets:
-            links = _find_links(members, sets, threshold, cell_docs)
+            core_radius = (1 - threshold) / (2 if exact_counts else 1)
+            links = _find_links(members, sets, threshold, cell_docs, core_radius)
 
     described = Lookup(_describe_sets(copy_groups, links), ["digest"])
     return described.join(signatures.select("doc_id", "digest"), "left").select(
@@ -102,7 +107,7 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
     If that id is repeated, one of its rows stays for each text. Rows without an id all stay.
     """
     linked = materialise(
-        jaccard_self_join(docs, n, threshold)
+        jaccard_self_join(docs, n, threshold, exact_counts=False)
         .where("n_links > 0")
         .groupBy("doc_id")
         .agg(F.expr("bool_or(class_id = doc_id) AS leads"), F.count("*").alias("n_rows"))
@@ -137,14 +142,16 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     return Lookup(buckets.where("size > 1"), ["bucket"]).join(banded)
 
 
-def _find_links(members: DataFrame, sets: DataFrame, threshold: float, cell_docs: int) -> DataFrame:
+def _find_links(
+    members: DataFrame, sets: DataFrame, threshold: float, cell_docs: int, core_radius: float
+) -> DataFrame:
     """For each linked document and each tile or core: its ``partners`` and its ``parent``."""
     is_crowded = not members.where(F.col("size") > cell_docs).isEmpty()
     if is_crowded:
         members = materialise(without_loners(members, sets, cell_docs, threshold))
     homes = materialise(_find_homes(members))
     if is_crowded:
-        homes = materialise(split_off_cores(homes, sets, cell_docs, threshold))
+        homes = materialise(split_off_cores(homes, sets, cell_docs, core_radius))
     cells = _divide_homes(homes, cell_docs)
     tiled = sets.join(cells.join(_tiles(members, cells), "cell"), DOCUMENT).select(
         F.least("cell", "other").alias("left"),

@@ -77,17 +77,27 @@ def test_odd_rows_the_threshold_itself_and_a_very_long_text(spark):
     assert_rows(found, [*brute_force(rows), (None, None, 0, None)])
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [2**26, 0])
-def test_large_groups_and_chains_over_many_cells(spark, setting, max_broadcast_bytes):
-    setting(BROADCAST_SETTING, max_broadcast_bytes)
+def groups_and_chains() -> list[tuple]:
     base, stream = words(120, 3), words(300, 4)
     texts = [edited(base, 1 + seed % 3, seed) for seed in range(90)] + [" ".join(base)] * 60
     texts += [" ".join(stream[shift : shift + 100]) for shift in range(0, 100, 8)]
     texts += [prose(40, seed) for seed in range(10, 40)]
-    rows = list(zip(random.Random(0).sample(range(10_000), len(texts)), texts))
+    return list(zip(random.Random(0).sample(range(10_000), len(texts)), texts))
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [2**26, 0])
+def test_large_groups_and_chains_over_many_cells(spark, setting, max_broadcast_bytes):
+    setting(BROADCAST_SETTING, max_broadcast_bytes)
+    rows = groups_and_chains()
     assert_rows(jaccard_self_join(documents(spark, rows), cell_docs=8), brute_force(rows))
 
 
+def test_classes_are_the_same_without_exact_counts(spark):
+    rows = groups_and_chains()
+    found = jaccard_self_join(documents(spark, rows), cell_docs=8, exact_counts=False)
+    assert_rows(found.select("doc_id", "class_id"), [row[:2] for row in brute_force(rows)])
+
+
 def test_a_third_of_near_copies_and_a_third_that_share_a_passage_need_no_tiles(spark, monkeypatch):
     base, passage = words(300, 6), prose(80, 7)
     texts = [edited(base, 1, seed) for seed in range(150)]
