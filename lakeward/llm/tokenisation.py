@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from lakeward.llm import arrays
@@ -21,6 +24,7 @@ from lakeward.llm.words import WordCache
 
 # The bytes with which a white space character can begin in UTF-8.
 _SPACE_LEAD_BYTES = bytes(range(ord(" ") + 1)) + b"\xc2\xe1\xe2\xe3"
+_WORDS_PER_CALL = 64
 
 
 def tokenise_into_pieces(
@@ -50,36 +54,68 @@ class CachingEncoder:
     """
 
     def __init__(self, tokenizer: Tokenizer):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._cache = WordCache(self._encode_words, pa.large_binary())
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        cuts_at_words = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(token.rstrip or " " in token.content for token in added)
-        )
-        self._starts_word = np.full(256, cuts_at_words)
-        self._starts_word[[*_SPACE_LEAD_BYTES, *(t.content.encode()[0] for t in added)]] = False
+        by_word = _is_plain_byte_level(tokenizer)
+        compute = self._encode_words if by_word else self._encode_texts
+        self._cache = WordCache(compute, pa.large_binary())
+        added = {i: t.content.encode() for i, t in tokenizer.get_added_tokens_decoder().items()}
+        self._starts_word = np.full(256, by_word)
+        self._starts_word[[*_SPACE_LEAD_BYTES, *(token[0] for token in added.values())]] = False
+        # A byte-level vocabulary spells each byte as one character.
+        tokens = {i: token for token, i in tokenizer.get_vocab().items()} | added
+        self._token_bytes = np.zeros(max(tokens) + 1, np.int64)
+        self._token_bytes[list(tokens)] = list(map(len, tokens.values()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts."""
         data, offsets = arrays.flat_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        word_starts = spaces[self._starts_word[data[spaces + 1]]]
-        cuts = arrays.sorted_distinct(np.append(offsets, word_starts))
+        cuts = arrays.sorted_distinct(np.append(offsets, self._word_starts(data)))
         ids, word_offsets = arrays.flat_bytes(self._cache.values(data, cuts))
         return ids.view(np.uint32), word_offsets[np.searchsorted(cuts, offsets)] // 4
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        encode = self._tokenizer.encode
-        return (array("I", encode(word, add_special_tokens=False).ids).tobytes() for word in words)
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        return spaces[self._starts_word[data[spaces + 1]]]
+
+    def _encode_texts(self, texts: Iterable[str]) -> Iterator[bytes]:
+        for text in texts:
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            yield array("I", encoding.ids).tobytes()
+
+    def _encode_words(self, words: list[str]) -> np.ndarray:
+        """Encode many words as one text, which is far cheaper, and part the ids by their bytes."""
+        data, offsets = arrays.flat_bytes(pa.array(words, pa.large_string()))
+        opens_text = ~np.isin(offsets, self._word_starts(data), kind="table")
+        opens_text[::_WORDS_PER_CALL] = True
+        texts = ("".join(words[start:stop]) for start, stop in pairwise(np.flatnonzero(opens_text)))
+        ids = np.frombuffer(b"".join(self._encode_texts(texts)), np.uint32)
+        first_ids = np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), offsets)
+        return arrays.to_blobs(ids, first_ids).to_numpy(zero_copy_only=False)
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether the tokens of a text always spell exactly its bytes, cut by the standard pattern."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+    )
 
 
 def _tokenise_partition(
     definition: Broadcast, max_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
+    # Spark runs a task per core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = None
     for batch in batches:
         encoder = encoder or CachingEncoder(Tokenizer.from_str(definition.value))
