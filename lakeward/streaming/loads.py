@@ -48,10 +48,18 @@ def append_typed_rows(lines: DataFrame, mapping: TableMapping) -> DataStreamWrit
     return _append_to(typed_stream(lines, mapping), mapping.lake)
 
 
-def append_typed_files(spark: SparkSession, mapping: TableMapping) -> DataStreamWriter:
-    """Like :func:`append_typed_rows`, but following the text files of the mapping's raw folder."""
+def append_typed_files(
+    spark: SparkSession, mapping: TableMapping, **options: object
+) -> DataStreamWriter:
+    """Like :func:`append_typed_rows`, but following the text files of the mapping's raw folder.
+
+    The stream keeps the name of every file in memory, unless the source option ``maxFileAge`` lets
+    it forget, and skip, old ones. For an endless history with no such limit, schedule
+    :func:`lakeward.plans.incremental.load_new_raw_files`, whose record of files is a table.
+    """
     _refuse_row_numbers(mapping)
-    return _append_to(typed_file_rows(stream_lines(spark, mapping.raw), mapping), mapping.lake)
+    lines = stream_lines(spark, mapping.raw, **options)
+    return _append_to(typed_file_rows(lines, mapping), mapping.lake)
 
 
 def distinct_rows_table(mapping: TableMapping) -> LakeTable:
