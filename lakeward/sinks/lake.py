@@ -95,7 +95,7 @@ def replace_slices(rows: DataFrame, table: LakeTable, slices: Sequence[Slice]) -
     rows = filter_slices(_conform(rows, table), table.partitions, slices)
     count, written = swap_in_partitions(_by_partition(rows, table), table)
     filled = {frozenset(values.items()) for values in written}
-    unfilled = {frozenset(values.items()) for values in slices} - filled
+    unfilled = {tuple(one.items()) for one in slices if frozenset(one.items()) not in filled}
     stale = [values for values in map(dict, unfilled) if stored_slices(spark, table, values)]
     run_all(spark, [partial(_empty, spark, table, values) for values in stale])
     return count
