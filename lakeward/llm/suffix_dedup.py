@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from lakeward.llm import arrays
 from lakeward.llm.multikey_quicksort import multikey_quicksort
@@ -193,12 +194,14 @@ def _route_suffixes(
     bounds = np.frombuffer(splitters.value, form.dtype)
     bound_anchors = form.prefixes(bounds, form.anchor_words)
     bound_keys = form.prefixes(bounds, form.key_words + 1)
+    compressor = ZstdCompressor(level=1)
 
     def deal(records: np.ndarray) -> Columns:
         buckets = np.searchsorted(bound_keys, form.prefixes(records, form.key_words + 1))
         order = np.argsort(buckets, kind="stable")
         cuts = arrays.run_offsets(buckets[order])
-        blobs = arrays.to_blobs(records.take(order), cuts)
+        parts = np.split(records.take(order).view(np.uint8), cuts[1:-1] * records.itemsize)
+        blobs = [compressor.compress(part) for part in parts if len(part)]
         return {"bucket": buckets[order[cuts[:-1]]], "records": blobs}
 
     for batch in batches:
@@ -214,7 +217,8 @@ def _sort_bucket(form: SuffixFormat, splitters: Broadcast, bucket: pa.Table) ->
     """The spans of all repeats in a bucket: first whole records, then their single windows."""
     number, size = bucket["bucket"][0].as_py(), form.dtype.itemsize
     previous_suffix = splitters.value[max(number - 1, 0) * size : number * size]
-    records = np.frombuffer(b"".join([previous_suffix, *bucket["records"].to_pylist()]), form.dtype)
+    parts = map(ZstdDecompressor().decompress, bucket["records"].to_pylist())
+    records = np.frombuffer(b"".join([previous_suffix, *parts]), form.dtype)
 
     originals, repeats = _sort_out(form.keys(records), records["doc"])
     yield form.spans(records.take(repeats))
