@@ -18,7 +18,7 @@ from lakeward.llm.runtime import materialise
 from lakeward.session import report_table
 
 _MIN_SALTS = 32
-_PIECES_PER_SALT = 100_000
+_PIECES_PER_SALT = 512
 _SLOTS = "length long, first_rank long, end_rank long, per long, first_sequence long, offset long"
 
 
@@ -35,8 +35,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     histogram = _length_histogram(pieces, capacity)
     # The number of slots is bounded by the capacity, not by the number of pieces.
     slots = F.broadcast(report_table(pieces.sparkSession, _slots(plan_packing(histogram)), _SLOTS))
-    salts = max(_MIN_SALTS, int(histogram.max()) // _PIECES_PER_SALT)
-    placed = _rank_within_length(pieces, salts).join(slots, "length")
+    placed = _rank_within_length(pieces, histogram).join(slots, "length")
     return placed.where("first_rank <= rank AND rank < end_rank").selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) div per AS sequence_id",
@@ -77,9 +76,11 @@ def _slots(plan: list[Pattern]) -> Iterator[tuple[int, ...]]:
         first_sequence += pattern.copies
 
 
-def _rank_within_length(pieces: DataFrame, salts: int) -> DataFrame:
+def _rank_within_length(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
     """Number the pieces of each length from 0, in salted parts, since one length is always hot."""
-    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)).alias("salt")
+    salts_by_length = F.lit(np.maximum(_MIN_SALTS, histogram // _PIECES_PER_SALT))
+    salts = F.get(salts_by_length, F.col("length").cast("int"))
+    salt = F.pmod(F.xxhash64("doc_id", "piece"), salts).alias("salt")
     salted = pieces.select(F.struct("*").alias("row"), "length", salt)
     through_salt = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     earlier = salted.groupBy("length", "salt").count()
