@@ -79,7 +79,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window_words: int = 10)
     Rows that share a ``doc_id``, null included, stay or go together.
     """
     hits = find_benchmark_overlap(docs, items, window_words).where(F.size("item_ids") > 0)
-    leaked = broadcast_if_small(hits.select("doc_id"))
+    leaked = broadcast_if_small(materialise(hits.select("doc_id")))
     return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
 
 

@@ -22,7 +22,11 @@ from lakeward.session import temporary_settings
 
 type Columns = Mapping[str, object]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few MB at a time, so larger batches would only take memory outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_contexts = weakref.WeakSet()
 
@@ -123,7 +127,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 def append_table(rows: DataFrame, folder: str) -> None:
     """Add rows to a Parquet folder, and release the shuffle files that led to them."""
-    with temporary_settings(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+    with temporary_settings(rows.sparkSession, _WRITE_SETTINGS):
         rows.write.mode("append").option("compression", "zstd").parquet(folder)
 
 
