@@ -8,14 +8,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructField, StructType
 
 from lakeward import storage
 from lakeward.errors import LakewardError, MappingError
 from lakeward.mapping import LakeTable, TableMapping
-from lakeward.mapping.tables import DELIVERY_ORDER
+from lakeward.mapping.tables import DELIVERY_ORDER, SOURCE_POSITION
 from lakeward.operators import catalog
 from lakeward.operators.barrier import computed_once
 from lakeward.operators.merge import latest_per_key, merged_rows
+from lakeward.operators.row_numbers import drop_first_lines
 from lakeward.operators.transform import partition_columns
 from lakeward.plans.typed import typed_file_rows, typed_rows
 from lakeward.sinks.lake import full_refresh, replace_slices, swap_in_partitions
@@ -28,8 +30,10 @@ from lakeward.sources.lake import (
 )
 from lakeward.sources.line_tables import table_lines
 from lakeward.sources.raw_files import stream_lines
+from lakeward.sqltext import identifier
 
 KEY_BUCKET = "key_bucket"
+_TYPED_ROW = "typed_row"
 
 
 def typed_stream(lines: DataFrame, mapping: TableMapping, keep: Sequence[str] = ()) -> DataFrame:
@@ -81,6 +85,8 @@ def arrived_lines_table(lines: DataFrame, mapping: TableMapping) -> LakeTable:
     """Where :func:`reload_touched_slices` keeps lines: in the raw zone, by slice and batch."""
     raw = mapping.raw
     fields, partitions = tuple(lines.schema), (*mapping.partitions, "batch")
+    if _is_typed_on_arrival(mapping):
+        fields += (StructField(_TYPED_ROW, StructType(list(mapping.lake.data_fields))),)
     return LakeTable(raw.schema, raw.name, raw.location, fields, partitions).companion("arrived")
 
 
@@ -90,6 +96,9 @@ def reload_touched_slices(lines: DataFrame, mapping: TableMapping) -> DataStream
     This suits mappings that use ``row_num``, since a file's first line may be the last to arrive.
     A repeated batch replaces its own lines and the same slices, and a stream with a new checkpoint
     starts over without the lines of the old one.
+
+    If ``row_num`` only skips the headers of delimited files, each line is typed once and kept with
+    its typed row, so that a reload just copies rows. A changed mapping then needs a new checkpoint.
     """
     archive = arrived_lines_table(lines, mapping)
     catalog.ensure_lake_table(lines.sparkSession, archive)
@@ -98,15 +107,40 @@ def reload_touched_slices(lines: DataFrame, mapping: TableMapping) -> DataStream
     def reload(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stream = _stream_id(spark)
-        labelled = batch.withColumn("batch", F.lit(f"{stream}_{batch_id}"))
+        labelled = _to_archive(batch, mapping).withColumn("batch", F.lit(f"{stream}_{batch_id}"))
         _, written = swap_in_partitions(labelled, archive)
         touched = [{name: values[name] for name in partitions} for values in written]
         own_batches = scan_lake(spark, archive).where(F.col("batch").startswith(stream))
         so_far = filter_slices(own_batches, partitions, touched)
-        replace_slices(typed_rows(so_far.select(*lines.columns), mapping), mapping.lake, touched)
+        replace_slices(_from_archive(so_far, mapping, lines.columns), mapping.lake, touched)
+
+    return lines.writeStream.foreachBatch(reload)
+
+
+def _is_typed_on_arrival(mapping: TableMapping) -> bool:
+    """A header may be typed like any line, unless it has to be valid JSON for that."""
+    return mapping.only_skips_header and not mapping.raw.is_json
+
+
+def _to_archive(lines: DataFrame, mapping: TableMapping) -> DataFrame:
+    """The mapping's own lines, with the columns of :func:`arrived_lines_table` but the batch."""
+    if not _is_typed_on_arrival(mapping):
+        own = table_lines(lines, mapping.raw)
+        return own.select(*lines.columns, *partition_columns(mapping.raw))
+    whole = lines.withColumn("_arrived", F.struct("*"))
+    rows = typed_rows(whole, mapping.with_condition(None), keep=["_arrived"])
+    typed = F.struct(*map(identifier, mapping.lake.data_columns)).alias(_TYPED_ROW)
+    return rows.select("_arrived.*", typed, *mapping.partitions)
+
 
-    own = table_lines(lines, mapping.raw).select(*lines.columns, *partition_columns(mapping.raw))
-    return own.writeStream.foreachBatch(reload)
+def _from_archive(
+    archived: DataFrame, mapping: TableMapping, line_columns: Sequence[str]
+) -> DataFrame:
+    """The lake rows of all archived lines of some slices."""
+    if not _is_typed_on_arrival(mapping):
+        return typed_rows(archived.select(*line_columns), mapping)
+    rows = archived.select(*SOURCE_POSITION.names, _TYPED_ROW, *mapping.partitions)
+    return drop_first_lines(rows).select(f"{_TYPED_ROW}.*", *mapping.partitions)
 
 
 def merge_newest_rows(lines: DataFrame, mapping: TableMapping, changed_at: str) -> DataStreamWriter:

@@ -120,6 +120,31 @@ def test_a_header_that_arrives_last_gives_back_the_line_taken_for_it(spark, zone
     assert_rows(scan_lake(spark, mapping.lake).select("id"), [(1,), (2,), (9,)])
 
 
+@pytest.mark.parametrize(
+    ("condition", "typed_per_batch", "ids"),
+    [("row_num > 1", [2, 1, 1], [1, 2, 3]), ("row_num > 2", [2, 3, 4], [2, 3])],
+)
+def test_a_reload_types_old_lines_again_only_if_their_numbers_matter(
+    spark, zones, stream, monkeypatch, condition, typed_per_batch, ids
+):
+    mapping = items_mapping(zones, where_condition=condition)
+    create_lake_table(spark, mapping.lake)
+    lines = line_table(spark, {items_path(3): ["ID|NAME", "1|a", "2|b", "3|c"]})
+    counts, typed_rows = [], loads.typed_rows
+
+    def counting(some_lines, *arguments, **options):
+        counts.append(some_lines.count())
+        return typed_rows(some_lines, *arguments, **options)
+
+    monkeypatch.setattr(loads, "typed_rows", counting)
+    job = partial(loads.reload_touched_slices, mapping=mapping)
+    for batch in (["2|b", "3|c"], ["1|a"], ["ID|NAME"]):
+        stream.deliver(job, lines.where(lines["line"].isin(batch)))
+
+    assert counts == typed_per_batch
+    assert_rows(scan_lake(spark, mapping.lake).select("id"), [(one,) for one in ids])
+
+
 def test_the_newest_change_wins_and_a_crash_while_replacing_loses_nothing(spark, zones, stream):
     mapping = items_mapping(
         zones, partitions="", columns=TIMED_COLUMNS, where_condition="row_num > 1"
