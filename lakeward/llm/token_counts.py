@@ -100,17 +100,17 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
 
 
 def _count_partition(model_file: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    model = counter = cache = None
+    model = counter = None
+    cache = WordCache(pa.int64())
     for batch in batches:
         if model is None:
             model = SentencePieceProcessor(model_proto=model_file.value)
             counter = UnigramCounter.of_model(model)
-            cache = WordCache(partial(map, counter.count), pa.int64())
         normalised = [model.normalize(text) for text in arrays.strings(batch["text"])]
         data, offsets = arrays.flat_bytes(pa.array(normalised, pa.large_string()))
         cuts = offsets if counter.crosses_words else np.append(offsets, _word_starts(data))
         cuts = arrays.sorted_distinct(cuts)
-        totals = arrays.offsets_of(cache.values(data, cuts).to_numpy())
+        totals = arrays.offsets_of(cache.values(data, cuts, partial(map, counter.count)).to_numpy())
         yield {
             "doc_id": batch["doc_id"],
             "n_bytes": np.diff(arrays.flat_bytes(batch["text"])[1]),

@@ -57,11 +57,10 @@ class CachingEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        by_word = _is_plain_byte_level(tokenizer)
-        compute = self._encode_words if by_word else self._encode_texts
-        self._cache = WordCache(compute, pa.large_binary())
+        self._by_word = _is_plain_byte_level(tokenizer)
+        self._cache = WordCache(pa.large_binary())
         added = {i: t.content.encode() for i, t in tokenizer.get_added_tokens_decoder().items()}
-        self._starts_word = np.full(256, by_word)
+        self._starts_word = np.full(256, self._by_word)
         self._starts_word[[*_SPACE_LEAD_BYTES, *(token[0] for token in added.values())]] = False
         # A byte-level vocabulary spells each byte as one character.
         tokens = {i: token for token, i in tokenizer.get_vocab().items()} | added
@@ -72,7 +71,8 @@ class CachingEncoder:
         """The ids of all texts end to end, and the offsets between the texts."""
         data, offsets = arrays.flat_bytes(texts)
         cuts = arrays.sorted_distinct(np.append(offsets, self._word_starts(data)))
-        ids, word_offsets = arrays.flat_bytes(self._cache.values(data, cuts))
+        compute = self._encode_words if self._by_word else self._encode_texts
+        ids, word_offsets = arrays.flat_bytes(self._cache.values(data, cuts, compute))
         return ids.view(np.uint32), word_offsets[np.searchsorted(cuts, offsets)] // 4
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:

@@ -36,19 +36,20 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 
 class WordCache:
-    """Computes a value per word, and once only for a word that was seen lately."""
-
-    def __init__(
-        self,
-        compute: Callable[[list[str]], Iterable[object]],
-        value_type: pa.DataType,
-        max_bytes: int = 80 * 2**20,
-    ):
-        self._compute, self._value_type, self._max_bytes = compute, value_type, max_bytes
+    """Computes a value per word, and once only for a word that was seen lately.
+
+    It does not keep the computing function. That is often a method of the cache's owner, and the
+    cycle would leave both in a reused worker process long after their task.
+    """
+
+    def __init__(self, value_type: pa.DataType, max_bytes: int = 80 * 2**20):
+        self._value_type, self._max_bytes = value_type, max_bytes
         self._known: dict[bytes, object] = {}
         self._bytes = 0
 
-    def values(self, data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    def values(
+        self, data: np.ndarray, cuts: np.ndarray, compute: Callable[[list[str]], Iterable[object]]
+    ) -> pa.Array:
         """The value of the UTF-8 text between each pair of neighbouring cuts."""
         if self._bytes > self._max_bytes:
             self._known, self._bytes = {}, 0
@@ -56,6 +57,6 @@ class WordCache:
         coded = arrays.to_blobs(data, cuts).dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [word for word in words if word not in known]
-        known.update(zip(new, self._compute([word.decode(errors="replace") for word in new])))
+        known.update(zip(new, compute([word.decode(errors="replace") for word in new])))
         self._bytes += 110 * len(new) + 3 * sum(map(len, new))
         return pa.array(list(map(known.get, words)), self._value_type).take(coded.indices)
