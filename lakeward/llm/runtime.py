@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import uuid
 import weakref
 import zipfile
@@ -42,6 +44,16 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(context)
 
 
+def release_free_memory() -> None:
+    """Hand memory that this process has freed back to the system.
+
+    Allocators keep it for later, so a reused worker would hold the sum of its allocators' peaks.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     """A batch from lists, numpy or Arrow arrays by name. Columns that are left out are null."""
     length = len(next(iter(columns.values())))
@@ -64,9 +76,11 @@ def map_partitions(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_free_memory()
         for columns in function(part for batch in batches for part in slices(batch)):
             if (result := record_batch(columns, arrow_schema)).num_rows:
                 yield result
+        release_free_memory()
 
     return rows.mapInArrow(run, schema)
 

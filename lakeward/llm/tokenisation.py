@@ -19,7 +19,7 @@ from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from lakeward.llm import arrays
-from lakeward.llm.runtime import Columns, map_partitions
+from lakeward.llm.runtime import Columns, map_partitions, release_free_memory
 from lakeward.llm.words import WordCache
 
 # The bytes with which a white space character can begin in UTF-8.
@@ -118,7 +118,10 @@ def _tokenise_partition(
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = None
     for batch in batches:
-        encoder = encoder or CachingEncoder(Tokenizer.from_str(definition.value))
+        if encoder is None:
+            encoder = CachingEncoder(Tokenizer.from_str(definition.value))
+            # Parsing a vocabulary takes far more memory than keeping it.
+            release_free_memory()
         ids, offsets = encoder.encode(batch["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
         counts = -(-sizes // max_tokens)
