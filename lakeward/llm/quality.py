@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from lakeward.llm import arrays
 from lakeward.llm.boosted_trees import Boosting, Forest, fit_forest
-from lakeward.llm.runtime import map_column
+from lakeward.llm.runtime import SMALL_BATCHES, map_column
 from lakeward.llm.text_statistics import STATISTICS, text_statistics
+from lakeward.session import temporary_settings
 
 # Losing good text costs more than keeping some junk, so doubtful documents stay.
 DEFAULT_THRESHOLD = 0.3
@@ -41,14 +42,15 @@ def train_classifier(
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
     sample = known.where(lot < max_training_rows).orderBy(lot, "doc_id").limit(max_training_rows)
     statistics = map_column(docs.sparkSession, _statistics_blobs, "binary")
-    examples = (
+    described = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .select("doc_id", statistics("text").alias("statistics"), "quality")
         .orderBy("doc_id", "statistics")
         .limit(max_training_rows)
-        .toArrow()
     )
+    with temporary_settings(docs.sparkSession, SMALL_BATCHES):
+        examples = described.toArrow()
     rows = arrays.from_blobs(examples["statistics"], np.float32).reshape(-1, len(STATISTICS))
     return fit_forest(rows, examples["quality"].to_numpy(), boosting)
 

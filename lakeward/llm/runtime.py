@@ -19,12 +19,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeward import storage
-from lakeward.llm.arrays import column_slices, slices
+from lakeward.llm.arrays import SLICE_BYTES, column_slices, slices
 from lakeward.session import temporary_settings
 
 type Columns = Mapping[str, object]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Tasks work on one slice at a time, so larger batches would only take memory outside the heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
+
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_contexts = weakref.WeakSet()
 
@@ -137,7 +140,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 def append_table(rows: DataFrame, folder: str) -> None:
     """Add rows to a Parquet folder, and release the shuffle files that led to them."""
-    with temporary_settings(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+    with temporary_settings(rows.sparkSession, _SHUFFLE_CLEANUP | SMALL_BATCHES):
         rows.write.mode("append").option("compression", "zstd").parquet(folder)
 
 
