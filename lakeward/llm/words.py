@@ -42,7 +42,7 @@ class WordCache:
     cycle would leave both in a reused worker process long after their task.
     """
 
-    def __init__(self, value_type: pa.DataType, max_bytes: int = 80 * 2**20):
+    def __init__(self, value_type: pa.DataType, max_bytes: int = 40 * 2**20):
         self._value_type, self._max_bytes = value_type, max_bytes
         self._known: dict[bytes, object] = {}
         self._bytes = 0
