@@ -97,10 +97,15 @@ def replace_slices(rows: DataFrame, table: LakeTable, slices: Sequence[Slice]) -
     filled = {frozenset(values.items()) for values in written}
     unfilled = {tuple(one.items()) for one in slices if frozenset(one.items()) not in filled}
     stale = [values for values in map(dict, unfilled) if stored_slices(spark, table, values)]
-    run_all(spark, [partial(_empty, spark, table, values) for values in stale])
+    empty_slices(spark, table, stale)
     return count
 
 
+def empty_slices(spark: SparkSession, table: LakeTable, slices: Sequence[Slice]) -> None:
+    """Remove the rows of several slices side by side. Their values are spelled as stored."""
+    run_all(spark, [partial(_empty, spark, table, values) for values in slices])
+
+
 def full_refresh(rows: DataFrame, table: LakeTable, *, grouped: bool = False) -> int:
     """Replace the whole table by ``rows``, which may be read from it, and return their number."""
     spark = rows.sparkSession

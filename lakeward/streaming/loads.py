@@ -20,7 +20,7 @@ from lakeward.operators.merge import latest_per_key, merged_rows
 from lakeward.operators.row_numbers import drop_first_lines
 from lakeward.operators.transform import partition_columns
 from lakeward.plans.typed import typed_file_rows, typed_rows
-from lakeward.sinks.lake import full_refresh, replace_slices, swap_in_partitions
+from lakeward.sinks.lake import full_refresh, replace_slices
 from lakeward.sources.lake import (
     distinct_slices,
     filter_slices,
@@ -31,6 +31,7 @@ from lakeward.sources.lake import (
 from lakeward.sources.line_tables import table_lines
 from lakeward.sources.raw_files import stream_lines
 from lakeward.sqltext import identifier
+from lakeward.streaming.archive import PART, archive_batch
 
 KEY_BUCKET = "key_bucket"
 _TYPED_ROW = "typed_row"
@@ -84,34 +85,31 @@ def append_distinct_rows(lines: DataFrame, mapping: TableMapping) -> DataStreamW
 def arrived_lines_table(lines: DataFrame, mapping: TableMapping) -> LakeTable:
     """Where :func:`reload_touched_slices` keeps lines: in the raw zone, by slice and batch."""
     raw = mapping.raw
-    fields, partitions = tuple(lines.schema), (*mapping.partitions, "batch")
+    fields, partitions = tuple(lines.schema), (*mapping.partitions, PART)
     if _is_typed_on_arrival(mapping):
         fields += (StructField(_TYPED_ROW, StructType(list(mapping.lake.data_fields))),)
     return LakeTable(raw.schema, raw.name, raw.location, fields, partitions).companion("arrived")
 
 
-def reload_touched_slices(lines: DataFrame, mapping: TableMapping) -> DataStreamWriter:
+def reload_touched_slices(
+    lines: DataFrame, mapping: TableMapping, max_parts: int = 16
+) -> DataStreamWriter:
     """Keep each batch's lines, and reload the slices it touches from all their lines so far.
 
     This suits mappings that use ``row_num``, since a file's first line may be the last to arrive.
     A repeated batch replaces its own lines and the same slices, and a stream with a new checkpoint
-    starts over without the lines of the old one.
+    starts over without the lines of the old one. Once a slice's lines lie in more than
+    ``max_parts`` partitions, they are folded into one.
 
     If ``row_num`` only skips the headers of delimited files, each line is typed once and kept with
     its typed row, so that a reload just copies rows. A changed mapping then needs a new checkpoint.
     """
     archive = arrived_lines_table(lines, mapping)
     catalog.ensure_lake_table(lines.sparkSession, archive)
-    partitions = mapping.partitions
 
     def reload(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stream = _stream_id(spark)
-        labelled = _to_archive(batch, mapping).withColumn("batch", F.lit(f"{stream}_{batch_id}"))
-        _, written = swap_in_partitions(labelled, archive)
-        touched = [{name: values[name] for name in partitions} for values in written]
-        own_batches = scan_lake(spark, archive).where(F.col("batch").startswith(stream))
-        so_far = filter_slices(own_batches, partitions, touched)
+        stream, arrived = _stream_id(batch.sparkSession), _to_archive(batch, mapping)
+        touched, so_far = archive_batch(arrived, archive, stream, batch_id, max_parts)
         replace_slices(_from_archive(so_far, mapping, lines.columns), mapping.lake, touched)
 
     return lines.writeStream.foreachBatch(reload)

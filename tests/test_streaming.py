@@ -145,6 +145,31 @@ def test_a_reload_types_old_lines_again_only_if_their_numbers_matter(
     assert_rows(scan_lake(spark, mapping.lake).select("id"), [(one,) for one in ids])
 
 
+@pytest.mark.parametrize(
+    ("partitions", "path"), [("year, month", items_path(3)), ("", "shop/items/a.csv")]
+)
+def test_a_long_reload_folds_its_archive_and_keeps_each_line_once(
+    spark, zones, stream, partitions, path
+):
+    mapping = items_mapping(zones, partitions=partitions, where_condition="row_num > 1")
+    create_lake_table(spark, mapping.lake)
+    texts = ["ID|NAME", *(f"{n}|a" for n in range(5))]
+    lines = line_table(spark, {path: texts})
+    archive = loads.arrived_lines_table(lines, mapping)
+    job, parts = partial(loads.reload_touched_slices, mapping=mapping, max_parts=2), []
+
+    for batch_id, text in enumerate(reversed(texts)):
+        stream.deliver(job, lines.where(lines["line"] == text))
+        if batch_id in (2, 3):
+            stream.repeat_last_batch(job)
+        parts.append(len({file.parent for file in Path(archive.location).rglob("*.parquet")}))
+
+    assert parts == [1, 2, 4, 2, 4, 2]
+    spark.catalog.refreshTable(mapping.lake.identifier)
+    assert_rows(scan_lake(spark, mapping.lake).select("id"), zip(range(5)))
+    assert_rows(scan_lake_files(spark, archive).select("line"), zip(texts))
+
+
 def test_the_newest_change_wins_and_a_crash_while_replacing_loses_nothing(spark, zones, stream):
     mapping = items_mapping(
         zones, partitions="", columns=TIMED_COLUMNS, where_condition="row_num > 1"
