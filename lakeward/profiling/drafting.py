@@ -21,6 +21,7 @@ from lakeward.mapping import ColumnType, RawTable, TableMapping, Zones, define_t
 from lakeward.mapping.definitions import BARE_FOLDERS, NAMED_FOLDERS
 from lakeward.mapping.slices import CALENDAR_WIDTHS
 from lakeward.mapping.types import INTEGER_KINDS, SAP_DECIMALS, TEXT_KINDS, TIME_KINDS
+from lakeward.operators.barrier import computed_once
 from lakeward.operators.joins import broadcast_if_small
 from lakeward.operators.row_numbers import first_line_positions
 from lakeward.operators.transform import type_records
@@ -148,7 +149,8 @@ def _draft_layout(levels: list[Row]) -> RawTable:
 
 def _usual_levels(lines: DataFrame) -> list[Row]:
     """A description of each folder level of the layout that most lines share."""
-    visible = lines.groupBy("file_path").count().where("NOT file_path RLIKE '(^|/)[._]'")
+    files = computed_once(lines.groupBy("file_path").count())
+    visible = files.where("NOT file_path RLIKE '(^|/)[._]'")
     levels = (
         visible.selectExpr("count", "regexp_extract_all(file_path, '([^/]*)/') AS folders")
         .withColumn("labels", F.expr("transform(folders, f -> regexp_extract(f, '^([^=]*)='))"))
