@@ -1,7 +1,8 @@
 """Extracting the main text of web pages by removing each site's template.
 
-Pages are parsed once into text blocks and fingerprinted subtrees. Spark counts on how many pages
-of a host each subtree occurs, and the recurring ones are deleted from all of them.
+Pages are parsed once into text blocks and fingerprinted subtrees. Spark counts with how many
+articles of a host each subtree occurs, and the recurring ones are deleted from all their pages.
+They are matched by a join on host and fingerprint, so a host may have any number of them.
 """
 
 from __future__ import annotations
@@ -9,18 +10,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.llm import arrays
-from lakeward.llm.page_layout import read_page
+from lakeward.llm.page_layout import Subtree, read_page
 from lakeward.llm.runtime import Columns, map_batches, materialise
-from lakeward.llm.spans import covered, let, merge_spans
-from lakeward.operators.joins import Lookup
+from lakeward.llm.spans import SPANS_TYPE, covered, let, merge_spans, span
+from lakeward.operators.joins import Lookup, broadcast_if_small
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 _PARSED = (
-    "page_id long, url string, blocks array<string>, "
+    "page_id long, url string, article long, blocks array<string>, "
     "subtrees array<struct<fingerprint: long, start: int, end: int, is_prose: boolean>>"
 )
 
@@ -28,15 +30,18 @@ _PARSED = (
 def extract_main_text(
     pages: DataFrame,
     min_pages: int = 3,
-    min_share: float = 0.02,
+    *,
     min_prose_pages: int = 8,
     min_prose_share: float = 0.8,
 ) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_template_blocks`` for each row's whole ``html``.
 
-    A subtree is template if it is on ``min_pages`` pages and on ``min_share`` of all pages of its
-    host. Articles quote each other too, so one that looks like the article's own prose must reach
-    the two higher limits, and even then it stays if nothing else would: such pages are copies.
+    A subtree is template if it is on ``min_pages`` pages of its host with different articles,
+    however large the host is. Pages with the same prose count once, so that an article keeps its
+    own tables and figures in all its copies. A subtree is also template if it is on
+    ``min_prose_pages`` pages and on ``min_prose_share`` of all pages of its host. Articles quote
+    each other too, so one that looks like the article's own prose must reach these two limits, and
+    even then it stays if nothing else would: such pages are copies.
     Of the rest, what the page's markup shows to be no article (:mod:`lakeward.llm.page_layout`) is
     dropped, and the other blocks are joined by line ends.
 
@@ -46,52 +51,81 @@ def extract_main_text(
     """
     sources = pages.select(F.col("page_id").cast("long"), "url", "html")
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
-    parsed = materialise(map_batches(sources, _parse_pages, _PARSED).withColumn("host", host))
+    # Page ids may repeat, so each row is stored with a key of its own.
+    keys = {"host": host, "row": F.monotonically_increasing_id()}
+    parsed = materialise(map_batches(sources, _parse_pages, _PARSED).withColumns(keys))
+    hosted = parsed.where(F.col("host").isNotNull())
 
     count, total = F.col("count"), F.col("host_pages")
     is_everywhere = (count >= min_prose_pages) & (count >= min_prose_share * total)
-    # A host has at most 1 / min_share times as many of these as its average page has subtrees.
     templates = (
-        _subtree_counts(parsed, min_pages)
-        .where(count >= min_share * total)
-        .groupBy("host")
-        .agg(
-            F.collect_list("fingerprint").alias("recurring"),
-            F.collect_list(F.when(is_everywhere, F.col("fingerprint"))).alias("everywhere"),
-        )
+        _subtree_counts(hosted, min_pages)
+        .where(is_everywhere | (F.col("articles") >= min_pages))
+        .select("host", "fingerprint", is_everywhere.alias("is_everywhere"))
     )
-    joined = Lookup(templates, ["host"]).join(parsed, "left")
+    joined = parsed.join(broadcast_if_small(_template_spans(hosted, templates)), "row", "left")
 
-    boxes = _subtrees_among("recurring", is_prose=False)
-    template = let(F.concat(boxes, _subtrees_among("everywhere", is_prose=True)), merge_spans)
+    no_spans = F.array().cast(SPANS_TYPE)
+    boxes, template = F.coalesce("boxes", no_spans), F.coalesce("template", no_spans)
     text = let(
-        _text_outside(F.col("template")),
+        _text_outside(template),
         lambda rest: F.when(rest != "", rest).otherwise(_text_outside(boxes)),
     )
-    return joined.withColumn("template", template).select(
-        "page_id", "url", text.alias("text"), covered(F.col("template")).alias("n_template_blocks")
+    return joined.select(
+        "page_id", "url", text.alias("text"), covered(template).alias("n_template_blocks")
     )
 
 
 def _parse_pages(batch: pa.RecordBatch) -> Iterator[Columns]:
     blocks, subtrees = zip(*map(read_page, arrays.strings(batch["html"])))
-    yield {"page_id": batch["page_id"], "url": batch["url"], "blocks": blocks, "subtrees": subtrees}
-
-
-def _subtree_counts(parsed: DataFrame, min_pages: int) -> DataFrame:
-    """The ``count`` of pages with each recurring subtree of a host, and all ``host_pages``."""
-    hosted = parsed.where(F.col("host").isNotNull())
+    yield {
+        "page_id": batch["page_id"],
+        "url": batch["url"],
+        "article": list(map(_article_key, blocks, subtrees)),
+        "blocks": blocks,
+        "subtrees": subtrees,
+    }
+
+
+def _article_key(blocks: list[str | None], subtrees: list[Subtree]) -> int:
+    """What copies of a page share: a hash of its prose or, if it has none, of the whole page."""
+    prose, position = [], 0
+    for subtree in subtrees:
+        if not subtree.is_prose and subtree.start >= position:
+            prose += blocks[position : subtree.start]
+            position = subtree.end
+    if text := "\n".join(filter(None, prose + blocks[position:])):
+        return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+    return subtrees[0].fingerprint if subtrees else 0
+
+
+def _subtree_counts(hosted: DataFrame, min_pages: int) -> DataFrame:
+    """Each recurring subtree's ``count`` of pages, their ``articles``, and all ``host_pages``."""
     fingerprint = F.explode(F.array_distinct("subtrees.fingerprint")).alias("fingerprint")
-    counts = hosted.select("host", fingerprint).groupBy("host", "fingerprint").count()
+    counts = (
+        hosted.select("host", "article", fingerprint)
+        .groupBy("host", "fingerprint")
+        .agg(F.count("*").alias("count"), F.count_distinct("article").alias("articles"))
+    )
     totals = hosted.groupBy("host").agg(F.count("*").alias("host_pages"))
     totals = Lookup(totals.where(F.col("host_pages") >= min_pages), ["host"])
     return totals.join(counts.where(F.col("count") >= min_pages))
 
 
-def _subtrees_among(fingerprints: str, is_prose: bool) -> Column:
-    return F.filter(
-        "subtrees",
-        lambda x: (x["is_prose"] == is_prose) & F.array_contains(fingerprints, x["fingerprint"]),
+def _template_spans(hosted: DataFrame, templates: DataFrame) -> DataFrame:
+    """Per ``row`` with any template: all its ``template`` blocks, and the ``boxes`` among them."""
+    subtrees = hosted.select("row", "host", F.inline("subtrees"))
+    is_box, blocks = ~F.col("is_prose"), span(F.col("start"), F.col("end"))
+    return (
+        Lookup(templates, ["host", "fingerprint"])
+        .join(subtrees)
+        .where(is_box | F.col("is_everywhere"))
+        .groupBy("row")
+        .agg(
+            F.collect_list(blocks).alias("template"),
+            F.collect_list(F.when(is_box, blocks)).alias("boxes"),
+        )
+        .withColumns({name: merge_spans(F.col(name)) for name in ("template", "boxes")})
     )
 
 

@@ -76,6 +76,27 @@ def test_what_recurs_on_a_host_goes_there_and_only_there(spark, setting, max_bro
     assert_rows(extract_main_text(pages).select("page_id", "text"), [(c[0], c[3]) for c in cases])
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [2**20, 0])
+def test_a_box_on_three_articles_goes_however_large_the_host(spark, setting, max_broadcast_bytes):
+    setting(BROADCAST_SETTING, max_broadcast_bytes)
+    pages, expected = [], []
+    for number in range(602):
+        url, text, box = f"//big.example/{number}", prose(20, number), f"Appeal {number // 3}"
+        pages.append((None, url, f"<article><p>{text}<div class='x'>{box}</div></article>"))
+        expected.append((None, url, text, 1) if number < 600 else (None, url, f"{text}\n{box}", 0))
+    assert_rows(extract_main_text(table(spark, pages, PAGES)), expected)
+
+
+def test_copies_of_an_article_count_once_and_keep_its_own_box(spark):
+    pages, expected = [], []
+    for number in range(12):
+        text, figure, appeal = prose(20, number % 3), f"Figure {number % 3}", f"Give {number // 3}"
+        boxes = f"<div class='x'>{figure}</div><div class='y'>{appeal}</div>"
+        pages.append((number, "//a.example", f"<nav>{number}</nav><article><p>{text}{boxes}"))
+        expected.append((number, f"{text}\n{figure}"))
+    assert_rows(extract_main_text(table(spark, pages, PAGES)).select("page_id", "text"), expected)
+
+
 def test_odd_rows_each_give_a_row_and_no_rows_give_none(spark):
     lines = [prose(10, seed) for seed in range(20_000)]
     rows = [(1, "//a", None), (2, None, ""), (None, "//a", "x"), (3, "//b", "y"), (3, "//b", "y")]
