@@ -19,8 +19,13 @@ _LAST_TURN = 2**63 - 1
 
 
 def estimate_tokens(text: Column) -> Column:
-    """A rough count of subword tokens: up to four letters, up to three digits, or one sign."""
-    return F.regexp_count(text, F.lit(r"\p{L}{1,4}|\p{N}{1,3}|\S"))
+    """A count of subword tokens that errs high on prose, so that windows keep their budget.
+
+    A token is up to two small ASCII letters or one other visible ASCII character, either with the
+    space before it, or else one UTF-8 byte. This is calibrated on a byte-level BPE of 50,000
+    tokens. It is no strict bound; ``octet_length`` is one for any byte-level vocabulary.
+    """
+    return F.octet_length(F.regexp_replace(text, " ?(?:[a-z]{1,2}|[!-~])", "x"))
 
 
 def format_conversations(
@@ -38,15 +43,15 @@ def format_conversations(
     to ``history`` tokens. The loss spans, in code points, cover the texts of the other assistant
     turns, so each is a target exactly once.
 
-    ``tokens`` counts a row's text, by default with :func:`estimate_tokens`; a turn costs
-    :data:`MARKER_TOKENS` more. Turns are never cut: a window exceeds ``budget`` only if it holds
-    nothing but the system turn and a single turn that is too long.
+    ``tokens`` counts a row's text, by default with :func:`estimate_tokens` on its escaped form; a
+    turn costs :data:`MARKER_TOKENS` more. Turns are never cut: a window exceeds ``budget`` only if
+    it holds nothing but the system turn and a single turn that is too long.
 
     A null text or role is empty, a null ``turn`` comes last, and ties go by role, then text.
     Repeated rows are separate turns, and rows without a ``conv_id`` form one conversation. Other
     columns are ignored, and no rows give no rows.
     """
-    counted = estimate_tokens(F.col("text")) if tokens is None else tokens
+    counted = estimate_tokens(chat_template.escape(F.col("text"))) if tokens is None else tokens
     rows = turns.select(
         "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),

@@ -10,11 +10,12 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from lakeward.llm.chat_template import parse_turns
+from lakeward.llm.chat_template import escape, parse_turns
 from lakeward.llm.chat_windows import MARKER_TOKENS, format_conversations
 from lakeward.llm.jobs import chat_round_trip
 from tests.helpers import assert_rows, plan_of
 from tests.llm.helpers import prose, table
+from tests.llm.test_packing import tokenizer
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -70,6 +71,21 @@ def test_windows_keep_the_budget_the_system_turn_and_some_history(spark):
     assert with_history > 20
 
 
+def test_estimated_windows_keep_the_budget_by_a_real_tokenizer(spark):
+    phrases = ["Thtion be, esaned that thntwhre. ", "Èieran quevi onmentç. ", "漢字🚚\n", "a[0] < b "]
+    rows = [
+        (conv_id, turn, ("user", "assistant")[turn % 2], phrase * 10)
+        for conv_id, phrase in enumerate(phrases)
+        for turn in range(40)
+    ]
+    texts = F.transform(parse_turns(F.col("text")), lambda turn: escape(turn["text"]))
+    windows = format_conversations(table(spark, rows, TURNS)).withColumn("texts", texts).collect()
+    for window in windows:
+        encoded = tokenizer().encode_batch(window.texts, add_special_tokens=False)
+        assert sum(len(turn.ids) + MARKER_TOKENS for turn in encoded) <= window.n_tokens <= 2048
+    assert sum(len(window.texts) - window.n_repeated for window in windows) == len(rows)
+
+
 @pytest.mark.parametrize("budget", [12, 2048])
 def test_odd_rows_come_back_exactly(spark, budget):
     rows = [
