@@ -7,53 +7,20 @@ reader never sees half a file. The module needs nothing but Arrow, and travels w
 
 from __future__ import annotations
 
-import bz2
-import gzip
 import posixpath
 import shutil
-import struct
 import uuid
-import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 
 PART_SCHEMA = "path string, block bigint, part string, size bigint"
 DONE_SCHEMA = "path string"
 
 _COPY_BUFFER_BYTES = 8 * 2**20
-_HADOOP_BLOCK_BYTES = 64 * 2**10
-
-
-def compress(path: str, data: bytes) -> bytes:
-    """Encode data as the file's extension says. Pieces of all these formats can be concatenated."""
-    match posixpath.splitext(path)[1].lower():
-        case ".gz" | ".gzip":
-            return gzip.compress(data, compresslevel=6, mtime=0)
-        case ".zst" | ".zstd":
-            return pa.compress(data, "zstd", asbytes=True)
-        case ".bz2":
-            return bz2.compress(data)
-        case ".deflate":
-            return zlib.compress(data)
-        case ".snappy":
-            return b"".join(_hadoop_blocks(data, "snappy"))
-        case ".lz4":
-            return b"".join(_hadoop_blocks(data, "lz4_raw"))
-    return data
-
-
-def _hadoop_blocks(data: bytes, codec: str) -> Iterator[bytes]:
-    """Hadoop's framing for block codecs: each block follows its plain and its packed length."""
-    for start in range(0, len(data), _HADOOP_BLOCK_BYTES):
-        plain = data[start : start + _HADOOP_BLOCK_BYTES]
-        packed = pa.compress(plain, codec, asbytes=True)
-        yield struct.pack(">II", len(plain), len(packed)) + packed
 
 
 def open_location(uri: str) -> tuple[fs.FileSystem, str]:
@@ -69,19 +36,26 @@ class FileWriter:
         self.location_uri = location_uri
         self.work_uri = work_uri
 
-    def write_parts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Store sorted rows of ``path``, ``block`` and ``text`` as one part per path and block."""
+    def find_parts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The part that Spark wrote to the ``folder`` of each ``path`` and ``block``.
+
+        Folders and parts are relative to the work folder. Zstandard parts are compressed here,
+        because Spark's text writer can do so only with Hadoop's native library.
+        """
         filesystem, work = open_location(self.work_uri)
-        parts = []
-        for (path, block), pieces in groupby(_pieces(batches), key=itemgetter(0)):
-            part = f"{work}/{uuid.uuid4().hex}"
-            with filesystem.open_output_stream(part, compression=None) as output:
-                for _, data in pieces:
-                    output.write(compress(path, data))
-                size = output.tell()
-            parts.append(dict(path=path, block=block, part=part, size=size))
-        if parts:
-            yield pa.RecordBatch.from_pylist(parts)
+        for batch in batches:
+            parts, sizes = [], []
+            for row in batch.to_pylist():
+                listed = filesystem.get_file_info(fs.FileSelector(f"{work}/{row['folder']}"))
+                (part,) = (file.path for file in listed if file.base_name.startswith("part-"))
+                if row["path"].lower().endswith((".zst", ".zstd")):
+                    packed = _concatenate(filesystem, work, [(filesystem, part)], "zstd")
+                    parts.append(posixpath.basename(packed))
+                else:
+                    parts.append(f"{row['folder']}/{posixpath.basename(part)}")
+                sizes.append(filesystem.get_file_info(f"{work}/{parts[-1]}").size)
+            found = {"part": pa.array(parts, pa.string()), "size": pa.array(sizes, pa.int64())}
+            yield pa.record_batch({"path": batch["path"], "block": batch["block"], **found})
 
     def join_parts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn the parts of each path, which arrive in order, into the file of that path."""
@@ -92,10 +66,10 @@ class FileWriter:
             first, *rest = group
             target = f"{location}/{path}"
             if rest:
-                sources = [(filesystem, part["part"]) for part in (first, *rest)]
+                sources = [(filesystem, f"{work}/{part['part']}") for part in (first, *rest)]
                 _publish(filesystem, _concatenate(filesystem, work, sources), target)
             else:
-                _publish_once(filesystem, first["part"], target, first["size"])
+                _publish_once(filesystem, f"{work}/{first['part']}", target, first["size"])
             done.append(path)
         yield pa.record_batch({"path": pa.array(done, pa.string())})
 
@@ -127,10 +101,13 @@ def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int]
 
 
 def _concatenate(
-    filesystem: fs.FileSystem, work: str, sources: Iterable[tuple[fs.FileSystem, str]]
+    filesystem: fs.FileSystem,
+    work: str,
+    sources: Iterable[tuple[fs.FileSystem, str]],
+    compression: str | None = None,
 ) -> str:
     joined = f"{work}/{uuid.uuid4().hex}"
-    with filesystem.open_output_stream(joined, compression=None) as output:
+    with filesystem.open_output_stream(joined, compression=compression) as output:
         for source_filesystem, source in sources:
             with source_filesystem.open_input_stream(source, compression=None) as data:
                 shutil.copyfileobj(data, output, _COPY_BUFFER_BYTES)

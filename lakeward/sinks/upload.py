@@ -6,8 +6,7 @@ A file keeps its name and its lines, replaces a file of the same name and leaves
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +24,9 @@ from lakeward.sources.line_tables import table_lines
 
 cloudpickle.register_pickle_by_value(file_tasks)
 
+# The codecs of Spark's text writer, and the file extensions that ask for them.
+_CODECS = dict(gzip="gz|gzip", bzip2="bz2", deflate="deflate", snappy="snappy", lz4="lz4")
+
 
 def upload_files(
     spark: SparkSession, raw: RawTable, slice_args: SliceArguments | None, files: Sequence[str]
@@ -45,7 +47,8 @@ def upload_files(
     if copies:
         tasks = min(len(copies), spark.sparkContext.defaultParallelism)
         work = report_table(spark, copies, "source string, path string").repartition(tasks)
-        with _file_writer(spark, raw) as writer:
+        with storage.temporary_folder(spark, "_upload", parent=raw.location) as folder:
+            writer = _file_writer(spark, raw, folder)
             _run(work.mapInArrow(writer.copy_files, file_tasks.DONE_SCHEMA))
 
 
@@ -68,7 +71,15 @@ def upload_lines(
     path = layout.path_below(raw, values, F.col("file_name"))
     fits = F.rlike(path, F.lit(rf"\A(?!.*(?:\A|/)[._]){layout.layout_regex(raw)}\z"))
     refusal = F.raise_error(F.concat_ws(" ", F.lit("no load would read the uploaded file"), path))
-    _write_files(deliveries.withColumn("path", F.when(fits, path).otherwise(refusal)), raw)
+    rows = deliveries.select(
+        F.when(fits, path).otherwise(refusal).alias("path"),
+        file_block(deliveries).alias("block"),
+        "byte_offset",
+        F.concat_ws("", "line").alias("line"),
+    )
+    # The list of blocks and the write of each codec must all see the same rows.
+    with storage.staged(rows) as stored:
+        _write_files(stored, raw)
 
 
 def as_deliveries(
@@ -84,31 +95,50 @@ def as_deliveries(
     )
 
 
-def _write_files(lines: DataFrame, raw: RawTable) -> None:
-    """Sort, encode and compress each block of a file on its own, then join the blocks' bytes.
+def _write_files(rows: DataFrame, raw: RawTable) -> None:
+    """Have Spark write each block of a file as a part of its own, then join the parts' bytes.
 
-    However large a file is, its lines are spread over many tasks. Only the last step, a plain
-    byte copy that files of a single block skip, works on one file in one task.
+    However large a file is, its lines are spread over many tasks. Only where the storage cannot
+    join files itself is a file of several blocks put together by one task, as a plain byte copy.
     """
-    blocks = lines.select(
-        "path",
-        file_block(lines).alias("block"),
-        "byte_offset",
-        F.concat_ws("", "line", F.lit("\n")).alias("text"),
-    )
-    in_order = blocks.repartition("path", "block").sortWithinPartitions("path", "byte_offset")
-    with _file_writer(lines.sparkSession, raw) as writer:
-        parts = in_order.drop("byte_offset").mapInArrow(writer.write_parts, file_tasks.PART_SCHEMA)
+    spark = rows.sparkSession
+    asked = (F.when(F.col("path").rlike(rf"(?i)\.(?:{x})\z"), name) for name, x in _CODECS.items())
+    # A digest names the part's folder, since an escaped path may be too long for that.
+    key = F.sha2(F.concat_ws("/", "path", "block"), 256)
+    places = {"codec": F.coalesce(*asked, F.lit("none")), "key": key}
+    blocks = storage.checkpoint(rows.select("path", "block").distinct().withColumns(places))
+
+    with storage.temporary_folder(spark, "_upload", parent=raw.location) as work:
+        by_block = rows.repartition("path", "block").withColumns(places)
+        for (codec,) in blocks.select("codec").distinct().collect():
+            chosen = by_block.where(F.col("codec") == codec)
+            in_order = chosen.sortWithinPartitions("key", "byte_offset").select("key", "line")
+            one_per_key = in_order.write.partitionBy("key").option("maxRecordsPerFile", 0)
+            one_per_key.text(f"{work}/{codec}", codec)
+
+        writer = _file_writer(spark, raw, work)
+        folders = blocks.withColumn("folder", F.format_string("%s/key=%s", "codec", "key"))
+        folders = folders.repartition(spark.sparkContext.defaultParallelism)
+        parts = folders.mapInArrow(writer.find_parts, file_tasks.PART_SCHEMA)
+        if storage.can_concatenate(spark, work):
+            parts = _join_on_storage(parts, work)
         by_file = parts.repartition("path").sortWithinPartitions("path", "block")
         _run(by_file.mapInArrow(writer.join_parts, file_tasks.DONE_SCHEMA))
 
 
-@contextmanager
-def _file_writer(spark: SparkSession, raw: RawTable) -> Iterator[file_tasks.FileWriter]:
-    with storage.temporary_folder(spark, "_upload", parent=raw.location) as work:
-        yield file_tasks.FileWriter(
-            storage.qualified_uri(spark, raw.location), storage.qualified_uri(spark, work)
-        )
+def _join_on_storage(parts: DataFrame, work: str) -> DataFrame:
+    """Let the storage join the parts of each file, and list the single parts that result."""
+    in_order = F.sort_array(F.collect_list(F.struct("block", "part"))).alias("parts")
+    files = storage.checkpoint(parts.groupBy("path").agg(in_order, F.sum("size").alias("size")))
+    for (names,) in files.where(F.size("parts") > 1).select("parts.part").toLocalIterator():
+        storage.concatenate(parts.sparkSession, [f"{work}/{name}" for name in names])
+    return files.select("path", F.inline(F.slice("parts", 1, 1)), "size")
+
+
+def _file_writer(spark: SparkSession, raw: RawTable, work: str) -> file_tasks.FileWriter:
+    return file_tasks.FileWriter(
+        storage.qualified_uri(spark, raw.location), storage.qualified_uri(spark, work)
+    )
 
 
 def _run(tasks: DataFrame) -> None:

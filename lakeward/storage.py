@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from urllib.parse import urlsplit
 
@@ -64,6 +64,29 @@ def publish_files(spark: SparkSession, finished: str, location: str) -> None:
         publish(spark, part.toString(), f"{location}/{part.getName()}")
 
 
+def can_concatenate(spark: SparkSession, location: str) -> bool:
+    """Whether the storage can join files by itself, as HDFS does."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.hasPathCapability(path, "fs.capability.paths.concat")
+
+
+def concatenate(spark: SparkSession, parts: Sequence[str]) -> None:
+    """Have the storage join finished parts, in order, under the name of the first.
+
+    Some file systems append to the target and others overwrite it, so it starts as an empty file.
+    """
+    filesystem, target = _resolve(spark, parts[0])
+    path_class = spark._jvm.org.apache.hadoop.fs.Path
+    sources = spark.sparkContext._gateway.new_array(path_class, len(parts))
+    for number, part in enumerate(parts):
+        # HDFS joins only files of the same folder.
+        beside_target = f"{parts[0]}.{number}"
+        publish(spark, part, beside_target)
+        sources[number] = path_class(beside_target)
+    touch(spark, parts[0])
+    filesystem.concat(target, sources)
+
+
 def absolute_path(spark: SparkSession, location: str) -> str:
     """The location with its scheme and all its folders, as Hadoop spells it."""
     filesystem, path = _resolve(spark, location)

@@ -156,6 +156,35 @@ def test_uploaded_lines_come_back_in_order_in_every_compression(spark, zones, se
     assert unzipped.decode().splitlines() == lines[2:]
 
 
+@pytest.fixture
+def joining_storage(spark):
+    """Hadoop's local file system without checksums, which offers to concatenate files."""
+    hadoop = spark._jsc.hadoopConfiguration()
+    changes = {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
+    before = {key: hadoop.get(key) for key in changes}
+    for key, value in changes.items():
+        hadoop.set(key, value)
+    yield
+    for key, value in before.items():
+        hadoop.unset(key) if value is None else hadoop.set(key, value)
+
+
+def test_no_task_copies_a_file_that_the_storage_can_join(
+    spark, zones, setting, joining_storage, monkeypatch
+):
+    setting(BLOCK_SETTING, 5)
+    monkeypatch.setattr("lakeward.sinks.file_tasks._concatenate", None)
+    rows = [(name, n, str(n)) for name in ("a.csv", "a.gz") for n in reversed(range(60))]
+
+    upload_lines(report_table(spark, rows, DELIVERY_SCHEMA), items_mapping(zones).raw, MARCH)
+
+    plain, zipped = (Path(zones.raw_root, items_path(3, x)).read_bytes() for x in ("a.csv", "a.gz"))
+    assert plain == gzip.decompress(zipped) == b"".join(b"%d\n" % n for n in range(60))
+
+
 def test_a_leading_byte_order_mark_is_stored_once(spark, zones):
     raw = items_mapping(zones).raw
     upload_lines(report_table(spark, [("a.csv", 0, "\ufeff1")], DELIVERY_SCHEMA), raw, MARCH)
@@ -189,9 +218,14 @@ def test_an_upload_needs_a_folder_name_for_every_partition(spark, zones, argumen
 @pytest.mark.parametrize("blocks", [[0, 0], [0, 1]])
 def test_a_retried_upload_task_gives_the_same_file(tmp_path, blocks):
     writer = FileWriter((tmp_path / "table").as_uri(), tmp_path.as_uri())
-    batch = pa.record_batch({"path": ["a.csv"] * 2, "block": blocks, "text": ["1\n", "2\n"]})
-    list(writer.write_parts([batch]))
-    parts = list(writer.write_parts([batch]))
+    for block, line in zip(blocks, ["1\n", "2\n"]):
+        (tmp_path / str(block)).mkdir(exist_ok=True)
+        with (tmp_path / f"{block}/part-0.txt").open("a") as part:
+            part.write(line)
+    folders = [dict(path="a.csv", block=block, folder=str(block)) for block in sorted(set(blocks))]
+    batch = pa.RecordBatch.from_pylist(folders)
+    list(writer.find_parts([batch]))
+    parts = list(writer.find_parts([batch]))
     for _ in range(2):
         list(writer.join_parts(parts))
         assert (tmp_path / "table/a.csv").read_text() == "1\n2\n"
