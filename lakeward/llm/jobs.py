@@ -20,7 +20,7 @@ from lakeward.llm.html_extraction import extract_main_text
 from lakeward.llm.jaccard_join import jaccard_self_join
 from lakeward.llm.packing import pack_pieces
 from lakeward.llm.pivot_search import quantise, top_k_inner_products
-from lakeward.llm.secret_rules import BASE_RULES
+from lakeward.llm.secret_rules import BASE_RULES, REPORT_RULES
 from lakeward.llm.secret_scan import scan_secrets
 from lakeward.llm.spans import covered
 from lakeward.llm.suffix_dedup import remove_repeated_passages
@@ -121,7 +121,7 @@ def packed_documents(
 def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
     """Counts and spans of the secrets in each document. A ``ledger`` reuses earlier scans."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    scanned = scan_secrets(docs, ledger or storage.application_folder(spark, "ledger"))
+    scanned = scan_secrets(docs, ledger or storage.application_folder(spark, "ledger"), REPORT_RULES)
     base_kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(kinds: list[str]) -> Column:

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from lakeward.llm import jobs, jobs_sql
-from lakeward.llm.secret_rules import BASE_RULES
+from lakeward.llm.secret_rules import BASE_RULES, REPORT_RULES
 from tests.helpers import assert_rows, query_export, rows_of
 from tests.llm import test_jaccard_join, test_secret_scan, test_suffix_dedup
 from tests.llm.test_chat_windows import expected_digests
@@ -79,14 +79,33 @@ def test_secret_findings(spark, corpus, texts):
 
     expected = []
     for doc_id, text in texts:
-        base = test_secret_scan.brute_force(text, BASE_RULES)
+        base = test_secret_scan.brute_force(text, REPORT_RULES[: len(BASE_RULES)])
         counts = [sum(kind == rule.kind for kind, *_ in base) for rule in BASE_RULES]
         digest = sha256(listed(base).encode()).hexdigest()
-        expected.append((doc_id, *counts, digest, listed(test_secret_scan.brute_force(text))))
+        spans = listed(test_secret_scan.brute_force(text, REPORT_RULES))
+        expected.append((doc_id, *counts, digest, spans))
     assert any(row[-1] for row in expected)
     assert_rows(jobs.secret_findings(spark, str(corpus)), expected)
 
 
+def test_a_reported_assignment_spans_its_name_and_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("𝔘 Token = '0123456789abcdef'", (1, 0, 1), "assign:2:27,hex:11:27"),
+        ("api_key:AKIAMADEUP00MADEUP", (1, 1, 0), "assign:0:26,access:8:26"),
+        ("password = 'only_eleven'", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    rows = [(doc_id, text) for doc_id, (text, *_) in enumerate(cases)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    ]
+    assert_rows(jobs.secret_findings(spark, str(tmp_path)), expected)
+
+
 def test_conversations_come_back_from_small_windows(spark, corpus):
     turns = jobs.read_table(spark, str(corpus), "conversations")
     digests = jobs.chat_round_trip(turns, budget=512).drop("formatted_chars", "n_windows")

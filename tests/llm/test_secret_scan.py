@@ -17,7 +17,7 @@ ACCESS = "AKIA" + "MADEUP00" * 2
 
 def brute_force(text: str | None, rules=DEFAULT_RULES) -> tuple:
     found = [
-        (match.start(rule.group), place, rule.kind, match.end(rule.group))
+        (match.start(0 if rule.whole_match else rule.group), place, rule.kind, match.end())
         for place, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
