@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from lakeward.errors import LakewardError
 from lakeward.functions.conversion import read_as
-from lakeward.functions.times import seconds_between
+from lakeward.functions.numbers import FALSE_WORDS, TRUE_WORDS, cast_floating
+from lakeward.functions.times import epoch_seconds, seconds_between
 from lakeward.mapping import ColumnType
+from lakeward.mapping.patterns import TimePattern
 from lakeward.mapping.types import EPOCH_MILLISECONDS, EPOCH_SECONDS, SAP_DECIMALS
 from lakeward.operators.totals import aggregate
 
@@ -41,6 +43,7 @@ _NUMBERS = (
 )
 _ARRAY = ColumnType.declared("array<varchar>")
 _CANDIDATES = (*_TIMES, *_NUMBERS, _ARRAY)
+_EPOCHS = tuple(candidate for candidate in _TIMES if candidate.is_epoch)
 
 # A type must read this share of the filled values.
 _MIN_READABLE = 0.8
@@ -52,6 +55,18 @@ _MAX_DECIMAL_SCALE = 6
 # A feed with more fields than this is refused, as its keys are data rather than columns.
 _MAX_FIELDS = 10_000
 
+_EPOCH_UNITS_PER_SECOND = {EPOCH_SECONDS: 1, EPOCH_MILLISECONDS: 1000}
+
+# Figures that are read alike whatever their digits: too long for a boolean, clear of the limits
+# of bigint and decimal, and not shaped like a date.
+_FIGURE_DATES = "|".join(
+    TimePattern.parse(pattern).regex for pattern in DATE_PATTERNS if not pattern.strip("YMd.,-")
+)
+_PLAIN_FIGURE = rf"\A(?=(?:[\d.,-]{{2,16}}+|[1-8]\d{{16,18}}+|9\d{{16,17}}+)\z)(?!{_FIGURE_DATES})"
+# Words and JSON objects, which no candidate reads.
+_BOOLEAN_WORDS = "|".join((*TRUE_WORDS, *FALSE_WORDS))
+_FREE_TEXT = rf"\A(?=[\p{{L}}{{])(?!NaN|Infinity|(?i:{_BOOLEAN_WORDS})\z)"
+
 
 @dataclass(frozen=True)
 class FieldProfile:
@@ -74,22 +89,9 @@ class FieldProfile:
 def profile_fields(values: DataFrame) -> dict[str, FieldProfile]:
     """Profile every field, from rows of ``field``, ``text``, ``is_first`` and ``arrived_at``.
 
-    Each value is reduced to a few traits, such as which candidates read it. Tasks count those, so
-    no value is shuffled except the texts of first lines.
+    Each value is reduced to a few traits, such as which candidates read it, and those are counted.
     """
-    text = F.col("text")
-    bits = (F.when(_reads(one), 2**at).otherwise(0) for at, one in enumerate(_CANDIDATES))
-    has_fraction = text.contains(".") | text.contains(",")
-    decimals = F.length(F.regexp_extract(text, "[.,]([0-9]+)-?$", 1))
-    kinds = values.groupBy(
-        "field",
-        "is_first",
-        F.when(F.col("is_first"), text).alias("first_text"),
-        sum(bits).alias("read_by"),
-        F.length(text).alias("length"),
-        F.when(has_fraction, decimals).otherwise(0).alias("decimals"),
-        text.rlike("[0-9][eE][+-]?[0-9]").alias("is_scientific"),
-    ).count()
+    kinds = _count_kinds(values)
 
     def per_candidate(count: str) -> str:
         sums = (f"sum(getbit(read_by, {at}) * {count})" for at in range(len(_CANDIDATES)))
@@ -118,6 +120,54 @@ def profile_fields(values: DataFrame) -> dict[str, FieldProfile]:
     return {counts.field: _profile(counts) for counts in fields}
 
 
+def _count_kinds(values: DataFrame) -> DataFrame:
+    """The ``count`` of each field's values by their traits.
+
+    Parsing is what costs, so tasks first count values by a stand-in that is read just like them,
+    and each different stand-in is parsed once. Only epoch times are judged value by value.
+    """
+    text = F.col("text")
+    has_fraction = text.contains(".") | text.contains(",")
+    decimals = F.length(F.regexp_extract(text, "[.,]([0-9]+)-?$", 1))
+    has_exponent_mark = text.contains("e") | text.contains("E")
+    traits = {
+        "first_text": F.when(F.col("is_first"), text),
+        "length": F.length(text),
+        "decimals": F.when(has_fraction, decimals).otherwise(0),
+        "is_scientific": has_exponent_mark & text.rlike("[0-9][eE][+-]?[0-9]"),
+        "read_by": sum(_bit(one, _near_arrival(one) & _reads(one)) for one in _EPOCHS),
+    }
+    keys = ["field", "is_first", *traits]
+    alike = (
+        values.withColumn("number", cast_floating(text))
+        .withColumns(traits)
+        .groupBy(*keys, _stand_in(text).alias("text"))
+        .count()
+    )
+    others = sum(_bit(one, _reads(one)) for one in _CANDIDATES if one not in _EPOCHS)
+    parsed = alike.withColumn("read_by", F.col("read_by") + others)
+    return parsed.groupBy(*keys).agg(F.sum("count").alias("count"))
+
+
+def _stand_in(text: Column) -> Column:
+    """A text that the same candidates read, epoch times aside, and that many values share."""
+    return (
+        F.when(text.rlike(_PLAIN_FIGURE), F.translate(text, "0123456789", "2" * 10))
+        .when(text.rlike(_FREE_TEXT), "")
+        .otherwise(text)
+    )
+
+
+def _bit(candidate: ColumnType, is_read: Column) -> Column:
+    return F.when(is_read, 2 ** _CANDIDATES.index(candidate)).otherwise(0)
+
+
+def _near_arrival(epoch: ColumnType) -> Column:
+    """A cheap, generous test of ``number`` that every plausible epoch time passes."""
+    seconds = F.col("number") / _EPOCH_UNITS_PER_SECOND[epoch.format]
+    return F.abs(seconds - epoch_seconds(F.col("arrived_at"))) <= 2 * _PLAUSIBLE_AGE_SECONDS
+
+
 def _reads(candidate: ColumnType) -> Column:
     """Whether a candidate reads the text. Cheap tests that it must pass come before the parsing."""
     text = F.col("text")
