@@ -20,7 +20,7 @@ from lakeward.jobs.feeds import (
 )
 from lakeward.mapping import LoadOptions
 from lakeward.mapping.slices import slice_id
-from lakeward.operators.totals import exact_sum, stack
+from lakeward.operators.totals import count_ids, exact_sum, stack, total
 from lakeward.plans import calls
 from lakeward.plans.typed import typed_rows
 from lakeward.sinks.lake import write_lake
@@ -245,12 +245,16 @@ def run_load_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def _control_totals(box: Sandbox, table: str) -> DataFrame:
     key, amount = _CONTROL_COLUMNS[table]
     where = slice_id(box.mapping(table).partitions).alias("slice_id")
+    rows = box.read_back(table).select(where, key, amount)
+    sums = rows.groupBy("slice_id").agg(
+        F.count("*").alias("row_count"), exact_sum(amount).alias("amount_sum")
+    )
     return (
-        box.read_back(table)
-        .groupBy(F.lit(table).alias("table_name"), where)
+        stack([sums, count_ids(rows, "slice_id", key)])
+        .groupBy(F.lit(table).alias("table_name"), "slice_id")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(key).alias("distinct_ids"),
-            exact_sum(amount).alias("amount_sum"),
+            total("row_count").alias("row_count"),
+            total("distinct_ids").alias("distinct_ids"),
+            exact_sum("amount_sum").alias("amount_sum"),
         )
     )
